@@ -1,4 +1,4 @@
-"""Models that learn from the days before a cutoff and judge the days from it on.
+"""Models that learn from the days before a cutoff and predict for the days from it on.
 
 Results are rounded, so that the order in which tasks add up doubles does not show in them.
 """

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from sheetlake.functions.keys import raw_row_hash
 from sheetlake.functions.numbers import MINUS_BEFORE_DIGITS, ratio
 from sheetlake.functions.text import trimmed
-from sheetlake.operators.relational import first_per_key, lookup, running_totals, top_per_key
+from sheetlake.operators.projections import with_column_groups
+from sheetlake.operators.relational import lookup, running_totals, top_per_key
 from sheetlake.operators.silver import parsed_rates
 from sheetlake.operators.validation import CHECKED_COLUMNS, error_rows, has_outcome, in_mask
-from sheetlake.schemas import CLICK_RATES, NUMBER_COLUMNS, VIEW_RATES
+from sheetlake.schemas import AMOUNT, CLICK_RATES, NUMBER_COLUMNS, VIEW_RATES
 from sheetlake.sources.scratch import materialize
 
 # A dot that cannot be a thousands mark: not before exactly three digits, or after the decimal comma.
@@ -19,7 +20,7 @@ _DECIMAL_DOT = r"(?s)\A(?=[^0-9]*+[0-9])(?:[^,]*+,[^.]*+\.|.*?\.(?![0-9]{3}(?![0
 def number_column_profile(valid: DataFrame) -> DataFrame:
     """Per tab and number column whether all values are whole, and so lose nothing when bronze rounds."""
     values = valid.unpivot("sheet_name", list(NUMBER_COLUMNS), "column_name", "value")
-    n_fractional = F.count_if(F.col("value") != F.floor("value"))
+    n_fractional = F.count_if(F.col("value") != F.floor("value").cast(AMOUNT))
     return values.groupBy("sheet_name", "column_name").agg(
         F.count("*").alias("n_values"),
         F.count_if(F.col("value") == 0).alias("n_zero"),
@@ -39,12 +40,16 @@ def duplicate_rows(valid: DataFrame) -> DataFrame:
         valid.select(raw_row_hash().alias("row_hash_raw"), "row_id", "sheet_name", figures.alias("figures")),
         "row-hashes",
     )
-    kept = first_per_key(hashed, ["row_hash_raw"], ["row_id"]).toDF(
-        "row_hash_raw", "kept_row_id", "kept_sheet_name", "kept_figures"
+    groups = hashed.groupBy("row_hash_raw").agg(
+        F.count("*").alias("n_rows"), F.min(F.struct("row_id", "sheet_name", "figures")).alias("kept")
     )
-    copies = lookup(hashed, kept, ["row_hash_raw"], "inner", where=F.col("row_id") != F.col("kept_row_id"))
+    copies = lookup(hashed, groups.where("n_rows > 1"), ["row_hash_raw"], "inner").where("row_id != kept.row_id")
     return copies.selectExpr(
-        "row_id", "sheet_name", "kept_row_id", "kept_sheet_name", "figures != kept_figures AS figures_differ"
+        "row_id",
+        "sheet_name",
+        "kept.row_id AS kept_row_id",
+        "kept.sheet_name AS kept_sheet_name",
+        "figures != kept.figures AS figures_differ",
     )
 
 
@@ -86,22 +91,20 @@ def silent_misreads(triaged: DataFrame) -> DataFrame:
     'sign_lost' is a negative number read as positive, 'dot_decimal' a decimal dot read as a thousands
     mark, 'comma_dropped' a return whose decimal comma vanishes, and 'rate_lost' a rate that becomes null.
     """
-    rates = parsed_rates()
-    kinds = {"roi": F.when(F.col("roi").contains(",") & rates["roi"].isNotNull(), "comma_dropped")}
-    for name in NUMBER_COLUMNS:
-        cell = F.col(name)
-        kinds[name] = F.when(cell.rlike(MINUS_BEFORE_DIGITS), "sign_lost").when(
-            cell.rlike(_DECIMAL_DOT), "dot_decimal"
+    number_kinds = {
+        name: F.when(F.col(name).rlike(MINUS_BEFORE_DIGITS), "sign_lost").when(
+            F.col(name).rlike(_DECIMAL_DOT), "dot_decimal"
         )
+        for name in NUMBER_COLUMNS
+    }
+    rates = parsed_rates()
+    rate_kinds = {"roi": F.when(F.col("roi").contains(",") & rates["roi"].isNotNull(), "comma_dropped")}
     for name, rate in (CLICK_RATES | VIEW_RATES).items():
-        kinds[name] = F.when(F.col(name).rlike("[0-9]") & rates[rate].isNull(), "rate_lost")
+        rate_kinds[name] = F.when(rates[rate].isNull() & F.col(name).rlike("[0-9]"), "rate_lost")
 
-    each_cell = F.array(
-        *(F.struct(F.lit(name).alias("column_name"), kind.alias("kind")) for name, kind in kinds.items())
-    )
     return (
-        triaged.where(has_outcome("valid"))
-        .select("row_id", "sheet_name", F.inline(each_cell))
+        with_column_groups(triaged.where(has_outcome("valid")), number_kinds, rate_kinds)
+        .unpivot(["row_id", "sheet_name"], [*number_kinds, *rate_kinds], "column_name", "kind")
         .where(F.col("kind").isNotNull())
         .groupBy("sheet_name", "column_name", "kind")
         .agg(F.count("*").alias("n_cells"), F.min("row_id").alias("first_row_id"))

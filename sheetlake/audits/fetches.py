@@ -1,14 +1,14 @@
 """How tabs look when they are fetched, and how they change from one fetch to the next."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sheetlake.operators.grids import GRID, HEADER_ROW, data_rows, headers, kept_names, layouts, align
+from sheetlake.operators.grids import GRID, HEADER_ROW, align, filled_layouts, headers, kept_names
 from sheetlake.operators.relational import lookup
 from sheetlake.schemas import KEY_COLUMNS, NUMBER_COLUMNS, REPORT_COLUMNS
 
 
-def _fetch_order() -> Window:
+def _fetch_order() -> WindowSpec:
     """A tab's fetches in time. It is used on one row per fetch, never on data rows."""
     return Window.partitionBy("sheet_name").orderBy("fetched_at")
 
@@ -57,8 +57,7 @@ def fetch_changes(grids: DataFrame, registry: DataFrame) -> DataFrame:
     paired, so any number of them may share a key.
     """
     cells = (*KEY_COLUMNS, *NUMBER_COLUMNS)
-    filled = data_rows(grids).select(*GRID).distinct()
-    fetches = layouts(grids, registry, cells).join(filled, list(GRID), "left_semi")
+    fetches = filled_layouts(grids, registry)
     sequence = fetches.select(
         *GRID,
         F.lag("fetched_at").over(_fetch_order()).alias("previous"),

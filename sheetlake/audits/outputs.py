@@ -54,7 +54,8 @@ def validated_per_day(valid: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Per tab and report day, how many cleaned valid rows and how many quarantined ones are stored."""
 
     def tab_days(rows: DataFrame, day: Column, is_valid: bool) -> DataFrame:
-        return rows.select("sheet_name", "source_id", day_label(day).alias("report_date"), F.lit(is_valid).alias("valid"))
+        report_date = day_label(day).alias("report_date")
+        return rows.select("sheet_name", "source_id", report_date, F.lit(is_valid).alias("valid"))
 
     typed_day = parse_timestamp(F.col("tanggal")).cast("date")
     rows = tab_days(valid, day_of("tanggal"), True).union(tab_days(quarantined, typed_day, False))

@@ -1,9 +1,10 @@
 """Checks on single cells as they were typed. Each costs one pattern match."""
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from sheetlake.functions.numbers import READABLE_NUMBER
-from sheetlake.functions.text import PADDING, SPACE
+from sheetlake.functions.text import PADDING, SPACE, or_empty
 
 # Texts, in any case, that stand for "no figure here" and for "nothing in this row".
 NO_CONTENT_MARKS = ("", "-", "nan", "none", "n/a")
@@ -15,16 +16,22 @@ _PERCENT_CHARACTERS = rf"\A[0-9.,%#\-{SPACE}]*+\z"
 
 
 def _one_of(marks: tuple[str, ...]) -> str:
-    return rf"\A{PADDING}(?i:{'|'.join(marks)}){PADDING}\z"
+    return rf"{PADDING}(?i:{'|'.join(marks)}){PADDING}"
 
 
-_NO_CONTENT = _one_of(NO_CONTENT_MARKS)
-_SOUND_NUMBER = rf"\A(?:(?={_NUMBER_CHARACTERS}){READABLE_NUMBER}|{_NO_CONTENT})"
+_NO_CONTENT = rf"\A{_one_of(NO_CONTENT_MARKS)}\z"
+# The usual spelling of a sound number, tried first because it is quick to match.
+_USUAL_NUMBER = r"[Rp \xa0]*[0-9][0-9.]{0,17}+(?:,[0-9]*)?\z"
+_SOUND_NUMBER = rf"\A(?:{_USUAL_NUMBER}|{_NO_CONTENT}|(?={_NUMBER_CHARACTERS}){READABLE_NUMBER})"
 _SOUND_PERCENT = rf"\A(?:{_PERCENT_CHARACTERS}|{_NO_CONTENT})"
 
 
-def is_blank(cell: Column) -> Column:
-    return cell.isNull() | cell.rlike(_one_of(BLANK_MARKS))
+def are_blank(first: Column, *others: Column) -> Column:
+    """Whether every cell is null or a blank mark. The others are looked at only if the first is."""
+    blank = _one_of(BLANK_MARKS)
+    # The count of separators is fixed, so one that was typed into a cell cannot pass for ours.
+    joined = F.array_join(F.array(first, *others), "|", "")
+    return or_empty(first).rlike(rf"\A{blank}\z") & joined.rlike(rf"\A{blank}(?:\|{blank}){{{len(others)}}}\z")
 
 
 def has_content(cell: Column) -> Column:

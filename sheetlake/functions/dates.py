@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sheetlake.functions.text import PADDING, trimmed
+from sheetlake.functions.text import PADDING
 
 # Spreadsheets count days from this date. Later serials would overflow the nanosecond timestamps of
 # tools that read the tables, which is also why years run from 1678 to 2261.
@@ -32,16 +32,14 @@ def parse_timestamp(cell: Column, *, month_first: bool = False) -> Column:
     Each cell is read on its own; anything else, an impossible day included, is null. `month_first` also
     accepts dates like '12/31/2024', which cannot be read day first.
     """
-    serial = trimmed(cell).try_cast("int")
-    parsed = F.when(
-        cell.rlike(_whole_cell("[0-9]{3,6}")),
-        F.when(serial <= LAST_SERIAL, F.date_add(F.lit(SERIAL_EPOCH), serial).cast("timestamp_ntz")),
-    )
-    for spelling, iso in (_MONTH_FIRST, *_SPELLINGS) if month_first else _SPELLINGS:
+    serial_pattern = _whole_cell("([0-9]{3,6})")
+    serial = F.regexp_extract(cell, serial_pattern, 1).try_cast("int")
+    serial_day = F.when(serial <= LAST_SERIAL, F.date_add(F.lit(SERIAL_EPOCH), serial))
+    iso_text = F.when(cell.rlike(serial_pattern), serial_day.cast("string"))
+    for spelling, rewriting in (_MONTH_FIRST, *_SPELLINGS) if month_first else _SPELLINGS:
         pattern = _whole_cell(spelling)
-        rewritten = F.regexp_replace(cell, pattern, iso)
-        parsed = parsed.when(cell.rlike(pattern), rewritten.try_cast("timestamp_ntz"))
-    return parsed
+        iso_text = iso_text.when(cell.rlike(pattern), F.regexp_replace(cell, pattern, rewriting))
+    return iso_text.try_cast("timestamp_ntz")
 
 
 def _whole_cell(pattern: str) -> str:

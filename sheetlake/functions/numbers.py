@@ -21,25 +21,26 @@ def parse_number(cell: Column, *, signed: bool = False) -> Column:
     Everything but digits and the comma is ignored, a minus sign too unless `signed` is set. The result
     is null without a digit, with several commas, and from 10^18 on, which no longer fits a bigint.
     """
-    digits = F.replace(F.regexp_replace(cell, "[^0-9,]+", ""), F.lit(","), F.lit("."))
+    in_range = F.when((F.octet_length(cell) <= 18) | cell.rlike(READABLE_NUMBER), cell)
+    digits = F.nullif(F.replace(F.regexp_replace(in_range, "[^0-9,]", ""), F.lit(","), F.lit(".")), F.lit(""))
     if signed:
         digits = F.concat(F.when(cell.rlike(MINUS_BEFORE_DIGITS), "-").otherwise(""), digits)
-    return F.when(cell.rlike(READABLE_NUMBER), digits.try_cast(AMOUNT))
+    return digits.try_cast(AMOUNT)
 
 
 def parse_plain_ratio(cell: Column) -> Column:
     """A return on spend such as '3.45'. Commas are dropped, so '3,45' is 345."""
-    return _as_double(F.regexp_replace(cell, "[^0-9.-]+", ""))
+    return _as_double(F.regexp_replace(cell, "[^0-9.-]", ""))
 
 
 def parse_dot_percent(cell: Column) -> Column:
     """A percentage with a decimal dot as a fraction: '1.5%' is 0.015, but '1,5%' is null."""
-    return _as_double(F.regexp_replace(cell, f"[%{SPACE}]+", "")) / 100
+    return _as_double(F.regexp_replace(cell, f"[%{SPACE}]", "")) / 100
 
 
 def parse_any_percent(cell: Column) -> Column:
     """A percentage with a decimal dot or comma as a fraction: '1.5%' and '1,5%' are 0.015."""
-    return _as_double(F.replace(F.regexp_replace(cell, "[^0-9,.-]+", ""), F.lit(","), F.lit("."))) / 100
+    return _as_double(F.replace(F.regexp_replace(cell, "[^0-9,.-]", ""), F.lit(","), F.lit("."))) / 100
 
 
 def _as_double(text: Column) -> Column:

@@ -18,8 +18,13 @@ ABSENT_IDS = ("", "-", "N/A")
 
 
 def trimmed(text: Column | str) -> Column:
-    """The text without Unicode white space at either end."""
-    return F.trim(text, F.lit(WHITE_SPACE))
+    """The text without Unicode white space at either end.
+
+    Trimming by a list of characters is slow, so text with visible ASCII at both ends skips it.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    is_tight = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_tight, text).otherwise(F.trim(text, F.lit(WHITE_SPACE)))
 
 
 def canonical(text: Column | str) -> Column:
@@ -38,4 +43,4 @@ def is_real_id(name: str) -> Column:
 
 def column_name(header: Column | str) -> Column:
     """A typed header as a column name: 'Pesanan (SKU)' is 'pesanan_sku' and '(%)' is ''."""
-    return F.translate(trimmed(F.lower(or_empty(header))), " .()%/-", "_")
+    return F.translate(F.lower(or_empty(trimmed(header))), " .()%/-", "_")

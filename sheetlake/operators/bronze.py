@@ -50,11 +50,9 @@ def as_snapshots(hashed: DataFrame, run: Run, keep: Sequence[str] = ()) -> DataF
     return hashed.withColumns(_bronze_types() | stamps).select(*keep, *BRONZE_COLUMNS)
 
 
-def load_rows(
-    valid: DataFrame, state: DataFrame, fixes: DataFrame, run: Run, position: Sequence[str] = ("row_id",)
-) -> DataFrame:
+def load_rows(routed: DataFrame, run: Run, position: Sequence[str] = ("row_id",)) -> DataFrame:
     """The bronze rows of a run. Among copies, regular beats recovered, then the first by `position`."""
-    admitted = route_rows(valid, state, fixes).where(F.col("load_path").isNotNull())
+    admitted = routed.where(F.col("load_path").isNotNull())
     kept = first_copies(admitted, [F.col("load_path") == "recovered", *position])
     return as_snapshots(kept, run, [*position, "load_path"])
 

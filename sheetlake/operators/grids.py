@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from sheetlake.functions.text import column_name
 from sheetlake.operators.relational import lookup
 from sheetlake.schemas import REPORT_COLUMNS
+from sheetlake.sources.scratch import materialize
 
 # A grid is one fetch of one tab. Two rows of preamble come before its header.
 GRID = ("sheet_name", "fetched_at")
 HEADER_ROW = 3
+# Where a stacked row came from. sheet_no and row_no give its place in the reading order.
+TAGS = (*GRID, "row_no", "source_id", "sheet_no")
 
 
 def headers(grids: DataFrame) -> DataFrame:
@@ -43,31 +46,37 @@ def header_names(grids: DataFrame) -> DataFrame:
     )
 
 
-def layouts(grids: DataFrame, registry: DataFrame, columns: Sequence[str] = REPORT_COLUMNS) -> DataFrame:
-    """Per registered grid its source, and the `indexes` of the leftmost header of each column, or -1."""
-    indexes = F.array(*(F.array_position("names", F.lit(name)) - 1 for name in columns)).cast("array<int>")
-    located = headers(grids).select(*GRID, indexes.alias("indexes"))
-    return lookup(located, registry.select("sheet_name", "source_id"), ["sheet_name"], "inner")
+def layouts(grids: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per registered grid that has a header: its column `names`, and its tab's `source_id` and `sheet_no`."""
+    return lookup(headers(grids).drop("cells"), registry, ["sheet_name"], "inner")
 
 
 def align(grids: DataFrame, grid_layouts: DataFrame, columns: Sequence[str] = REPORT_COLUMNS) -> DataFrame:
-    """Name the cells of each data row by its own grid's layout. Rows of other grids are left out."""
+    """The data rows of the grids that have a layout, as `TAGS` followed by the given columns.
+
+    Each column takes the cell under the leftmost header with its name, and is null if there is none.
+    """
+    wanted = F.lit(list(columns)).cast("array<string>")
+    # array_position counts from 1 and gives 0 for an absent name; get counts from 0 and gives null for -1.
+    indexes = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
+    located = lookup(data_rows(grids), grid_layouts.withColumn("indexes", indexes).drop("names"), GRID, "inner")
     cells = (f"get(cells, indexes[{number}])" for number in range(len(columns)))
-    tags = (*GRID, "row_no", "source_id")
-    return lookup(data_rows(grids), grid_layouts, GRID, "inner").selectExpr(*tags, *cells).toDF(*tags, *columns)
+    return located.selectExpr(*TAGS, *cells).toDF(*TAGS, *columns)
 
 
 def stack_rows(grids: DataFrame, registry: DataFrame) -> DataFrame:
     """The data rows of all registered grids under the report's columns, tagged with tab and source.
 
-    One scan serves any number of tabs and column orders. A column that a grid lacks is null.
+    One scan serves any number of tabs and column orders. The layouts are stored first, so that the
+    rows are not shuffled unless the layouts really are too large to broadcast.
     """
-    return align(grids, layouts(grids, registry))
+    return align(grids, materialize(layouts(grids, registry), "layouts"))
 
 
-def with_sheet_no(rows: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add the tab's place in the reading order, which decides between copies of a row."""
-    return lookup(rows, registry.select("sheet_name", "sheet_no"), ["sheet_name"])
+def filled_layouts(grids: DataFrame, registry: DataFrame) -> DataFrame:
+    """The stored `layouts` of the grids that have data rows."""
+    filled = data_rows(grids).select(*GRID).distinct()
+    return materialize(layouts(grids, registry).join(filled, list(GRID), "left_semi"), "layouts")
 
 
 def newest_fetch(grids: DataFrame) -> DataFrame:

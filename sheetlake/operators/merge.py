@@ -46,15 +46,16 @@ def with_action(source: DataFrame, target: DataFrame, *, null_safe: bool = False
 def _with_incoming(target: DataFrame, source: DataFrame, columns: tuple[str, ...], how: str) -> DataFrame:
     """Add `incoming`: the given columns of the matching source row, if its content differs."""
     incoming = source.select("ad_key", F.struct(*columns).alias("incoming"))
-    differs = F.col("row_hash_clean") != F.col("incoming.row_hash_clean")
+    # From `!=` the optimizer would infer a null check on the source's hash, and compute the hash twice.
+    differs = ~F.col("row_hash_clean").eqNullSafe(F.col("incoming.row_hash_clean"))
     return lookup(_keyed(target), incoming, ["ad_key"], how, where=differs)
 
 
 def apply_updates(target: DataFrame, updates: DataFrame) -> DataFrame:
     """The target with the values of `updates` in every matching row whose content differs."""
-    values = F.ifnull("incoming", F.struct(*UPDATED_COLUMNS))
-    merged = _with_incoming(target, updates, UPDATED_COLUMNS, "left").select(*KEY_COLUMNS, values.alias("new"))
-    return merged.select(*KEY_COLUMNS, "new.*").select(*SILVER_COLUMNS)
+    paired = _with_incoming(target, _keyed(updates), UPDATED_COLUMNS, "left")
+    merged = paired.select(*KEY_COLUMNS, F.ifnull("incoming", F.struct(*UPDATED_COLUMNS)).alias("values"))
+    return merged.select(*KEY_COLUMNS, "values.*").select(*SILVER_COLUMNS)
 
 
 def newest_per_key(rows: DataFrame, *tie_breakers: str) -> DataFrame:

@@ -53,16 +53,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that they are evaluated once per row.
-
-    The optimizer copies a projected expression into every filter on it. It leaves a generator's output
-    alone, and a generator over one element adds no rows.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
-
-
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **values: Column
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from sheetlake.functions.keys import clean_row_hash
 from sheetlake.functions.numbers import parse_any_percent, parse_dot_percent, parse_plain_ratio
 from sheetlake.functions.text import canonical
 from sheetlake.operators.bronze import distinct_keys, newest_snapshots
+from sheetlake.operators.projections import with_column_groups
 from sheetlake.operators.scaling import scale_money
 from sheetlake.schemas import CLICK_RATES, COUNTS, LABEL_COLUMNS, SILVER_COLUMNS, VIEW_RATES
 
@@ -32,9 +33,9 @@ def _canonical_labels() -> dict[str, Column]:
 
 def silver_candidates(bronze: DataFrame, periods: DataFrame) -> DataFrame:
     """One silver row per ad key, with its `ad_key` and the scaling `problem` that bars it, if any."""
-    newest = newest_snapshots(bronze).withColumns(_canonical_labels())
-    typed = scale_money(newest, periods).withColumns(parsed_rates()).withColumnsRenamed(COUNTS)
-    return typed.withColumn("row_hash_clean", clean_row_hash()).select("ad_key", *SILVER_COLUMNS, "problem")
+    newest = with_column_groups(newest_snapshots(bronze), _canonical_labels()).withColumnsRenamed(COUNTS)
+    typed = with_column_groups(scale_money(newest, periods), parsed_rates(), {"row_hash_clean": clean_row_hash()})
+    return typed.select("ad_key", *SILVER_COLUMNS, "problem")
 
 
 def silver_source(bronze: DataFrame, periods: DataFrame) -> DataFrame:

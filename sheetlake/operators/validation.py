@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from sheetlake.functions import cells
 from sheetlake.functions.dates import day_of, parse_timestamp
 from sheetlake.functions.numbers import parse_number, total
-from sheetlake.functions.text import or_empty, trimmed
-from sheetlake.operators.relational import all_of, computed_once
+from sheetlake.functions.text import SPACE, or_empty
+from sheetlake.operators.projections import computed_once, with_column_groups
 from sheetlake.schemas import NUMBER_COLUMNS, PERCENT_COLUMNS, REPORT_COLUMNS
 
 CHECKED_COLUMNS = (*NUMBER_COLUMNS, *PERCENT_COLUMNS)
@@ -50,32 +50,37 @@ def _corrupt_mask() -> Column:
 
 
 @cache
-def _checks() -> dict[str, Column]:
-    keyless = or_empty(trimmed("id_campaign")) == ""
-    blank = all_of(cells.is_blank(F.col(name)) for name in REPORT_COLUMNS)
+def _emptiness() -> dict[str, Column]:
     return {
-        "report_ts": parse_timestamp(F.col("tanggal")),
-        "corrupt_mask": _corrupt_mask(),
-        "dropped_as": F.when(keyless, "no_key").when(blank, "blank"),
+        "has_key": or_empty("id_campaign").rlike(f"[^{SPACE}]"),
+        "is_blank": cells.are_blank(*map(F.col, REPORT_COLUMNS)),
     }
 
 
+@cache
+def _cell_checks() -> dict[str, Column]:
+    return {"report_ts": parse_timestamp(F.col("tanggal")), "corrupt_mask": _corrupt_mask()}
+
+
 def triage(rows: DataFrame) -> DataFrame:
-    """Judge each raw row on its own. The cells stay as typed, and these columns are added:
+    """Check each raw row on its own. The cells stay as typed, and these columns are added:
 
     - `outcome`: 'no_key' without a campaign id, 'blank' if no cell holds anything, 'error', or 'valid'
     - `error_reason`: for errors 'numeric_mixed', 'date_unparsable' or both, joined by '|'
     - `report_ts`: the parsed report date
     - `corrupt_mask`: the number and percent columns whose cell is corrupt
+
+    A blank row has no date, so it is told from an error last. A query for valid rows then never needs
+    that test, nor the label columns that it reads.
     """
+    keyed, blank = F.col("has_key"), F.col("is_blank")
     corrupt, undated = F.col("corrupt_mask") != 0, F.col("report_ts").isNull()
-    failed = F.col("dropped_as").isNull() & (corrupt | undated)
+    outcome = (
+        F.when(~keyed, "no_key").when(corrupt | undated, F.when(blank, "blank").otherwise("error")).otherwise("valid")
+    )
     reason = F.concat_ws("|", F.when(corrupt, "numeric_mixed"), F.when(undated, "date_unparsable"))
-    verdict = {
-        "outcome": F.when(failed, "error").otherwise(F.ifnull("dropped_as", F.lit("valid"))),
-        "error_reason": F.when(failed, reason),
-    }
-    return computed_once(rows, **_checks()).withColumns(verdict).drop("dropped_as")
+    verdict = {"outcome": outcome, "error_reason": F.when(keyed & (corrupt | undated) & ~blank, reason)}
+    return computed_once(rows.withColumns(_emptiness()), **_cell_checks()).withColumns(verdict).drop(*_emptiness())
 
 
 @cache
@@ -86,7 +91,8 @@ def _cleaned_cells() -> dict[str, Column]:
 
 def valid_rows(triaged: DataFrame) -> DataFrame:
     """The valid rows with report date and numbers parsed. A number cell without content is 0."""
-    return triaged.where(has_outcome("valid")).withColumns(_cleaned_cells()).drop(*_FINDINGS, "error_reason")
+    cleaned = with_column_groups(triaged.where(has_outcome("valid")), _cleaned_cells())
+    return cleaned.drop(*_FINDINGS, "error_reason")
 
 
 def error_rows(triaged: DataFrame) -> DataFrame:

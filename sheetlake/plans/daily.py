@@ -9,21 +9,18 @@ starting it again, even if the sheets have changed in the meantime.
 
 import logging
 from enum import Enum, auto
-from typing import Any
 
 from pyspark.sql import DataFrame
 
-from sheetlake.operators import recovery, validation, watermarks
-from sheetlake.operators.bronze import load_rows
-from sheetlake.operators.grids import stack_rows, with_sheet_no
+from sheetlake.operators.grids import stack_rows
+from sheetlake.plans.intake import Intake, Load
 from sheetlake.plans.journal import Journal, PreparedRun
 from sheetlake.plans.lake import Lake
 from sheetlake.plans.silver import merge_into_silver
 from sheetlake.runs import Run
-from sheetlake.schemas import FIX_RECORDS
 from sheetlake.session import side_by_side
-from sheetlake.sources.scratch import staged
-from sheetlake.sources.tables import Batch, Draft
+from sheetlake.sources.scratch import Scratch
+from sheetlake.sources.tables import Batch
 
 log = logging.getLogger(__name__)
 
@@ -70,47 +67,24 @@ def run_daily_on_grids(
 ) -> PreparedRun:
     """`run_daily` on one grid per tab, for a lake whose rows are positioned by tab and row.
 
-    The stacked rows are staged, so that the run's passes do not parse the grids' files again.
+    The stacked rows are stored first, so that the run's passes do not parse the grids' files again.
     """
-    with staged(with_sheet_no(stack_rows(grids, registry), registry), "sheet-rows") as sheet_rows:
-        return run_daily(lake, run, sheet_rows, registry, rules)
+    with Scratch(lake.spark) as scratch:
+        return run_daily(lake, run, scratch.keep(stack_rows(grids, registry)), registry, rules)
 
 
 def _prepare(lake: Lake, journal: Journal, run: Run, sheet_rows: DataFrame, registry: DataFrame) -> PreparedRun:
-    triaged = validation.triage(sheet_rows)
-    state = watermarks.watermark_state(lake.watermarks.read(), registry)
-    entries = lake.manifest.read()
-
-    with staged(validation.tab_days(triaged), "tab-days") as days:
-        reviewed = recovery.review_entries(entries, days)
-        fixes_path = journal.pending_fixes_path(run)
-        report, _ = side_by_side(
+    with Intake(lake, run, sheet_rows) as intake:
+        load, report = Load(intake, registry), intake.report
+        manifest, watermarks, *_ = side_by_side(
             lake.spark,
-            lambda: report_validation(days),
-            lambda: recovery.fix_records(reviewed, run.time).write.parquet(fixes_path),
+            intake.draft_manifest,
+            lambda: load.draft_watermarks() if load.has_rows else None,
+            load.write_files,
+            intake.write_quarantine,
+            lambda: journal.hold_fixes(run, intake.fixes) if load.has_recovered_rows else None,
         )
-        fixes = lake.spark.read.schema(FIX_RECORDS).parquet(fixes_path)
-        newest_dates = watermarks.newest_loaded_dates(recovery.unrecovered_days(days, fixes), state)
-        has_fixes = not fixes.isEmpty()
-        has_new_rows = has_fixes or not newest_dates.isEmpty()
-
-        def write_load() -> None:
-            rows = load_rows(validation.valid_rows(triaged), state, fixes, run, lake.position)
-            lake.loads.write(run, rows, any_rows=has_new_rows)
-
-        def draft_watermarks() -> Draft | None:
-            if not has_new_rows:
-                return None
-            return lake.watermarks.draft(watermarks.advance(state, newest_dates, registry, run.time))
-
-        _, _, manifest_draft, watermark_draft = side_by_side(
-            lake.spark,
-            write_load,
-            lambda: lake.quarantine.write(run, validation.error_rows(triaged), any_rows=report["has_errors"]),
-            lambda: draft_manifest(lake, run, reviewed, days, report),
-            draft_watermarks,
-        )
-    return PreparedRun(run, report, has_new_rows, has_fixes, manifest_draft, watermark_draft)
+    return PreparedRun(run, report, load.has_rows, load.has_recovered_rows, manifest, watermarks)
 
 
 def _publish(
@@ -118,7 +92,7 @@ def _publish(
 ) -> None:
     run = prepared.run
     if prepared.has_new_rows:
-        append_load(lake, run)
+        lake.append_load(run)
     else:
         log.info("Run %s found nothing new.", run.key)
     if stop_after is Step.BRONZE:
@@ -129,51 +103,10 @@ def _publish(
     if stop_after is Step.SILVER:
         return
 
-    fixes = lake.spark.read.schema(FIX_RECORDS).parquet(journal.pending_fixes_path(run))
-    lake.fixes.write(run, fixes, any_rows=prepared.has_fixes)
+    if prepared.has_fixes:
+        lake.fixes.write(run, journal.held_fixes(run), any_rows=True)
     if prepared.manifest:
         lake.manifest.publish(prepared.manifest)
     if prepared.watermarks:
         lake.watermarks.publish(prepared.watermarks)
     journal.finish(run)
-
-
-def report_validation(days: DataFrame) -> dict[str, Any]:
-    """Log the validation report of a run and return its fields."""
-    report = validation.validation_report(days).first().asDict()
-    log.info(
-        "%(n_valid_rows)d valid rows, %(n_bad_rows)d bad, %(n_blank_rows)d blank; %(n_date_errors)d undated.",
-        report,
-    )
-    if report["affected_columns"]:
-        log.info(
-            "Corrupt cells in %(affected_columns)s, from %(first_affected_date)s to %(last_affected_date)s.",
-            report,
-        )
-    return report
-
-
-def quarantine_bad_rows(lake: Lake, run: Run, sheet_rows: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
-    """Validate without loading: store the bad rows, and return the cleaned valid ones with the report."""
-    triaged = validation.triage(sheet_rows)
-    report = report_validation(validation.tab_days(triaged))
-    lake.quarantine.write(run, validation.error_rows(triaged), any_rows=report["has_errors"])
-    return validation.valid_rows(triaged), report
-
-
-def draft_manifest(
-    lake: Lake, run: Run, reviewed: DataFrame, days: DataFrame, report: dict[str, Any]
-) -> Draft | None:
-    """Write the manifest that follows from a run. None if there is no manifest and nothing to record."""
-    manifest = lake.manifest
-    if not (manifest.exists() or report["has_errors"]):
-        return None
-    quarantine_path = lake.quarantine.path_of(run).removeprefix(f"{lake.root}/")
-    return manifest.draft(
-        recovery.next_manifest(reviewed, days, report["affected_columns"], run.time, quarantine_path)
-    )
-
-
-def append_load(lake: Lake, run: Run) -> None:
-    """Append the files that a run wrote to `lake.loads` to the bronze table."""
-    lake.bronze.append_folder(lake.loads.path_of(run))

@@ -1,21 +1,17 @@
 """Jobs that store fetched grids as tables with named columns."""
 
 import logging
-from collections import defaultdict
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetlake.functions.dates import moment
-from sheetlake.operators import grids as grid_ops
+from sheetlake.operators.grids import TAGS, align, filled_layouts, kept_names, rows_per_tab, stack_rows
 from sheetlake.schemas import STACKED_ROWS
 from sheetlake.sources import files
-from sheetlake.sources.scratch import staged
 
 log = logging.getLogger(__name__)
 
-TAG_COLUMNS = ("sheet_name", "fetched_at", "row_no", "source_id")
 # Marks a sheet column that is named like a tag. Column names never hold '-', so this cannot clash.
 _CELL_SUFFIX = "-cell"
 
@@ -25,52 +21,44 @@ def ingest_grids(grids: DataFrame, registry: DataFrame, folder: str) -> DataFram
 
     The rows go to `rows`, and the number read from each tab to `rows_per_tab`.
     """
-    spark = grids.sparkSession
-    with staged(grid_ops.layouts(grids, registry), "layouts") as layouts:
-        grid_ops.align(grids, layouts).write.parquet(f"{folder}/rows")
-    stored = spark.read.schema(STACKED_ROWS).parquet(f"{folder}/rows")
-    grid_ops.rows_per_tab(stored).write.json(f"{folder}/rows_per_tab")
+    stack_rows(grids, registry).select(*STACKED_ROWS.names).write.parquet(f"{folder}/rows")
+    stored = grids.sparkSession.read.schema(STACKED_ROWS).parquet(f"{folder}/rows")
+    rows_per_tab(stored).write.json(f"{folder}/rows_per_tab")
     log.info("The rows read per tab are listed in %s/rows_per_tab.", folder)
     return stored
 
 
 def append_with_all_columns(grids: DataFrame, registry: DataFrame, path: str) -> None:
     """Append the fetches to a table, oldest first, each with every column that its own headers name."""
-    for fetched_at, columns in sorted(_columns_per_fetch(grids, registry).items()):
-        fetch = grids.where(F.col("fetched_at") == moment(fetched_at))
-        stored_names = [name + _CELL_SUFFIX if name in TAG_COLUMNS else name for name in columns]
-        rows = grid_ops.align(fetch, grid_ops.layouts(fetch, registry, columns), stored_names)
-        rows.write.mode("append").parquet(path)
-
-
-def _columns_per_fetch(grids: DataFrame, registry: DataFrame) -> dict[datetime, list[str]]:
-    """The schema of each fetch: the names kept in its registered grids that have data rows."""
-    filled = grid_ops.data_rows(grids).select(*grid_ops.GRID).distinct().join(registry, "sheet_name", "left_semi")
-    headers = grid_ops.headers(grids).join(filled, list(grid_ops.GRID), "left_semi")
-    columns = defaultdict(list)
-    for fetched_at, name in sorted(headers.select("fetched_at", F.explode(grid_ops.kept_names())).distinct().collect()):
-        columns[fetched_at].append(name)
-    return columns
+    layouts = filled_layouts(grids, registry)
+    names = layouts.select("fetched_at", F.explode_outer(kept_names()).alias("name"))
+    schemas = names.groupBy("fetched_at").agg(F.sort_array(F.collect_set("name"))).collect()
+    for fetched_at, columns in sorted(schemas):
+        in_fetch = F.col("fetched_at") == moment(fetched_at)
+        rows = align(grids.where(in_fetch), layouts.where(in_fetch), columns)
+        stored_names = (name + _CELL_SUFFIX if name in TAGS else name for name in columns)
+        rows.toDF(*TAGS, *stored_names).write.mode("append").parquet(path)
 
 
 def read_with_all_columns(spark: SparkSession, path: str) -> DataFrame:
     """All appended fetches as one table. A column is null in the fetches that lack it."""
     if not files.exists(spark, path):
-        return files.no_rows(spark, STACKED_ROWS).select(*TAG_COLUMNS)
+        return files.no_rows(spark, STACKED_ROWS)
     return spark.read.parquet(path, mergeSchema=True)
 
 
 def column_fill(table: DataFrame) -> DataFrame:
     """Per fetch and sheet column of such a table, how many cells are null, empty and filled."""
-    sheet_columns = {f"cell_{i}": name for i, name in enumerate(table.columns) if name not in TAG_COLUMNS}
-    plain = table.toDF(*(name if name in TAG_COLUMNS else f"cell_{i}" for i, name in enumerate(table.columns)))
+    # Typed headers may hold any character, so the columns are addressed by position.
+    aliases = [name if name in TAGS else f"cell_{position}" for position, name in enumerate(table.columns)]
     tallies = F.array(
         *(
-            F.struct(F.lit(name.removesuffix(_CELL_SUFFIX)), F.count(cell), F.count_if(F.col(cell) == ""))
-            for cell, name in sheet_columns.items()
+            F.struct(F.lit(name.removesuffix(_CELL_SUFFIX)), F.count(alias), F.count_if(F.col(alias) == ""))
+            for name, alias in zip(table.columns, aliases)
+            if name not in TAGS
         )
     ).cast("array<struct<column_name: string, n_present: bigint, n_empty: bigint>>")
-    fetches = plain.groupBy("fetched_at").agg(F.count("*").alias("n_rows"), tallies.alias("tallies"))
+    fetches = table.toDF(*aliases).groupBy("fetched_at").agg(F.count("*").alias("n_rows"), tallies.alias("tallies"))
     return fetches.select("fetched_at", "n_rows", F.inline("tallies")).selectExpr(
         "fetched_at",
         "column_name",

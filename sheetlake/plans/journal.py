@@ -4,8 +4,11 @@ from dataclasses import asdict, dataclass
 from datetime import datetime
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from sheetlake.plans.lake import Lake
 from sheetlake.runs import Run
+from sheetlake.schemas import FIX_RECORDS
 from sheetlake.sources import files
 from sheetlake.sources.tables import Draft
 
@@ -29,9 +32,12 @@ class Journal:
         self._spark = lake.spark
         self._path = f"{lake.root}/runs"
 
-    def pending_fixes_path(self, run: Run) -> str:
-        """Where fix records wait until the rows that they vouch for have arrived."""
-        return f"{self._path}/pending_fixes/{run.key}-{run.id}"
+    def hold_fixes(self, run: Run, fixes: DataFrame) -> None:
+        """Keep a run's fix records back until the rows that they vouch for have arrived."""
+        fixes.write.parquet(f"{self._path}/held_fixes/{run.id}", mode="overwrite")
+
+    def held_fixes(self, run: Run) -> DataFrame:
+        return self._spark.read.schema(FIX_RECORDS).parquet(f"{self._path}/held_fixes/{run.id}")
 
     def record(self, prepared: PreparedRun) -> None:
         files.create_json(self._spark, f"{self._path}/prepared/{prepared.run.key}.json", asdict(prepared))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
 
 from sheetlake import schemas
+from sheetlake.runs import Run
 from sheetlake.session import side_by_side
 from sheetlake.sources.run_folders import RunFolders
 from sheetlake.sources.tables import BronzeTable, PeriodTable, StateTable, StoredTable
@@ -67,6 +68,15 @@ class Lake:
     def fixes(self) -> RunFolders:
         return RunFolders(self.spark, f"{self.root}/state/fixes", schemas.FIX_RECORDS, "json")
 
+    def append_load(self, run: Run) -> None:
+        """Append the files that a run wrote to `loads` to the bronze table."""
+        self.bronze.append_folder(self.loads.path_of(run))
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no table needs any more. Removing them is left to the lake's owner."""
+        tables = (self.bronze, self.silver, self.set_aside, self.watermarks, self.manifest)
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def _positioned(self, *text_columns: str) -> StructType:
         return schemas.schema_of((*self.position, *text_columns), **dict.fromkeys(self.position, LongType()))
 

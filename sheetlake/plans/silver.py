@@ -1,7 +1,6 @@
 """Jobs on the stored silver table. Each publishes one new version, so a failure leaves the old one whole."""
 
 import logging
-from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,8 +15,9 @@ from sheetlake.operators.scaling import scaling_periods, with_scale_factor
 from sheetlake.operators.silver import silver_candidates
 from sheetlake.plans.lake import Lake
 from sheetlake.schemas import KEY_COLUMNS, SILVER_COLUMNS
-from sheetlake.sources.scratch import materialize, staged
-from sheetlake.sources.tables import Batch, PeriodTable
+from sheetlake.session import side_by_side
+from sheetlake.sources.scratch import materialize
+from sheetlake.sources.tables import Batch, PeriodTable, Written
 
 log = logging.getLogger(__name__)
 
@@ -72,10 +72,13 @@ def merge_into_silver(
 
     compared = merge.with_action(silver_candidates(bronze, periods), target, null_safe=null_safe)
     action = F.when(F.col("problem").isNotNull(), "set_aside").otherwise(F.col("action"))
-    with staged(compared.withColumn("action", action).where("action != 'unchanged'"), "changes") as changes:
-        report = _apply_changes(silver, changes, null_safe, batch)
-        if report.set_aside or lake.set_aside.exists():
-            lake.set_aside.overwrite(changes.where("action = 'set_aside'"))
+    changes = compared.select(*SILVER_COLUMNS, "problem", action.alias("action")).where("action != 'unchanged'")
+    inserts, updates, set_aside = silver.write_apart(changes, "action", ("insert", "update", "set_aside"))
+
+    report = MergeReport(*side_by_side(lake.spark, inserts.count_rows, updates.count_rows, set_aside.count_rows))
+    if report.set_aside or lake.set_aside.exists():
+        lake.set_aside.overwrite(set_aside.rows)
+    _publish_changes(silver, inserts, updates, null_safe, batch)
     log.info("Merged into %s: %s.", silver.path, report)
     return report
 
@@ -85,25 +88,18 @@ def _newer_than(bronze: DataFrame, target: DataFrame) -> DataFrame:
     return bronze if mark is None else bronze.where(F.col("snapshot_ts") > moment(mark))
 
 
-def _apply_changes(silver: PeriodTable, changes: DataFrame, null_safe: bool, batch: Batch | None) -> MergeReport:
-    keys, rewritten = Counter(), set()
-    for action, period, count in changes.groupBy("action", silver.period()).count().collect():
-        keys[action] += count
-        if action == "update":
-            rewritten.add(period)
+def _publish_changes(
+    silver: PeriodTable, inserts: Written, updates: Written, null_safe: bool, batch: Batch | None
+) -> None:
+    periods = updates.periods
     if null_safe:
-        rewritten |= silver.periods_of(merge.repeated_keys(silver.read()))
-
-    if rewritten or keys["insert"]:
-        kept = silver.read_periods(rewritten)
-        if null_safe:
-            kept = merge.without_repeated_keys(kept)
-        updated = merge.apply_updates(kept, changes.where("action = 'update'"))
-        inserted = changes.where("action = 'insert'").select(*SILVER_COLUMNS)
-        silver.replace_periods(rewritten, updated.unionByName(inserted), batch)
-    else:
-        silver.create()
-    return MergeReport(keys["insert"], keys["update"], keys["set_aside"])
+        periods |= silver.periods_of(merge.repeated_keys(silver.read()))
+
+    rewritten = None
+    if periods:
+        stored = silver.read_periods(periods)
+        rewritten = merge.apply_updates(merge.without_repeated_keys(stored) if null_safe else stored, updates.rows)
+    silver.replace_periods(periods, rewritten, batch, adding=inserts.folders)
 
 
 def scaling_problems(bronze: DataFrame, periods: DataFrame) -> DataFrame:

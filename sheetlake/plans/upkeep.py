@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from sheetlake.functions.dates import moment
 from sheetlake.operators import bronze, validation
-from sheetlake.operators.grids import stack_rows, with_sheet_no
-from sheetlake.plans.daily import append_load, run_daily
+from sheetlake.operators.grids import stack_rows
+from sheetlake.plans.daily import run_daily
 from sheetlake.plans.journal import PreparedRun
 from sheetlake.plans.lake import Lake
 from sheetlake.runs import Run
-from sheetlake.sources.scratch import staged
+from sheetlake.sources.scratch import Scratch
 
 
 def backfill(lake: Lake, sheet_rows: DataFrame, first_day: date, last_day: date, run_time: datetime) -> Run:
@@ -24,10 +24,11 @@ def backfill(lake: Lake, sheet_rows: DataFrame, first_day: date, last_day: date,
     run = Run.unique_at(run_time, "backfill")
     valid = validation.valid_rows(validation.triage(sheet_rows))
     missing = bronze.backfill_rows(valid, lake.bronze.read(), first_day, last_day, run, lake.position)
-    with staged(missing, "backfill") as rows:
+    with Scratch(lake.spark) as scratch:
+        rows = scratch.keep(missing)
         if not rows.isEmpty():
             lake.loads.write(run, rows, any_rows=True)
-            append_load(lake, run)
+            lake.append_load(run)
     return run
 
 
@@ -45,14 +46,14 @@ def replay_fetches(
 ) -> list[PreparedRun]:
     """Do one run per archived fetch, oldest first, each with the state that the one before left.
 
-    The lake's rows must be positioned by tab and row. Runs that it has already seen are skipped.
+    The lake's rows must be positioned by tab and row. Runs that it has already seen are skipped, and a
+    further fetch within one hour gets a longer run key.
     """
-    fetch_times = sorted(time for (time,) in grids.select("fetched_at").distinct().collect())
+    rows = stack_rows(grids, registry)
     done: list[PreparedRun] = []
-    with staged(with_sheet_no(stack_rows(grids, registry), registry), "fetches") as rows:
-        for time in fetch_times:
-            run = Run.at(time)
-            if done and done[-1].run.key.startswith(run.key):
-                run = Run.at(time, key_suffix=f"{time:-%M%S%f}")
-            done.append(run_daily(lake, run, rows.where(F.col("fetched_at") == moment(time)), registry, rules))
+    for (time,) in sorted(grids.select("fetched_at").distinct().collect()):
+        run = Run.at(time)
+        if done and done[-1].run.key.startswith(run.key):
+            run = Run.at(time, key_suffix=f"{time:-%M%S%f}")
+        done.append(run_daily(lake, run, rows.where(F.col("fetched_at") == moment(time)), registry, rules))
     return done

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetlake.analytics import history
 from sheetlake.audits import loads
 from sheetlake.functions import keys
-from sheetlake.operators.bronze import load_rows
 from sheetlake.plans import upkeep
-from sheetlake.plans.daily import append_load
+from sheetlake.plans.intake import Intake, Load
 from sheetlake.queries.inputs import RUN_TIME, Inputs
 from sheetlake.runs import Run
 from sheetlake.schemas import BRONZE_COLUMNS
@@ -22,12 +21,13 @@ def raw_row_hash(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_load(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Append the new and the recovered rows to a bronze table, and return the files written."""
-    inputs, run = Inputs(spark, folder), Run.at(run_time)
-    lake = inputs.new_lake()
-    if not inputs.routed.where("load_path IS NOT NULL").isEmpty():
-        rows = load_rows(inputs.valid, inputs.watermarks, inputs.repaired_days, run)
-        lake.loads.write(run, rows, any_rows=True)
-        append_load(lake, run)
+    inputs = Inputs(spark, folder)
+    lake = inputs.new_lake("watermarks", "manifest")
+    with Intake(lake, Run.at(run_time), inputs["sheet_rows"]) as intake:
+        load = Load(intake, inputs["sheet_registry"])
+        load.write_files()
+    if load.has_rows:
+        lake.append_load(intake.run)
     return lake.loads.read().select("row_id", "load_path", *BRONZE_COLUMNS)
 
 
@@ -40,8 +40,7 @@ def backfill_range(
 ) -> DataFrame:
     """Append what a copy of bronze lacks for a range of report days, and return the rows appended."""
     inputs = Inputs(spark, folder)
-    lake = inputs.new_lake()
-    lake.adopt(bronze=inputs["bronze_ads"])
+    lake = inputs.new_lake("bronze")
     run = upkeep.backfill(lake, inputs["sheet_rows"], first_day, last_day, run_time)
     return lake.loads.read(run).select("row_id", *BRONZE_COLUMNS)
 
@@ -49,8 +48,7 @@ def backfill_range(
 def bronze_compaction(spark: SparkSession, folder: str, cutoff: datetime = datetime(2025, 3, 1)) -> DataFrame:
     """Compact a copy of bronze, keeping all history from the cutoff on, and return the new table."""
     inputs = Inputs(spark, folder)
-    lake = inputs.new_lake()
-    lake.adopt(bronze=inputs["bronze_ads"])
+    lake = inputs.new_lake("bronze")
     upkeep.compact_bronze(lake, cutoff)
     return lake.bronze.read()
 

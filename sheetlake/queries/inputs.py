@@ -1,4 +1,4 @@
-"""A folder of input tables, and the lazy steps on them that many queries share."""
+"""A folder of input tables, and the steps on them that many queries share."""
 
 from datetime import datetime
 from functools import cached_property
@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from sheetlake import schemas
 from sheetlake.operators import bronze, recovery, scaling, silver, validation, watermarks
 from sheetlake.plans.lake import BY_ROW_ID, Lake
-from sheetlake.sources.scratch import work_folder
+from sheetlake.session import side_by_side
+from sheetlake.sources.scratch import materialize, work_folder
 
 # The moment at which queries run unless they are given another, in UTC.
 RUN_TIME = datetime(2025, 5, 1)
@@ -24,10 +25,20 @@ TABLES: dict[str, StructType] = {
     "bronze_ads": schemas.BRONZE,
     "silver_ads": schemas.SILVER,
 }
+# The input table that each of a lake's tables starts from.
+LAKE_TABLES = {
+    "bronze": "bronze_ads",
+    "silver": "silver_ads",
+    "watermarks": "sheet_watermarks",
+    "manifest": "error_manifest",
+}
 
 
 class Inputs:
-    """`inputs["bronze_ads"]` reads one of `TABLES`; the properties derive from them."""
+    """`inputs["bronze_ads"]` reads one of `TABLES`; the properties derive from them.
+
+    What is looked up for every sheet row is stored first, so that Spark knows whether it can broadcast it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -36,8 +47,11 @@ class Inputs:
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLES[table]).parquet(f"{self.folder}/{table}.parquet")
 
-    def new_lake(self, position: tuple[str, ...] = BY_ROW_ID) -> Lake:
-        return Lake(self.spark, work_folder(self.spark, "lake"), position)
+    def new_lake(self, *copied: str, position: tuple[str, ...] = BY_ROW_ID) -> Lake:
+        """A lake in a fresh folder that starts with copies of the named ones of `LAKE_TABLES`."""
+        lake = Lake(self.spark, work_folder(self.spark, "lake"), position)
+        lake.adopt(**{name: self[LAKE_TABLES[name]] for name in copied})
+        return lake
 
     @cached_property
     def triaged(self) -> DataFrame:
@@ -55,17 +69,22 @@ class Inputs:
     def watermarks(self) -> DataFrame:
         return watermarks.watermark_state(self["sheet_watermarks"], self["sheet_registry"])
 
+    @cached_property
+    def stored_watermarks(self) -> DataFrame:
+        return materialize(self.watermarks.select("source_id", "last_processed_date"), "watermarks")
+
     @cached_property
     def reviewed_entries(self) -> DataFrame:
         return recovery.review_entries(self["error_manifest"], self.tab_days)
 
     @cached_property
     def repaired_days(self) -> DataFrame:
-        return recovery.resolved_entries(self.reviewed_entries)
+        return materialize(recovery.resolved_entries(self.reviewed_entries), "repaired-days")
 
     @cached_property
     def routed(self) -> DataFrame:
-        return bronze.route_rows(self.valid, self.watermarks, self.repaired_days)
+        state, repaired = side_by_side(self.spark, lambda: self.stored_watermarks, lambda: self.repaired_days)
+        return bronze.route_rows(self.valid, state, repaired)
 
     @cached_property
     def latest(self) -> DataFrame:

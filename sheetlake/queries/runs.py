@@ -9,23 +9,12 @@ from sheetlake.operators.grids import newest_fetch
 from sheetlake.plans import upkeep
 from sheetlake.plans.daily import Step, run_daily, run_daily_on_grids
 from sheetlake.plans.lake import BY_TAB_AND_ROW, Lake
-from sheetlake.queries.inputs import RUN_TIME, Inputs
+from sheetlake.queries.inputs import LAKE_TABLES, RUN_TIME, Inputs
 from sheetlake.runs import Run
 from sheetlake.sources.grid_files import export_grids, read_exported_grids
 from sheetlake.sources.scratch import work_folder
 
 
-def _lake_before_the_run(inputs: Inputs) -> Lake:
-    lake = inputs.new_lake()
-    lake.adopt(
-        bronze=inputs["bronze_ads"],
-        silver=inputs["silver_ads"],
-        watermarks=inputs["sheet_watermarks"],
-        manifest=inputs["error_manifest"],
-    )
-    return lake
-
-
 def _run(lake: Lake, inputs: Inputs, run_time: datetime, stop_after: Step | None = None) -> Run:
     tables = (inputs[name] for name in ("sheet_rows", "sheet_registry", "scaling_rules"))
     return run_daily(lake, Run.at(run_time), *tables, stop_after=stop_after).run
@@ -34,7 +23,7 @@ def _run(lake: Lake, inputs: Inputs, run_time: datetime, stop_after: Step | None
 def daily_run(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Do the daily run on copies of the tables and state, and return silver afterwards."""
     inputs = Inputs(spark, folder)
-    lake = _lake_before_the_run(inputs)
+    lake = inputs.new_lake(*LAKE_TABLES)
     _run(lake, inputs, run_time)
     return lake.silver.read()
 
@@ -42,7 +31,7 @@ def daily_run(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -
 def daily_run_restart(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Stop the daily run after bronze and again after silver, let it finish, and count what is stored."""
     inputs = Inputs(spark, folder)
-    lake = _lake_before_the_run(inputs)
+    lake = inputs.new_lake(*LAKE_TABLES)
     for stop_after in (Step.BRONZE, Step.SILVER, None):
         _run(lake, inputs, run_time, stop_after)
     return output_counts(lake)
@@ -53,7 +42,7 @@ def daily_run_repeat(
 ) -> DataFrame:
     """Run twice on unchanged sheets, and tell per run and source what was stored."""
     inputs = Inputs(spark, folder)
-    lake = _lake_before_the_run(inputs)
+    lake = inputs.new_lake(*LAKE_TABLES)
     sources = inputs["sheet_rows"].select("source_id")
     first = run_counts(lake, _run(lake, inputs, run_time), sources)
     second = run_counts(lake, _run(lake, inputs, run_time + pause), sources)
@@ -63,7 +52,7 @@ def daily_run_repeat(
 def first_run_from_files(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Export each tab's newest fetch as CSV, fill an empty lake from these files, and return its silver."""
     inputs, exports = Inputs(spark, folder), work_folder(spark, "exports")
-    lake, registry = inputs.new_lake(BY_TAB_AND_ROW), inputs["sheet_registry"]
+    lake, registry = inputs.new_lake(position=BY_TAB_AND_ROW), inputs["sheet_registry"]
     export_grids(newest_fetch(inputs["sheet_grids"]), exports)
     grids = read_exported_grids(spark, exports, registry, run_time)
     lake.silver.create()
@@ -74,7 +63,7 @@ def first_run_from_files(spark: SparkSession, folder: str, run_time: datetime =
 def replay_fetches(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild bronze and the state from the archived fetches, and return which rows were loaded."""
     inputs = Inputs(spark, folder)
-    lake = inputs.new_lake(BY_TAB_AND_ROW)
+    lake = inputs.new_lake(position=BY_TAB_AND_ROW)
     upkeep.replay_fetches(lake, inputs["sheet_grids"], inputs["sheet_registry"])
     return lake.loads.read().selectExpr(
         "sheet_name",

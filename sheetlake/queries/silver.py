@@ -7,19 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetlake.audits import money
 from sheetlake.operators import merge, scaling, silver
 from sheetlake.plans import silver as jobs
-from sheetlake.plans.lake import Lake
 from sheetlake.queries.inputs import Inputs
 from sheetlake.schemas import KEY_COLUMNS, MONEY, SILVER_COLUMNS
 
 
-def _lake_with_silver(inputs: Inputs) -> Lake:
-    lake = inputs.new_lake()
-    lake.adopt(silver=inputs["silver_ads"])
-    return lake
-
-
 def _merged_copy(inputs: Inputs, **options: bool) -> DataFrame:
-    lake = _lake_with_silver(inputs)
+    lake = inputs.new_lake("silver")
     jobs.merge_into_silver(lake, inputs["bronze_ads"], inputs["scaling_rules"], **options)
     return lake.silver.read()
 
@@ -109,7 +102,7 @@ def merge_verify(spark: SparkSession, folder: str) -> DataFrame:
 def restate_after_rule_edit(spark: SparkSession, folder: str) -> DataFrame:
     """Rescale a copy of silver under today's rules, and return how much moved per shop and month."""
     inputs = Inputs(spark, folder)
-    return jobs.restate_silver(_lake_with_silver(inputs), inputs["bronze_ads"], inputs["scaling_rules"])
+    return jobs.restate_silver(inputs.new_lake("silver"), inputs["bronze_ads"], inputs["scaling_rules"])
 
 
 def metric_consistency(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,8 @@ WITH ad_days AS (
     SELECT * REPLACE (upper(regexp_replace(status, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')) AS status)
     FROM latest_snapshot
 ), marked AS (
-    SELECT *, lag(tanggal + 1) OVER ad IS DISTINCT FROM tanggal OR lag(status) OVER ad IS DISTINCT FROM status AS is_start
+    SELECT *,
+        lag(tanggal + 1) OVER ad IS DISTINCT FROM tanggal OR lag(status) OVER ad IS DISTINCT FROM status AS is_start
     FROM ad_days
     WINDOW ad AS (PARTITION BY toko, id_campaign, id_produk, id_video ORDER BY tanggal)
 ), numbered AS (

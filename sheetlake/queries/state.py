@@ -9,11 +9,10 @@ from sheetlake.audits import loads
 from sheetlake.functions.dates import parse_iso_date
 from sheetlake.operators import recovery, watermarks
 from sheetlake.operators.validation import TAB_DAY
-from sheetlake.plans.daily import draft_manifest, report_validation
+from sheetlake.plans.intake import Intake, Load
 from sheetlake.queries.inputs import RUN_TIME, Inputs
 from sheetlake.runs import Run
 from sheetlake.schemas import FIX_RECORDS
-from sheetlake.sources.scratch import staged
 
 _ROW = ("row_id", "source_id", "sheet_name", "tanggal")
 
@@ -26,21 +25,16 @@ def watermark_state(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The valid rows that are newer than their source's watermark."""
     inputs = Inputs(spark, folder)
-    return watermarks.new_rows(inputs.valid, inputs.watermarks).select(*_ROW, "last_processed_date")
+    return watermarks.new_rows(inputs.valid, inputs.stored_watermarks).select(*_ROW, "last_processed_date")
 
 
 def watermark_advance(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Move each source's watermark to its newest regularly loaded day, and return the state as saved."""
     inputs = Inputs(spark, folder)
-    lake, registry = inputs.new_lake(), inputs["sheet_registry"]
-    lake.adopt(watermarks=inputs["sheet_watermarks"])
-    stored = lake.watermarks
-    state = watermarks.watermark_state(stored.read(), registry)
-    with staged(inputs.tab_days, "tab-days") as days:
-        repaired = recovery.resolved_entries(recovery.review_entries(inputs["error_manifest"], days))
-        newest_dates = watermarks.newest_loaded_dates(recovery.unrecovered_days(days, repaired), state)
-        stored.overwrite(watermarks.advance(state, newest_dates, registry, run_time))
-    return stored.read().withColumn("last_processed_date", parse_iso_date(F.col("last_processed_date")))
+    lake = inputs.new_lake("watermarks", "manifest")
+    with Intake(lake, Run.at(run_time), inputs["sheet_rows"]) as intake:
+        lake.watermarks.publish(Load(intake, inputs["sheet_registry"]).draft_watermarks())
+    return lake.watermarks.read().withColumn("last_processed_date", parse_iso_date(F.col("last_processed_date")))
 
 
 def watermark_audit(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -51,23 +45,20 @@ def watermark_audit(spark: SparkSession, folder: str, run_time: datetime = RUN_T
 
 def manifest_sync(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Open new errors, refresh lasting ones and close repaired ones, and return the manifest as saved."""
-    inputs, run = Inputs(spark, folder), Run.at(run_time)
-    lake = inputs.new_lake()
-    lake.adopt(manifest=inputs["error_manifest"])
-    with staged(inputs.tab_days, "tab-days") as days:
-        reviewed = recovery.review_entries(lake.manifest.read(), days)
-        lake.fixes.write(run, recovery.fix_records(reviewed, run.time))
-        if draft := draft_manifest(lake, run, reviewed, days, report_validation(days)):
+    inputs = Inputs(spark, folder)
+    lake = inputs.new_lake("manifest")
+    with Intake(lake, Run.at(run_time), inputs["sheet_rows"]) as intake:
+        lake.fixes.write(intake.run, intake.fixes)
+        if draft := intake.draft_manifest():
             lake.manifest.publish(draft)
     return lake.manifest.read()
 
 
 def fix_records(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Record the open errors that today's rows prove repaired, and return the records as stored."""
-    inputs, run = Inputs(spark, folder), Run.at(run_time)
+    inputs = Inputs(spark, folder)
     lake = inputs.new_lake()
-    with staged(recovery.fix_records(inputs.reviewed_entries, run.time), "fixes") as records:
-        lake.fixes.write(run, records)
+    lake.fixes.write(Run.at(run_time), recovery.fix_records(inputs.repaired_days, run_time))
     return lake.fixes.read().select(*FIX_RECORDS.names)
 
 

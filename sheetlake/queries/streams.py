@@ -40,7 +40,7 @@ def stream_validate(spark: SparkSession, folder: str) -> DataFrame:
 def stream_bronze_append(spark: SparkSession, folder: str) -> DataFrame:
     """The hashed values of the rows appended to bronze, one row per hash."""
     inputs, work = Inputs(spark, folder), work_folder(spark, "bronze-stream")
-    start = partial(sheets.start_bronze_append, state=inputs.watermarks, path=f"{work}/bronze")
+    start = partial(sheets.start_bronze_append, state=inputs.stored_watermarks, path=f"{work}/bronze")
     replay_table(inputs["sheet_rows"], work, start, ["row_id"])
     labels = (or_empty(canonical(name)).alias(name) for name in AD_COLUMNS)
     stored = sheets.streamed_bronze_table(spark, f"{work}/bronze").read()

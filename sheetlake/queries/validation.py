@@ -10,7 +10,7 @@ from sheetlake.functions.dates import parse_timestamp
 from sheetlake.functions.numbers import parse_number
 from sheetlake.operators import validation
 from sheetlake.operators.silver import parsed_rates
-from sheetlake.plans.daily import quarantine_bad_rows
+from sheetlake.plans.intake import Intake
 from sheetlake.queries.inputs import RUN_TIME, Inputs
 from sheetlake.runs import Run
 from sheetlake.schemas import DATE_COLUMNS, NUMBER_COLUMNS
@@ -55,10 +55,11 @@ def validation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_and_quarantine(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Store the bad rows as typed, with a reason, and return that quarantine."""
+    """Log the validation report, store the bad rows as typed with a reason, and return that quarantine."""
     inputs = Inputs(spark, folder)
     lake = inputs.new_lake()
-    quarantine_bad_rows(lake, Run.at(run_time), inputs["sheet_rows"])
+    with Intake(lake, Run.at(run_time), inputs["sheet_rows"]) as intake:
+        intake.write_quarantine()
     return lake.quarantine.read()
 
 

@@ -7,6 +7,11 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 
+def as_utc(time: datetime) -> datetime:
+    """The moment in UTC without a zone, as all stored times are. A time without a zone is taken as UTC."""
+    return time if time.tzinfo is None else time.astimezone(UTC).replace(tzinfo=None)
+
+
 @dataclass(frozen=True)
 class Run:
     """`time` is UTC without a zone, `key` names the run's folders and `id` goes into its bronze rows."""
@@ -18,8 +23,7 @@ class Run:
     @classmethod
     def at(cls, time: datetime, key_suffix: str = "") -> Run:
         """A new run. Its key is the hour, so starting again within that hour resumes the same run."""
-        if time.tzinfo is not None:
-            time = time.astimezone(UTC).replace(tzinfo=None)
+        time = as_utc(time)
         return cls(time, f"{time:%Y%m%d%H}{key_suffix}", str(uuid.uuid4()))
 
     @classmethod

@@ -15,6 +15,8 @@ def get_session(app_name: str = "sheetlake") -> SparkSession:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # A run generates more classes than the default cache holds, and replays and streams reuse them.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .getOrCreate()
     )
 

@@ -2,8 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,14 +34,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows, work_folder(rows.sparkSession, label))
 
 
-@contextmanager
-def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """`materialize` for the length of a block, after which the folder made for it is removed."""
-    own_folder = work_folder(rows.sparkSession, label)
-    try:
-        yield _write_and_read(rows, own_folder)
-    finally:
-        file_system, location = files.locate(rows.sparkSession, own_folder)
+class Scratch:
+    """`materialize` for the length of a `with` block, after which the folder made for it is removed."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._own_folder = work_folder(spark, "scratch")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        return _write_and_read(rows, f"{self._own_folder}/{uuid.uuid4().hex}")
+
+    def __exit__(self, *_error: object) -> None:
+        self.close()
+
+    def close(self) -> None:
+        file_system, location = files.locate(self._spark, self._own_folder)
         file_system.delete(location, True)
 
 

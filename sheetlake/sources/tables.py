@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sheetlake.functions.dates import day_of
 from sheetlake.schemas import BRONZE
 from sheetlake.sources import files
 
@@ -34,6 +35,20 @@ class Draft(NamedTuple):
     folders: list[str]
 
 
+class Written(NamedTuple):
+    """Rows that lie in period folders which no version names yet."""
+
+    folders: list[str]
+    rows: DataFrame
+
+    @property
+    def periods(self) -> set[str]:
+        return {_partition_of(folder)[1] for folder in self.folders}
+
+    def count_rows(self) -> int:
+        return self.rows.count() if self.folders else 0
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table after this one opened it."""
 
@@ -91,17 +106,33 @@ class StoredTable:
             raise ConcurrentWriteError(f"{self.path} changed after its next content was drafted.")
         self._publish(draft.folders, None)
 
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+    def unused_folders(self) -> list[str]:
+        """The paths left by earlier versions and by failed changes. Those of a coming version are not listed."""
+
+        def unused_under(folder: str) -> list[str]:
+            if folder in self.folders:
+                return []
+            if not any(used.startswith(f"{folder}/") for used in self.folders):
+                return [f"{self.path}/{folder}"]
+            return [path for child in self._folders_under(folder) for path in unused_under(child)]
+
+        writes = [folder for kind in ("compacted", "data") for folder in self._folders_under(kind)]
+        return [path for folder in writes if _version_of(folder) <= self.version for path in unused_under(folder)]
+
+    def _folders_under(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.path}/{folder}")]
+
+    def _read_folders(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
         if not folders:
-            return files.no_rows(self.spark, self.schema)
-        return self._load([f"{self.path}/{folder}" for folder in folders])
+            return files.no_rows(self.spark, schema or self.schema)
+        return self._load([f"{self.path}/{folder}" for folder in folders], schema or self.schema)
 
-    def _load(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _write_folders(self, rows: DataFrame) -> list[str]:
         folder = self._new_folder()
-        rows.select(*self.schema.names).write.parquet(f"{self.path}/{folder}")
+        rows.to(self.schema).write.parquet(f"{self.path}/{folder}")
         return [folder]
 
     def _new_folder(self, kind: str = "data") -> str:
@@ -130,16 +161,16 @@ class StateTable(StoredTable):
         super().__init__(spark, path, schema)
         self.required = required
 
-    def _load(self, paths: list[str]) -> DataFrame:
+    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
         """Fail on foreign content: taken for empty state, it would reload every source in full."""
-        records = self.spark.read.schema(self.schema).json(paths, mode="FAILFAST")
+        records = self.spark.read.schema(schema).json(paths, mode="FAILFAST")
         if not records.where(" OR ".join(f"{name} IS NULL" for name in self.required)).isEmpty():
             raise StateShapeError(f"Every record in {self.path} must have {', '.join(self.required)}.")
         return records
 
     def _write_folders(self, rows: DataFrame) -> list[str]:
         folder = self._new_folder()
-        rows.select(*self.schema.names).write.json(f"{self.path}/{folder}", ignoreNullFields=False)
+        rows.to(self.schema).write.json(f"{self.path}/{folder}", ignoreNullFields=False)
         return [folder]
 
 
@@ -163,7 +194,7 @@ class BronzeTable(StoredTable):
     def replace_with_compacted(self, rows: DataFrame) -> None:
         """Swap the whole table for the given rows, in folders by snapshot_date."""
         folder = self._new_folder("compacted")
-        by_date = rows.select(*self.schema.names).hint("rebalance", "snapshot_date")
+        by_date = rows.to(self.schema).hint("rebalance", "snapshot_date")
         by_date.write.partitionBy("snapshot_date").parquet(f"{self.path}/{folder}")
         self._publish([folder], None)
 
@@ -191,30 +222,53 @@ class PeriodTable(StoredTable):
         self.date_column = date_column
         self.grain = _partition_of(self.folders[0])[0] if self.folders else grain
 
-    def period(self) -> Column:
-        """The period that a row belongs to, named by its first day."""
-        day = F.col(self.date_column).cast("date")
-        return (day if self.grain == "day" else F.trunc(day, self.grain)).cast("string")
-
     def periods_of(self, rows: DataFrame) -> set[str]:
-        """The periods that the rows fall in. The calendar bounds their number."""
-        return {period for (period,) in rows.select(self.period()).distinct().collect()}
+        """The periods that the rows fall in, named by their first days. The calendar bounds their number."""
+        return {period for (period,) in rows.select(self._period()).distinct().collect()}
 
     def read_periods(self, periods: Collection[str]) -> DataFrame:
         return self._read_folders([folder for folder in self.folders if _partition_of(folder)[1] in periods])
 
-    def replace_periods(self, periods: Collection[str], rows: DataFrame, batch: Batch | None = None) -> None:
-        """Drop what is stored for `periods` and add `rows`, which may fall in other periods as well."""
+    def replace_periods(
+        self,
+        periods: Collection[str],
+        rows: DataFrame | None,
+        batch: Batch | None = None,
+        adding: Sequence[str] = (),
+    ) -> None:
+        """Drop what is stored for `periods`, and add `rows` and the already written folders `adding`."""
         if not self.has_applied(batch):
             kept = [folder for folder in self.folders if _partition_of(folder)[1] not in periods]
-            self._publish(kept + self._write_folders(rows), batch)
+            self._publish([*kept, *adding, *([] if rows is None else self._write_folders(rows))], batch)
+
+    def write_apart(self, rows: DataFrame, by: str, values: Sequence[str]) -> list[Written]:
+        """Write rows in one pass, in the table's layout but apart by the given values of a column.
+
+        Nothing is published. A part can join the table as it lies, through `replace_periods`.
+        """
+        folder = self._write_partitioned(rows, by)
+        schema = rows.drop(by).schema
+        parts = (self._folders_under(f"{folder}/{by}={value}") for value in values)
+        return [Written(folders, self._read_folders(folders, schema)) for folders in parts]
 
     def _write_folders(self, rows: DataFrame) -> list[str]:
-        """Rebalancing joins small periods into one task and splits large ones over many."""
+        return self._folders_under(self._write_partitioned(rows.to(self.schema)))
+
+    def _write_partitioned(self, rows: DataFrame, *outer_columns: str) -> str:
+        """Rebalancing by day joins small days into one task and splits large ones over many."""
         folder = self._new_folder()
-        dated = rows.select(*self.schema.names, self.period().alias(self.grain))
-        dated.hint("rebalance", self.grain).write.partitionBy(self.grain).parquet(f"{self.path}/{folder}")
-        return [f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.path}/{folder}")]
+        dated = rows.withColumns({self.grain: self._period(), "_day": day_of(self.date_column)})
+        balanced = dated.hint("rebalance", "_day").drop("_day")
+        balanced.write.partitionBy(*outer_columns, self.grain).parquet(f"{self.path}/{folder}")
+        return folder
+
+    def _period(self) -> Column:
+        day = day_of(self.date_column)
+        return (day if self.grain == "day" else F.trunc(day, self.grain)).cast("string")
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.split("/")[1].partition("-")[0])
 
 
 def _partition_of(folder: str) -> tuple[str, str]:

@@ -1,21 +1,20 @@
 """Streams from the sheets: ingesting grids, validating rows, and appending them to bronze."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, IntegerType, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from sheetlake import schemas
+from sheetlake.functions.dates import parse_timestamp
 from sheetlake.operators import bronze, grids, validation
 from sheetlake.operators.relational import lookup
 from sheetlake.operators.watermarks import new_rows
 from sheetlake.runs import Run
-from sheetlake.sources.scratch import staged
 from sheetlake.sources.tables import Batch, PeriodTable, StoredTable
 from sheetlake.streaming.arrivals import Schedule
 
-_LAYOUTS = schemas.schema_of(
-    (*grids.GRID, "indexes", "source_id"), fetched_at=TimestampNTZType(), indexes=ArrayType(IntegerType())
-)
+_LAYOUTS = StructType([*schemas.REGISTRY, schemas.SHEET_GRIDS["fetched_at"]]).add("names", ArrayType(StringType()))
 _NUMBERED_BRONZE = StructType([schemas.SHEET_ROWS["row_id"], *schemas.BRONZE])
 
 
@@ -49,7 +48,7 @@ def start_validation(
 ) -> list[StreamingQuery]:
     """Append cleaned valid rows to one Parquet table, and bad rows as typed to another.
 
-    Rows are judged one by one, so Spark's own file sink is all it takes to store each exactly once.
+    Rows are checked one by one, so Spark's own file sink is all it takes to store each exactly once.
     """
     triaged = validation.triage(arrivals)
     return [
@@ -73,9 +72,9 @@ def start_bronze_append(arrivals: DataFrame, schedule: Schedule, state: DataFram
     def append(arrived: DataFrame, batch: Batch) -> None:
         table = streamed_bronze_table(spark, path)
         fresh = new_rows(validation.valid_rows(validation.triage(arrived)), state)
-        snapshots = bronze.as_snapshots(bronze.first_copies(fresh, ["row_id"]), Run.now(), ["row_id"])
-        with staged(snapshots, "snapshots") as rows:
-            if periods := table.periods_of(rows):
-                table.append(bronze.not_yet_stored(rows, table.read_periods(periods)), batch)
+        dates = arrived.select(parse_timestamp(F.col("tanggal")).alias("tanggal"))
+        stored = table.read_periods(table.periods_of(dates))
+        unseen = bronze.not_yet_stored(bronze.first_copies(fresh, ["row_id"]), stored)
+        table.append(bronze.as_snapshots(unseen, Run.now(), ["row_id"]), batch)
 
     return schedule.for_each_batch(arrivals, "bronze_append", append)

@@ -7,10 +7,11 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StructType, Times
 
 from sheetlake.functions.dates import day_of
 from sheetlake.functions.numbers import totals_of
+from sheetlake.operators.bronze import latest_snapshot
 from sheetlake.operators.merge import newest_per_key
-from sheetlake.operators.scaling import scaling_periods
+from sheetlake.operators.scaling import scale_money, scaling_periods
 from sheetlake.operators.silver import silver_source
-from sheetlake.schemas import AMOUNT, KEY_COLUMNS, SILVER, SNAPSHOT_ORDER, schema_of
+from sheetlake.schemas import AMOUNT, KEY_COLUMNS, MONEY, SILVER, SNAPSHOT_ORDER, schema_of
 from sheetlake.sources.tables import Batch, PeriodTable
 from sheetlake.streaming.arrivals import Schedule
 
@@ -34,12 +35,10 @@ _HOURLY_LOADS = schema_of(
 )
 
 
-def _keep_newest(table: PeriodTable, snapshots: DataFrame, rules: DataFrame, batch: Batch) -> set[str]:
-    """Upsert snapshots, letting the stamps decide and not the order of arrival. Returns their periods."""
-    periods = table.periods_of(snapshots)
-    offered = silver_source(snapshots, scaling_periods(rules)).select(*table.schema.names)
-    table.replace_periods(periods, newest_per_key(table.read_periods(periods).unionByName(offered)), batch)
-    return periods
+def _keep_newest(table: PeriodTable, periods: set[str], offered: DataFrame, batch: Batch) -> None:
+    """Upsert rows of the given periods, letting the stamps decide and not the order of arrival."""
+    both = table.read_periods(periods).unionByName(offered.to(table.schema))
+    table.replace_periods(periods, newest_per_key(both), batch)
 
 
 def silver_table(spark: SparkSession, path: str) -> PeriodTable:
@@ -51,7 +50,8 @@ def start_silver_upsert(arrivals: DataFrame, schedule: Schedule, rules: DataFram
     spark = arrivals.sparkSession
 
     def upsert(snapshots: DataFrame, batch: Batch) -> None:
-        _keep_newest(silver_table(spark, path), snapshots, rules, batch)
+        table = silver_table(spark, path)
+        _keep_newest(table, table.periods_of(snapshots), silver_source(snapshots, scaling_periods(rules)), batch)
 
     return schedule.for_each_batch(arrivals, "silver_upsert", upsert)
 
@@ -70,12 +70,16 @@ def start_shop_totals(arrivals: DataFrame, schedule: Schedule, rules: DataFrame,
 
     def update(snapshots: DataFrame, batch: Batch) -> None:
         contributions = PeriodTable(spark, f"{folder}/contributions", _CONTRIBUTIONS)
-        periods = _keep_newest(contributions, snapshots, rules, batch)
+        periods = contributions.periods_of(snapshots)
+        scaled = scale_money(latest_snapshot(snapshots), scaling_periods(rules))
+        _keep_newest(contributions, periods, scaled.where(F.col("problem").isNull()), batch)
         shop_days = contributions.read_periods(periods).groupBy("toko", "tanggal")
         totals = shop_days.agg(F.count("*").alias("n_ads"), *totals_of(*_TOTALLED))
         shop_totals_table(spark, folder).replace_periods(periods, totals, batch)
 
-    return schedule.for_each_batch(arrivals, "shop_totals", update)
+    # Columns are chosen on the stream, because nothing is pruned across the hand-over of a batch.
+    figures = arrivals.select(*KEY_COLUMNS, *SNAPSHOT_ORDER, *MONEY, F.col("pesanan_sku").alias("orders_sku"))
+    return schedule.for_each_batch(figures, "shop_totals", update)
 
 
 def hourly_loads_table(spark: SparkSession, path: str) -> PeriodTable:

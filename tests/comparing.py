@@ -39,9 +39,9 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def assert_equals_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, statement: str) -> None:
     """The same columns and the same rows equally often. Only doubles may differ, in their last digits."""
     relation = connection.sql(statement)
-    assert result.columns == list(relation.columns)
+    assert result.columns == list(relation.columns), f"{result.columns} are not {relation.columns}"
     actual, expected = tuples(result), _in_order(relation.fetchall())
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert all(map(_same_value, got, wanted)), f"{got} is not {wanted}"
 

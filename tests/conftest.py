@@ -1,11 +1,13 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from sheetlake.plans.lake import Lake
+from tests.awkward import awkward_tables
+from tests.samples import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +18,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -30,13 +33,38 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def folder(request: pytest.FixtureRequest, data_root: Path) -> str:
-    """A folder of input tables: the ordinary ones, and those with extra nulls and repeats."""
-    path = data_root / request.param
-    if request.param == "odd" and not path.is_dir():
-        pytest.skip("TEST_DATA_DIR has no folder of odd tables.")
-    return str(path)
+@pytest.fixture(scope="session")
+def ordinary_folder(data_root: Path) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(params=["ordinary", "awkward"])
+def folder(request: pytest.FixtureRequest) -> str:
+    """A folder of input tables: the given ones, and small ones in which nearly every row is odd."""
+    return request.getfixturevalue(f"{request.param}_folder")
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
+    """Change session settings for one test."""
+    before = {}
+
+    def apply(settings: dict) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
