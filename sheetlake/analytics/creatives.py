@@ -62,8 +62,8 @@ def retention_clusters(curves: DataFrame, clusters: int = 4, restarts: int = 4)
         F.forall("point", lambda rate: F.abs(rate) < float("inf"))
     )
     points = materialize(whole, "curves")
-    n_points = points.count()
-    if not n_points:
+    n_points, vary = points.agg(F.count("*"), F.min("point") != F.max("point")).first()
+    if not vary:
         return points.select("id_video", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
 
     points = points.withColumn("features", array_to_vector("point"))

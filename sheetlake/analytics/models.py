@@ -25,11 +25,12 @@ def score_scale_faults(latest: DataFrame, periods: DataFrame, cutoff: date) -> D
     """Score from 0 to 1 how likely each shop day from the cutoff on reports inflated money.
 
     A logistic regression learns this from the days that the scaling rules mark. It sees a day's cost per
-    impression, alone and against the shop's cheap days, since inflation only ever raises it. If the
-    earlier days are all of one kind, every day gets their share of inflated ones.
+    impression, alone and against the shop's cheap days, since inflation only ever raises it. As faults
+    last for a while, it also sees whether the shop's last earlier day before the cutoff was marked. If
+    the days before the cutoff are all of one kind, every later day gets their share of inflated ones.
     """
-    days = materialize(_cost_levels(latest, periods), "shop-days")
-    days = days.withColumn("features", array_to_vector(F.array("log_cpm", "above_baseline")))
+    days = materialize(_cost_levels(latest, periods).withColumn("last_mark", _last_mark(cutoff)), "shop-days")
+    days = days.withColumn("features", array_to_vector(F.array("log_cpm", "above_baseline", "last_mark")))
     training = days.where(F.col("tanggal") < cutoff).withColumn("label", F.col("inflated").cast("double"))
     later = days.where(F.col("tanggal") >= cutoff)
 
@@ -42,6 +43,14 @@ def score_scale_faults(latest: DataFrame, periods: DataFrame, cutoff: date) -> D
     return scored.select("toko", "tanggal", "inflated", F.round("score", DECIMALS).alias("score"))
 
 
+def _last_mark(cutoff: date, half_life_days: float = 14.0) -> Column:
+    """1 if the shop's latest earlier training day was inflated, fading with that day's age; else 0."""
+    earlier_days = Window.partitionBy("toko").orderBy("tanggal").rowsBetween(Window.unboundedPreceding, -1)
+    training_day = F.when(F.col("tanggal") < cutoff, F.struct("tanggal", "inflated"))
+    last = F.last(training_day, ignorenulls=True).over(earlier_days)
+    return F.when(last["inflated"], 0.5 ** (F.datediff("tanggal", last["tanggal"]) / half_life_days)).otherwise(0.0)
+
+
 def _cost_levels(latest: DataFrame, periods: DataFrame) -> DataFrame:
     cost, impressions = (F.sum(F.col(name).cast("double")) for name in ("biaya", "impresi_iklan_produk"))
     days = (

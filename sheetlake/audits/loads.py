@@ -74,6 +74,26 @@ def watermark_audit(state: DataFrame, registry: DataFrame, bronze: DataFrame, to
     return sources.withColumns({"verdict": verdict, "lag_days": F.datediff(F.lit(today), actual)})
 
 
+def future_dates(days: DataFrame, today: date) -> DataFrame:
+    """The sources with valid rows dated after today, which are nearly always typing errors.
+
+    Loading such a row moves the source's watermark to `newest_date`. Its real reports are then dropped
+    for `days_ahead` days, unless the watermark is set back to `newest_plausible_date`.
+    """
+    day = F.col("report_date")
+    sources = (
+        days.where("n_valid > 0")
+        .groupBy("source_id")
+        .agg(
+            F.sum(F.when(day > today, F.col("n_valid"))).alias("n_rows"),
+            F.max(day).alias("newest_date"),
+            F.max(F.when(day <= today, day)).alias("newest_plausible_date"),
+            F.datediff(F.max(day), F.lit(today)).alias("days_ahead"),
+        )
+    )
+    return sources.where("days_ahead > 0")
+
+
 def run_audit(bronze: DataFrame) -> DataFrame:
     """What each past run added. Full reloads show as few `new_keys`, retries as `repeated_rows`."""
     keyed = bronze.withColumn("ad_key", ad_key())

@@ -2,18 +2,20 @@
 
 Deleting or inserting cells in a sheet moves the rest of the row. Such a row still shows the report's
 pattern of dates, identifiers, text, numbers and percentages, only displaced from some column on. Each
-distinct pattern is tried against every small slide, and the slide that restores it is proposed.
+distinct pattern is tried against every small slide. Where several restore it equally well, the row's own
+arithmetic decides: its rates must follow from its counts and money.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetlake.functions.cells import has_content
 from sheetlake.functions.numbers import parse_any_percent, parse_number, ratio
 from sheetlake.functions.text import PADDING, SPACE
+from sheetlake.operators.projections import with_column_groups
 from sheetlake.operators.relational import first_per_key, lookup
-from sheetlake.operators.validation import error_rows, has_outcome, triage
-from sheetlake.schemas import DATE_COLUMNS, NUMBER_COLUMNS, PERCENT_COLUMNS, REPORT_COLUMNS
+from sheetlake.operators.validation import error_rows, triage
+from sheetlake.schemas import COUNTS, DATE_COLUMNS, MONEY, NUMBER_COLUMNS, PERCENT_COLUMNS, REPORT_COLUMNS
 from sheetlake.sources.scratch import materialize
 
 _WIDTH = len(REPORT_COLUMNS)
@@ -21,20 +23,55 @@ _WIDTH = len(REPORT_COLUMNS)
 # What a cell with content looks like; the first match counts, and anything else is 'text'.
 _KINDS = {
     "percent": rf"[0-9.,\-{SPACE}]++%",
-    "id": "[0-9]{13,}+",
+    "id": "[A-Za-z_-]*+[0-9]{13,}+",
     "date": "[0-9]{1,4}[-./][0-9]{1,2}[-./][0-9]{1,4}(?:[ T][0-9:]++)?",
+    "comma decimal": "[0-9]++,[0-9]{1,2}",
+    "dot decimal": r"[0-9]++\.[0-9]{1,2}",
     "number": rf"(?:Rp)?[0-9.,\-{SPACE}]++",
 }
+# The kinds that belong in each column that does not hold text.
+_FITTING_KINDS = {
+    **dict.fromkeys(DATE_COLUMNS, ["date", "number"]),
+    **dict.fromkeys(("id_campaign", "id_produk", "id_video"), ["id", "number"]),
+    **dict.fromkeys(MONEY, ["number", "comma decimal"]),
+    **dict.fromkeys(COUNTS, ["number"]),
+    **dict.fromkeys(PERCENT_COLUMNS, ["percent"]),
+    "roi": ["comma decimal", "dot decimal"],
+}
 
 
-def _fitting_kinds(column: str) -> list[str]:
-    if column in DATE_COLUMNS:
-        return ["date", "number"]
-    if column.startswith("id_"):
-        return ["id", "number"]
-    if column in NUMBER_COLUMNS or column == "roi":
-        return ["number"]
-    return ["percent"] if column in PERCENT_COLUMNS else ["text"]
+def propose_realignments(triaged: DataFrame, max_shift: int = 3) -> DataFrame:
+    """One row per bad row that looks slid, with the report cells as they would be with the slide undone.
+
+    - `shift`, `first_column`: how far the cells had moved, to the right if positive, and from where on
+    - `discarded_cells`: the cells that the proposal leaves out; one that the slide lost is null in it
+    - `checks_passed`, `checks_failed`: how many relations between the proposed figures hold or do not
+    - `remaining_error`: why the proposed row would still be quarantined, null if it would not
+    """
+    tags = ("row_id", "source_id", "sheet_name")
+    bad = error_rows(triaged).select(*tags, F.array(*REPORT_COLUMNS).alias("cells"))
+    bad = materialize(bad.withColumn("kinds", F.transform("cells", _kind)), "bad-rows")
+    slid = lookup(bad, _best_slides(bad.select("kinds").distinct(), max_shift), ["kinds"], "inner")
+
+    candidates = slid.withColumns({"discarded_cells": _discarded("cells"), "cells": _realigned("cells")}).selectExpr(
+        *tags, "shift", "start", "discarded_cells", *(f"cells[{i}] AS {name}" for i, name in enumerate(REPORT_COLUMNS))
+    )
+    tallies = {
+        "checks_passed": F.size(F.filter("checks", lambda holds: holds)),
+        "checks_failed": F.size(F.filter("checks", lambda holds: ~holds)),
+    }
+    checked = with_column_groups(candidates, {"checks": _figure_checks()}, tallies)
+    fewest_cells_moved = [F.abs("shift"), F.desc("start"), "shift"]
+    chosen = first_per_key(checked, ["row_id"], ["checks_failed", F.desc("checks_passed"), *fewest_cells_moved])
+    return triage(chosen).select(
+        *tags,
+        "shift",
+        F.element_at(F.lit(list(REPORT_COLUMNS)), F.col("start")).alias("first_column"),
+        "discarded_cells",
+        *tallies,
+        F.col("error_reason").alias("remaining_error"),
+        *REPORT_COLUMNS,
+    )
 
 
 def _kind(cell: Column) -> Column:
@@ -44,14 +81,30 @@ def _kind(cell: Column) -> Column:
     return kind.otherwise("text")
 
 
+def _best_slides(patterns: DataFrame, max_shift: int) -> DataFrame:
+    """Per pattern the slides that leave the fewest faults, if that is under half of those it has."""
+    shifts = [shift for shift in range(-max_shift, max_shift + 1) if shift]
+    slides = (
+        patterns.withColumn("faults_as_typed", _misfits(F.col("kinds")))
+        .where("faults_as_typed > 0")
+        .withColumn("shift", F.explode(F.lit(shifts)))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), _WIDTH - F.abs("shift"))))
+        .withColumn("faults", _misfits(_realigned("kinds")) + F.size(F.array_compact(_discarded("kinds"))))
+        .where("2 * faults < faults_as_typed")
+    )
+    fewest = F.min("faults").over(Window.partitionBy("kinds"))
+    return slides.withColumn("fewest", fewest).where("faults = fewest").select("kinds", "shift", "start")
+
+
 def _misfits(kinds: Column) -> Column:
-    expected = F.lit([_fitting_kinds(column) for column in REPORT_COLUMNS])
-    return F.size(F.filter(F.zip_with(expected, kinds, F.array_contains), lambda fits: ~fits))
+    fitting = F.lit([_FITTING_KINDS.get(column, ["text"]) for column in REPORT_COLUMNS])
+    return F.size(F.filter(F.zip_with(fitting, kinds, F.array_contains), lambda fits: ~fits))
 
 
 def _realigned(row: str) -> Column:
     """The array with the slide undone. `shift` is how far the cells from position `start` on had moved."""
-    start, inserted, deleted = F.col("start"), F.greatest("shift", F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
+    start, shift = F.col("start"), F.col("shift")
+    inserted, deleted = F.greatest(shift, F.lit(0)), F.greatest(-shift, F.lit(0))
     lost = F.lit(None).cast("string")
     parts = (
         F.slice(row, 1, start - 1),
@@ -68,43 +121,17 @@ def _discarded(row: str) -> Column:
     return F.slice(row, F.when(shift > 0, F.col("start")).otherwise(shift), F.abs(shift))
 
 
-def _best_slides(patterns: DataFrame, max_shift: int) -> DataFrame:
-    """Per pattern the slide that leaves the fewest faults, if that mends more than half of them."""
-    shifts = [shift for shift in range(-max_shift, max_shift + 1) if shift]
-    slides = patterns.withColumn("shift", F.explode(F.lit(shifts))).withColumn(
-        "start", F.explode(F.sequence(F.lit(1), _WIDTH - F.abs("shift")))
-    )
-    faults = _misfits(_realigned("kinds")) + F.size(F.array_compact(_discarded("kinds")))
-    fewest_cells_moved = [F.abs("shift"), F.desc("start"), "shift"]
-    best = first_per_key(slides.withColumn("faults", faults), ["kinds"], ["faults", *fewest_cells_moved])
-    return best.where(2 * F.col("faults") < _misfits(F.col("kinds"))).drop("faults")
-
+def _figure_checks() -> Column:
+    """Whether each relation between a row's figures holds; null where a figure is missing."""
+    number = {(MONEY | COUNTS)[name]: parse_number(F.col(name)) for name in NUMBER_COLUMNS}
 
-def propose_realignments(triaged: DataFrame, max_shift: int = 3) -> DataFrame:
-    """One row per bad row that becomes valid when a slide is undone, with the proposed report cells.
+    def agrees(reported: Column, numerator: str, denominator: str, tolerance: float) -> Column:
+        return F.abs(reported - ratio(number[numerator], number[denominator])) <= tolerance
 
-    `shift` is positive if the cells had slid right, from `first_column` on. A cell that the slide pushed
-    out of the row is null in the proposal, and `discarded_cells` are the ones that it leaves out.
-    `click_rate_agrees` is evidence for the owner: the proposed rate equals clicks over impressions.
-    """
-    tags = ("row_id", "source_id", "sheet_name")
-    bad = error_rows(triaged).select(*tags, "error_reason", F.array(*REPORT_COLUMNS).alias("cells"))
-    bad = materialize(bad.withColumn("kinds", F.transform("cells", _kind)), "bad-rows")
-    slid = lookup(bad, _best_slides(bad.select("kinds").distinct(), max_shift), ["kinds"], "inner")
-
-    notes = {
-        "quarantined_for": F.col("error_reason"),
-        "shift": F.col("shift"),
-        "first_column": F.element_at(F.lit(list(REPORT_COLUMNS)), F.col("start")),
-        "discarded_cells": _discarded("cells"),
-    }
-    proposed = slid.withColumns(notes | {"proposal": _realigned("cells")}).selectExpr(
-        *tags, *notes, *(f"proposal[{index}] AS {name}" for index, name in enumerate(REPORT_COLUMNS))
-    )
-    clicks, impressions = (parse_number(F.col(name)) for name in ("jumlah_klik_iklan_produk", "impresi_iklan_produk"))
-    deviation = F.abs(parse_any_percent(F.col("tingkat_klik_iklan_produk")) - ratio(clicks, impressions))
-    return (
-        triage(proposed)
-        .where(has_outcome("valid"))
-        .select(*tags, *notes, (deviation <= 0.001).alias("click_rate_agrees"), *REPORT_COLUMNS)
+    return F.array(
+        agrees(parse_any_percent(F.col("tingkat_klik_iklan_produk")), "clicks", "impressions", 0.001),
+        agrees(parse_any_percent(F.col("rasio_konversi_iklan")), "orders_sku", "clicks", 0.001),
+        agrees(100 * parse_any_percent(F.col("roi")), "revenue_gross", "spend", 0.01),
+        agrees(number["cpo"], "spend", "orders_sku", 1),
+        F.when((number["impressions"] > 0) & (number["spend"] == 0), False),
     )

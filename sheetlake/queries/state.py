@@ -43,6 +43,11 @@ def watermark_audit(spark: SparkSession, folder: str, run_time: datetime = RUN_T
     return loads.watermark_audit(inputs.watermarks, inputs["sheet_registry"], inputs["bronze_ads"], run_time.date())
 
 
+def future_dates(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The sources whose watermark a mistyped future date would push ahead."""
+    return loads.future_dates(Inputs(spark, folder).tab_days, run_time.date())
+
+
 def manifest_sync(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Open new errors, refresh lasting ones and close repaired ones, and return the manifest as saved."""
     inputs = Inputs(spark, folder)

@@ -124,8 +124,8 @@ def test_trimming_removes_exactly_unicode_white_space(evaluate, typed):
 
 def test_canonical_text_and_column_names(expect):
     expect(text.canonical, {"\tCafé Straße\xa0": "CAFÉ STRASSE", " ": "", None: None})
-    headers = {"Pesanan (SKU)": "pesanan_sku", "\xa0Rasio 25% ": "rasio_25", "A.b/c-d\te": "abcd\te", "(%)": "", None: ""}
-    expect(text.column_name, headers)
+    headers = {"Pesanan (SKU)": "pesanan_sku", "\xa0Rasio 25% ": "rasio_25", "A.b/c-d\te": "abcd\te"}
+    expect(text.column_name, headers | {"(%)": "", None: ""})
 
 
 def test_halves_go_to_the_even_neighbour(expect):

@@ -30,7 +30,8 @@ def test_a_silver_row_by_hand(spark):
     [row] = silver_of(bronze, rules_of(spark, rule(3))).collect()
     content = (
         "2025-03-04||SHOP||1800000000000001||||SPRING||1730000000000000001||VIDEO||A TITLE||SOME.ACCOUNT||TAYANG"
-        "||AKUN TOKO||IDR||333.333333333||2||200||1600.166666667||4||1000||40||0.04||0.425||0.32||0.26||0.18||0.13||0.08"
+        "||AKUN TOKO||IDR||333.333333333||2||200||1600.166666667||4||1000||40||0.04"
+        "||0.425||0.32||0.26||0.18||0.13||0.08"
     )
     assert (row.id_video, row.spend, row.cvr) == (None, Decimal("333.333333333"), None)
     assert row.row_hash_clean == sha256(content.encode()).hexdigest()

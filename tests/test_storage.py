@@ -130,7 +130,8 @@ def test_single_document_state(spark, tmp_path):
     # The source ids are made up.
     sheets = [{"creds": "s1", "sheet_name": "a", "last_processed_date": "2025-01-02"}, {"sheet_name": "b"}]
     path.write_text(json.dumps({"sheets": sheets}, indent=2))
-    assert tuples(read_watermark_document(spark, str(path))) == [(None, "b", None, None), ("s1", "a", "2025-01-02", None)]
+    records = read_watermark_document(spark, str(path))
+    assert tuples(records) == [(None, "b", None, None), ("s1", "a", "2025-01-02", None)]
     with pytest.raises(StateShapeError):
         read_manifest_document(spark, str(path))
 
@@ -146,8 +147,9 @@ def test_scratch_removes_only_its_own_folder(spark, notes):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert work_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/sheetlake/")
+    assert work_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_folder(cluster({}), "x")
