@@ -8,6 +8,7 @@ from sheetlake.functions.numbers import total
 from sheetlake.functions.text import is_real_id
 from sheetlake.operators.relational import lookup
 from sheetlake.schemas import AD_COLUMNS
+from sheetlake.sources.scratch import materialize
 
 # 2^14 HyperLogLog buckets: at most 16 KB per sketch, and a standard error of 0.8%.
 LOG_BUCKETS = 14
@@ -41,6 +42,7 @@ def approx_spend_quantiles(silver: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"),
         F.percentile_approx("rough", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("estimates"),
     )
+    sketched = materialize(sketched, "spend-quantiles")
 
     def amount_behind(index: int) -> Column:
         return F.min(F.when(F.col("rough") == F.col("estimates")[index], F.col("spend")))
@@ -49,10 +51,12 @@ def approx_spend_quantiles(silver: DataFrame) -> DataFrame:
     return hits.groupBy("toko", "n_rows").agg(*(amount_behind(i).alias(name) for i, name in enumerate(QUANTILES)))
 
 
-def daily_video_sketches(silver: DataFrame) -> DataFrame:
-    """Per day a sketch of the `videos` that had impressions. Stored, it serves any range of days."""
+def store_daily_video_sketches(silver: DataFrame, path: str) -> DataFrame:
+    """Store per day a sketch of the `videos` that had impressions, which then serves any range of days."""
     active = silver.where(is_real_id("id_video") & (F.col("impressions") > 0))
-    return active.groupBy("tanggal").agg(F.hll_sketch_agg("id_video", LOG_BUCKETS).alias("videos"))
+    sketches = active.groupBy("tanggal").agg(F.hll_sketch_agg("id_video", LOG_BUCKETS).alias("videos"))
+    sketches.write.parquet(path)
+    return silver.sparkSession.read.schema(sketches.schema).parquet(path)
 
 
 def approx_active_videos(sketches: DataFrame, days: int = 28) -> DataFrame:

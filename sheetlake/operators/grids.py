@@ -82,7 +82,7 @@ def filled_layouts(grids: DataFrame, registry: DataFrame) -> DataFrame:
 def newest_fetch(grids: DataFrame) -> DataFrame:
     """Only the latest grid of each tab."""
     newest = grids.groupBy("sheet_name").agg(F.max("fetched_at").alias("fetched_at"))
-    return lookup(grids, newest, GRID, "left_semi")
+    return lookup(grids, materialize(newest, "newest-fetches"), GRID, "left_semi")
 
 
 def rows_per_tab(rows: DataFrame) -> DataFrame:

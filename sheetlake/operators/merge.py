@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from sheetlake.functions.keys import newest_first, stored_key
 from sheetlake.operators.relational import all_of, first_per_key, lookup
-from sheetlake.schemas import AMOUNT, COUNTS, KEY_COLUMNS, LABEL_COLUMNS, MONEY, SILVER_COLUMNS, SILVER_FIGURES
+from sheetlake.schemas import (
+    AMOUNT,
+    COUNTS,
+    KEY_COLUMNS,
+    LABEL_COLUMNS,
+    MONEY,
+    SILVER_COLUMNS,
+    SILVER_FIGURES,
+    SNAPSHOT_ORDER,
+)
 
 UPDATED_COLUMNS = tuple(name for name in SILVER_COLUMNS if name not in KEY_COLUMNS)
 
@@ -58,14 +67,25 @@ def apply_updates(target: DataFrame, updates: DataFrame) -> DataFrame:
     return merged.select(*KEY_COLUMNS, "values.*").select(*SILVER_COLUMNS)
 
 
-def newest_per_key(rows: DataFrame, *tie_breakers: str) -> DataFrame:
-    """One row per stored key, nulls matching each other: the one from the newest snapshot."""
-    return first_per_key(_keyed(rows), ["ad_key"], [*newest_first(), *map(F.desc, tie_breakers)]).drop("ad_key")
+def newer_than_stored(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The offered rows whose key is new (`action` 'insert') or stored from an older snapshot ('update').
+
+    Here the stamps decide, not the content. Both sides have one row per key, and nulls match.
+    """
+    stamps = F.struct(*SNAPSHOT_ORDER)
+    paired = offered.join(_keyed(stored).select("ad_key", stamps.alias("stored_stamps")), "ad_key", "left")
+    action = F.when(F.col("stored_stamps").isNull(), "insert").when(stamps > F.col("stored_stamps"), "update")
+    return paired.select(*stored.columns, action.alias("action")).dropna(subset="action")
+
+
+def without_keys_of(stored: DataFrame, replacements: DataFrame) -> DataFrame:
+    return _keyed(stored).join(_keyed(replacements), "ad_key", "left_anti").drop("ad_key")
 
 
 def without_repeated_keys(target: DataFrame) -> DataFrame:
-    """`newest_per_key` on silver. Copies with equal stamps can differ, so content decides in the end."""
-    return newest_per_key(target, "row_hash_clean", *LABEL_COLUMNS, *SILVER_FIGURES)
+    """The newest row of each key, nulls matching. Copies with equal stamps can differ; then content decides."""
+    content = map(F.desc, ("row_hash_clean", *LABEL_COLUMNS, *SILVER_FIGURES))
+    return first_per_key(_keyed(target), ["ad_key"], [*newest_first(), *content]).drop("ad_key")
 
 
 def repeated_keys(target: DataFrame) -> DataFrame:

@@ -120,7 +120,8 @@ def release_mixed_days(valid: DataFrame, reviewed: DataFrame, bronze: DataFrame)
     are in bronze already. If exactly the counted number is missing there, those are the repaired ones.
     """
     entries = reviewed.where("verdict = 'count_mismatch' AND valid_rows_now > n_rows AND n_rows > 0")
-    day_rows = lookup(with_error_date(valid), entries.select(*TAB_DAY, "n_rows"), TAB_DAY, "inner")
+    mixed_days = materialize(entries.select(*TAB_DAY, "n_rows"), "mixed-days")
+    day_rows = lookup(with_error_date(valid), mixed_days, TAB_DAY, "inner")
     hashed = day_rows.withColumn("row_hash_raw", raw_row_hash())
     loaded = bronze.select("row_hash_raw").distinct()
     unloaded = materialize(lookup(hashed, loaded, ["row_hash_raw"], "left_anti"), "unloaded-rows")

@@ -9,6 +9,7 @@ from sheetlake.functions.dates import moment
 from sheetlake.operators.grids import TAGS, align, filled_layouts, kept_names, rows_per_tab, stack_rows
 from sheetlake.schemas import STACKED_ROWS
 from sheetlake.sources import files
+from sheetlake.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -33,11 +34,14 @@ def append_with_all_columns(grids: DataFrame, registry: DataFrame, path: str) ->
     layouts = filled_layouts(grids, registry)
     names = layouts.select("fetched_at", F.explode_outer(kept_names()).alias("name"))
     schemas = names.groupBy("fetched_at").agg(F.sort_array(F.collect_set("name"))).collect()
-    for fetched_at, columns in sorted(schemas):
-        in_fetch = F.col("fetched_at") == moment(fetched_at)
-        rows = align(grids.where(in_fetch), layouts.where(in_fetch), columns)
-        stored_names = (name + _CELL_SUFFIX if name in TAGS else name for name in columns)
-        rows.toDF(*TAGS, *stored_names).write.mode("append").parquet(path)
+    with Scratch(grids.sparkSession) as scratch:
+        # Parquet cannot skip by a zone-free timestamp, so each fetch would otherwise scan all the others.
+        fetches = scratch.keep(grids, "fetched_at")
+        for fetched_at, columns in sorted(schemas):
+            in_fetch = F.col("fetched_at") == moment(fetched_at)
+            rows = align(fetches.where(in_fetch), layouts.where(in_fetch), columns)
+            stored_names = (name + _CELL_SUFFIX if name in TAGS else name for name in columns)
+            rows.toDF(*TAGS, *stored_names).write.mode("append").parquet(path)
 
 
 def read_with_all_columns(spark: SparkSession, path: str) -> DataFrame:

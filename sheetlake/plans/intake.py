@@ -75,6 +75,13 @@ class Intake:
         return manifest.draft(entries)
 
 
+def validate_only(lake: Lake, run: Run, sheet_rows: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+    """Quarantine the bad rows without loading any, and hand on the cleaned valid rows with the report."""
+    with Intake(lake, run, sheet_rows) as intake:
+        intake.write_quarantine()
+        return intake.valid_rows, intake.report
+
+
 class Load:
     """The part of an intake that is new under the lake's watermarks, or recovered."""
 

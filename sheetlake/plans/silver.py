@@ -85,7 +85,11 @@ def merge_into_silver(
 
 def _newer_than(bronze: DataFrame, target: DataFrame) -> DataFrame:
     mark = target.agg(F.max("snapshot_ts")).first()[0]
-    return bronze if mark is None else bronze.where(F.col("snapshot_ts") > moment(mark))
+    if mark is None:
+        return bronze
+    newer = bronze.where(F.col("snapshot_ts") > moment(mark))
+    # This drops no further row, but Parquet can skip old loads by a date and not by a zone-free timestamp.
+    return newer.where(F.col("snapshot_date") >= newer.agg(F.min("snapshot_date")).first()[0])
 
 
 def _publish_changes(

@@ -49,11 +49,12 @@ def replay_fetches(
     The lake's rows must be positioned by tab and row. Runs that it has already seen are skipped, and a
     further fetch within one hour gets a longer run key.
     """
-    rows = stack_rows(grids, registry)
     done: list[PreparedRun] = []
-    for (time,) in sorted(grids.select("fetched_at").distinct().collect()):
-        run = Run.at(time)
-        if done and done[-1].run.key.startswith(run.key):
-            run = Run.at(time, key_suffix=f"{time:-%M%S%f}")
-        done.append(run_daily(lake, run, rows.where(F.col("fetched_at") == moment(time)), registry, rules))
+    with Scratch(lake.spark) as scratch:
+        rows = scratch.keep(stack_rows(grids, registry), "fetched_at")
+        for (time,) in sorted(grids.select("fetched_at").distinct().collect()):
+            run = Run.at(time)
+            if done and done[-1].run.key.startswith(run.key):
+                run = Run.at(time, key_suffix=f"{time:-%M%S%f}")
+            done.append(run_daily(lake, run, rows.where(F.col("fetched_at") == moment(time)), registry, rules))
     return done

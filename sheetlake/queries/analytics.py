@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetlake.analytics import campaign_links, creatives, estimates, history, models, results
 from sheetlake.queries.inputs import Inputs
-from sheetlake.sources.scratch import materialize
+from sheetlake.sources.scratch import work_folder
 
 
 def shop_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,8 +76,8 @@ def approx_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_active_videos(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch of each day's videos, and estimate from these how many ran per day and in 28 days."""
-    sketches = estimates.daily_video_sketches(Inputs(spark, folder)["silver_ads"])
-    return estimates.approx_active_videos(materialize(sketches, "daily-video-sketches"))
+    silver, path = Inputs(spark, folder)["silver_ads"], work_folder(spark, "daily-video-sketches")
+    return estimates.approx_active_videos(estimates.store_daily_video_sketches(silver, path))
 
 
 def scale_fault_model(spark: SparkSession, folder: str, cutoff: date = date(2025, 2, 1)) -> DataFrame:

@@ -10,7 +10,7 @@ from sheetlake.functions.dates import parse_timestamp
 from sheetlake.functions.numbers import parse_number
 from sheetlake.operators import validation
 from sheetlake.operators.silver import parsed_rates
-from sheetlake.plans.intake import Intake
+from sheetlake.plans.intake import validate_only
 from sheetlake.queries.inputs import RUN_TIME, Inputs
 from sheetlake.runs import Run
 from sheetlake.schemas import DATE_COLUMNS, NUMBER_COLUMNS
@@ -58,8 +58,7 @@ def validate_and_quarantine(spark: SparkSession, folder: str, run_time: datetime
     """Log the validation report, store the bad rows as typed with a reason, and return that quarantine."""
     inputs = Inputs(spark, folder)
     lake = inputs.new_lake()
-    with Intake(lake, Run.at(run_time), inputs["sheet_rows"]) as intake:
-        intake.write_quarantine()
+    validate_only(lake, Run.at(run_time), inputs["sheet_rows"])
     return lake.quarantine.read()
 
 

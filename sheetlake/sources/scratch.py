@@ -44,8 +44,9 @@ class Scratch:
     def __enter__(self) -> Self:
         return self
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        return _write_and_read(rows, f"{self._own_folder}/{uuid.uuid4().hex}")
+    def keep(self, rows: DataFrame, *apart_by: str) -> DataFrame:
+        """Store the rows, in folders by the given columns if they are to be read piece by piece."""
+        return _write_and_read(rows, f"{self._own_folder}/{uuid.uuid4().hex}", *apart_by)
 
     def __exit__(self, *_error: object) -> None:
         self.close()
@@ -55,6 +56,6 @@ class Scratch:
         file_system.delete(location, True)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, *apart_by: str) -> DataFrame:
+    rows.write.partitionBy(*apart_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

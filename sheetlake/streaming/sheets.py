@@ -57,11 +57,13 @@ def start_validation(
     ]
 
 
-def streamed_bronze_table(spark: SparkSession, path: str) -> PeriodTable:
-    return PeriodTable(spark, path, _NUMBERED_BRONZE)
+def streamed_bronze_table(spark: SparkSession, path: str, grain: str = "month") -> PeriodTable:
+    return PeriodTable(spark, path, _NUMBERED_BRONZE, grain=grain)
 
 
-def start_bronze_append(arrivals: DataFrame, schedule: Schedule, state: DataFrame, path: str) -> StreamingQuery:
+def start_bronze_append(
+    arrivals: DataFrame, schedule: Schedule, state: DataFrame, path: str, grain: str = "month"
+) -> StreamingQuery:
     """Append valid rows past the fixed watermarks to `streamed_bronze_table`, each row hash once.
 
     Every batch is stamped as a run of its own. The hash covers the report date, so a copy can only lie
@@ -70,7 +72,7 @@ def start_bronze_append(arrivals: DataFrame, schedule: Schedule, state: DataFram
     spark = arrivals.sparkSession
 
     def append(arrived: DataFrame, batch: Batch) -> None:
-        table = streamed_bronze_table(spark, path)
+        table = streamed_bronze_table(spark, path, grain)
         fresh = new_rows(validation.valid_rows(validation.triage(arrived)), state)
         dates = arrived.select(parse_timestamp(F.col("tanggal")).alias("tanggal"))
         stored = table.read_periods(table.periods_of(dates))

@@ -7,8 +7,8 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StructType, Times
 
 from sheetlake.functions.dates import day_of
 from sheetlake.functions.numbers import totals_of
+from sheetlake.operators import merge
 from sheetlake.operators.bronze import latest_snapshot
-from sheetlake.operators.merge import newest_per_key
 from sheetlake.operators.scaling import scale_money, scaling_periods
 from sheetlake.operators.silver import silver_source
 from sheetlake.schemas import AMOUNT, KEY_COLUMNS, MONEY, SILVER, SNAPSHOT_ORDER, schema_of
@@ -36,31 +36,39 @@ _HOURLY_LOADS = schema_of(
 
 
 def _keep_newest(table: PeriodTable, periods: set[str], offered: DataFrame, batch: Batch) -> None:
-    """Upsert rows of the given periods, letting the stamps decide and not the order of arrival."""
-    both = table.read_periods(periods).unionByName(offered.to(table.schema))
-    table.replace_periods(periods, newest_per_key(both), batch)
+    """Upsert rows of the given periods. Only a period in which a stored row gives way is rewritten."""
+    if table.has_applied(batch):
+        return
+    changes = merge.newer_than_stored(offered, table.read_periods(periods))
+    inserts, updates = table.write_apart(changes, "action", ("insert", "update"))
+    remaining = merge.without_keys_of(table.read_periods(updates.periods), updates.rows) if updates.periods else None
+    table.replace_periods(updates.periods, remaining, batch, adding=inserts.folders + updates.folders)
 
 
-def silver_table(spark: SparkSession, path: str) -> PeriodTable:
-    return PeriodTable(spark, path, SILVER)
+def silver_table(spark: SparkSession, path: str, grain: str = "month") -> PeriodTable:
+    return PeriodTable(spark, path, SILVER, grain=grain)
 
 
-def start_silver_upsert(arrivals: DataFrame, schedule: Schedule, rules: DataFrame, path: str) -> StreamingQuery:
+def start_silver_upsert(
+    arrivals: DataFrame, schedule: Schedule, rules: DataFrame, path: str, grain: str = "month"
+) -> StreamingQuery:
     """Keep `silver_table` at one row per ad key, from its newest snapshot. Null keys match each other."""
     spark = arrivals.sparkSession
 
     def upsert(snapshots: DataFrame, batch: Batch) -> None:
-        table = silver_table(spark, path)
+        table = silver_table(spark, path, grain)
         _keep_newest(table, table.periods_of(snapshots), silver_source(snapshots, scaling_periods(rules)), batch)
 
     return schedule.for_each_batch(arrivals, "silver_upsert", upsert)
 
 
-def shop_totals_table(spark: SparkSession, folder: str) -> PeriodTable:
-    return PeriodTable(spark, f"{folder}/totals", _SHOP_TOTALS)
+def shop_totals_table(spark: SparkSession, folder: str, grain: str = "month") -> PeriodTable:
+    return PeriodTable(spark, f"{folder}/totals", _SHOP_TOTALS, grain=grain)
 
 
-def start_shop_totals(arrivals: DataFrame, schedule: Schedule, rules: DataFrame, folder: str) -> StreamingQuery:
+def start_shop_totals(
+    arrivals: DataFrame, schedule: Schedule, rules: DataFrame, folder: str, grain: str = "month"
+) -> StreamingQuery:
     """Keep daily totals per shop in `shop_totals_table`.
 
     A revised snapshot must replace the earlier one instead of adding to it. So each ad key's current
@@ -69,13 +77,13 @@ def start_shop_totals(arrivals: DataFrame, schedule: Schedule, rules: DataFrame,
     spark = arrivals.sparkSession
 
     def update(snapshots: DataFrame, batch: Batch) -> None:
-        contributions = PeriodTable(spark, f"{folder}/contributions", _CONTRIBUTIONS)
+        contributions = PeriodTable(spark, f"{folder}/contributions", _CONTRIBUTIONS, grain=grain)
         periods = contributions.periods_of(snapshots)
         scaled = scale_money(latest_snapshot(snapshots), scaling_periods(rules))
         _keep_newest(contributions, periods, scaled.where(F.col("problem").isNull()), batch)
         shop_days = contributions.read_periods(periods).groupBy("toko", "tanggal")
         totals = shop_days.agg(F.count("*").alias("n_ads"), *totals_of(*_TOTALLED))
-        shop_totals_table(spark, folder).replace_periods(periods, totals, batch)
+        shop_totals_table(spark, folder, contributions.grain).replace_periods(periods, totals, batch)
 
     # Columns are chosen on the stream, because nothing is pruned across the hand-over of a batch.
     figures = arrivals.select(*KEY_COLUMNS, *SNAPSHOT_ORDER, *MONEY, F.col("pesanan_sku").alias("orders_sku"))

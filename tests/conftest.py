@@ -1,11 +1,15 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sheetlake.plans.lake import Lake
+from sheetlake.queries import by_name
+from sheetlake.sources.scratch import materialize
 from tests.awkward import awkward_tables
 from tests.samples import write_tables
 
@@ -49,6 +53,28 @@ def folder(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(f"{request.param}_folder")
 
 
+@pytest.fixture(scope="module")
+def result_of(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[Callable[[str, str], DataFrame]]:
+    """The stored result of a named query on a folder.
+
+    On small tables a query mostly waits for planning. So the first request for a folder starts all the
+    queries that the module's selected tests name, and they run side by side.
+    """
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(5)
+
+    def compute(name: str, folder: str) -> DataFrame:
+        return materialize(by_name()[name](spark, folder), name)
+
+    @cache
+    def started_on(folder: str) -> dict[str, Future]:
+        return {name: pool.submit(compute, name, folder) for name in names}
+
+    yield lambda name, folder: started_on(folder)[name].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
     """Change session settings for one test."""

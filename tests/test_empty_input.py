@@ -2,7 +2,7 @@
 
 import pytest
 
-from sheetlake import queries
+from sheetlake.queries import by_name
 from tests.comparing import tuples
 from tests.samples import write_tables
 
@@ -18,6 +18,6 @@ def empty_folder(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.mark.parametrize("name", queries.by_name())
-def test_empty_tables(spark, empty_folder, name):
-    assert tuples(queries.by_name()[name](spark, empty_folder)) == ALWAYS_ONE_ROW.get(name, [])
+@pytest.mark.parametrize("name", by_name())
+def test_empty_tables(result_of, empty_folder, name):
+    assert tuples(result_of(name, empty_folder)) == ALWAYS_ONE_ROW.get(name, [])
