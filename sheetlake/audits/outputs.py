@@ -5,8 +5,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetlake.functions.dates import day_of, parse_iso_date, parse_timestamp
+from sheetlake.functions.dates import day_of, parse_timestamp
 from sheetlake.operators.validation import day_label
+from sheetlake.operators.watermarks import record_date, watermark_state
 from sheetlake.plans.lake import Lake
 from sheetlake.runs import Run
 
@@ -15,17 +16,13 @@ def _tally(output: str, rows: DataFrame, owner: str = "source_id", day: Column |
     return rows.select(F.lit(output).alias("output"), F.col(owner).alias("owner"), F.lit(day).cast("date").alias("day"))
 
 
-def _watermark_tally(lake: Lake) -> DataFrame:
-    return _tally("watermarks", lake.watermarks.read(), day=parse_iso_date(F.col("last_processed_date")))
-
-
 def output_counts(lake: Lake) -> DataFrame:
     """Rows and last date per stored output and owner, which is the source, or in silver the shop."""
     tallies = [
         _tally("quarantine", lake.quarantine.read()),
         _tally("manifest", lake.manifest.read()),
         _tally("fixes", lake.fixes.read()),
-        _watermark_tally(lake),
+        _tally("watermarks", lake.watermarks.read(), day=record_date()),
         _tally("bronze", lake.bronze.read(), day=F.col("tanggal")),
         _tally("silver", lake.silver.read(), "toko", F.col("tanggal")),
     ]
@@ -33,7 +30,7 @@ def output_counts(lake: Lake) -> DataFrame:
     return rows.groupBy("output", "owner").agg(F.count("*").alias("n_rows"), F.max("day").alias("last_date"))
 
 
-def run_counts(lake: Lake, run: Run, sources: DataFrame) -> DataFrame:
+def run_counts(lake: Lake, run: Run, sources: DataFrame, registry: DataFrame) -> DataFrame:
     """Per `source_id` in `sources`, what a run stored for it, with the state as it stands now."""
     counted = {
         "loaded_rows": lake.loads.read(run),
@@ -42,7 +39,9 @@ def run_counts(lake: Lake, run: Run, sources: DataFrame) -> DataFrame:
         "open_entries": lake.manifest.read(),
     }
     tallies = [_tally(output, rows) for output, rows in counted.items()]
-    rows = reduce(DataFrame.union, [*tallies, _watermark_tally(lake), _tally("wanted", sources)])
+    state = watermark_state(lake.watermarks.read(), registry)
+    tallies += [_tally("watermarks", state, day=F.col("last_processed_date")), _tally("wanted", sources)]
+    rows = reduce(DataFrame.union, tallies)
     per_source = rows.groupBy(F.lit(run.key).alias("run_key"), F.col("owner").alias("source_id")).agg(
         *(F.count_if(F.col("output") == output).alias(output) for output in (*counted, "wanted")),
         F.max("day").alias("last_processed_date"),

@@ -39,11 +39,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     registry = _read(spark, options.registry, schemas.REGISTRY)
     rules = _read(spark, options.rules, schemas.SCALING_RULES)
     if options.tabs:
-        grids = read_downloaded_grids(spark, options.tabs, run.time)
-        daily.run_daily_on_grids(_lake(spark, options, BY_TAB_AND_ROW), run, grids, registry, rules)
+        lake, grids = _lake(spark, options, BY_TAB_AND_ROW), read_downloaded_grids(spark, options.tabs, run.time)
+        daily.run_daily_on_grids(lake, run, grids, registry, rules, incremental=options.incremental)
     else:
-        sheet_rows = _read(spark, options.sheet_rows, schemas.SHEET_ROWS)
-        daily.run_daily(_lake(spark, options), run, sheet_rows, registry, rules)
+        lake, sheet_rows = _lake(spark, options), _read(spark, options.sheet_rows, schemas.SHEET_ROWS)
+        daily.run_daily(lake, run, sheet_rows, registry, rules, incremental=options.incremental)
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -127,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
         "--registry": {"required": True, "help": "the tabs to read: sheet_name, source_id, sheet_no"},
         "--rules": {"required": True, "help": "scaling rules: toko, start_date, end_date, scale_factor"},
         "--at": {"type": _time, "default": datetime.now(UTC), "help": "run time, ISO, in UTC (default: now)"},
+        "--incremental": {"action": "store_true", "help": "merge only snapshots newer than any in silver"},
         "--out": {"help": "write the result here as Parquet instead of showing its first rows"},
     }
 
@@ -137,13 +138,12 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(flag, **shared_options[flag])
         return subparser
 
-    run = add("run", _run, "--lake", "--registry", "--rules", "--at")
+    run = add("run", _run, "--lake", "--registry", "--rules", "--at", "--incremental")
     sheets = run.add_mutually_exclusive_group(required=True)
     sheets.add_argument("--tabs", help="folder with one <tab>.csv per tab, the header in row 3")
     sheets.add_argument("--sheet-rows", help="table of rows that are already stacked")
 
-    merge = add("merge", _merge, "--lake", "--rules")
-    merge.add_argument("--incremental", action="store_true", help="only snapshots newer than any in silver")
+    merge = add("merge", _merge, "--lake", "--rules", "--incremental")
     merge.add_argument("--null-safe", action="store_true", help="match null keys and drop repeated keys")
     merge.add_argument("--strict", action="store_true", help="refuse the merge if a rule is ambiguous or zero")
 

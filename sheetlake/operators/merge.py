@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetlake.functions.keys import newest_first, stored_key
+from sheetlake.functions.numbers import total, totals_of
 from sheetlake.operators.relational import all_of, first_per_key, lookup
 from sheetlake.schemas import (
     AMOUNT,
@@ -94,19 +95,33 @@ def repeated_keys(target: DataFrame) -> DataFrame:
 
 
 def merge_actions(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Count the rows of the merged table per day, shop and what a merge would do to them."""
-    offered = source.where(_can_match()).select("ad_key", F.col("row_hash_clean").alias("offered_hash"))
-    action = (
-        F.when(F.col("offered_hash").isNull(), "target_only")
-        .when(F.col("offered_hash") == F.col("row_hash_clean"), "unchanged")
-        .otherwise("update")
-    )
-    stored = lookup(_keyed(target), offered, ["ad_key"]).select("tanggal", "toko", action.alias("action"))
+    """Count the rows of the merged table per day, shop and what a merge would do to them.
+
+    Both sides are counted per key and content instead of joined, so repeated rows shrink before any shuffle.
+    """
+
+    def side(rows: DataFrame, offered: bool) -> DataFrame:
+        return rows.select("ad_key", "row_hash_clean", F.lit(offered).alias("offered"))
 
-    stored_keys = _keyed(target.where(_can_match())).select("ad_key").distinct()
-    unmatched = source.join(stored_keys, "ad_key", "left_anti")
-    inserted = unmatched.select("tanggal", "toko", F.lit("insert").alias("action"))
-    return stored.unionByName(inserted).groupBy("tanggal", "toko", "action").agg(F.count("*").alias("n_rows"))
+    offered, stored, equal = F.col("offered"), F.col("stored"), F.col("equal")
+    keys = (
+        side(source, True)
+        .union(side(_keyed(target), False))
+        .groupBy("ad_key", "row_hash_clean")
+        .agg(F.some(offered).alias("offered"), F.count_if(~offered).alias("stored"))
+        .groupBy("ad_key")
+        .agg(F.some(offered).alias("offered"), *totals_of("stored"), total(F.when(offered, stored)).alias("equal"))
+        .select("ad_key.*", offered, stored, equal)
+    )
+    matched = offered & (stored > 0) & _can_match()
+    rows_by_action = {
+        "insert": F.when(offered & ~matched, 1),
+        "update": F.when(matched, stored - equal),
+        "unchanged": F.when(matched, equal),
+        "target_only": F.when(~matched, stored),
+    }
+    counts = keys.groupBy("tanggal", "toko").agg(*(F.sum(rows).alias(name) for name, rows in rows_by_action.items()))
+    return counts.unpivot(["tanggal", "toko"], list(rows_by_action), "action", "n_rows").where("n_rows > 0")
 
 
 def change_log(source: DataFrame, target: DataFrame) -> DataFrame:

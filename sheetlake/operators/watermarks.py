@@ -10,6 +10,11 @@ from sheetlake.functions.text import or_empty, trimmed
 from sheetlake.operators.relational import lookup
 
 
+def record_date() -> Column:
+    """The date in a stored record, which may be padded or carry a time; null if it is unreadable."""
+    return parse_iso_date(F.substring(trimmed("last_processed_date"), 1, 10))
+
+
 def watermark_state(records: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per source with the greatest readable date among its stored records.
 
@@ -19,12 +24,11 @@ def watermark_state(records: DataFrame, registry: DataFrame) -> DataFrame:
     old_shape = or_empty("source_id") == ""
     tab_sources = registry.select("sheet_name", F.col("source_id").alias("tab_source"))
     source = F.when(old_shape, F.coalesce("tab_source", "sheet_name")).otherwise(F.col("source_id"))
-    day = parse_iso_date(F.substring(trimmed("last_processed_date"), 1, 10))
     return (
         lookup(records, tab_sources, ["sheet_name"])
         .groupBy(source.alias("source_id"))
         .agg(
-            F.max(day).alias("last_processed_date"),
+            F.max(record_date()).alias("last_processed_date"),
             F.count("*").alias("n_records"),
             F.count_if(old_shape).alias("n_old_shape"),
             F.max("sheet_name").alias("sheet_name"),

@@ -8,6 +8,7 @@ starting it again, even if the sheets have changed in the meantime.
 """
 
 import logging
+from collections.abc import Callable
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame
@@ -40,17 +41,27 @@ def run_daily(
     registry: DataFrame,
     rules: DataFrame | None,
     *,
+    incremental: bool = False,
     stop_after: Step | None = None,
 ) -> PreparedRun:
     """Do one run, or finish the one that has this run's key. Without scaling `rules` silver is skipped.
 
     With nothing new, the quarantine and the manifest are saved, but bronze, silver and the watermarks
     stay as they are. An earlier run that was left unfinished is finished first.
+
+    All of bronze is merged, so that edited rules reach old days too. With `incremental` only the new
+    snapshots are, and a run's cost follows the day's load instead of the whole history.
     """
+
+    def merge(run_key: str) -> None:
+        if rules is not None:
+            batch = Batch("daily run", run_key)
+            merge_into_silver(lake, lake.bronze.read(), rules, incremental=incremental, batch=batch)
+
     journal = Journal(lake)
     for earlier_key in journal.unfinished():
         if earlier_key != run.key:
-            _publish(lake, journal, journal.find(earlier_key), rules, None)
+            _publish(lake, journal, journal.find(earlier_key), merge, None)
 
     if journal.find(run.key) is None:
         journal.record(_prepare(lake, journal, run, sheet_rows, registry))
@@ -58,19 +69,29 @@ def run_daily(
     if run.key not in journal.unfinished():
         log.info("Run %s has already finished.", run.key)
     elif stop_after is not Step.PREPARE:
-        _publish(lake, journal, prepared, rules, stop_after)
+        _publish(lake, journal, prepared, merge, stop_after)
     return prepared
 
 
 def run_daily_on_grids(
-    lake: Lake, run: Run, grids: DataFrame, registry: DataFrame, rules: DataFrame | None
+    lake: Lake, run: Run, grids: DataFrame, registry: DataFrame, rules: DataFrame | None, *, incremental: bool = False
 ) -> PreparedRun:
     """`run_daily` on one grid per tab, for a lake whose rows are positioned by tab and row.
 
     The stacked rows are stored first, so that the run's passes do not parse the grids' files again.
     """
     with Scratch(lake.spark) as scratch:
-        return run_daily(lake, run, scratch.keep(stack_rows(grids, registry)), registry, rules)
+        sheet_rows = scratch.keep(stack_rows(grids, registry))
+        _warn_of_silent_tabs(sheet_rows, registry)
+        return run_daily(lake, run, sheet_rows, registry, rules, incremental=incremental)
+
+
+def _warn_of_silent_tabs(sheet_rows: DataFrame, registry: DataFrame) -> None:
+    """A missing file or a misplaced header makes no bad rows, so nothing else would point it out."""
+    read = sheet_rows.where("id_campaign IS NOT NULL").select("sheet_name").distinct()
+    n_silent, example = registry.join(read, "sheet_name", "left_anti").selectExpr("count(*)", "min(sheet_name)").first()
+    if n_silent:
+        log.warning("%d registered tabs, such as %r, gave no rows under a campaign id column.", n_silent, example)
 
 
 def _prepare(lake: Lake, journal: Journal, run: Run, sheet_rows: DataFrame, registry: DataFrame) -> PreparedRun:
@@ -88,7 +109,7 @@ def _prepare(lake: Lake, journal: Journal, run: Run, sheet_rows: DataFrame, regi
 
 
 def _publish(
-    lake: Lake, journal: Journal, prepared: PreparedRun, rules: DataFrame | None, stop_after: Step | None
+    lake: Lake, journal: Journal, prepared: PreparedRun, merge: Callable[[str], None], stop_after: Step | None
 ) -> None:
     run = prepared.run
     if prepared.has_new_rows:
@@ -98,8 +119,8 @@ def _publish(
     if stop_after is Step.BRONZE:
         return
 
-    if prepared.has_new_rows and rules is not None:
-        merge_into_silver(lake, lake.bronze.read(), rules, batch=Batch("daily run", run.key))
+    if prepared.has_new_rows:
+        merge(run.key)
     if stop_after is Step.SILVER:
         return
 

@@ -43,9 +43,9 @@ def daily_run_repeat(
     """Run twice on unchanged sheets, and tell per run and source what was stored."""
     inputs = Inputs(spark, folder)
     lake = inputs.new_lake(*LAKE_TABLES)
-    sources = inputs["sheet_rows"].select("source_id")
-    first = run_counts(lake, _run(lake, inputs, run_time), sources)
-    second = run_counts(lake, _run(lake, inputs, run_time + pause), sources)
+    sources, registry = inputs["sheet_rows"].select("source_id"), inputs["sheet_registry"]
+    first = run_counts(lake, _run(lake, inputs, run_time), sources, registry)
+    second = run_counts(lake, _run(lake, inputs, run_time + pause), sources, registry)
     return first.unionByName(second)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetlake.audits import loads
-from sheetlake.functions.dates import parse_iso_date
 from sheetlake.operators import recovery, watermarks
 from sheetlake.operators.validation import TAB_DAY
 from sheetlake.plans.intake import Intake, Load
@@ -34,7 +33,7 @@ def watermark_advance(spark: SparkSession, folder: str, run_time: datetime = RUN
     lake = inputs.new_lake("watermarks", "manifest")
     with Intake(lake, Run.at(run_time), inputs["sheet_rows"]) as intake:
         lake.watermarks.publish(Load(intake, inputs["sheet_registry"]).draft_watermarks())
-    return lake.watermarks.read().withColumn("last_processed_date", parse_iso_date(F.col("last_processed_date")))
+    return lake.watermarks.read().withColumn("last_processed_date", watermarks.record_date())
 
 
 def watermark_audit(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:

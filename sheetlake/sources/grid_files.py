@@ -61,7 +61,8 @@ def read_downloaded_grids(spark: SparkSession, folder: str, fetched_at: datetime
     """Read a folder of `<tab>.csv` files, numbering the rows of each. Blank cells are ''.
 
     Spark would take a file's width from its first line, a short title. So `width` columns are read,
-    and a file with more fails the job instead of losing cells.
+    and a file with more fails the job instead of losing cells. A blank row must keep its commas, as
+    spreadsheets save it, because an empty line is not counted.
     """
     cells = _cell_names(width)
     lines = _read_lines(spark, folder, cells, pathGlobFilter="*.csv", maxColumns=width).select(

@@ -16,7 +16,8 @@ def read_arrivals(
     spark: SparkSession, inbox: str, schema: StructType, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear anywhere under `inbox`, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark passes over a file that was written a week before the newest one it has seen.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     return reader.parquet(inbox)
