@@ -62,12 +62,12 @@ def retention_clusters(curves: DataFrame, clusters: int = 4, restarts: int = 4)
         F.forall("point", lambda rate: F.abs(rate) < float("inf"))
     )
     points = materialize(whole, "curves")
-    n_points, vary = points.agg(F.count("*"), F.min("point") != F.max("point")).first()
-    if not vary:
+    n_points, n_distinct = points.agg(F.count("*"), F.count_distinct("point")).first()
+    if n_distinct < 2:
         return points.select("id_video", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
 
     points = points.withColumn("features", array_to_vector("point"))
-    model = _best_fit(points, n_points, clusters, restarts)
+    model = _best_fit(points, n_points, min(clusters, n_distinct), restarts)
     retention = [center.sum() for center in model.clusterCenters()]
     order = sorted(range(len(retention)), key=retention.__getitem__)
     type_of = F.lit([order.index(number) for number in range(len(order))])
@@ -83,11 +83,15 @@ def retention_clusters(curves: DataFrame, clusters: int = 4, restarts: int = 4)
 
 
 def _best_fit(points: DataFrame, n_points: int, clusters: int, restarts: int) -> KMeansModel:
-    """Spark seeds k-means per partition, so the points get a layout that depends on their values alone."""
+    """Spark seeds k-means per partition, so the points get a layout that depends on their values alone.
+
+    Its fit fails if the seeding finds too few centers. Among extreme outliers a seeding step adds only
+    one, so there is a step per cluster.
+    """
     tasks = max(8, ceil(n_points / _POINTS_PER_TASK))
     arranged = points.repartition(tasks, "id_video").sortWithinPartitions("id_video").select("features").persist()
     try:
-        fits = (partial(KMeans(k=clusters, seed=seed).fit, arranged) for seed in range(restarts))
+        fits = (partial(KMeans(k=clusters, initSteps=clusters, seed=seed).fit, arranged) for seed in range(restarts))
         models = side_by_side(points.sparkSession, *fits)
     finally:
         arranged.unpersist()

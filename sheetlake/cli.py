@@ -133,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(name: str, command: Command, *flags: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command, silver_grain="month")
+        subparser.set_defaults(command=command, silver_grain="day")
         for flag in flags:
             subparser.add_argument(flag, **shared_options[flag])
         return subparser
@@ -164,7 +164,9 @@ def _parser() -> argparse.ArgumentParser:
     adopt.add_argument("--manifest", help='JSON document with a list under "errors"')
 
     for creates_silver in (run, merge, adopt):
-        creates_silver.add_argument("--silver-grain", choices=PeriodTable.GRAINS, help="folders of a new silver table")
+        creates_silver.add_argument(
+            "--silver-grain", choices=PeriodTable.GRAINS, help="folders of a new silver table (default: day)"
+        )
 
     add("unused", _unused, "--lake")
 

@@ -22,13 +22,13 @@ class Lake:
     """All tables and run outputs under one root folder. Each property opens its table anew.
 
     `position` names the bigint columns that order the raw rows; they are kept with quarantined and
-    loaded rows. `silver_grain` is the folder size of a new silver table, 'month' or 'day'.
+    loaded rows. `silver_grain` is the folder size of a new silver table, 'day' or 'month'.
     """
 
     spark: SparkSession
     root: str
     position: tuple[str, ...] = BY_ROW_ID
-    silver_grain: str = "month"
+    silver_grain: str = "day"
 
     @property
     def bronze(self) -> BronzeTable:

@@ -75,9 +75,12 @@ def merge_into_silver(
     changes = compared.select(*SILVER_COLUMNS, "problem", action.alias("action")).where("action != 'unchanged'")
     inserts, updates, set_aside = silver.write_apart(changes, "action", ("insert", "update", "set_aside"))
 
-    report = MergeReport(*side_by_side(lake.spark, inserts.count_rows, updates.count_rows, set_aside.count_rows))
-    if report.set_aside or lake.set_aside.exists():
-        lake.set_aside.overwrite(set_aside.rows)
+    def list_set_aside() -> int:
+        if set_aside.folders or lake.set_aside.exists():
+            lake.set_aside.overwrite(set_aside.rows)
+        return set_aside.count_rows()
+
+    report = MergeReport(*side_by_side(lake.spark, inserts.count_rows, updates.count_rows, list_set_aside))
     _publish_changes(silver, inserts, updates, null_safe, batch)
     log.info("Merged into %s: %s.", silver.path, report)
     return report

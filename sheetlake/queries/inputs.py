@@ -10,6 +10,7 @@ from sheetlake import schemas
 from sheetlake.operators import bronze, recovery, scaling, silver, validation, watermarks
 from sheetlake.plans.lake import BY_ROW_ID, Lake
 from sheetlake.session import side_by_side
+from sheetlake.sources import files
 from sheetlake.sources.scratch import materialize, work_folder
 
 # The moment at which queries run unless they are given another, in UTC.
@@ -32,6 +33,7 @@ LAKE_TABLES = {
     "watermarks": "sheet_watermarks",
     "manifest": "error_manifest",
 }
+_BYTES_FOR_DAILY_FOLDERS = 10 * 2**30
 
 
 class Inputs:
@@ -49,10 +51,16 @@ class Inputs:
 
     def new_lake(self, *copied: str, position: tuple[str, ...] = BY_ROW_ID) -> Lake:
         """A lake in a fresh folder that starts with copies of the named ones of `LAKE_TABLES`."""
-        lake = Lake(self.spark, work_folder(self.spark, "lake"), position)
+        lake = Lake(self.spark, work_folder(self.spark, "lake"), position, self.grain)
         lake.adopt(**{name: self[LAKE_TABLES[name]] for name in copied})
         return lake
 
+    @cached_property
+    def grain(self) -> str:
+        """The folders of tables stored from this input: days, unless it is too small to fill them."""
+        n_bytes = sum(files.size_of(self.spark, f"{self.folder}/{table}.parquet") for table in TABLES)
+        return "day" if n_bytes >= _BYTES_FOR_DAILY_FOLDERS else "month"
+
     @cached_property
     def triaged(self) -> DataFrame:
         return validation.triage(self["sheet_rows"])

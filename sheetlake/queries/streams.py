@@ -40,25 +40,25 @@ def stream_validate(spark: SparkSession, folder: str) -> DataFrame:
 def stream_bronze_append(spark: SparkSession, folder: str) -> DataFrame:
     """The hashed values of the rows appended to bronze, one row per hash."""
     inputs, work = Inputs(spark, folder), work_folder(spark, "bronze-stream")
-    start = partial(sheets.start_bronze_append, state=inputs.stored_watermarks, path=f"{work}/bronze")
+    start = partial(sheets.start_bronze_append, state=inputs.stored_watermarks, path=work, grain=inputs.grain)
     replay_table(inputs["sheet_rows"], work, start, ["row_id"])
     labels = (or_empty(canonical(name)).alias(name) for name in AD_COLUMNS)
-    stored = sheets.streamed_bronze_table(spark, f"{work}/bronze").read()
+    stored = sheets.streamed_bronze_table(spark, work).read()
     return stored.select("row_hash_raw", "row_id", "tanggal", *labels, "biaya", "impresi_iklan_produk")
 
 
 def stream_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The silver table kept from snapshots that arrive out of order."""
     inputs, work = Inputs(spark, folder), work_folder(spark, "silver-stream")
-    start = partial(snapshots.start_silver_upsert, rules=inputs["scaling_rules"], path=f"{work}/silver")
+    start = partial(snapshots.start_silver_upsert, rules=inputs["scaling_rules"], path=work, grain=inputs.grain)
     replay_table(inputs["bronze_ads"], work, start, _SNAPSHOT)
-    return snapshots.silver_table(spark, f"{work}/silver").read()
+    return snapshots.silver_table(spark, work).read()
 
 
 def stream_shop_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The live daily totals per shop, in which a revised snapshot replaces the earlier one."""
     inputs, work = Inputs(spark, folder), work_folder(spark, "totals-stream")
-    start = partial(snapshots.start_shop_totals, rules=inputs["scaling_rules"], folder=work)
+    start = partial(snapshots.start_shop_totals, rules=inputs["scaling_rules"], folder=work, grain=inputs.grain)
     replay_table(inputs["bronze_ads"], work, start, _SNAPSHOT)
     return snapshots.shop_totals_table(spark, work).read()
 
@@ -66,6 +66,6 @@ def stream_shop_totals(spark: SparkSession, folder: str) -> DataFrame:
 def stream_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly load volume and reporting delay per source."""
     inputs, work = Inputs(spark, folder), work_folder(spark, "monitor-stream")
-    start = partial(snapshots.start_load_monitor, path=f"{work}/hourly_loads")
+    start = partial(snapshots.start_load_monitor, path=work, grain=inputs.grain)
     replay_table(inputs["bronze_ads"], work, start, _SNAPSHOT)
-    return snapshots.hourly_loads_table(spark, f"{work}/hourly_loads").read()
+    return snapshots.hourly_loads_table(spark, work).read()

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or under a folder; 0 if it is missing."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones aside; none if the folder is missing."""
     file_system, location = locate(spark, folder)
@@ -29,6 +35,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest path that matches a glob, found without passing every match to Python."""
+    file_system, location = locate(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     file_system, location = locate(spark, path)
     stream = file_system.open(location)

@@ -64,8 +64,8 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        versions = files.list_names(spark, f"{path}/_versions")
-        newest = files.read_json(spark, f"{path}/_versions/{versions[-1]}") if versions else {}
+        version_file = files.last_match(spark, f"{path}/_versions/*.json")
+        newest = files.read_json(spark, version_file) if version_file else {}
         self.version: int = newest.get("version", 0)
         self.folders: list[str] = newest.get("folders", [])
         self._last_batches: dict[str, str] = newest.get("last_batches", {})
@@ -200,13 +200,13 @@ class BronzeTable(StoredTable):
 
 
 class PeriodTable(StoredTable):
-    """A table in folders by the month or day of a date column, so that a change rewrites little.
+    """A table in folders by the day or month of a date column, so that a change rewrites little.
 
-    Months keep files large in a small table. Choose days once a day fills several files. The grain of
-    an existing table is the one it was written with.
+    Months suit a table so small that a day would not fill a file. The grain of an existing table is the
+    one it was written with.
     """
 
-    GRAINS = ("month", "day")
+    GRAINS = ("day", "month")
 
     def __init__(
         self,
@@ -214,7 +214,7 @@ class PeriodTable(StoredTable):
         path: str,
         schema: StructType,
         date_column: str = "tanggal",
-        grain: str = "month",
+        grain: str = "day",
     ):
         super().__init__(spark, path, schema)
         if grain not in self.GRAINS:

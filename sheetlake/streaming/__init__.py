@@ -2,5 +2,5 @@
 
 No row is too late for these jobs, so nothing could ever be evicted from a state store. They keep their
 memory in the stored tables instead, and read back only the periods that a batch touches. A job's
-`grain` says whether those are months or days.
+`grain` says whether those are days or months.
 """

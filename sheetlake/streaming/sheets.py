@@ -57,12 +57,12 @@ def start_validation(
     ]
 
 
-def streamed_bronze_table(spark: SparkSession, path: str, grain: str = "month") -> PeriodTable:
+def streamed_bronze_table(spark: SparkSession, path: str, grain: str = "day") -> PeriodTable:
     return PeriodTable(spark, path, _NUMBERED_BRONZE, grain=grain)
 
 
 def start_bronze_append(
-    arrivals: DataFrame, schedule: Schedule, state: DataFrame, path: str, grain: str = "month"
+    arrivals: DataFrame, schedule: Schedule, state: DataFrame, path: str, grain: str = "day"
 ) -> StreamingQuery:
     """Append valid rows past the fixed watermarks to `streamed_bronze_table`, each row hash once.
 

@@ -45,12 +45,12 @@ def _keep_newest(table: PeriodTable, periods: set[str], offered: DataFrame, batc
     table.replace_periods(updates.periods, remaining, batch, adding=inserts.folders + updates.folders)
 
 
-def silver_table(spark: SparkSession, path: str, grain: str = "month") -> PeriodTable:
+def silver_table(spark: SparkSession, path: str, grain: str = "day") -> PeriodTable:
     return PeriodTable(spark, path, SILVER, grain=grain)
 
 
 def start_silver_upsert(
-    arrivals: DataFrame, schedule: Schedule, rules: DataFrame, path: str, grain: str = "month"
+    arrivals: DataFrame, schedule: Schedule, rules: DataFrame, path: str, grain: str = "day"
 ) -> StreamingQuery:
     """Keep `silver_table` at one row per ad key, from its newest snapshot. Null keys match each other."""
     spark = arrivals.sparkSession
@@ -62,12 +62,12 @@ def start_silver_upsert(
     return schedule.for_each_batch(arrivals, "silver_upsert", upsert)
 
 
-def shop_totals_table(spark: SparkSession, folder: str, grain: str = "month") -> PeriodTable:
+def shop_totals_table(spark: SparkSession, folder: str, grain: str = "day") -> PeriodTable:
     return PeriodTable(spark, f"{folder}/totals", _SHOP_TOTALS, grain=grain)
 
 
 def start_shop_totals(
-    arrivals: DataFrame, schedule: Schedule, rules: DataFrame, folder: str, grain: str = "month"
+    arrivals: DataFrame, schedule: Schedule, rules: DataFrame, folder: str, grain: str = "day"
 ) -> StreamingQuery:
     """Keep daily totals per shop in `shop_totals_table`.
 
@@ -90,11 +90,11 @@ def start_shop_totals(
     return schedule.for_each_batch(figures, "shop_totals", update)
 
 
-def hourly_loads_table(spark: SparkSession, path: str) -> PeriodTable:
-    return PeriodTable(spark, path, _HOURLY_LOADS, date_column="window_start")
+def hourly_loads_table(spark: SparkSession, path: str, grain: str = "day") -> PeriodTable:
+    return PeriodTable(spark, path, _HOURLY_LOADS, date_column="window_start", grain=grain)
 
 
-def start_load_monitor(arrivals: DataFrame, schedule: Schedule, path: str) -> StreamingQuery:
+def start_load_monitor(arrivals: DataFrame, schedule: Schedule, path: str, grain: str = "day") -> StreamingQuery:
     """Keep volume and reporting delay per source and hour of loading in `hourly_loads_table`.
 
     A row is delayed if it was loaded more than one day after its report day.
@@ -111,7 +111,7 @@ def start_load_monitor(arrivals: DataFrame, schedule: Schedule, path: str) -> St
     )
 
     def update(loads: DataFrame, batch: Batch) -> None:
-        table = hourly_loads_table(spark, path)
+        table = hourly_loads_table(spark, path, grain)
         periods = table.periods_of(loads)
         hours = table.read_periods(periods).unionByName(loads).groupBy("source_id", "window_start")
         combined = hours.agg(

@@ -39,8 +39,8 @@ def test_a_lake_from_start_to_upkeep(spark, tmp_path, sheetlake, registry_file,
     on_lake = ("--lake", lake.root)
 
     assert sheetlake("adopt", *on_lake, "--watermarks", state) == 0
-    sheetlake("run", *on_lake, "--tabs", tabs, "--registry", registry_file, "--rules", rules, "--silver-grain", "day")
-    assert tuples(lake.silver.read(), "spend") == [(120,)] and lake.silver.grain == "day"
+    sheetlake("run", *on_lake, "--tabs", tabs, "--registry", registry_file, "--rules", rules, "--silver-grain", "month")
+    assert tuples(lake.silver.read(), "spend") == [(120,)] and lake.silver.grain == "month"
     assert tuples(lake.quarantine.read(), "sheet_name", "row_no") == [("tab", 6)]
 
     rules.write_text(RULES_HEADER + "shop,2025-01-01,,0\n")

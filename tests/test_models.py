@@ -4,6 +4,7 @@ import math
 from datetime import date, datetime, timedelta
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sheetlake.analytics import creatives, models
@@ -120,7 +121,15 @@ def test_clusters_explain_the_curves_whatever_their_layout(spark, ordinary_folde
     assert tuples(reshuffled, "id_video", "cluster_id") == [row[:2] for row in clustered]
 
 
-def test_fewer_distinct_curves_than_clusters(spark):
-    same = {"impressions": 1, "tanggal": FEBRUARY, **dict.fromkeys(creatives.CURVE, 0.5)}
-    silver = frame(spark, SILVER, [same | {"id_video": "A"}, same | {"id_video": "B"}])
-    assert tuples(creatives.retention_clusters(creatives.video_retention(silver))) == [("A", 0, 0.0), ("B", 0, 0.0)]
+@pytest.mark.parametrize(
+    ("rates", "expected"),
+    [([0.5, 0.5], [0, 0]), ([0.1, 0.9, 0.1], [0, 1, 0]), ([0.1, 0.2, 1e3, 1e6, 1e9], [0, 0, 1, 2, 3])],
+    ids=["one curve", "two curves", "extreme outliers"],
+)
+def test_clusters_of_few_curves(spark, rates, expected):
+    videos = (
+        {"id_video": f"V{number}", "impressions": 1, "tanggal": FEBRUARY, **dict.fromkeys(creatives.CURVE, rate)}
+        for number, rate in enumerate(rates)
+    )
+    clustered = creatives.retention_clusters(creatives.video_retention(frame(spark, SILVER, videos)))
+    assert [cluster for _, cluster, _ in tuples(clustered)] == expected

@@ -40,7 +40,7 @@ def test_a_silver_row_by_hand(spark):
 def test_only_changed_content_is_updated_and_only_its_period_rewritten(spark, lake):
     rules, first = rules_of(spark), [snapshot(tanggal=JANUARY), snapshot(id_video=None), snapshot(id_video="expired")]
     assert merge_into_silver(lake, bronze_of(spark, *first), rules) == MergeReport(inserted=3)
-    [january] = [folder for folder in lake.silver.folders if folder.endswith("2025-01-01")]
+    [january] = [folder for folder in lake.silver.folders if folder.endswith("day=2025-01-10")]
 
     reloaded, revised = snapshot("2025-03-09", tanggal=JANUARY), snapshot("2025-03-09", id_video="", biaya=7)
     added = snapshot("2025-03-09", tanggal=JANUARY, id_video="new")

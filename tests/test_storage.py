@@ -69,7 +69,7 @@ def test_of_two_writers_that_started_from_one_version_the_second_fails(spark, tm
 
 
 def test_replacing_a_period_leaves_the_other_files_alone(spark, tmp_path, notes):
-    table = PeriodTable(spark, str(tmp_path), NOTES)
+    table = PeriodTable(spark, str(tmp_path), NOTES, grain="month")
     table.overwrite(notes(a=1, b=2))
     january, february = table.folders
     table.replace_periods(table.periods_of(notes(c=2)), notes(c=2, d=3))
@@ -82,7 +82,7 @@ def test_replacing_a_period_leaves_the_other_files_alone(spark, tmp_path, notes)
 
 def test_a_table_keeps_the_grain_it_was_written_with(spark, tmp_path, notes):
     PeriodTable(spark, str(tmp_path), NOTES, grain="day").overwrite(notes(a=1, b=2))
-    reopened = PeriodTable(spark, str(tmp_path), NOTES)
+    reopened = PeriodTable(spark, str(tmp_path), NOTES, grain="month")
     assert reopened.periods_of(notes(c=2)) == {"2025-02-15"}
     reopened.replace_periods({"2025-02-15"}, notes(c=2))
     assert notes_in(reopened.read()) == "ac"
