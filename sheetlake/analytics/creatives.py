@@ -20,7 +20,7 @@ _POINTS_PER_TASK = 500_000
 
 
 def video_retention(silver: DataFrame) -> DataFrame:
-    """Each video's view-through curve over all its ads, weighted by impressions."""
+    """Per video the share of views that reach each mark. Ad days count in proportion to their impressions."""
     weight = F.col("impressions").cast("double")
 
     def weighted_mean(name: str) -> Column:

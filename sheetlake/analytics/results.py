@@ -29,7 +29,7 @@ def shop_daily_kpis(silver: DataFrame) -> DataFrame:
 
 
 def campaign_rollup(silver: DataFrame) -> DataFrame:
-    """Monthly spend and return per campaign, with subtotals per shop and month and a grand total."""
+    """Totals at four levels, named in `level`: a campaign's month, a shop's month, a month, and everything."""
     figures = ("spend", "revenue_gross", "orders_sku")
     # Summing per product first means that the rollup copies totals to its four levels, not ad rows.
     products = silver.groupBy(_month(), "toko", "id_campaign", "id_produk").agg(

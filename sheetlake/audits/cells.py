@@ -18,7 +18,7 @@ _DECIMAL_DOT = r"(?s)\A(?=[^0-9]*+[0-9])(?:[^,]*+,[^.]*+\.|.*?\.(?![0-9]{3}(?![0
 
 
 def number_column_profile(valid: DataFrame) -> DataFrame:
-    """Per tab and number column whether all values are whole, and so lose nothing when bronze rounds."""
+    """Per tab and number column its zeros, its fractions, which rounding would alter, and its maximum."""
     values = valid.unpivot("sheet_name", list(NUMBER_COLUMNS), "column_name", "value")
     n_fractional = F.count_if(F.col("value") != F.floor("value").cast(AMOUNT))
     return values.groupBy("sheet_name", "column_name").agg(
@@ -86,7 +86,7 @@ def tab_quality(triaged: DataFrame) -> DataFrame:
 
 
 def silent_misreads(triaged: DataFrame) -> DataFrame:
-    """Count per tab and column the cells that pass validation but lose their meaning when parsed.
+    """Count per tab and column the accepted cells that the parsers take for something else.
 
     'sign_lost' is a negative number read as positive, 'dot_decimal' a decimal dot read as a thousands
     mark, 'comma_dropped' a return whose decimal comma vanishes, and 'rate_lost' a rate that becomes null.

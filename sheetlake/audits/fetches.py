@@ -14,7 +14,7 @@ def _fetch_order() -> WindowSpec:
 
 
 def ingest_report(grids: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per registered tab whether its newest fetch could be read, its size, and missing or extra columns."""
+    """Per registered tab the state and size of its latest grid, and how its header departs from the report's."""
     sizes = grids.groupBy(*GRID).agg(F.count_if(F.col("row_no") > HEADER_ROW).alias("n_rows"))
     newest = sizes.groupBy("sheet_name").agg(
         F.max("fetched_at").alias("fetched_at"), F.max_by("n_rows", "fetched_at").alias("n_rows")

@@ -19,7 +19,7 @@ def _held_back(routed: DataFrame) -> DataFrame:
 
 
 def late_rows_missed(routed: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Valid rows that the watermark drops although bronze has never seen their ad key."""
+    """The held-back rows whose ad key is not in bronze, with how far they lie behind the watermark."""
     return lookup(_held_back(routed), distinct_keys(bronze), ["ad_key"], "left_anti").select(
         "row_id",
         "source_id",

@@ -2,11 +2,14 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from sheetlake.functions.numbers import totals_of
 from sheetlake.sources.scratch import materialize
 
 
@@ -65,14 +68,31 @@ def running_totals(
     sliced = rows.withColumns(values).repartitionByRange(*keys, *order)
     sliced = materialize(sliced.withColumn("_slice", F.spark_partition_id()), "slices")
     in_slice = [*keys, "_slice"]
-
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    subtotals = sliced.groupBy(*in_slice).agg(*(F.sum(name).alias(name) for name in values))
-    carried = F.struct(*(F.ifnull(F.sum(name).over(earlier_slices), F.lit(0)).alias(name) for name in values))
+    subtotals = sliced.groupBy(*in_slice).agg(*totals_of(*values))
 
     so_far = Window.partitionBy(*in_slice).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = sliced.withColumns({name: F.sum(name).over(so_far) for name in values})
-    joined = lookup(local, subtotals.select(*in_slice, carried.alias("_carried")), in_slice)
-    return joined.withColumns({name: F.col(name) + F.col("_carried")[name] for name in values}).drop(
-        "_slice", "_carried"
-    )
+    if keys:
+        local = lookup(local, _carried_per_key(subtotals, keys, list(values)), in_slice)
+    else:
+        local = local.withColumn("_carried", _carried_overall(subtotals, list(values)))
+    totals = {name: F.col(name) + F.col("_carried")[name] for name in values}
+    return local.withColumns(totals).drop("_slice", "_carried")
+
+
+def _carried_per_key(subtotals: DataFrame, keys: Sequence[str], names: list[str]) -> DataFrame:
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*(F.ifnull(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in names))
+    return subtotals.select(*keys, "_slice", carried.alias("_carried"))
+
+
+def _carried_overall(subtotals: DataFrame, names: list[str]) -> Column:
+    """Without keys there is one subtotal per shuffle partition, few enough to become constants."""
+    by_slice = {row["_slice"]: row for row in subtotals.collect()}
+
+    def sum_of_earlier(name: str) -> Column:
+        steps = (by_slice[number][name] if number in by_slice else 0 for number in range(max(by_slice, default=0)))
+        sums = F.lit(list(accumulate(steps, initial=0)))
+        return sums.cast(ArrayType(subtotals.schema[name].dataType))[F.col("_slice")]
+
+    return F.struct(*(sum_of_earlier(name).alias(name) for name in names))

@@ -33,7 +33,7 @@ def backfill(lake: Lake, sheet_rows: DataFrame, first_day: date, last_day: date,
 
 
 def compact_bronze(lake: Lake, cutoff: datetime) -> None:
-    """Rewrite bronze without retried appends and old superseded snapshots, so that merges scan less.
+    """Shrink bronze to what is still needed, since every full merge has to read all of it.
 
     Readers see the earlier table until the new one is whole.
     """

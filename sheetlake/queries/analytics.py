@@ -10,87 +10,87 @@ from sheetlake.sources.scratch import work_folder
 
 
 def shop_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Each shop's daily ad results, from the newest, rescaled snapshots."""
+    """The daily scorecard of each shop, straight from bronze and so current even before a merge."""
     return results.shop_daily_kpis(Inputs(spark, folder).silver_source)
 
 
 def campaign_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly spend and return by campaign, with subtotals and a grand total."""
+    """Where the money went and what it brought, from single campaigns up to the whole business."""
     return results.campaign_rollup(Inputs(spark, folder)["silver_ads"])
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Each shop's three best-earning advertised products per month."""
+    """The three products that earned each shop most per month, and how much it depends on them."""
     return results.top_products(Inputs(spark, folder)["silver_ads"])
 
 
 def rolling_campaign_roi(spark: SparkSession, folder: str) -> DataFrame:
-    """Each campaign's return over the last seven days against the seven before."""
+    """Each campaign's return week on week, as of every day, to catch one that is turning."""
     return results.rolling_campaign_roi(Inputs(spark, folder)["silver_ads"])
 
 
 def account_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Posting accounts ranked by the revenue that their videos brought."""
+    """Which posting accounts bring the revenue, and how few of them bring most of it."""
     return results.account_leaderboard(Inputs(spark, folder)["silver_ads"])
 
 
 def spend_response(spark: SparkSession, folder: str) -> DataFrame:
-    """How each shop's revenue responds to its ad spend."""
+    """By how many percent a shop's revenue grows with one percent more spend, to guide budgets."""
     return results.spend_response(Inputs(spark, folder).silver_source)
 
 
 def video_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Each video's view-through curve."""
+    """How many viewers each video still has at each mark, to compare videos across their ads."""
     return creatives.video_retention(Inputs(spark, folder)["silver_ads"])
 
 
 def retention_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Videos sorted into four types by their view-through curve."""
+    """Videos sorted into four types by how they hold viewers, so that each type can be treated alike."""
     return creatives.retention_clusters(video_retention(spark, folder))
 
 
 def creative_fatigue(spark: SparkSession, folder: str) -> DataFrame:
-    """Each shop's click rate by the weeks since a video was posted."""
+    """Click rates by the age of the video, which tell a shop how often it needs new ones."""
     return creatives.creative_fatigue(Inputs(spark, folder).latest)
 
 
 def status_spells(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ad's spells of one delivery status."""
+    """Each ad's life as unbroken stretches of one status, to see how long ads learn, run and rest."""
     return history.status_spells(Inputs(spark, folder).latest)
 
 
 def linked_campaigns(spark: SparkSession, folder: str) -> DataFrame:
-    """The groups of campaigns that shared videos tie together."""
+    """The families of campaigns that reuse each other's videos and should be assessed together."""
     return campaign_links.linked_campaigns(Inputs(spark, folder)["bronze_ads"])
 
 
 def approx_key_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many ad keys each source has in bronze."""
+    """About how many ad keys each source has in bronze, to size a merge without doing it."""
     return estimates.approx_key_counts(Inputs(spark, folder)["bronze_ads"])
 
 
 def approx_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Each shop's estimated median and upper quantiles of spend per ad day."""
+    """A shop's typical, high and extreme spend on one ad in one day, estimated without sorting."""
     return estimates.approx_spend_quantiles(Inputs(spark, folder)["silver_ads"])
 
 
 def approx_active_videos(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a sketch of each day's videos, and estimate from these how many ran per day and in 28 days."""
+    """About how many videos were in use per day and per four weeks, from sketches stored per day."""
     silver, path = Inputs(spark, folder)["silver_ads"], work_folder(spark, "daily-video-sketches")
     return estimates.approx_active_videos(estimates.store_daily_video_sketches(silver, path))
 
 
 def scale_fault_model(spark: SparkSession, folder: str, cutoff: date = date(2025, 2, 1)) -> DataFrame:
-    """How likely each shop day from the cutoff on reports inflated money."""
+    """How likely each shop day from the cutoff on reports inflated money, before anyone writes a rule."""
     inputs = Inputs(spark, folder)
     return models.score_scale_faults(inputs.latest, inputs.periods, cutoff)
 
 
 def expected_orders_model(spark: SparkSession, folder: str, cutoff: date = date(2025, 2, 1)) -> DataFrame:
-    """The orders that each ad day's traffic should have brought, from the cutoff on."""
+    """The orders that each ad day's clicks would normally bring, as a yardstick for the reported ones."""
     return models.expect_orders(Inputs(spark, folder).latest, cutoff)
 
 
 def shop_orders_forecast(spark: SparkSession, folder: str, cutoff: date = date(2025, 1, 1)) -> DataFrame:
-    """Each shop's forecast and actual orders for the week from the cutoff."""
+    """Each shop's orders for the week from the cutoff as forecast before it, beside what happened."""
     return models.forecast_orders(Inputs(spark, folder)["silver_ads"], cutoff)

@@ -15,12 +15,12 @@ from sheetlake.schemas import BRONZE_COLUMNS
 
 
 def raw_row_hash(spark: SparkSession, folder: str) -> DataFrame:
-    """The fingerprint of each valid row, by which copies are recognised."""
+    """The fingerprint of each valid row, by which pasted copies and already loaded rows are recognised."""
     return Inputs(spark, folder).valid.select("row_id", keys.raw_row_hash().alias("row_hash_raw"))
 
 
 def bronze_load(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Append the new and the recovered rows to a bronze table, and return the files written."""
+    """Do only the load step of the daily run, and return the bronze rows that it wrote and appended."""
     inputs = Inputs(spark, folder)
     lake = inputs.new_lake("watermarks", "manifest")
     with Intake(lake, Run.at(run_time), inputs["sheet_rows"]) as intake:
@@ -38,7 +38,7 @@ def backfill_range(
     last_day: date = date(2025, 2, 28),
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Append what a copy of bronze lacks for a range of report days, and return the rows appended."""
+    """Fill a copy of bronze with the rows it misses between two report days, and return those rows."""
     inputs = Inputs(spark, folder)
     lake = inputs.new_lake("bronze")
     run = upkeep.backfill(lake, inputs["sheet_rows"], first_day, last_day, run_time)
@@ -46,7 +46,7 @@ def backfill_range(
 
 
 def bronze_compaction(spark: SparkSession, folder: str, cutoff: datetime = datetime(2025, 3, 1)) -> DataFrame:
-    """Compact a copy of bronze, keeping all history from the cutoff on, and return the new table."""
+    """Shrink a copy of bronze to what merges and recent history still need, and return the new table."""
     inputs = Inputs(spark, folder)
     lake = inputs.new_lake("bronze")
     upkeep.compact_bronze(lake, cutoff)
@@ -54,38 +54,38 @@ def bronze_compaction(spark: SparkSession, folder: str, cutoff: datetime = datet
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest snapshot of each ad and day."""
+    """The current word on each ad and day, out of all the snapshots that were taken of it."""
     return Inputs(spark, folder).latest.select(*BRONZE_COLUMNS)
 
 
 def snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The versions of each ad day's figures, with the period in which each held."""
+    """Every revision of an ad day's figures and how long it stood, to explain a report that changed."""
     return history.snapshot_history(Inputs(spark, folder)["bronze_ads"])
 
 
 def late_rows_missed(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid rows that the watermark drops although bronze has never seen them."""
+    """Ads that were typed in behind their source's watermark and will never load without a backfill."""
     inputs = Inputs(spark, folder)
     return loads.late_rows_missed(inputs.routed, inputs["bronze_ads"])
 
 
 def edits_missed(spark: SparkSession, folder: str) -> DataFrame:
-    """Figures edited after loading, which the watermark keeps out of bronze."""
+    """Corrections that owners made to already loaded days, where bronze still has the old figure."""
     inputs = Inputs(spark, folder)
     return loads.edits_missed(inputs.routed, inputs["bronze_ads"])
 
 
 def run_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """What each past run added to bronze."""
+    """The size, span and novelty of each past load, in which a full reload or a retry stands out."""
     return loads.run_audit(Inputs(spark, folder)["bronze_ads"])
 
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Per shop and day, the ads that have not reached bronze or silver."""
+    """Ad keys per shop and day in sheets, bronze and silver, to find the layer at which ads go missing."""
     inputs = Inputs(spark, folder)
     return loads.layer_reconciliation(inputs.valid, inputs["bronze_ads"], inputs["silver_ads"])
 
 
 def missing_days(spark: SparkSession, folder: str) -> DataFrame:
-    """The stretches of days for which a shop has no report."""
+    """The holes in each shop's run of daily reports, which would otherwise read as days without ads."""
     return loads.missing_days(Inputs(spark, folder)["bronze_ads"])

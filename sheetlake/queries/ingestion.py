@@ -10,41 +10,41 @@ from sheetlake.sources.scratch import work_folder
 
 
 def header_names(spark: SparkSession, folder: str) -> DataFrame:
-    """The column name that each typed header gets, and whether the column is kept."""
+    """Which column each typed header becomes, to explain why a tab's column is or is not picked up."""
     return grids.header_names(Inputs(spark, folder)["sheet_grids"])
 
 
 def sheet_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the data rows of all registered grids, stacked by column name, and return them."""
+    """Line up all registered grids under the report's columns in one stored table, the input of validation."""
     inputs = Inputs(spark, folder)
     return ingest.ingest_grids(inputs["sheet_grids"], inputs["sheet_registry"], work_folder(spark, "raw"))
 
 
 def rows_per_tab(spark: SparkSession, folder: str) -> DataFrame:
-    """How many data rows were read from each registered tab, over how many fetches."""
+    """How many data rows each registered tab gave over how many fetches, to notice a tab that has dried up."""
     inputs = Inputs(spark, folder)
     return grids.rows_per_tab(grids.stack_rows(inputs["sheet_grids"], inputs["sheet_registry"]))
 
 
 def evolving_schema_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Append each fetch with all its columns to one table, and tell how well each column is filled."""
+    """Archive the fetches with their extra columns too, and tell per fetch how well each column is filled."""
     inputs, path = Inputs(spark, folder), work_folder(spark, "raw-all-columns")
     ingest.append_with_all_columns(inputs["sheet_grids"], inputs["sheet_registry"], path)
     return ingest.column_fill(ingest.read_with_all_columns(spark, path))
 
 
 def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each registered tab's newest fetch could be read, with its missing and extra columns."""
+    """The health of each registered tab at its last fetch: absent, headless, or read with odd columns."""
     inputs = Inputs(spark, folder)
     return fetches.ingest_report(inputs["sheet_grids"], inputs["sheet_registry"])
 
 
 def header_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The columns that were added, removed or moved between fetches of a tab."""
+    """How owners rearranged their headers over time, an early sign of columns that will stop loading."""
     return fetches.header_drift(Inputs(spark, folder)["sheet_grids"])
 
 
 def fetch_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """How much owners added, deleted and rewrote in their tabs between fetches."""
+    """The churn in each tab from fetch to fetch, which shows how far an append-only load can be trusted."""
     inputs = Inputs(spark, folder)
     return fetches.fetch_changes(inputs["sheet_grids"], inputs["sheet_registry"])

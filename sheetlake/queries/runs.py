@@ -21,7 +21,7 @@ def _run(lake: Lake, inputs: Inputs, run_time: datetime, stop_after: Step | None
 
 
 def daily_run(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Do the daily run on copies of the tables and state, and return silver afterwards."""
+    """Rehearse tonight's run on copies of the tables and state, and return the silver table it would leave."""
     inputs = Inputs(spark, folder)
     lake = inputs.new_lake(*LAKE_TABLES)
     _run(lake, inputs, run_time)
@@ -29,7 +29,7 @@ def daily_run(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -
 
 
 def daily_run_restart(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Stop the daily run after bronze and again after silver, let it finish, and count what is stored."""
+    """Cut a run off after bronze and after silver, resume it, and count its outputs to show that none suffered."""
     inputs = Inputs(spark, folder)
     lake = inputs.new_lake(*LAKE_TABLES)
     for stop_after in (Step.BRONZE, Step.SILVER, None):
@@ -40,7 +40,7 @@ def daily_run_restart(spark: SparkSession, folder: str, run_time: datetime = RUN
 def daily_run_repeat(
     spark: SparkSession, folder: str, run_time: datetime = RUN_TIME, pause: timedelta = timedelta(hours=9)
 ) -> DataFrame:
-    """Run twice on unchanged sheets, and tell per run and source what was stored."""
+    """Follow one run with a second on the same sheets, and show per source how little that one has left to do."""
     inputs = Inputs(spark, folder)
     lake = inputs.new_lake(*LAKE_TABLES)
     sources, registry = inputs["sheet_rows"].select("source_id"), inputs["sheet_registry"]
@@ -50,7 +50,7 @@ def daily_run_repeat(
 
 
 def first_run_from_files(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Export each tab's newest fetch as CSV, fill an empty lake from these files, and return its silver."""
+    """Bootstrap an empty lake from CSV exports of each tab's latest grid, and return its first silver table."""
     inputs, exports = Inputs(spark, folder), work_folder(spark, "exports")
     lake, registry = inputs.new_lake(position=BY_TAB_AND_ROW), inputs["sheet_registry"]
     export_grids(newest_fetch(inputs["sheet_grids"]), exports)
@@ -61,7 +61,7 @@ def first_run_from_files(spark: SparkSession, folder: str, run_time: datetime =
 
 
 def replay_fetches(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild bronze and the state from the archived fetches, and return which rows were loaded."""
+    """Put the fetch archive through the daily run in order, as after losing a lake, and list the rows that loaded."""
     inputs = Inputs(spark, folder)
     lake = inputs.new_lake(position=BY_TAB_AND_ROW)
     upkeep.replay_fetches(lake, inputs["sheet_grids"], inputs["sheet_registry"])

@@ -23,63 +23,63 @@ def scaling_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scaling_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The scaling rules with their copies, conflicts, zero factors and the keys they cover."""
+    """What each scaling rule covers and clashes with, so that its keeper can mend it before a merge."""
     inputs = Inputs(spark, folder)
     return money.scaling_rule_audit(inputs["scaling_rules"], inputs["bronze_ads"])
 
 
 def scaled_money(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ad day's money, divided by the factor that holds for its shop on that day."""
+    """True spend, cost per order and revenue per ad day, with the factor used or the reason for none."""
     inputs = Inputs(spark, folder)
     scaled = scaling.scale_money(inputs.latest, inputs.periods)
     return scaled.select(*KEY_COLUMNS, "scale_factor", *MONEY.values(), "problem")
 
 
 def silver_source(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed, rescaled silver rows that all of bronze gives."""
+    """Silver as bronze alone implies it, which is what a merge offers to the stored table."""
     return Inputs(spark, folder).silver_source.select(*SILVER_COLUMNS)
 
 
 def clean_row_hash(spark: SparkSession, folder: str) -> DataFrame:
-    """The content fingerprint of each silver row, by which a merge skips unchanged ones."""
+    """The content fingerprint of each silver row, by which a merge tells a change from a mere reload."""
     return Inputs(spark, folder).silver_source.select(*KEY_COLUMNS, "row_hash_clean")
 
 
 def silver_as_of(spark: SparkSession, folder: str, known_before: datetime = datetime(2025, 2, 1)) -> DataFrame:
-    """Silver as the snapshots known at an earlier moment give it, to reproduce an old report."""
+    """Silver as it could have been known at a past moment, to check figures that were reported then."""
     inputs = Inputs(spark, folder)
     return silver.silver_as_of(inputs["bronze_ads"], inputs.periods, known_before)
 
 
 def merge_actions(spark: SparkSession, folder: str) -> DataFrame:
-    """A preview of the merge: inserts, updates and untouched rows per shop and day."""
+    """What a merge would do to each shop's days, counted without touching the table."""
     inputs = Inputs(spark, folder)
     return merge.merge_actions(inputs.silver_source, inputs["silver_ads"])
 
 
 def merge_change_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The money and count figures that the merge overwrites, with old and new values."""
+    """Before and after for each amount or count that a merge changes, with the runs they came from."""
     inputs = Inputs(spark, folder)
     return merge.change_log(inputs.silver_source, inputs["silver_ads"])
 
 
 def silver_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge all of bronze into a copy of silver, and return the table afterwards."""
+    """Bring a copy of silver up to date with all of bronze, and return the table afterwards."""
     return _merged_copy(Inputs(spark, folder))
 
 
 def silver_merge_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge only the snapshots taken since the last merge, and return the table afterwards."""
+    """The cheap merge: take only what was loaded after silver's newest row, and return the table."""
     return _merged_copy(Inputs(spark, folder), incremental=True)
 
 
 def silver_merge_null_safe(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove repeated keys and merge so that no new ones arise, and return the table afterwards."""
+    """The mending merge: leave one row per key, even a key with nulls, and return the table."""
     return _merged_copy(Inputs(spark, folder), null_safe=True)
 
 
 def silver_merge_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge all or nothing, and return the shop days for whose rules the merge was refused, if any."""
+    """The cautious merge: change nothing if a rule is unusable, and return the shop days to blame."""
     inputs = Inputs(spark, folder)
     try:
         _merged_copy(inputs, strict=True)
@@ -89,7 +89,7 @@ def silver_merge_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_verify(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge bronze into an empty silver table, show ten rows, and check that one arrived per ad key."""
+    """Build silver from scratch, print a few rows, and return counts that prove no key was lost or doubled."""
     inputs = Inputs(spark, folder)
     lake, bronze, rules = inputs.new_lake(), inputs["bronze_ads"], inputs["scaling_rules"]
     lake.silver.create()
@@ -100,16 +100,16 @@ def merge_verify(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restate_after_rule_edit(spark: SparkSession, folder: str) -> DataFrame:
-    """Rescale a copy of silver under today's rules, and return how much moved per shop and month."""
+    """Apply edited scaling rules to a copy of silver, and return their effect on each shop's months."""
     inputs = Inputs(spark, folder)
     return jobs.restate_silver(inputs.new_lake("silver"), inputs["bronze_ads"], inputs["scaling_rules"])
 
 
 def metric_consistency(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver's reported rates against those that its own counts and money give."""
+    """How often typed rates contradict the figures beside them, which tells whether they can be used."""
     return money.metric_consistency(Inputs(spark, folder)["silver_ads"])
 
 
 def suspect_scale_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Shop days whose cost level suggests a missing or wrong scaling rule."""
+    """Days on which a shop's ads cost far more or less than usual: candidates for a scaling rule."""
     return money.suspect_scale_days(Inputs(spark, folder)["silver_ads"])

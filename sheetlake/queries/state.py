@@ -17,18 +17,18 @@ _ROW = ("row_id", "source_id", "sheet_name", "tanggal")
 
 
 def watermark_state(spark: SparkSession, folder: str) -> DataFrame:
-    """One high-water date per source, from stored records of both shapes."""
+    """How far each source has been loaded, once old and new records are reconciled."""
     return Inputs(spark, folder).watermarks.select("source_id", "last_processed_date", "n_records", "n_old_shape")
 
 
 def incremental_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """The valid rows that are newer than their source's watermark."""
+    """The valid rows that their source's watermark lets through, which make up a regular load."""
     inputs = Inputs(spark, folder)
     return watermarks.new_rows(inputs.valid, inputs.stored_watermarks).select(*_ROW, "last_processed_date")
 
 
 def watermark_advance(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Move each source's watermark to its newest regularly loaded day, and return the state as saved."""
+    """Save the watermarks that today's load earns, and return them as the next run would find them."""
     inputs = Inputs(spark, folder)
     lake = inputs.new_lake("watermarks", "manifest")
     with Intake(lake, Run.at(run_time), inputs["sheet_rows"]) as intake:
@@ -37,18 +37,18 @@ def watermark_advance(spark: SparkSession, folder: str, run_time: datetime = RUN
 
 
 def watermark_audit(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Each source's stored watermark against the one that bronze implies."""
+    """Whether the stored watermarks agree with bronze. One that is ahead skips rows, one behind reloads them."""
     inputs = Inputs(spark, folder)
     return loads.watermark_audit(inputs.watermarks, inputs["sheet_registry"], inputs["bronze_ads"], run_time.date())
 
 
 def future_dates(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The sources whose watermark a mistyped future date would push ahead."""
+    """The sources whose watermark a mistyped future date would push ahead, blocking their later reports."""
     return loads.future_dates(Inputs(spark, folder).tab_days, run_time.date())
 
 
 def manifest_sync(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Open new errors, refresh lasting ones and close repaired ones, and return the manifest as saved."""
+    """Bring the error manifest up to date with today's rows, and return it as the next run would find it."""
     inputs = Inputs(spark, folder)
     lake = inputs.new_lake("manifest")
     with Intake(lake, Run.at(run_time), inputs["sheet_rows"]) as intake:
@@ -59,7 +59,7 @@ def manifest_sync(spark: SparkSession, folder: str, run_time: datetime = RUN_TIM
 
 
 def fix_records(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Record the open errors that today's rows prove repaired, and return the records as stored."""
+    """Store and return the proof that broken days were repaired, the audit trail of every recovery."""
     inputs = Inputs(spark, folder)
     lake = inputs.new_lake()
     lake.fixes.write(Run.at(run_time), recovery.fix_records(inputs.repaired_days, run_time))
@@ -67,23 +67,23 @@ def fix_records(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME)
 
 
 def recovered_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of repaired days, and whether only recovery brings them in."""
+    """The rows that come back because their day was repaired, marking those the watermark would have barred."""
     recovered = Inputs(spark, folder).routed.where(F.col("load_path") == "recovered")
     return recovered.select(*_ROW, "biaya", (~watermarks.is_past_watermark()).alias("behind_watermark"))
 
 
 def recovery_report(spark: SparkSession, folder: str) -> DataFrame:
-    """How each source's open errors fare against today's rows."""
+    """Per source, what became of its open errors today, to see whether owners keep up with repairs."""
     return recovery.recovery_report(Inputs(spark, folder).reviewed_entries)
 
 
 def stuck_errors(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Why each remaining open error cannot be closed, and how old it is."""
+    """The open errors that today's rows do not settle, each with the obstacle and its age."""
     return recovery.stuck_errors(Inputs(spark, folder).reviewed_entries, run_time.date())
 
 
 def mixed_day_recovery(spark: SparkSession, folder: str) -> DataFrame:
-    """The repaired rows of days that also had good rows, which the count check alone never releases."""
+    """Repaired rows that ordinary recovery overlooks because only part of their day had been bad."""
     inputs = Inputs(spark, folder)
     released = recovery.release_mixed_days(inputs.valid, inputs.reviewed_entries, inputs["bronze_ads"])
     return released.select("row_id", *TAB_DAY, "row_hash_raw")

@@ -18,7 +18,7 @@ _SNAPSHOT = ("run_id", "row_hash_raw")
 
 
 def stream_grid_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The stacked rows of grids whose rows arrive in any order."""
+    """Stack grids while their rows trickle in, headers in any order, and return the stored table."""
     inputs, work = Inputs(spark, folder), work_folder(spark, "grid-stream")
     start = partial(sheets.start_grid_ingest, registry=inputs["sheet_registry"], folder=work)
     replay_table(inputs["sheet_grids"], work, start, ["sheet_name", "fetched_at", "row_no"])
@@ -26,7 +26,7 @@ def stream_grid_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_validate(spark: SparkSession, folder: str) -> DataFrame:
-    """Per tab and day, how many arriving rows were sent on and how many quarantined."""
+    """Sort rows into valid and quarantined on arrival, and return the counts per tab and day."""
     inputs, work = Inputs(spark, folder), work_folder(spark, "validation-stream")
     valid_path, quarantine_path = f"{work}/valid", f"{work}/quarantine"
     start = partial(sheets.start_validation, valid_path=valid_path, quarantine_path=quarantine_path)
@@ -38,7 +38,7 @@ def stream_validate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_bronze_append(spark: SparkSession, folder: str) -> DataFrame:
-    """The hashed values of the rows appended to bronze, one row per hash."""
+    """Load rows on arrival without ever storing a copy twice, and return what identifies each."""
     inputs, work = Inputs(spark, folder), work_folder(spark, "bronze-stream")
     start = partial(sheets.start_bronze_append, state=inputs.stored_watermarks, path=work, grain=inputs.grain)
     replay_table(inputs["sheet_rows"], work, start, ["row_id"])
@@ -48,7 +48,7 @@ def stream_bronze_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The silver table kept from snapshots that arrive out of order."""
+    """Follow bronze with a live silver table, whatever order snapshots come in, and return it."""
     inputs, work = Inputs(spark, folder), work_folder(spark, "silver-stream")
     start = partial(snapshots.start_silver_upsert, rules=inputs["scaling_rules"], path=work, grain=inputs.grain)
     replay_table(inputs["bronze_ads"], work, start, _SNAPSHOT)
@@ -56,7 +56,7 @@ def stream_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_shop_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """The live daily totals per shop, in which a revised snapshot replaces the earlier one."""
+    """Follow bronze with totals per shop and day that never count a revised ad twice, and return them."""
     inputs, work = Inputs(spark, folder), work_folder(spark, "totals-stream")
     start = partial(snapshots.start_shop_totals, rules=inputs["scaling_rules"], folder=work, grain=inputs.grain)
     replay_table(inputs["bronze_ads"], work, start, _SNAPSHOT)
@@ -64,7 +64,7 @@ def stream_shop_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    """The hourly load volume and reporting delay per source."""
+    """Follow bronze with rows and lateness per source and hour, to spot a source falling behind."""
     inputs, work = Inputs(spark, folder), work_folder(spark, "monitor-stream")
     start = partial(snapshots.start_load_monitor, path=work, grain=inputs.grain)
     replay_table(inputs["bronze_ads"], work, start, _SNAPSHOT)

@@ -17,45 +17,45 @@ from sheetlake.schemas import DATE_COLUMNS, NUMBER_COLUMNS
 
 
 def parse_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each row's money and counts, read with dots for thousands and a decimal comma."""
+    """The six number cells of each row as decimals, to see how Indonesian notation was understood."""
     numbers = (parse_number(F.col(name)).alias(name) for name in NUMBER_COLUMNS)
     return Inputs(spark, folder)["sheet_rows"].select("row_id", *numbers)
 
 
 def parse_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each row's report date and posting time, in whichever form they were typed."""
+    """The two date cells of each row as timestamps, to see how each spelling was understood."""
     dates = (parse_timestamp(F.col(name)).alias(name) for name in DATE_COLUMNS)
     return Inputs(spark, folder)["sheet_rows"].select("row_id", *dates)
 
 
 def parse_ratios(spark: SparkSession, folder: str) -> DataFrame:
-    """Each row's return and percentages as the numbers that silver would hold."""
+    """The nine rate cells of each row as silver would hold them, to see which ones survive parsing."""
     rates = (rate.alias(name) for name, rate in parsed_rates().items())
     return Inputs(spark, folder)["sheet_rows"].select("row_id", *rates)
 
 
 def corrupt_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Every number or percent cell that holds something foreign."""
+    """The exact cells that get rows quarantined, with what is wrong in each, so that owners can mend them."""
     return validation.corrupt_cells(Inputs(spark, folder)["sheet_rows"])
 
 
 def row_triage(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each row is keyless, blank, bad or valid."""
+    """The fate of each sheet row (dropped, quarantined or valid), to trace one that never arrived."""
     return Inputs(spark, folder).triaged.select("row_id", "source_id", "sheet_name", "outcome", "error_reason")
 
 
 def valid_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that pass validation, with report date and numbers cleaned."""
+    """The rows that may be loaded, with a real report date and real numbers in place of the typed ones."""
     return Inputs(spark, folder).valid
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    """How many rows failed, in which columns and on which dates."""
+    """One line on today's sheets for the person on duty: rows passed and failed, and where the damage lies."""
     return validation.validation_report(Inputs(spark, folder).tab_days)
 
 
 def validate_and_quarantine(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Log the validation report, store the bad rows as typed with a reason, and return that quarantine."""
+    """Set the bad rows aside untouched, so that nothing typed is lost, and return the stored quarantine."""
     inputs = Inputs(spark, folder)
     lake = inputs.new_lake()
     validate_only(lake, Run.at(run_time), inputs["sheet_rows"])
@@ -70,40 +70,40 @@ def tab_day_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def error_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The bad rows per tab and report day, with the columns at fault."""
+    """The tab days that are broken today, each of which becomes an entry in the error manifest."""
     return validation.error_groups(Inputs(spark, folder).tab_days)
 
 
 def number_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Which number columns of each tab are wholly integral."""
+    """Where tabs carry fractions in their number columns, since bronze keeps most of these as integers."""
     return cells.number_column_profile(Inputs(spark, folder).valid)
 
 
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The pasted copies that deduplication drops."""
+    """The rows that lose out to an earlier copy, marking those that disagree with it in another figure."""
     return cells.duplicate_rows(Inputs(spark, folder).valid)
 
 
 def tab_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Tabs ranked by their share of bad rows."""
+    """A league table of tabs by error rate, to decide whose owner to talk to first."""
     return cells.tab_quality(Inputs(spark, folder).triaged)
 
 
 def silent_misreads(spark: SparkSession, folder: str) -> DataFrame:
-    """Cells that pass validation but lose a sign, a decimal mark or their whole value when parsed."""
+    """Where accepted cells are read as something else than was meant, which no error would ever reveal."""
     return cells.silent_misreads(Inputs(spark, folder).triaged)
 
 
 def frequent_bad_values(spark: SparkSession, folder: str) -> DataFrame:
-    """The junk texts that corrupt the most cells."""
+    """The few texts behind most corrupt cells, since one habit or formula often explains many."""
     return cells.frequent_bad_values(corrupt_cells(spark, folder))
 
 
 def quarantine_review_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Five bad rows per tab and reason, for a person to review."""
+    """A small, repeatable draw from each tab's bad rows, for when the quarantine is too large to read."""
     return cells.review_sample(Inputs(spark, folder).triaged)
 
 
 def shifted_row_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Realigned cells for bad rows whose values slid sideways, for the tab's owner to confirm."""
+    """How bad rows whose cells slid sideways were probably meant, as a suggestion to the tab's owner."""
     return shifts.propose_realignments(Inputs(spark, folder).triaged)

@@ -36,7 +36,7 @@ def test_a_hot_key_is_split_when_its_lookup_table_is_too_large_to_broadcast(spar
     }
     configure(NO_BROADCAST | MANY_TASKS | small_thresholds)
     rows = spark.range(90_000, numPartitions=10).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
-    table = spark.range(90_000).groupBy(F.col("id").alias("key")).count()
+    table = spark.range(90_000).groupBy(F.abs("id").alias("key")).count()
     tasks = lookup(rows, table, ["key"]).groupBy(F.spark_partition_id()).agg(F.sum("count"), F.max("text"))
     sizes = [size for _, size, _ in tasks.collect()]
     assert sum(sizes) == 90_000 and max(sizes) < 10_000
@@ -51,6 +51,14 @@ def test_running_totals_carry_across_slices(spark, configure):
     assert [number for *_, number in tuples(numbered, "key", "id", "number")] == [*range(1, 101), *range(1, 901)]
 
 
+@pytest.mark.parametrize("name", ["tab_quality", "account_leaderboard"])
+def test_ranks_hold_across_slices_without_a_window_over_everything(spark, ordinary_folder, configure, plan_of, name):
+    configure(MANY_TASKS)
+    ranked = by_name()[name](spark, ordinary_folder)
+    assert not re.search(r"Sort .*\n.*SinglePartition", plan_of(ranked))
+    assert_equals_sql(ranked, connect(ordinary_folder), sql.statement(name))
+
+
 def test_crowded_keys_get_the_same_history(spark, awkward_folder, configure):
     configure(MANY_TASKS)
     history = snapshot_history(Inputs(spark, awkward_folder)["bronze_ads"], snapshots_per_task=3)

@@ -14,8 +14,9 @@ from sheetlake.operators.scaling import scaling_periods
 from sheetlake.operators.silver import silver_source
 from sheetlake.plans import upkeep
 from sheetlake.plans.silver import MergeRefusedError, MergeReport, merge_into_silver, restate_silver, verify_merge
+from sheetlake.queries.silver import silver_as_of
 from sheetlake.schemas import SILVER_COLUMNS
-from tests.comparing import tuples
+from tests.comparing import assert_equals_sql, store_results, tuples, with_results
 from tests.samples import bronze_of, rule, rules_of, sheet_row, sheet_rows, snapshot
 
 JANUARY = datetime(2025, 1, 10)
@@ -37,6 +38,17 @@ def test_a_silver_row_by_hand(spark):
     assert row.row_hash_clean == sha256(content.encode()).hexdigest()
 
 
+def test_silver_as_of_is_silver_without_the_later_snapshots(spark, folder):
+    db = with_results(folder, "reloaded_keys")
+    db.execute("DELETE FROM bronze_ads WHERE snapshot_ts >= '2025-02-01'")
+    store_results(db, "silver_source")
+    expected = """
+        SELECT s.*, ad_key IS NOT NULL AS reloaded_since
+        FROM silver_source s
+        LEFT JOIN reloaded_keys ON ad_key = (tanggal, toko, id_campaign, id_produk, coalesce(id_video, ''))"""
+    assert_equals_sql(silver_as_of(spark, folder), db, expected)
+
+
 def test_only_changed_content_is_updated_and_only_its_period_rewritten(spark, lake):
     rules, first = rules_of(spark), [snapshot(tanggal=JANUARY), snapshot(id_video=None), snapshot(id_video="expired")]
     assert merge_into_silver(lake, bronze_of(spark, *first), rules) == MergeReport(inserted=3)
