@@ -86,6 +86,15 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Hand one of the lake's tables to other tools, as plain Parquet or as a table in Spark's catalog."""
+    rows = getattr(_lake(spark, options), options.name).read()
+    if options.table:
+        rows.write.saveAsTable(options.table, mode="append" if options.append else "error")
+    else:
+        _deliver(rows, options.out)
+
+
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders of superseded table versions."""
     for folder in _lake(spark, options).unused_folders():
@@ -168,9 +177,14 @@ def _parser() -> argparse.ArgumentParser:
             "--silver-grain", choices=PeriodTable.GRAINS, help="folders of a new silver table (default: day)"
         )
 
+    export = add("export", _export, "--lake", "--out")
+    export.add_argument("name", choices=("bronze", "silver", "set_aside", "watermarks", "manifest", "fixes"))
+    export.add_argument("--table", help="create this catalog table instead")
+    export.add_argument("--append", action="store_true", help="add to the catalog table if it exists")
+
     add("unused", _unused, "--lake")
 
     query = add("query", _query, "--out")
     query.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("folder", help="folder of <table>.parquet")
+    query.add_argument("folder", help="folder of <table>.parquet, or the root of a lake")
     return parser

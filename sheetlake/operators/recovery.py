@@ -83,9 +83,9 @@ def unrecovered_days(days: DataFrame, fixes: DataFrame) -> DataFrame:
     return days.join(fixes, list(TAB_DAY), "left_anti")
 
 
-def recovery_report(reviewed: DataFrame) -> DataFrame:
-    """Per source how many of its open entries got each verdict, and how many rows came back."""
-    return reviewed.groupBy("source_id").agg(
+def recovery_report(reviewed: DataFrame, by: Sequence[str] = ("source_id",)) -> DataFrame:
+    """How many open entries got each verdict, and how many rows came back; overall if `by` is empty."""
+    return reviewed.groupBy(*by).agg(
         F.count("*").alias("open_entries"),
         *(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS),
         total(F.when(F.col("verdict") == "resolved", F.col("n_rows"))).alias("recovered_rows"),

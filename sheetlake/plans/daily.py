@@ -97,7 +97,7 @@ def _warn_of_silent_tabs(sheet_rows: DataFrame, registry: DataFrame) -> None:
 def _prepare(lake: Lake, journal: Journal, run: Run, sheet_rows: DataFrame, registry: DataFrame) -> PreparedRun:
     with Intake(lake, run, sheet_rows) as intake:
         load, report = Load(intake, registry), intake.report
-        manifest, watermarks, *_ = side_by_side(
+        manifest, watermarks, loaded_rows, *_ = side_by_side(
             lake.spark,
             intake.draft_manifest,
             lambda: load.draft_watermarks() if load.has_rows else None,
@@ -105,26 +105,25 @@ def _prepare(lake: Lake, journal: Journal, run: Run, sheet_rows: DataFrame, regi
             intake.write_quarantine,
             lambda: journal.hold_fixes(run, intake.fixes) if load.has_recovered_rows else None,
         )
-    return PreparedRun(run, report, load.has_rows, load.has_recovered_rows, manifest, watermarks)
+    return PreparedRun(run, report, intake.recovery_counts, loaded_rows, manifest, watermarks)
 
 
 def _publish(
     lake: Lake, journal: Journal, prepared: PreparedRun, merge: Callable[[str], None], stop_after: Step | None
 ) -> None:
     run = prepared.run
-    if prepared.has_new_rows:
+    log.info("Run %s has %d rows for bronze.", run.key, prepared.loaded_rows)
+    if prepared.loaded_rows:
         lake.append_load(run)
-    else:
-        log.info("Run %s found nothing new.", run.key)
     if stop_after is Step.BRONZE:
         return
 
-    if prepared.has_new_rows:
+    if prepared.loaded_rows:
         merge(run.key)
     if stop_after is Step.SILVER:
         return
 
-    if prepared.has_fixes:
+    if prepared.recovery["resolved"]:
         lake.fixes.write(run, journal.held_fixes(run), any_rows=True)
     if prepared.manifest:
         lake.manifest.publish(prepared.manifest)

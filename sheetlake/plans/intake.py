@@ -53,12 +53,19 @@ class Intake:
 
     @cached_property
     def _reviewed_entries(self) -> DataFrame:
-        return recovery.review_entries(self.lake.manifest.read(), self.tab_days)
+        return self.scratch.keep(recovery.review_entries(self.lake.manifest.read(), self.tab_days))
+
+    @cached_property
+    def recovery_counts(self) -> dict[str, int]:
+        """What became of the open errors, which is logged when it is first asked for."""
+        counts = recovery.recovery_report(self._reviewed_entries, by=()).first().asDict()
+        log.info("Open errors in run %s: %s", self.run.key, counts)
+        return counts
 
     @cached_property
     def fixes(self) -> DataFrame:
         """A record for each open error that today's rows prove repaired."""
-        return self.scratch.keep(recovery.fix_records(self._reviewed_entries, self.run.time))
+        return recovery.fix_records(self._reviewed_entries, self.run.time)
 
     def write_quarantine(self) -> None:
         bad_rows = validation.error_rows(self._triaged)
@@ -91,16 +98,17 @@ class Load:
         self._fixes, self._state = side_by_side(self._lake.spark, lambda: intake.fixes, self._read_state)
         regular_days = recovery.unrecovered_days(intake.tab_days, self._fixes)
         self._newest_dates = watermarks.newest_loaded_dates(regular_days, self._state)
-        self.has_recovered_rows = not self._fixes.isEmpty()
+        self.has_recovered_rows = intake.recovery_counts["resolved"] > 0
         self.has_rows = self.has_recovered_rows or not self._newest_dates.isEmpty()
 
     def _read_state(self) -> DataFrame:
         return self._intake.scratch.keep(watermarks.watermark_state(self._lake.watermarks.read(), self._registry))
 
-    def write_files(self) -> None:
-        """Write the run's bronze rows to `lake.loads`, from where `lake.append_load` takes them."""
-        routed = route_rows(self._intake.valid_rows, self._state, self._fixes)
-        self._lake.loads.write(self._run, load_rows(routed, self._run, self._lake.position), any_rows=self.has_rows)
+    def write_files(self) -> int:
+        """Write the run's bronze rows to `lake.loads`, from where `lake.append_load` takes them; count them."""
+        loads, routed = self._lake.loads, route_rows(self._intake.valid_rows, self._state, self._fixes)
+        loads.write(self._run, load_rows(routed, self._run, self._lake.position), any_rows=self.has_rows)
+        return loads.read(self._run).count() if self.has_rows else 0
 
     def draft_watermarks(self) -> Draft:
         records = watermarks.advance(self._state, self._newest_dates, self._registry, self._run.time)

@@ -19,8 +19,8 @@ class PreparedRun:
 
     run: Run
     validation: dict[str, Any]
-    has_new_rows: bool
-    has_fixes: bool
+    recovery: dict[str, int]
+    loaded_rows: int
     manifest: Draft | None
     watermarks: Draft | None
 

@@ -1,7 +1,8 @@
 """Every job and report as a function of `(spark, folder)`, over a folder of input tables.
 
-The folder holds `<table>.parquet` for the tables named in `Inputs` and is only read. A job that stores
-something does so in a new lake under `spark.checkpoint.dir`, and returns what it reads back from there.
+The folder holds `<table>.parquet` for the tables named in `inputs.TABLES`. If it is the root of a lake,
+bronze, silver and the state come from that. It is only read: a job that stores something does so in a new
+lake under `spark.checkpoint.dir`, and returns what it reads back from there.
 """
 
 import inspect

@@ -12,6 +12,7 @@ from sheetlake.plans.lake import BY_ROW_ID, Lake
 from sheetlake.session import side_by_side
 from sheetlake.sources import files
 from sheetlake.sources.scratch import materialize, work_folder
+from sheetlake.sources.tables import StoredTable
 
 # The moment at which queries run unless they are given another, in UTC.
 RUN_TIME = datetime(2025, 5, 1)
@@ -26,7 +27,7 @@ TABLES: dict[str, StructType] = {
     "bronze_ads": schemas.BRONZE,
     "silver_ads": schemas.SILVER,
 }
-# The input table that each of a lake's tables starts from.
+# The input table that corresponds to each of a lake's tables.
 LAKE_TABLES = {
     "bronze": "bronze_ads",
     "silver": "silver_ads",
@@ -47,7 +48,18 @@ class Inputs:
         self.folder = folder
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[table]).parquet(f"{self.folder}/{table}.parquet")
+        if stored := self._in_lake(table):
+            return stored.read()
+        return self.spark.read.schema(TABLES[table]).parquet(self._file_of(table))
+
+    def _file_of(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
+    def _in_lake(self, table: str) -> StoredTable | None:
+        """The table that stands in for an input table if the folder is the root of a lake."""
+        lake = Lake(self.spark, self.folder)
+        stored = (getattr(lake, name) for name, input_table in LAKE_TABLES.items() if input_table == table)
+        return next((found for found in stored if found.exists()), None)
 
     def new_lake(self, *copied: str, position: tuple[str, ...] = BY_ROW_ID) -> Lake:
         """A lake in a fresh folder that starts with copies of the named ones of `LAKE_TABLES`."""
@@ -58,7 +70,9 @@ class Inputs:
     @cached_property
     def grain(self) -> str:
         """The folders of tables stored from this input: days, unless it is too small to fill them."""
-        n_bytes = sum(files.size_of(self.spark, f"{self.folder}/{table}.parquet") for table in TABLES)
+        if silver_table := self._in_lake("silver_ads"):
+            return silver_table.grain
+        n_bytes = sum(files.size_of(self.spark, self._file_of(table)) for table in TABLES)
         return "day" if n_bytes >= _BYTES_FOR_DAILY_FOLDERS else "month"
 
     @cached_property

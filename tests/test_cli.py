@@ -55,6 +55,14 @@ def test_a_lake_from_start_to_upkeep(spark, tmp_path, sheetlake, registry_file,
     sheetlake("merge", *on_lake, "--rules", rules, "--incremental")
     assert tuples(lake.silver.read(), "spend") == [(12,), (12,)]
 
+    sheetlake("query", "missing_days", lake.root, "--out", tmp_path / "gaps")
+    assert tuples(spark.read.parquet(str(tmp_path / "gaps")), "toko", "n_days") == [("SHOP", 2)]
+
+    spark.sql(f"CREATE DATABASE reports LOCATION '{tmp_path / 'warehouse'}'")
+    for mode in ([], ["--append"]):
+        sheetlake("export", *on_lake, "silver", "--table", "reports.ads", *mode)
+    assert spark.table("reports.ads").count() == 4
+
     capsys.readouterr()
     sheetlake("unused", *on_lake)
     first_silver, adopted_state = capsys.readouterr().out.splitlines()

@@ -145,6 +145,14 @@ def test_scratch_removes_only_its_own_folder(spark, notes):
         assert not passing.exists() and notes_in(kept) == "a"
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one():
+    chosen = []
+    context = SimpleNamespace(master="local", setCheckpointDir=chosen.append, getCheckpointDir=lambda: "".join(chosen))
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    first, second = work_folder(session, "x"), work_folder(session, "x")
+    assert len(chosen) == 1 and first != second and first.startswith(chosen[0])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
