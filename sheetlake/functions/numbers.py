@@ -85,7 +85,7 @@ def totals_of(*names: str) -> list[Column]:
 
 def amount_text(amount: Column) -> Column:
     """A decimal(38,9) as the shortest plain decimal: '1200', '0.5', '0'."""
-    return F.rtrim(F.rtrim(amount.try_cast("string"), F.lit("0")), F.lit("."))
+    return F.regexp_extract(amount.try_cast("string"), r"\A-?[0-9]+(?:\.[0-9]*[1-9])?", 0)
 
 
 def double_text(value: Column) -> Column:

@@ -24,7 +24,7 @@ def trimmed(text: Column | str) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     is_tight = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
-    return F.when(is_tight, text).otherwise(F.trim(text, F.lit(WHITE_SPACE)))
+    return F.when(is_tight, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def canonical(text: Column | str) -> Column:
