@@ -23,11 +23,11 @@ def sheetlake(spark, monkeypatch):
 @pytest.fixture
 def registry_file(tmp_path):
     path = tmp_path / "registry.csv"
-    path.write_text("sheet_name,source_id,sheet_no\ntab,source,1\n")
+    path.write_text("sheet_name,source_id,sheet_no\ntab,source,1\nnot downloaded,source,2\n")
     return path
 
 
-def test_a_lake_from_start_to_upkeep(spark, tmp_path, sheetlake, registry_file, capsys):
+def test_a_lake_from_start_to_upkeep(spark, tmp_path, sheetlake, registry_file, capsys, caplog):
     tabs, rules, state, stacked = (tmp_path / name for name in ("tabs", "rules.csv", "state.json", "stacked"))
     tabs.mkdir()
     reports = [REPORT, REPORT | {"tanggal": "1/3/25"}, REPORT | {"biaya": "#REF!"}]
@@ -42,6 +42,7 @@ def test_a_lake_from_start_to_upkeep(spark, tmp_path, sheetlake, registry_file,
     sheetlake("run", *on_lake, "--tabs", tabs, "--registry", registry_file, "--rules", rules, "--silver-grain", "month")
     assert tuples(lake.silver.read(), "spend") == [(120,)] and lake.silver.grain == "month"
     assert tuples(lake.quarantine.read(), "sheet_name", "row_no") == [("tab", 6)]
+    assert "such as 'not downloaded', gave no rows" in caplog.text
 
     rules.write_text(RULES_HEADER + "shop,2025-01-01,,0\n")
     assert sheetlake("merge", *on_lake, "--rules", rules, "--strict") == 1
