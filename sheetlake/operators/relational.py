@@ -1,15 +1,17 @@
 """Joins, deduplication and running totals that stay parallel when one key holds much of the data."""
 
 from collections.abc import Iterable, Sequence
+from decimal import localcontext
 from functools import reduce
 from itertools import accumulate
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, DecimalType
 
 from sheetlake.functions.numbers import totals_of
+from sheetlake.schemas import AMOUNT
 from sheetlake.sources.scratch import materialize
 
 
@@ -76,10 +78,17 @@ def running_totals(
         local = lookup(local, _carried_per_key(subtotals, keys, list(values)), in_slice)
     else:
         local = local.withColumn("_carried", _carried_overall(subtotals, list(values)))
-    totals = {name: F.col(name) + F.col("_carried")[name] for name in values}
+    totals = {name: _plus_carried(name, local.schema[name].dataType) for name in values}
     return local.withColumns(totals).drop("_slice", "_carried")
 
 
+def _plus_carried(name: str, kind: DataType) -> Column:
+    """Spark would give up a decimal place to add two full-width decimals, so they give up a digit first."""
+    if isinstance(kind, DecimalType):
+        kind = DecimalType(kind.precision - 1, kind.scale)
+    return F.col(name).cast(kind) + F.col("_carried")[name].cast(kind)
+
+
 def _carried_per_key(subtotals: DataFrame, keys: Sequence[str], names: list[str]) -> DataFrame:
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(*(F.ifnull(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in names))
@@ -92,7 +101,8 @@ def _carried_overall(subtotals: DataFrame, names: list[str]) -> Column:
 
     def sum_of_earlier(name: str) -> Column:
         steps = (by_slice[number][name] if number in by_slice else 0 for number in range(max(by_slice, default=0)))
-        sums = F.lit(list(accumulate(steps, initial=0)))
+        with localcontext(prec=AMOUNT.precision):
+            sums = F.lit(list(accumulate(steps, initial=0)))
         return sums.cast(ArrayType(subtotals.schema[name].dataType))[F.col("_slice")]
 
     return F.struct(*(sum_of_earlier(name).alias(name) for name in names))

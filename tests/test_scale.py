@@ -1,6 +1,7 @@
 """What keeps the jobs fast on large, skewed data, checked on their plans and on small thresholds."""
 
 import re
+from decimal import Decimal
 from itertools import accumulate
 
 import pytest
@@ -11,6 +12,7 @@ from sheetlake.analytics.history import snapshot_history
 from sheetlake.operators.relational import lookup, running_totals
 from sheetlake.queries import by_name, sql
 from sheetlake.queries.inputs import Inputs
+from sheetlake.schemas import AMOUNT
 from tests.comparing import assert_equals_sql, connect, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -51,6 +53,13 @@ def test_running_totals_carry_across_slices(spark, configure):
     assert [number for *_, number in tuples(numbered, "key", "id", "number")] == [*range(1, 101), *range(1, 901)]
 
 
+def test_running_totals_keep_every_digit_of_large_amounts(spark, configure):
+    configure(MANY_TASKS)
+    amount = F.lit(Decimal(f"{10**25}.000000001")).cast(AMOUNT)
+    totals = running_totals(spark.range(40), [], ["id"], total=amount)
+    assert tuples(totals, "total") == [(Decimal(f"{n * 10**25}.{n:09d}"),) for n in range(1, 41)]
+
+
 @pytest.mark.parametrize("name", ["tab_quality", "account_leaderboard"])
 def test_ranks_hold_across_slices_without_a_window_over_everything(spark, ordinary_folder, configure, plan_of, name):
     configure(MANY_TASKS)
