@@ -1,16 +1,12 @@
-"""Groups of campaigns that share videos, and whose results therefore cannot be judged apart.
-
-The groups are connected components, found by alternating large-star and small-star steps (Kiveris et al.,
-"Connected Components in MapReduce and Beyond", 2014). A chain of any length takes few steps, and the
-number of links never grows.
-"""
+"""Groups of campaigns that share videos, and whose results therefore cannot be judged apart."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetlake.functions.text import canonical, is_real_id
+from sheetlake.operators.components import stars
 from sheetlake.operators.relational import lookup
-from sheetlake.sources.scratch import materialize
+from sheetlake.sources.scratch import Scratch, materialize
 
 
 def linked_campaigns(bronze: DataFrame) -> DataFrame:
@@ -22,7 +18,9 @@ def linked_campaigns(bronze: DataFrame) -> DataFrame:
     # Linking a video's campaigns to the least of them connects them all, without pairing them.
     hubs = uses.groupBy("id_video").agg(F.min("id_campaign").alias("low"))
     links = lookup(uses, hubs, ["id_video"], "inner").selectExpr("id_campaign AS high", "low")
-    roots = _stars(links.where("high != low").distinct()).toDF("id_campaign", "group_id")
+    with Scratch(bronze.sparkSession) as scratch:
+        roots = stars(links.where("high != low").distinct(), scratch)
+        roots = materialize(roots.toDF("id_campaign", "group_id"), "campaign-groups")
 
     # Each video is counted at its least campaign, and thus once in its group.
     videos = hubs.groupBy(F.col("low").alias("id_campaign")).agg(F.count("*").alias("n_videos"))
@@ -38,34 +36,3 @@ def linked_campaigns(bronze: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("group_size"), F.sum(F.ifnull("n_videos", F.lit(0))).alias("group_videos"))
     )
     return lookup(campaigns, groups, ["group_id"], "inner")
-
-
-def _stars(links: DataFrame) -> DataFrame:
-    """Rewrite links (`high`, `low`) until every node points straight at the least of its component."""
-    links = materialize(links, "links")
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
-    return links
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether no node that points at another takes part in a second link."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, points)")
-    tangled = F.some("points") & (F.count("*") > 1)
-    return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
-
-
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("least"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the low end of each link on to that node's least neighbour."""
-    moved = lookup(links, _least_neighbours(links).withColumnRenamed("high", "low"), ["low"])
-    return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Keep each node's link to its least neighbour, and point its other lower neighbours there too."""
-    joined = lookup(links, _least_neighbours(links), ["high"], "inner")
-    return joined.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()

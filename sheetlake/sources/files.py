@@ -52,12 +52,16 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 
 def create_json(spark: SparkSession, path: str, content: dict) -> None:
+    create_file(spark, path, json.dumps(content, indent=1, default=str).encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a new file appear whole, by renaming a hidden draft. An existing file is never replaced."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     file_system, location = locate(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(json.dumps(content, indent=1, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)
