@@ -40,7 +40,7 @@ def stream_validate(spark: SparkSession, folder: str) -> DataFrame:
 def stream_bronze_append(spark: SparkSession, folder: str) -> DataFrame:
     """Load rows on arrival without ever storing a copy twice, and return what identifies each."""
     inputs, work = Inputs(spark, folder), work_folder(spark, "bronze-stream")
-    start = partial(sheets.start_bronze_append, state=inputs.stored_watermarks, path=work, grain=inputs.grain)
+    start = partial(sheets.start_bronze_append, state=inputs.stored_watermarks, path=work)
     replay_table(inputs["sheet_rows"], work, start, ["row_id"])
     labels = (or_empty(canonical(name)).alias(name) for name in AD_COLUMNS)
     stored = sheets.streamed_bronze_table(spark, work).read()
@@ -50,7 +50,7 @@ def stream_bronze_append(spark: SparkSession, folder: str) -> DataFrame:
 def stream_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Follow bronze with a live silver table, whatever order snapshots come in, and return it."""
     inputs, work = Inputs(spark, folder), work_folder(spark, "silver-stream")
-    start = partial(snapshots.start_silver_upsert, rules=inputs["scaling_rules"], path=work, grain=inputs.grain)
+    start = partial(snapshots.start_silver_upsert, rules=inputs["scaling_rules"], path=work)
     replay_table(inputs["bronze_ads"], work, start, _SNAPSHOT)
     return snapshots.silver_table(spark, work).read()
 
@@ -58,7 +58,7 @@ def stream_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def stream_shop_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Follow bronze with totals per shop and day that never count a revised ad twice, and return them."""
     inputs, work = Inputs(spark, folder), work_folder(spark, "totals-stream")
-    start = partial(snapshots.start_shop_totals, rules=inputs["scaling_rules"], folder=work, grain=inputs.grain)
+    start = partial(snapshots.start_shop_totals, rules=inputs["scaling_rules"], folder=work)
     replay_table(inputs["bronze_ads"], work, start, _SNAPSHOT)
     return snapshots.shop_totals_table(spark, work).read()
 
@@ -66,6 +66,6 @@ def stream_shop_totals(spark: SparkSession, folder: str) -> DataFrame:
 def stream_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Follow bronze with rows and lateness per source and hour, to spot a source falling behind."""
     inputs, work = Inputs(spark, folder), work_folder(spark, "monitor-stream")
-    start = partial(snapshots.start_load_monitor, path=work, grain=inputs.grain)
+    start = partial(snapshots.start_load_monitor, path=work)
     replay_table(inputs["bronze_ads"], work, start, _SNAPSHOT)
     return snapshots.hourly_loads_table(spark, work).read()

@@ -20,12 +20,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes in a file or under a folder; 0 if it is missing."""
-    file_system, location = locate(spark, path)
-    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones aside; none if the folder is missing."""
     file_system, location = locate(spark, folder)
