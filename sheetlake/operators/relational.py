@@ -14,6 +14,10 @@ from sheetlake.functions.numbers import totals_of
 from sheetlake.schemas import AMOUNT
 from sheetlake.sources.scratch import materialize
 
+# A Bloom filter has at most 2 ** _SLOT_BITS rows of two longs, 32 MB, whatever the number of keys.
+_SLOT_BITS = 21
+_BITS_PER_KEY = 3
+
 
 def lookup(
     rows: DataFrame,
@@ -37,6 +41,20 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), all_of(conditions), how).drop(*renamed.values())
 
 
+def screen(rows: DataFrame, keys: DataFrame, hash_column: str, how: str = "left_semi") -> DataFrame:
+    """The rows whose 64-bit hash may be among those of `keys`; with "left_anti", those whose hash is not.
+
+    The keys may be too many to broadcast, but their Bloom filter never is, so the rows are not shuffled.
+    Beyond some ten million keys the filter lets more and more rows pass.
+    """
+    value = F.col(hash_column)
+    slot = F.shiftrightunsigned(value, 64 - _SLOT_BITS)
+    places = (F.shiftrightunsigned(value, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places))
+    bloom = keys.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(bloom), (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(bits) == bits), how)
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 
