@@ -39,9 +39,10 @@ def mix_sources(
     rates = repetition_rates(docs, weights, temperature, epochs).where("rate > 0")
     laws = materialize(rates.select("source", poisson_table(F.col("rate")).alias("law")), "poisson-tables")
     identity = F.xxhash64(F.lit(seed), "doc_id", "source", "text")
-    rows = docs.select("source", identity.alias("identity"), F.struct("*").alias("row"))
+    own_names = {f"own_{place}": name for place, name in enumerate(docs.columns)}
+    rows = docs.select("source", identity, "*").toDF("source", "identity", *own_names)
     n_copies = poisson_quantile(F.col("law"), _uniform(F.col("identity")))
-    drawn = lookup(rows, laws, ["source"], "inner").select("identity", "row", n_copies.alias("n_copies"))
+    drawn = lookup(rows, laws, ["source"], "inner").select("identity", *own_names, n_copies.alias("n_copies"))
 
     first = F.col("step") * _COPIES_AT_ONCE
     copy_numbers = F.sequence(first, F.least(first + _COPIES_AT_ONCE, F.col("n_copies")) - 1)
@@ -51,10 +52,9 @@ def mix_sources(
         .withColumn("shuffle_key", F.xxhash64("identity", "copy_no"))
         .orderBy("shuffle_key")
     )
-    row = F.col("row")
-    for name in ("copy_no", "n_copies", "shuffle_key") if numbered else ():
-        row = row.withField(name, F.col(name))
-    return shuffled.select(row.alias("row")).select("row.*")
+    added = ("copy_no", "n_copies", "shuffle_key") if numbered else ()
+    own = (F.col(place).alias(name) for place, name in own_names.items() if name.lower() not in added)
+    return shuffled.select(*own, *added)
 
 
 def repetition_rates(
