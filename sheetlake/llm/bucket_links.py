@@ -25,9 +25,10 @@ def connect(members: DataFrame, sets: DataFrame, percent: int, block_shingles: i
     `n_shingles`, `shingles`). Two nodes are linked if their Jaccard similarity is at least `percent`.
     """
     led = stars(_links_to_leaders(members, sets, percent), scratch)
-    unsettled = scratch.keep(_neighbourhoods(members, led.toDF("node", "component")).join(sets.drop("shingles"), "node"))
+    components = led.toDF("node", "component")
+    unsettled = scratch.keep(_neighbourhoods(members, components).join(sets.drop("shingles"), "node"))
     if unsettled.isEmpty():
-        return led.toDF("node", "component")
+        return components
     hopeful = scratch.keep(_without_loners(unsettled, sets, percent, block_shingles))
     tiles = _tiles(hopeful, block_shingles).join(sets, "node").withColumn("tile", F.explode("tiles")).drop("tiles")
     ship_library(members.sparkSession)

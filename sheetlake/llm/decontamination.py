@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetlake.llm.arrays import let
-from sheetlake.llm.screening import KEY, keyed, screen, without
+from sheetlake.llm.screening import KEY, keyed, without
 from sheetlake.llm.words import seeds, words_of
-from sheetlake.operators.relational import lookup
+from sheetlake.operators.relational import lookup, screen
 from sheetlake.sources.scratch import materialize
 
 LETTERS_AND_DIGITS = r"[\p{L}\p{M}\p{N}]+"

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from sheetlake.llm.arrays import let
 from sheetlake.llm.license_templates import TEMPLATES, Template
-from sheetlake.llm.screening import KEY, fetch, keyed, screen
+from sheetlake.llm.screening import KEY, fetch, keyed
 from sheetlake.llm.words import lower_ascii, seeds, words_of
-from sheetlake.operators.relational import first_per_key, lookup
+from sheetlake.operators.relational import first_per_key, lookup, screen
 from sheetlake.sources.scratch import materialize
 
 # Anything but ASCII controls, spaces and punctuation.

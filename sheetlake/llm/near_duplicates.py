@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from sheetlake.llm.bucket_links import connect
 from sheetlake.llm.minhash import CirculantMinHash, shingles_of
-from sheetlake.llm.screening import KEY, fetch, keyed, screen, without
-from sheetlake.operators.relational import first_per_key, lookup
+from sheetlake.llm.screening import KEY, fetch, keyed, without
+from sheetlake.operators.relational import first_per_key, lookup, screen
 from sheetlake.sources.scratch import Scratch, materialize
 
 

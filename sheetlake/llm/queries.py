@@ -85,7 +85,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, and list the records that are read back."""
     archive = work_folder(spark, "warc")
     write_archives(read_table(spark, folder, "pages"), archive, datetime.now(UTC))
-    return read_archives(spark, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    records = read_archives(spark, archive)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,40 +1,22 @@
 """Joining a corpus to a much smaller set of keys without shuffling the corpus.
 
-The keys may be too many to broadcast. Their Bloom filter never is, and only the rows that pass it go on to
-an exact join. Beyond some ten million keys the filter lets more and more rows pass, which costs time but
-changes no result.
+Only the rows that pass a Bloom filter of the keys go on to an exact join.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetlake.operators.relational import lookup
+from sheetlake.operators.relational import lookup, screen
 
 # Identifies a document even where ids are missing or repeated. Only rows equal in id and text share it.
 KEY = ("doc_id", "row_hash")
 
-# The filter has at most 2 ** _SLOT_BITS rows of two longs, 32 MB, whatever the number of keys.
-_SLOT_BITS = 21
-_BITS_PER_KEY = 3
-
 
 def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """The `KEY` of each document, and the given columns."""
     return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_hash"), *columns)
 
 
-def screen(rows: DataFrame, keys: DataFrame, hash_column: str, how: str = "left_semi") -> DataFrame:
-    """The rows whose 64-bit hash may be among those of `keys`; with "left_anti", those whose hash is not."""
-    value = F.col(hash_column)
-    slot = F.shiftrightunsigned(value, 64 - _SLOT_BITS)
-    places = (F.shiftrightunsigned(value, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
-    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places))
-    bloom = keys.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(bloom), (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(bits) == bits), how)
-
-
 def fetch(docs: DataFrame, wanted: DataFrame, *columns: Column | str) -> DataFrame:
     """Join the given columns of the documents to `wanted`, a stored table with one row per `KEY`."""
     return lookup(screen(keyed(docs, *columns), wanted, "row_hash"), wanted, KEY, "inner")

@@ -34,8 +34,10 @@ class CharacterClass(NamedTuple):
     min_bits: float
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
 SHAPES = (
-    Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
+    Shape("assign", _ASSIGNMENT, min_length=6, group=2),
     Shape("access", r"AKIA[A-Z0-9]{16,}"),
     Shape("hex", r"[0-9a-f]{24,}"),
 )

@@ -46,14 +46,14 @@ def attribute_tokens(
     tokens, and a text of any length is encoded whole. A section with a null bound, without extent or outside
     the text gets no token; a null array has no sections. An empty table gives no rows. Other columns are ignored.
     """
-    bounds = F.transform(sections, lambda part: F.struct(*(part[name].alias(name) for name in ("name", "start", "end"))))
+    bounds = F.transform(sections, lambda part: _section(part["name"], part["start"], part["end"]))
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", bounds.alias("sections"))
     return map_rows(rows, partial(_count, vocabulary or Vocabulary.load(), Boundary(rule)), _COLUMNS)
 
 
 def line_sections(text: Column) -> Column:
     """The first line as "title" and every further one as "paragraph", each with the line break that ends it."""
-    lengths = F.transform(F.regexp_extract_all(or_empty(text), F.lit(r"[^\n]*\n|[^\n]+"), 0), lambda line: F.length(line))
+    lines = F.regexp_extract_all(or_empty(text), F.lit(r"[^\n]+\n?|\n"), 0)
 
     def sections(lengths: Column) -> Column:
         def section(end: Column, number: Column) -> Column:
@@ -61,7 +61,7 @@ def line_sections(text: Column) -> Column:
 
         return F.transform(running_sums(lengths), section)
 
-    return let(lengths, sections)
+    return let(F.transform(lines, lambda line: F.length(line)), sections)
 
 
 def field_sections(*fields: str, separator: str = "\n\n") -> tuple[Column, Column]:

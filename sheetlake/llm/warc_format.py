@@ -121,8 +121,9 @@ def read_frames(file: BinaryIO) -> Iterator[tuple[int, bytes]]:
     pending, dictionary = file.read(8), None
     if pending.startswith(DICTIONARY_FRAME):
         content = file.read(int.from_bytes(pending[4:], "little"))
-        is_compressed = content.startswith(zstandard.FRAME_HEADER)
-        pending, dictionary = b"", zstandard.ZstdCompressionDict(zstandard.decompress(content) if is_compressed else content)
+        if content.startswith(zstandard.FRAME_HEADER):
+            content = zstandard.decompress(content)
+        pending, dictionary = b"", zstandard.ZstdCompressionDict(content)
     decompressor = zstandard.ZstdDecompressor(dictionary)
     while pending := pending or file.read(_READ_SIZE):
         offset, frame = file.tell() - len(pending), decompressor.decompressobj()
