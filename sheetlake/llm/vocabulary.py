@@ -2,6 +2,7 @@
 
 import base64
 import os
+import re
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import pairwise
@@ -11,12 +12,16 @@ from typing import Self
 import numpy as np
 import tiktoken
 
+from sheetlake.functions.text import WHITE_SPACE
+
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # Where byte-level vocabularies cut a text before merging bytes: contractions, letters, digits, signs, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The splitter overflows its stack on a million white-space characters in a row, so such runs are cut.
-_BLANK_STRETCH = 2**18
+# The look-ahead leaves the last of several spaces to the next word. It needs a backtracking matcher, which is
+# half as fast and overflows on long runs. Cutting the text at those places beforehand gives the same tokens.
+_WITHOUT_LOOK_AHEAD = SPLIT_PATTERN.replace(r"\s+(?!\S)|", "")
+_LAST_OF_SEVERAL_SPACES = re.compile("[{0}]([{0}])[^{0}]".format(WHITE_SPACE))
 
 
 @dataclass(frozen=True)
@@ -34,13 +39,13 @@ class Vocabulary:
     @property
     def end_of_text(self) -> int:
         """The first id that no text encodes to. Further markers take the ids after it."""
-        return _encoding(self).n_vocab
+        return _encoding(self).eot_token
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text, none for null. Whatever looks like a special token is ordinary text."""
         text = text or ""
-        ends = range(_BLANK_STRETCH, len(text), _BLANK_STRETCH)
-        cuts = [0, *(end for end in ends if text[end - _BLANK_STRETCH : end].isspace()), len(text)]
+        spaces = _LAST_OF_SEVERAL_SPACES.finditer(text) if self.pattern == SPLIT_PATTERN else ()
+        cuts = [0, *(space.start(1) for space in spaces), len(text)]
         encode = _encoding(self).encode_to_numpy
         return np.concatenate([encode(text[start:end], disallowed_special=()) for start, end in pairwise(cuts)])
 
@@ -63,7 +68,10 @@ def _tokens(vocabulary: Vocabulary) -> dict[bytes, int]:
 @lru_cache(maxsize=4)
 def _encoding(vocabulary: Vocabulary) -> tiktoken.Encoding:
     ranks = _tokens(vocabulary)
-    return tiktoken.Encoding("ranks", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    pattern = _WITHOUT_LOOK_AHEAD if vocabulary.pattern == SPLIT_PATTERN else vocabulary.pattern
+    # Without any special token, the search for them would stop at every character.
+    special = {"<|endoftext|>": max(ranks.values()) + 1}
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
 
 
 @lru_cache(maxsize=4)

@@ -5,7 +5,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sheetlake.llm import queries
@@ -63,6 +63,13 @@ def test_a_large_vocabulary_gets_wider_ids(spark):
     assert as_matrix(packed).tolist() == [[70_097, 70_098, 70_256, 70_256]]
 
 
+@settings(max_examples=1000, deadline=None)
+@given(st.text(" \n\r\t\x1c\x85\xa0\u2028as'1.é😀"))
+def test_cutting_at_spaces_gives_the_tokens_of_the_whole_pattern(vocabulary, text):
+    uncut = Vocabulary(vocabulary.ranks, f"(?:{vocabulary.pattern})")
+    assert list(vocabulary.encode(text)) == list(uncut.encode(text))
+
+
 def test_millions_of_spaces_in_a_row(vocabulary):
     text = "a" + " " * 2_500_000 + "b" * 1_200_000
     assert vocabulary.decode(vocabulary.encode(text)) == text
