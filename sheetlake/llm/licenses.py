@@ -19,8 +19,8 @@ from sheetlake.llm.words import lower_ascii, seeds, words_of
 from sheetlake.operators.relational import first_per_key, lookup, screen
 from sheetlake.sources.scratch import materialize
 
-# Anything but ASCII controls, spaces and punctuation.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Anything but ASCII controls, spaces and punctuation. Java looks listed characters up in a table, but not ranges.
+WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 
 # In the check each word of a template becomes one character, which must lie below the surrogates.
 _MAX_TEMPLATE_WORDS = 0xD7FF

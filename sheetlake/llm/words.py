@@ -1,7 +1,6 @@
 """Cutting texts into words, and hashing the words at every position."""
 
 from collections.abc import Sequence
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,8 @@ from pyspark.sql import functions as F
 from sheetlake.functions.text import or_empty
 from sheetlake.llm.arrays import indexes
 
-BETWEEN_SPACES = r"[^\x20\x09-\x0D]+"
+# To Java, white space is the blank and the ASCII controls from tab to carriage return.
+BETWEEN_SPACES = r"\S+"
 
 
 def words_of(text: Column, pattern: str = BETWEEN_SPACES) -> Column:
@@ -18,9 +18,9 @@ def words_of(text: Column, pattern: str = BETWEEN_SPACES) -> Column:
 
 
 def lower_ascii(text: Column) -> Column:
-    """Lower-case A to Z only. For pure ASCII the much faster `lower` does the same."""
+    """Lower-case A to Z only. Percent-encoding shields all other letters, and is much faster than `translate`."""
     is_ascii = F.length(text) == F.octet_length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    return F.when(is_ascii, F.lower(text)).otherwise(F.url_decode(F.lower(F.url_encode(text))))
 
 
 def seeds(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
