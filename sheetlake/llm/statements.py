@@ -44,14 +44,15 @@ FROM checked LEFT JOIN shrunk USING (host)
 """
 
 NEAR_DUPLICATE_GROUPS = r"""
-WITH RECURSIVE sets AS (
-    SELECT doc_id,
-           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered,
-           regexp_extract_all(lowered, '[^\x20\x09-\x0D]+') AS words,
-           if(len(words) < 2, words, list_distinct([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))]))
-               AS shingles
+WITH RECURSIVE cut AS MATERIALIZED (
+    SELECT doc_id, regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                      '[^\x20\x09-\x0D]+') AS words
     FROM documents),
-members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+members AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size
+    FROM (SELECT DISTINCT doc_id, concat_ws(' ', word, next_word) AS shingle
+          FROM (SELECT doc_id, unnest(words[:greatest(len(words) - 1, 1)]) AS word, unnest(words[2:]) AS next_word
+                FROM cut))),
 links AS MATERIALIZED (
     SELECT a.doc_id AS one, b.doc_id AS other
     FROM members AS a JOIN members AS b USING (shingle)
@@ -59,9 +60,10 @@ links AS MATERIALIZED (
 reached(doc_id, found) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, other FROM reached JOIN links ON found = one)
-SELECT doc_id, n_shingles, min(found) AS component_id, doc_id = min(found) AS kept, count(*) AS component_size
-FROM (SELECT doc_id, len(shingles) AS n_shingles FROM sets) JOIN reached USING (doc_id)
-GROUP BY doc_id, n_shingles
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(found) AS component_id, doc_id = min(found) AS kept,
+       count(*) AS component_size
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM members) USING (doc_id)
+GROUP BY doc_id, size
 """
 
 ARCHIVED_PAGES = """
