@@ -3,14 +3,17 @@
 Results are rounded, so that the order in which tasks add up doubles does not show in them.
 """
 
+import math
+from collections.abc import Sequence
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetlake.functions.numbers import total
+from sheetlake.functions.numbers import ratio, total
 from sheetlake.operators.relational import lookup
 from sheetlake.operators.scaling import with_scale_factor
 from sheetlake.schemas import COUNTS, KEY_COLUMNS
@@ -20,38 +23,33 @@ DECIMALS = 6
 # Money counts as inflated from this scale factor on.
 INFLATION_FACTOR = 10
 
+_COST_FEATURES = ("log_cpm", "above_baseline")
+# The log-odds that are tried as a shop's effect.
+_SHOP_EFFECTS = [quarter / 4 for quarter in range(-24, 25)]
 
-def score_scale_faults(latest: DataFrame, periods: DataFrame, cutoff: date) -> DataFrame:
-    """Score from 0 to 1 how likely each shop day from the cutoff on reports inflated money.
 
-    A logistic regression learns this from the days that the scaling rules mark. It sees a day's cost per
-    impression, alone and against the shop's cheap days, since inflation only ever raises it. As faults
-    last for a while, it also sees whether the shop's last earlier day before the cutoff was marked. If
-    the days before the cutoff are all of one kind, every later day gets their share of inflated ones.
-    """
-    days = materialize(_cost_levels(latest, periods).withColumn("last_mark", _last_mark(cutoff)), "shop-days")
-    days = days.withColumn("features", array_to_vector(F.array("log_cpm", "above_baseline", "last_mark")))
-    training = days.where(F.col("tanggal") < cutoff).withColumn("label", F.col("inflated").cast("double"))
-    later = days.where(F.col("tanggal") >= cutoff)
+class FaultModel(NamedTuple):
+    """Log-odds of inflated money: an `intercept`, a weight for each of `_COST_FEATURES`, and each shop's effect."""
 
-    base_rate = training.agg(F.avg("label")).first()[0] or 0.0
-    if 0 < base_rate < 1:
-        model = LogisticRegression(regParam=0.01).fit(training)
-        scored = model.transform(later).withColumn("score", vector_to_array("probability")[1])
-    else:
-        scored = later.withColumn("score", F.lit(base_rate))
-    return scored.select("toko", "tanggal", "inflated", F.round("score", DECIMALS).alias("score"))
+    intercept: float
+    weights: tuple[float, ...]
+    shop_effects: DataFrame
 
 
-def _last_mark(cutoff: date, half_life_days: float = 14.0) -> Column:
-    """1 if the shop's latest earlier training day was inflated, fading with that day's age; else 0."""
-    earlier_days = Window.partitionBy("toko").orderBy("tanggal").rowsBetween(Window.unboundedPreceding, -1)
-    training_day = F.when(F.col("tanggal") < cutoff, F.struct("tanggal", "inflated"))
-    last = F.last(training_day, ignorenulls=True).over(earlier_days)
-    return F.when(last["inflated"], 0.5 ** (F.datediff("tanggal", last["tanggal"]) / half_life_days)).otherwise(0.0)
+def score_scale_faults(latest: DataFrame, periods: DataFrame, cutoff: date) -> DataFrame:
+    """Score from 0 to 1 how likely each shop day from the cutoff on reports inflated money.
+
+    The scores follow from the days' own figures and `fit_fault_model`, so the rules act only through the fit.
+    """
+    days = materialize(labelled_shop_days(latest, periods), "shop-days")
+    model = fit_fault_model(days, cutoff)
+    later = lookup(_with_baseline(days).where(F.col("tanggal") >= cutoff), model.shop_effects, ["toko"])
+    log_odds = _log_odds(model.intercept, model.weights) + F.ifnull("effect", F.lit(0.0))
+    return later.select("toko", "tanggal", "inflated", F.round(1 / (1 + F.exp(-log_odds)), DECIMALS).alias("score"))
 
 
-def _cost_levels(latest: DataFrame, periods: DataFrame) -> DataFrame:
+def labelled_shop_days(latest: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each shop day with its cost per thousand impressions, `log_cpm`, and whether the rules mark it `inflated`."""
     cost, impressions = (F.sum(F.col(name).cast("double")) for name in ("biaya", "impresi_iklan_produk"))
     days = (
         latest.groupBy("toko", "tanggal")
@@ -59,11 +57,48 @@ def _cost_levels(latest: DataFrame, periods: DataFrame) -> DataFrame:
         .where("toko != '' AND impressions > 0")
         .selectExpr("toko", "tanggal", "log1p(1000 * cost / impressions) AS log_cpm")
     )
+    labelled = with_scale_factor(days, periods).where(F.col("problem").isNull())
+    return labelled.select("toko", "tanggal", "log_cpm", (F.col("scale_factor") >= INFLATION_FACTOR).alias("inflated"))
+
+
+def fit_fault_model(days: DataFrame, cutoff: date, half_life_days: float = 14.0, spread: float = 1.0) -> FaultModel:
+    """Fit a logistic regression with an effect per shop to the `labelled_shop_days` before the cutoff.
+
+    It sees a day's cost per impression, alone and against the shop's cheap days, since inflation only ever
+    raises it. A shop's effect is then the most probable one under a normal prior with the given `spread`.
+    As faults last for a while, a day counts for it half as much every `half_life_days`. If all days are of
+    one kind, the model is certain of that kind.
+    """
+    training = _with_baseline(days.where(F.col("tanggal") < cutoff)).withColumn("label", F.col("inflated").cast("int"))
+    training = materialize(training, "training-days")
+    base_rate = training.agg(F.avg("label")).first()[0] or 0.0
+    if base_rate in (0, 1):
+        no_effects = training.select("toko", F.lit(0.0).alias("effect")).limit(0)
+        return FaultModel(math.inf if base_rate else -math.inf, (0.0,) * len(_COST_FEATURES), no_effects)
+
+    examples = training.withColumn("features", array_to_vector(F.array(*_COST_FEATURES)))
+    fitted = LogisticRegression(regParam=0.01).fit(examples)
+    intercept, *weights = (round(float(value), DECIMALS) for value in (fitted.intercept, *fitted.coefficients))
+
+    margin = (2 * F.col("label") - 1) * (_log_odds(intercept, weights) + F.col("effect"))
+    loss = F.sum(_fading(cutoff, half_life_days) * F.log1p(F.exp(-margin))) + (F.col("effect") / spread) ** 2 / 2
+    tried = training.withColumn("effect", F.explode(F.lit(_SHOP_EFFECTS))).groupBy("toko", "effect")
+    losses = tried.agg(F.round(loss, DECIMALS).alias("loss"))
+    effects = losses.groupBy("toko").agg(F.min_by("effect", F.struct("loss", "effect")).alias("effect"))
+    return FaultModel(intercept, tuple(weights), effects)
+
+
+def _with_baseline(days: DataFrame) -> DataFrame:
     baseline = F.percentile("log_cpm", 0.1).over(Window.partitionBy("toko"))
-    labelled = with_scale_factor(days.withColumn("above_baseline", F.col("log_cpm") - baseline), periods)
-    return labelled.where(F.col("problem").isNull()).select(
-        "toko", "tanggal", "log_cpm", "above_baseline", (F.col("scale_factor") >= INFLATION_FACTOR).alias("inflated")
-    )
+    return days.withColumn("above_baseline", F.col("log_cpm") - baseline)
+
+
+def _log_odds(intercept: float, weights: Sequence[float]) -> Column:
+    return sum((weight * F.col(name) for weight, name in zip(weights, _COST_FEATURES)), F.lit(intercept))
+
+
+def _fading(cutoff: date, half_life_days: float) -> Column:
+    return 0.5 ** (F.datediff(F.lit(cutoff), "tanggal") / half_life_days)
 
 
 def expect_orders(latest: DataFrame, cutoff: date, prior_clicks: float = 300.0) -> DataFrame:
@@ -71,18 +106,17 @@ def expect_orders(latest: DataFrame, cutoff: date, prior_clicks: float = 300.0)
 
     The conversion rate is learnt for all ads, then per shop, then per product of a shop. Each level starts
     from the one above as if that had `prior_clicks` of evidence, so thin or new ones fall back on it.
-    Where clicks are missing, impressions stand in at the overall click rate.
+    Where clicks are missing, impressions stand in at the overall click rate. Every earlier day is learnt
+    from, misreported ones too; see `_evidence`.
     """
     rows = latest.withColumnsRenamed(COUNTS).select(*KEY_COLUMNS, *COUNTS.values())
     rows = materialize(rows.where(F.col("orders_sku").isNotNull()), "ad-days")
-    plausible = F.col("orders_sku").between(0, F.col("clicks")) & (F.col("clicks") <= F.col("impressions"))
-    training = rows.where((F.col("tanggal") < cutoff) & plausible)
+    training = rows.where(F.col("tanggal") < cutoff)
 
-    orders, clicks, impressions = (
-        F.sum(F.col(name).cast("double")) for name in ("orders_sku", "clicks", "impressions")
-    )
-    overall = training.agg(F.try_divide(orders, clicks), F.try_divide(clicks, impressions)).first()
-    conversion_rate, click_rate = (rate or 0.0 for rate in overall)
+    click_rate = training.agg(F.try_divide(*_evidence(F.col("clicks"), F.col("impressions")))).first()[0] or 0.0
+    traffic = F.greatest(F.coalesce("clicks", F.col("impressions") * click_rate), F.lit(0.0))
+    orders, clicks = _evidence(F.col("orders_sku"), traffic)
+    conversion_rate = training.agg(F.try_divide(orders, clicks)).first()[0] or 0.0
 
     later = rows.where(F.col("tanggal") >= cutoff).withColumn("rate", F.lit(conversion_rate))
     for level in (["toko"], ["toko", "id_produk"]):
@@ -90,51 +124,73 @@ def expect_orders(latest: DataFrame, cutoff: date, prior_clicks: float = 300.0)
         blended = (F.col("seen_orders") + prior_clicks * F.col("rate")) / (F.col("seen_clicks") + prior_clicks)
         later = lookup(later, seen, level).withColumn("rate", F.coalesce(blended, "rate"))
         later = later.drop("seen_orders", "seen_clicks")
-
-    traffic = F.greatest(F.coalesce("clicks", F.col("impressions") * click_rate), F.lit(0.0))
     return later.select(*KEY_COLUMNS, "orders_sku", F.round(traffic * F.col("rate"), DECIMALS).alias("expected_orders"))
 
 
+def _evidence(successes: Column, trials: Column, saturation: float = 10_000.0) -> tuple[Column, Column]:
+    """Sums of successes and trials that bear outliers.
+
+    A row claims no more successes than it had trials, and however many it reports, it counts for less than
+    `saturation` of them.
+    """
+    trials = F.when(successes.isNotNull(), F.greatest(trials, F.lit(1.0)))
+    weight = trials / (1 + trials / saturation)
+    return F.sum(weight * F.least(F.greatest(successes / trials, F.lit(0.0)), F.lit(1.0))), F.sum(weight)
+
+
 def forecast_orders(
     silver: DataFrame,
     cutoff: date,
-    history_weeks: int = 4,
-    half_life_days: float = 3.0,
+    level_half_life_days: float = 3.0,
+    pattern_half_life_days: float = 14.0,
     prior_orders: float = 200.0,
 ) -> DataFrame:
     """Forecast each shop's daily orders for the seven days from the cutoff, beside the actual ones.
 
-    The forecast is a recent level times a weekday factor. The level weighs a day half as much every
-    `half_life_days`. A shop's weekday factors start from those of all shops, as if these had
-    `prior_orders` of evidence.
+    The forecast is a level times a weekday factor. Both are learnt from a shop's whole history, in which a
+    day counts half as much after each half-life. A shop's weekday factors start from those of all shops, as
+    if these had `prior_orders` of evidence.
     """
-    first_day, last_day = cutoff - timedelta(weeks=history_weeks), cutoff + timedelta(days=6)
+    last_day = cutoff + timedelta(days=6)
     daily = silver.where((F.col("toko") != "") & (F.col("tanggal") <= last_day))
     daily = materialize(daily.groupBy("toko", "tanggal").agg(total("orders_sku").alias("orders")), "daily-orders")
+    half_lives = {"level": level_half_life_days, "pattern": pattern_half_life_days}
+
+    # One row per shop and forecast day sums up the history of that weekday.
+    history, known = daily.where(F.col("tanggal") < cutoff), F.greatest("orders", F.lit(0))
+    weekdays = history.groupBy("toko", F.weekday("tanggal").alias("weekday")).agg(
+        *(F.sum(known * _fading(cutoff, days)).alias(f"{use}_orders") for use, days in half_lives.items())
+    )
+    week = (
+        history.groupBy("toko")
+        .agg(F.min("tanggal").alias("opened"))
+        .withColumn("tanggal", F.explode(F.sequence(F.lit(cutoff), F.lit(last_day))))
+        .withColumns({f"{use}_days": _faded_weekdays(cutoff, days) for use, days in half_lives.items()})
+        .withColumn("weekday", F.weekday("tanggal"))
+        .join(weekdays, ["toko", "weekday"], "left")
+        .join(daily, ["toko", "tanggal"], "left")
+        .fillna(0, ["level_orders", "pattern_orders", "orders"])
+    )
+    shop = Window.partitionBy("toko")
+    mean = ratio(F.sum("pattern_orders").over(shop), F.sum("pattern_days").over(shop))
+    week = materialize(week.withColumn("if_flat", mean * F.col("pattern_days")), "shop-weeks")
 
-    is_history = F.col("tanggal") < cutoff
-    opened = F.greatest(F.min("tanggal"), F.lit(first_day))
-    shops = daily.where(is_history).groupBy("toko").agg(opened.alias("opened"))
-    calendar = shops.select("toko", F.explode(F.sequence("opened", F.lit(last_day))).alias("tanggal"))
-    series = calendar.join(daily, ["toko", "tanggal"], "left").fillna({"orders": 0})
-    series = series.withColumn("known", F.when(is_history, F.greatest("orders", F.lit(0)).cast("double")))
+    factor = (F.col("pattern_orders") + prior_orders * _weekday_factors(week)) / (F.col("if_flat") + prior_orders)
+    level = F.sum("level_orders").over(shop) / F.sum(F.col("level_days") * factor).over(shop)
+    forecast = F.round(level * factor, DECIMALS).alias("forecast_orders")
+    return week.select("toko", "tanggal", F.col("orders").alias("actual_orders"), forecast)
 
-    shop, weekday = Window.partitionBy("toko"), Window.partitionBy("toko", F.weekday("tanggal"))
-    pooled = _weekday_factors(daily.where(is_history & (F.col("tanggal") >= first_day)))
-    series = series.withColumn("mean", F.avg("known").over(shop))
-    if_flat = F.col("mean") * F.count("known").over(weekday)
-    observed = F.ifnull(F.sum("known").over(weekday), F.lit(0.0))
-    series = series.withColumn("factor", (observed + prior_orders * pooled) / (if_flat + prior_orders))
 
-    weight = F.when(is_history, 0.5 ** (F.datediff(F.lit(cutoff), "tanggal") / half_life_days))
-    level = F.sum(weight * F.col("known")).over(shop) / F.sum(weight * F.col("factor")).over(shop)
-    forecast = series.withColumn("forecast_orders", F.round(level * F.col("factor"), DECIMALS))
-    return forecast.where(~is_history).selectExpr("toko", "tanggal", "orders AS actual_orders", "forecast_orders")
+def _faded_weekdays(cutoff: date, half_life_days: float) -> Column:
+    """The summed weight of a forecast day's weekday since the shop `opened`, days without rows included.
+
+    It is a geometric series, so a mistyped year costs no longer calendar.
+    """
+    n_weeks, weekly = F.floor(F.datediff("tanggal", "opened") / 7), 0.5 ** (7 / half_life_days)
+    return _fading(cutoff, half_life_days) * weekly * (1 - weekly**n_weeks) / (1 - weekly)
 
 
-def _weekday_factors(daily: DataFrame) -> Column:
+def _weekday_factors(week: DataFrame) -> Column:
     """How the orders on a row's weekday compare with an average day, over all shops. Never 0."""
-    orders = F.sum(F.greatest("orders", F.lit(0)).cast("double"))
-    by_weekday = dict(daily.groupBy(F.weekday("tanggal")).agg(orders).collect())
-    smoothed = [by_weekday.get(weekday, 0.0) + 1 for weekday in range(7)]
-    return F.lit([7 * orders / sum(smoothed) for orders in smoothed])[F.weekday("tanggal")]
+    factors = dict(week.groupBy("weekday").agg((F.sum("pattern_orders") + 1) / (F.sum("if_flat") + 1)).collect())
+    return F.lit([factors.get(weekday, 1.0) for weekday in range(7)])[F.col("weekday")]

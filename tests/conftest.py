@@ -42,6 +42,11 @@ def ordinary_folder(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_folder(data_root: Path) -> str:
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))

@@ -31,8 +31,8 @@ def test_every_later_shop_day_gets_a_fault_score(spark, folder):
     assert all(0 <= score <= 1 for (score,) in tuples(scored, "score"))
 
 
-def test_fault_scores_put_inflated_days_first(spark, data_root):
-    rows = tuples(analytics.scale_fault_model(spark, str(data_root / "sf0.1")), "inflated", "score")
+def test_fault_scores_put_inflated_days_first(spark, large_folder):
+    rows = tuples(analytics.scale_fault_model(spark, large_folder), "inflated", "score")
     inflated, normal = (np.array([score for label, score in rows if label is wanted]) for wanted in (True, False))
     area_under_roc = (np.sign(inflated[:, None] - normal).mean() + 1) / 2
     assert area_under_roc >= 0.85
@@ -48,6 +48,16 @@ def test_rules_for_the_later_days_do_not_reach_the_scores(spark, ordinary_folder
     assert set(informed) <= set(blind)
 
 
+def test_figures_from_the_cutoff_on_do_not_reach_the_fit(spark, ordinary_folder):
+    inputs = Inputs(spark, ordinary_folder)
+    cheaper_later = F.when(F.col("tanggal") >= FEBRUARY, 1).otherwise(F.col("biaya"))
+    one, other = (
+        models.fit_fault_model(models.labelled_shop_days(latest, inputs.periods), FEBRUARY)
+        for latest in (inputs.latest, inputs.latest.withColumn("biaya", cheaper_later))
+    )
+    assert one[:2] == other[:2] and any(one.weights) and tuples(one.shop_effects) == tuples(other.shop_effects)
+
+
 def test_fault_scores_without_any_example_of_a_fault(spark):
     latest = latest_snapshot(bronze_of(spark, snapshot(tanggal=datetime(2025, 1, 5)), snapshot(biaya=0)))
     scored = models.score_scale_faults(latest, scaling_periods(rules_of(spark, rule(10, "2025-03-01"))), FEBRUARY)
@@ -75,6 +85,26 @@ def test_expected_orders_beat_the_mean_without_seeing_the_answers(spark, ordinar
     assert tuples(again.drop("orders_sku")) == tuples(predicted.drop("orders_sku"))
 
 
+@pytest.mark.parametrize("odd", [{"jumlah_klik_iklan_produk": None, "pesanan_sku": 9}, {"pesanan_sku": 10**15}])
+def test_an_odd_training_row_counts_without_taking_over(spark, odd):
+    def expected(*added: dict) -> float:
+        january = enumerate([*added, *[{}] * 30], 1)
+        earlier = (snapshot(tanggal=datetime(2025, 1, day), **figures) for day, figures in january)
+        return models.expect_orders(latest_snapshot(bronze_of(spark, *earlier, snapshot())), FEBRUARY).first()[-1]
+
+    assert 2 == expected() < expected(odd) < 4
+
+
+def test_a_forecast_learns_from_old_days_and_bears_a_mistyped_year(spark):
+    def forecast(*old: tuple[date, int]) -> list[tuple]:
+        days = [(FEBRUARY - timedelta(back), 100) for back in range(1, 60)] + list(old)
+        rows = ({"toko": "SHOP", "tanggal": day, "orders_sku": orders} for day, orders in days)
+        return tuples(models.forecast_orders(frame(spark, SILVER, rows), FEBRUARY), "forecast_orders")
+
+    assert forecast() == [(100,)] * 7 != forecast((FEBRUARY - timedelta(50), 500))
+    assert np.allclose(forecast((date(1905, 7, 16), 500)), 100, rtol=0.05)
+
+
 def daily_orders(folder: str) -> dict[tuple[str, date], int]:
     sums = "SELECT toko, tanggal, coalesce(sum(orders_sku), 0) FROM silver_ads WHERE toko <> '' GROUP BY 1, 2"
     return {(shop, day): orders for shop, day, orders in connect(folder).sql(sums).fetchall()}
@@ -87,9 +117,8 @@ def test_every_known_shop_gets_a_week_of_forecasts(spark, folder):
     assert all(0 <= forecast < math.inf for *_, forecast in forecasts)
 
 
-def test_the_forecast_beats_repeating_last_week(spark, data_root):
-    folder = str(data_root / "sf0.1")
-    orders, forecasts = daily_orders(folder), tuples(analytics.shop_orders_forecast(spark, folder))
+def test_the_forecast_beats_repeating_last_week(spark, large_folder):
+    orders, forecasts = daily_orders(large_folder), tuples(analytics.shop_orders_forecast(spark, large_folder))
     error = sum(abs(actual - forecast) for _, _, actual, forecast in forecasts)
     repeated = sum(abs(actual - orders.get((shop, day - timedelta(7)), 0)) for shop, day, actual, _ in forecasts)
     assert error < repeated
