@@ -2,7 +2,7 @@
 
 Deleting or inserting cells in a sheet moves the rest of the row. Such a row still shows the report's
 pattern of dates, identifiers, text, numbers and percentages, only displaced from some column on. Each
-distinct pattern is tried against every small slide. Where several restore it equally well, the row's own
+distinct pattern is tried against every possible slide. Where several restore it equally well, the row's own
 arithmetic decides: its rates must follow from its counts and money.
 """
 
@@ -40,7 +40,7 @@ _FITTING_KINDS = {
 }
 
 
-def propose_realignments(triaged: DataFrame, max_shift: int = 3) -> DataFrame:
+def propose_realignments(triaged: DataFrame) -> DataFrame:
     """One row per bad row that looks slid, with the report cells as they would be with the slide undone.
 
     - `shift`, `first_column`: how far the cells had moved, to the right if positive, and from where on
@@ -51,7 +51,7 @@ def propose_realignments(triaged: DataFrame, max_shift: int = 3) -> DataFrame:
     tags = ("row_id", "source_id", "sheet_name")
     bad = error_rows(triaged).select(*tags, F.array(*REPORT_COLUMNS).alias("cells"))
     bad = materialize(bad.withColumn("kinds", F.transform("cells", _kind)), "bad-rows")
-    slid = lookup(bad, _best_slides(bad.select("kinds").distinct(), max_shift), ["kinds"], "inner")
+    slid = lookup(bad, _best_slides(bad.select("kinds").distinct()), ["kinds"], "inner")
 
     candidates = slid.withColumns({"discarded_cells": _discarded("cells"), "cells": _realigned("cells")}).selectExpr(
         *tags, "shift", "start", "discarded_cells", *(f"cells[{i}] AS {name}" for i, name in enumerate(REPORT_COLUMNS))
@@ -81,9 +81,9 @@ def _kind(cell: Column) -> Column:
     return kind.otherwise("text")
 
 
-def _best_slides(patterns: DataFrame, max_shift: int) -> DataFrame:
+def _best_slides(patterns: DataFrame) -> DataFrame:
     """Per pattern the slides that leave the fewest faults, if that is under half of those it has."""
-    shifts = [shift for shift in range(-max_shift, max_shift + 1) if shift]
+    shifts = [shift for shift in range(1 - _WIDTH, _WIDTH) if shift]
     slides = (
         patterns.withColumn("faults_as_typed", _misfits(F.col("kinds")))
         .where("faults_as_typed > 0")

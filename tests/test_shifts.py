@@ -11,14 +11,14 @@ CELLS = [REPORT[name] for name in REPORT_COLUMNS]
 
 
 def as_row(cells: list) -> dict:
-    return sheet_row(**dict(zip(REPORT_COLUMNS, [*cells, "", "", ""])))
+    return sheet_row(**dict(zip(REPORT_COLUMNS, [*cells, *[""] * len(CELLS)])))
 
 
 def test_slides_are_undone(spark):
     at, width = REPORT_COLUMNS.index, len(CELLS)
     deletions = [(at("jenis_otorisasi"), 1), (at("status"), 2), (at("waktu_posting"), 1), (at("tanggal"), 1)]
-    deletions += [(at("biaya"), 1), (at("pesanan_sku"), 1), (at("pendapatan_kotor"), 1)]
-    insertions = [(at("jenis_otorisasi"), 1), (at("status"), 3), (at("id_video"), 2)]
+    deletions += [(at("biaya"), 1), (at("pesanan_sku"), 1), (at("pendapatan_kotor"), 1), (at("id_video"), 5)]
+    insertions = [(at("jenis_otorisasi"), 1), (at("status"), 3), (at("id_video"), 2), (at("status"), 5)]
     slid = [CELLS[:start] + CELLS[start + size :] for start, size in deletions]
     slid += [CELLS[:start] + [""] * size + CELLS[start:] for start, size in insertions]
 
