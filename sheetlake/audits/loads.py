@@ -95,20 +95,30 @@ def future_dates(days: DataFrame, today: date) -> DataFrame:
 
 
 def run_audit(bronze: DataFrame) -> DataFrame:
-    """What each past run added. Full reloads show as few `new_keys`, retries as `repeated_rows`."""
-    keyed = bronze.withColumn("ad_key", ad_key())
-    runs = keyed.groupBy("run_id").agg(
+    """What each past run added. Full reloads show as few `new_keys`, retries as `repeated_rows`.
+
+    Bronze is read once and reduced by run and ad key. Rows that share a hash share their key, so the distinct
+    hashes of a run's keys add up to its own.
+    """
+    keys = bronze.groupBy(ad_key().alias("ad_key"), "run_id").agg(
         F.min("snapshot_ts").alias("snapshot_ts"),
         F.count("*").alias("n_rows"),
-        (F.count("*") - F.count_distinct("row_hash_raw")).alias("repeated_rows"),
+        F.count_distinct("row_hash_raw").alias("n_hashes"),
+        F.collect_set("source_id").alias("sources"),
+    )
+    is_new = F.row_number().over(Window.partitionBy("ad_key").orderBy("snapshot_ts", "run_id")) == 1
+    by_source = keys.withColumn("is_new", is_new).select("*", F.posexplode_outer("sources").alias("nth", "source_id"))
+    once = F.ifnull("nth", F.lit(0)) == 0
+    return by_source.groupBy("run_id").agg(
+        F.min("snapshot_ts").alias("snapshot_ts"),
+        F.sum(F.when(once, F.col("n_rows"))).alias("n_rows"),
+        F.sum(F.when(once, F.col("n_rows") - F.col("n_hashes"))).alias("repeated_rows"),
         F.count_distinct("source_id").alias("n_sources"),
-        F.min("tanggal").cast("date").alias("first_date"),
-        F.max("tanggal").cast("date").alias("last_date"),
-        F.count_distinct("ad_key").alias("n_keys"),
+        F.min("ad_key.tanggal").alias("first_date"),
+        F.max("ad_key.tanggal").alias("last_date"),
+        F.count_if(once).alias("n_keys"),
+        F.count_if(once & F.col("is_new")).alias("new_keys"),
     )
-    firsts = keyed.groupBy("ad_key").agg(F.min(F.struct("snapshot_ts", "run_id")).alias("first"))
-    introduced = firsts.groupBy("first.run_id").agg(F.count("*").alias("new_keys"))
-    return runs.join(introduced, "run_id", "left").fillna({"new_keys": 0})
 
 
 def layer_reconciliation(valid: DataFrame, bronze: DataFrame, silver: DataFrame) -> DataFrame:

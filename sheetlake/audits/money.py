@@ -9,6 +9,7 @@ from sheetlake.functions.numbers import ratio
 from sheetlake.operators.bronze import keys_per_shop_day
 from sheetlake.operators.relational import lookup
 from sheetlake.operators.scaling import normalise_rules
+from sheetlake.sources.scratch import materialize
 
 _RULE = ("toko", "start_date", "end_date", "scale_factor")
 
@@ -27,6 +28,7 @@ def scaling_rule_audit(rules: DataFrame, bronze: DataFrame) -> DataFrame:
     with the same factor, the rule itself among them, are counted likewise and taken off.
     """
     distinct = normalise_rules(rules).groupBy(*_RULE, "factor", "usable").agg(F.count("*").alias("copies"))
+    distinct = materialize(distinct, "rules")
     usable = distinct.where("usable").withColumn("weight", F.lit(1))
     shop_days = keys_per_shop_day(bronze).selectExpr(
         "toko", "tanggal AS start_date", "tanggal AS end_date", "n_keys AS weight"
