@@ -49,6 +49,21 @@ def run_counts(lake: Lake, run: Run, sources: DataFrame, registry: DataFrame) ->
     return per_source.where("wanted > 0").drop("wanted")
 
 
+def tab_report(lake: Lake, run: Run, tabs: DataFrame) -> DataFrame:
+    """Add to each tab how many of its rows a run quarantined, loaded and got into silver, and the first bad one."""
+    bad = lake.quarantine.read(run).groupBy("sheet_name")
+    bad = bad.agg(F.count("*").alias("quarantined_rows"), F.min("row_no").alias("first_bad_row"))
+    load, silver = lake.loads.read(run), lake.silver
+    merged = silver.read_periods(silver.periods_of(load)).where(F.col("run_id") == run.id)
+    loaded = (
+        load.join(merged.selectExpr("row_hash_raw", "true AS in_silver").distinct(), "row_hash_raw", "left")
+        .groupBy("sheet_name")
+        .agg(F.count("*").alias("loaded_rows"), F.count("in_silver").alias("silver_rows"))
+    )
+    counted = tabs.join(bad, "sheet_name", "left").join(loaded, "sheet_name", "left")
+    return counted.fillna(0, ["quarantined_rows", "loaded_rows", "silver_rows"])
+
+
 def validated_per_day(valid: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Per tab and report day, how many cleaned valid rows and how many quarantined ones are stored."""
 

@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sheetlake import queries, schemas
-from sheetlake.plans import daily, silver, upkeep
+from sheetlake.plans import daily, exports, silver, upkeep
 from sheetlake.plans.lake import BY_ROW_ID, BY_TAB_AND_ROW, Lake
 from sheetlake.runs import Run, as_utc
 from sheetlake.session import get_session
-from sheetlake.sources.grid_files import read_downloaded_grids
 from sheetlake.sources.state_documents import read_manifest_document, read_watermark_document
 from sheetlake.sources.tables import PeriodTable
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+_EXPORTS = ("bronze", "silver", "set_aside", "watermarks", "manifest", "fixes", "quarantine", "tab_reports")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
@@ -39,8 +40,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     registry = _read(spark, options.registry, schemas.REGISTRY)
     rules = _read(spark, options.rules, schemas.SCALING_RULES)
     if options.tabs:
-        lake, grids = _lake(spark, options, BY_TAB_AND_ROW), read_downloaded_grids(spark, options.tabs, run.time)
-        daily.run_daily_on_grids(lake, run, grids, registry, rules, incremental=options.incremental)
+        lake = _lake(spark, options, BY_TAB_AND_ROW)
+        daily.run_daily_on_downloads(lake, run, options.tabs, registry, rules, incremental=options.incremental)
     else:
         lake, sheet_rows = _lake(spark, options), _read(spark, options.sheet_rows, schemas.SHEET_ROWS)
         daily.run_daily(lake, run, sheet_rows, registry, rules, incremental=options.incremental)
@@ -50,7 +51,8 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge bronze into silver without loading anything."""
     lake, rules = _lake(spark, options), _read(spark, options.rules, schemas.SCALING_RULES)
     modes = {"incremental": options.incremental, "null_safe": options.null_safe, "strict": options.strict}
-    silver.merge_into_silver(lake, lake.bronze.read(), rules, **modes)
+    bronze = silver.unmerged_bronze(lake) if options.incremental else lake.bronze.read()
+    silver.merge_into_silver(lake, bronze, rules, **modes)
 
 
 def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -86,9 +88,20 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append an older deployment's per-run Parquet files to bronze."""
+    upkeep.import_archive(_lake(spark, options), options.archive)
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append one run's load to a table in Spark's catalog, exactly once."""
+    print(f"{exports.publish_run(_lake(spark, options), options.run_key, options.table)} rows added.")
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Hand one of the lake's tables to other tools, as plain Parquet or as a table in Spark's catalog."""
-    rows = getattr(_lake(spark, options), options.name).read()
+    lake = _lake(spark, options)
+    rows = exports.quarantine_digest(lake) if options.name == "quarantine" else getattr(lake, options.name).read()
     if options.table:
         rows.write.saveAsTable(options.table, mode="append" if options.append else "error")
     else:
@@ -177,8 +190,14 @@ def _parser() -> argparse.ArgumentParser:
             "--silver-grain", choices=PeriodTable.GRAINS, help="folders of a new silver table (default: day)"
         )
 
+    add("import", _import, "--lake").add_argument("--archive", required=True, help="folder of the old files")
+
+    publish = add("publish", _publish, "--lake")
+    publish.add_argument("--run-key", required=True, help="the run's hour in UTC, as yyyyMMddHH")
+    publish.add_argument("--table", required=True, help="catalog table, created if it is missing")
+
     export = add("export", _export, "--lake", "--out")
-    export.add_argument("name", choices=("bronze", "silver", "set_aside", "watermarks", "manifest", "fixes"))
+    export.add_argument("name", choices=_EXPORTS)
     export.add_argument("--table", help="create this catalog table instead")
     export.add_argument("--append", action="store_true", help="add to the catalog table if it exists")
 

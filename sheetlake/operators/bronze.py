@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sheetlake.functions.dates import day_of, moment, parse_timestamp
 from sheetlake.functions.keys import ad_key, newest_first, raw_row_hash
 from sheetlake.functions.numbers import round_half_even
+from sheetlake.operators import validation
 from sheetlake.operators.recovery import with_recovered
 from sheetlake.operators.relational import first_per_key
 from sheetlake.operators.watermarks import is_past_watermark, with_watermark
@@ -17,17 +18,23 @@ from sheetlake.runs import Run
 from sheetlake.schemas import BRONZE_COLUMNS, KEY_COLUMNS, WHOLE_NUMBER_COLUMNS
 
 
-def route_rows(valid: DataFrame, state: DataFrame, fixes: DataFrame) -> DataFrame:
+def route_rows(rows: DataFrame, state: DataFrame, fixes: DataFrame, timestamp: str = "tanggal") -> DataFrame:
     """Add each row's `last_processed_date` and its `load_path`.
 
     Rows of repaired days are 'recovered' whatever the watermark says, other rows past the watermark are
     'regular', and the rest have no path and are not loaded.
     """
-    marked = with_recovered(with_watermark(valid, state), fixes)
-    path = F.when(F.col("recovered"), "recovered").when(is_past_watermark(), "regular")
+    marked = with_recovered(with_watermark(rows, state), fixes, timestamp)
+    path = F.when(F.col("recovered"), "recovered").when(is_past_watermark(timestamp), "regular")
     return marked.withColumn("load_path", path).drop("recovered")
 
 
+def admitted_rows(sheet_rows: DataFrame, state: DataFrame, fixes: DataFrame) -> DataFrame:
+    """The valid rows that have a load path. They are routed by date first, so no other row's cells are parsed."""
+    routed = route_rows(validation.with_report_ts(sheet_rows), state, fixes, "report_ts")
+    return validation.valid_rows(validation.triage(routed.where(F.col("load_path").isNotNull())))
+
+
 def first_copies(valid: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add `row_hash_raw` and keep the first of the rows that share it, even across tabs."""
     return first_per_key(valid.withColumn("row_hash_raw", raw_row_hash()), ["row_hash_raw"], order)
@@ -50,9 +57,8 @@ def as_snapshots(hashed: DataFrame, run: Run, keep: Sequence[str] = ()) -> DataF
     return hashed.withColumns(_bronze_types() | stamps).select(*keep, *BRONZE_COLUMNS)
 
 
-def load_rows(routed: DataFrame, run: Run, position: Sequence[str] = ("row_id",)) -> DataFrame:
+def load_rows(admitted: DataFrame, run: Run, position: Sequence[str] = ("row_id",)) -> DataFrame:
     """The bronze rows of a run. Among copies, regular beats recovered, then the first by `position`."""
-    admitted = routed.where(F.col("load_path").isNotNull())
     kept = first_copies(admitted, [F.col("load_path") == "recovered", *position])
     return as_snapshots(kept, run, [*position, "load_path"])
 

@@ -33,8 +33,8 @@ def _can_match() -> Column:
     return all_of(F.col(name).isNotNull() for name in ("tanggal", "toko", "id_campaign", "id_produk"))
 
 
-def with_action(source: DataFrame, target: DataFrame, *, null_safe: bool = False) -> DataFrame:
-    """Add each source row's `action`: 'insert', 'update' if any matching row differs, or 'unchanged'.
+def with_stored_hashes(source: DataFrame, target: DataFrame, *, null_safe: bool = False) -> DataFrame:
+    """Add the least and the greatest content hash among the target rows that match each source row.
 
     Only the target's keys and hashes are read, and they are reduced to one row per key before the join.
     """
@@ -44,13 +44,14 @@ def with_action(source: DataFrame, target: DataFrame, *, null_safe: bool = False
         .groupBy("ad_key")
         .agg(F.min("row_hash_clean").alias("least_hash"), F.max("row_hash_clean").alias("greatest_hash"))
     )
+    return source.join(stored, "ad_key", "left")
+
+
+def action() -> Column:
+    """For a silver row `with_stored_hashes`: 'insert', 'update' if any matching row differs, or 'unchanged'."""
     least, greatest, offered = F.col("least_hash"), F.col("greatest_hash"), F.col("row_hash_clean")
-    action = (
-        F.when(least.isNull(), "insert")
-        .when((least == offered) & (greatest == offered), "unchanged")
-        .otherwise("update")
-    )
-    return source.join(stored, "ad_key", "left").withColumn("action", action).drop("least_hash", "greatest_hash")
+    is_unchanged = (least == offered) & (greatest == offered)
+    return F.when(least.isNull(), "insert").when(is_unchanged, "unchanged").otherwise("update")
 
 
 def _with_incoming(target: DataFrame, source: DataFrame, columns: tuple[str, ...], how: str) -> DataFrame:

@@ -67,14 +67,14 @@ def next_manifest(
     return fresh.select(*MANIFEST.names).unionByName(unproven.select(*MANIFEST.names))
 
 
-def with_error_date(valid: DataFrame) -> DataFrame:
-    return valid.withColumn("error_date", day_label(day_of("tanggal")))
+def with_error_date(valid: DataFrame, timestamp: str = "tanggal") -> DataFrame:
+    return valid.withColumn("error_date", day_label(day_of(timestamp)))
 
 
-def with_recovered(valid: DataFrame, fixes: DataFrame) -> DataFrame:
+def with_recovered(valid: DataFrame, fixes: DataFrame, timestamp: str = "tanggal") -> DataFrame:
     """Add `recovered`: whether the row belongs to a tab day with a fix record."""
     repaired = fixes.select(*TAB_DAY, F.lit(True).alias("recovered"))
-    marked = lookup(with_error_date(valid), repaired, TAB_DAY)
+    marked = lookup(with_error_date(valid, timestamp), repaired, TAB_DAY)
     return marked.withColumn("recovered", F.col("recovered").isNotNull()).drop("error_date")
 
 

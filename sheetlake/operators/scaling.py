@@ -82,12 +82,16 @@ def scaling_periods(rules: DataFrame) -> DataFrame:
 def with_scale_factor(rows: DataFrame, periods: DataFrame) -> DataFrame:
     """Add `scale_factor`, `problem` and `n_rules` to rows with a canonical `toko` and a date `tanggal`.
 
-    The factor is 1 where no rule applies and null where there is a problem.
+    The factor is 1 where no rule applies and null where there is a problem. The month of the year is part
+    of the join key, so that a large shop's rows spread; a period is listed for twelve months at most.
     """
     covers = F.col("tanggal").between(F.col("first_day"), F.col("last_day"))
-    covered = lookup(rows, periods, ["toko"], where=covers).drop("first_day", "last_day")
+    within_a_year = F.least("last_day", F.add_months("first_day", 11))
+    months = F.sequence(F.trunc("first_day", "month"), within_a_year, F.expr("INTERVAL 1 MONTH"))
+    monthly = periods.withColumn("_month", F.explode(months)).withColumn("_month", F.month("_month"))
+    covered = lookup(rows.withColumn("_month", F.month("tanggal")), monthly, ["toko", "_month"], where=covers)
     factor = F.when(F.col("problem").isNull(), F.ifnull("scale_factor", F.lit(1)))
-    return covered.withColumn("scale_factor", factor)
+    return covered.withColumn("scale_factor", factor).drop("first_day", "last_day", "_month")
 
 
 @cache

@@ -10,6 +10,7 @@ from sheetlake.functions.dates import day_of, moment
 from sheetlake.functions.keys import clean_row_hash
 from sheetlake.functions.numbers import parse_any_percent, parse_dot_percent, parse_plain_ratio
 from sheetlake.functions.text import canonical
+from sheetlake.operators import merge
 from sheetlake.operators.bronze import distinct_keys, newest_snapshots
 from sheetlake.operators.projections import with_column_groups
 from sheetlake.operators.scaling import scale_money
@@ -31,16 +32,25 @@ def _canonical_labels() -> dict[str, Column]:
     return {"tanggal": day_of("tanggal"), **{name: canonical(name) for name in LABEL_COLUMNS}}
 
 
-def silver_candidates(bronze: DataFrame, periods: DataFrame) -> DataFrame:
-    """One silver row per ad key, with its `ad_key` and the scaling `problem` that bars it, if any."""
-    newest = with_column_groups(newest_snapshots(bronze), _canonical_labels()).withColumnsRenamed(COUNTS)
-    typed = with_column_groups(scale_money(newest, periods), parsed_rates(), {"row_hash_clean": clean_row_hash()})
-    return typed.select("ad_key", *SILVER_COLUMNS, "problem")
+def _as_silver(newest: DataFrame, periods: DataFrame) -> DataFrame:
+    """Add silver's columns to the newest snapshots, and the scaling `problem` that bars one, if any."""
+    labelled = with_column_groups(newest, _canonical_labels()).withColumnsRenamed(COUNTS)
+    return with_column_groups(scale_money(labelled, periods), parsed_rates(), {"row_hash_clean": clean_row_hash()})
 
 
 def silver_source(bronze: DataFrame, periods: DataFrame) -> DataFrame:
     """The rows that a merge offers to silver, with `ad_key`. Keys with a scaling problem are set aside."""
-    return silver_candidates(bronze, periods).where(F.col("problem").isNull()).drop("problem")
+    return _as_silver(newest_snapshots(bronze), periods).where("problem IS NULL").select("ad_key", *SILVER_COLUMNS)
+
+
+def silver_changes(bronze: DataFrame, periods: DataFrame, target: DataFrame, *, null_safe: bool = False) -> DataFrame:
+    """The rows whose `action` in a merge is 'insert', 'update', or 'set_aside' for a scaling `problem`.
+
+    The stored hashes are fetched first, while the newest snapshots are still partitioned by key.
+    """
+    compared = _as_silver(merge.with_stored_hashes(newest_snapshots(bronze), target, null_safe=null_safe), periods)
+    action = F.when(F.col("problem").isNotNull(), "set_aside").otherwise(merge.action())
+    return compared.select(*SILVER_COLUMNS, "problem", action.alias("action")).where("action != 'unchanged'")
 
 
 def silver_as_of(bronze: DataFrame, periods: DataFrame, known_before: datetime) -> DataFrame:

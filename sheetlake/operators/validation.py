@@ -11,6 +11,7 @@ from sheetlake.functions.dates import day_of, parse_timestamp
 from sheetlake.functions.numbers import parse_number, total
 from sheetlake.functions.text import SPACE, or_empty
 from sheetlake.operators.projections import computed_once, with_column_groups
+from sheetlake.operators.relational import screen
 from sheetlake.schemas import NUMBER_COLUMNS, PERCENT_COLUMNS, REPORT_COLUMNS
 
 CHECKED_COLUMNS = (*NUMBER_COLUMNS, *PERCENT_COLUMNS)
@@ -62,6 +63,11 @@ def _cell_checks() -> dict[str, Column]:
     return {"report_ts": parse_timestamp(F.col("tanggal")), "corrupt_mask": _corrupt_mask()}
 
 
+def with_report_ts(rows: DataFrame) -> DataFrame:
+    """Parse only the report date of raw rows, so that those of the wrong days can go before `triage`."""
+    return computed_once(rows, report_ts=_cell_checks()["report_ts"])
+
+
 def triage(rows: DataFrame) -> DataFrame:
     """Check each raw row on its own. The cells stay as typed, and these columns are added:
 
@@ -71,8 +77,9 @@ def triage(rows: DataFrame) -> DataFrame:
     - `corrupt_mask`: the number and percent columns whose cell is corrupt
 
     A blank row has no date, so it is told from an error last. A query for valid rows then never needs
-    that test, nor the label columns that it reads.
+    that test, nor the label columns that it reads. Rows that come `with_report_ts` keep it.
     """
+    checks = {name: check for name, check in _cell_checks().items() if name not in rows.columns}
     keyed, blank = F.col("has_key"), F.col("is_blank")
     corrupt, undated = F.col("corrupt_mask") != 0, F.col("report_ts").isNull()
     outcome = (
@@ -80,7 +87,7 @@ def triage(rows: DataFrame) -> DataFrame:
     )
     reason = F.concat_ws("|", F.when(corrupt, "numeric_mixed"), F.when(undated, "date_unparsable"))
     verdict = {"outcome": outcome, "error_reason": F.when(keyed & (corrupt | undated) & ~blank, reason)}
-    return computed_once(rows.withColumns(_emptiness()), **_cell_checks()).withColumns(verdict).drop(*_emptiness())
+    return computed_once(rows.withColumns(_emptiness()), **checks).withColumns(verdict).drop(*_emptiness())
 
 
 @cache
@@ -145,6 +152,14 @@ def tab_days(triaged: DataFrame) -> DataFrame:
     return days.withColumn("error_date", day_label(F.col("report_date")))
 
 
+def rows_of_faulty_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Of raw rows, at least those whose entry in `tab_days` has an error. Nothing is shuffled."""
+    day_hash = F.xxhash64("sheet_name", "source_id", "report_date")
+    dated = with_report_ts(rows).withColumn("report_date", day_of("report_ts")).withColumn("day_hash", day_hash)
+    faulty = days.where("n_error > 0").select(day_hash.alias("day_hash"))
+    return screen(dated, faulty, "day_hash").drop("report_date", "day_hash")
+
+
 def error_groups(days: DataFrame) -> DataFrame:
     """The tab days that have bad rows, with their number and the columns at fault."""
     return days.where("n_error > 0").select(

@@ -13,18 +13,23 @@ from enum import Enum, auto
 
 from pyspark.sql import DataFrame
 
+from sheetlake.audits.fetches import ingest_report
+from sheetlake.audits.outputs import tab_report
 from sheetlake.operators.grids import stack_rows
 from sheetlake.plans.intake import Intake, Load
 from sheetlake.plans.journal import Journal, PreparedRun
 from sheetlake.plans.lake import Lake
-from sheetlake.plans.silver import merge_into_silver
+from sheetlake.plans.silver import merge_into_silver, unmerged_bronze
 from sheetlake.runs import Run
 from sheetlake.session import side_by_side
+from sheetlake.sources.grid_files import read_downloaded_grids
 from sheetlake.sources.scratch import Scratch
 from sheetlake.sources.tables import Batch
 
 log = logging.getLogger(__name__)
 
+_WRITER = "daily run"
+
 
 class Step(Enum):
     """The points after which a run can be told to stop."""
@@ -42,6 +47,7 @@ def run_daily(
     rules: DataFrame | None,
     *,
     incremental: bool = False,
+    tabs: DataFrame | None = None,
     stop_after: Step | None = None,
 ) -> PreparedRun:
     """Do one run, or finish the one that has this run's key. Without scaling `rules` silver is skipped.
@@ -50,13 +56,15 @@ def run_daily(
     stay as they are. An earlier run that was left unfinished is finished first.
 
     All of bronze is merged, so that edited rules reach old days too. With `incremental` only the new
-    snapshots are, and a run's cost follows the day's load instead of the whole history.
+    snapshots are, and only the days of silver that they touch are read.
+
+    Given `tabs`, the `ingest_report` of the fetch, the run stores a report per tab in `lake.tab_reports`.
     """
 
     def merge(run_key: str) -> None:
         if rules is not None:
-            batch = Batch("daily run", run_key)
-            merge_into_silver(lake, lake.bronze.read(), rules, incremental=incremental, batch=batch)
+            bronze = unmerged_bronze(lake) if incremental else lake.bronze.read()
+            merge_into_silver(lake, bronze, rules, incremental=incremental, batch=Batch(_WRITER, run_key))
 
     journal = Journal(lake)
     for earlier_key in journal.unfinished():
@@ -64,7 +72,7 @@ def run_daily(
             _publish(lake, journal, journal.find(earlier_key), merge, None)
 
     if journal.find(run.key) is None:
-        journal.record(_prepare(lake, journal, run, sheet_rows, registry))
+        journal.record(_prepare(lake, journal, run, sheet_rows, registry, tabs))
     prepared = journal.find(run.key)
     if run.key not in journal.unfinished():
         log.info("Run %s has already finished.", run.key)
@@ -78,23 +86,26 @@ def run_daily_on_grids(
 ) -> PreparedRun:
     """`run_daily` on one grid per tab, for a lake whose rows are positioned by tab and row.
 
-    The stacked rows are stored first, so that the run's passes do not parse the grids' files again.
+    Grids and stacked rows are stored first, so that the run's passes do not parse any files again.
     """
     with Scratch(lake.spark) as scratch:
+        grids = scratch.keep(grids)
         sheet_rows = scratch.keep(stack_rows(grids, registry))
-        _warn_of_silent_tabs(sheet_rows, registry)
-        return run_daily(lake, run, sheet_rows, registry, rules, incremental=incremental)
+        tabs = ingest_report(grids, registry)
+        return run_daily(lake, run, sheet_rows, registry, rules, incremental=incremental, tabs=tabs)
 
 
-def _warn_of_silent_tabs(sheet_rows: DataFrame, registry: DataFrame) -> None:
-    """A missing file or a misplaced header makes no bad rows, so nothing else would point it out."""
-    read = sheet_rows.where("id_campaign IS NOT NULL").select("sheet_name").distinct()
-    n_silent, example = registry.join(read, "sheet_name", "left_anti").selectExpr("count(*)", "min(sheet_name)").first()
-    if n_silent:
-        log.warning("%d registered tabs, such as %r, gave no rows under a campaign id column.", n_silent, example)
+def run_daily_on_downloads(
+    lake: Lake, run: Run, folder: str, registry: DataFrame, rules: DataFrame | None, *, incremental: bool = False
+) -> PreparedRun:
+    """`run_daily_on_grids` on a folder with one `<tab>.csv` per tab, as a spreadsheet saves them."""
+    grids = read_downloaded_grids(lake.spark, folder, registry, run.time)
+    return run_daily_on_grids(lake, run, grids, registry, rules, incremental=incremental)
 
 
-def _prepare(lake: Lake, journal: Journal, run: Run, sheet_rows: DataFrame, registry: DataFrame) -> PreparedRun:
+def _prepare(
+    lake: Lake, journal: Journal, run: Run, sheet_rows: DataFrame, registry: DataFrame, tabs: DataFrame | None
+) -> PreparedRun:
     with Intake(lake, run, sheet_rows) as intake:
         load, report = Load(intake, registry), intake.report
         manifest, watermarks, loaded_rows, *_ = side_by_side(
@@ -104,6 +115,7 @@ def _prepare(lake: Lake, journal: Journal, run: Run, sheet_rows: DataFrame, regi
             load.write_files,
             intake.write_quarantine,
             lambda: journal.hold_fixes(run, intake.fixes) if load.has_recovered_rows else None,
+            lambda: journal.hold_tabs(run, tabs) if tabs is not None else None,
         )
     return PreparedRun(run, report, intake.recovery_counts, loaded_rows, manifest, watermarks)
 
@@ -114,7 +126,7 @@ def _publish(
     run = prepared.run
     log.info("Run %s has %d rows for bronze.", run.key, prepared.loaded_rows)
     if prepared.loaded_rows:
-        lake.append_load(run)
+        lake.append_load(run, Batch(_WRITER, run.key))
     if stop_after is Step.BRONZE:
         return
 
@@ -129,4 +141,16 @@ def _publish(
         lake.manifest.publish(prepared.manifest)
     if prepared.watermarks:
         lake.watermarks.publish(prepared.watermarks)
+    if (tabs := journal.held_tabs(run)) is not None:
+        lake.tab_reports.write(run, tab_report(lake, run, tabs), any_rows=True)
+        _warn_of_silent_tabs(lake, run)
     journal.finish(run)
+
+
+def _warn_of_silent_tabs(lake: Lake, run: Run) -> None:
+    """A missing file or a misplaced header makes no bad rows, so only the tab report shows it."""
+    silent = lake.tab_reports.read(run).where("n_rows = 0 OR array_contains(missing_columns, 'id_campaign')")
+    n_silent, example = silent.selectExpr("count(*)", "min(sheet_name)").first()
+    if n_silent:
+        message = "%d registered tabs, such as %r, gave no rows under a campaign id column. See %s."
+        log.warning(message, n_silent, example, lake.tab_reports.path_of(run))

@@ -11,7 +11,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame
 
 from sheetlake.operators import recovery, validation, watermarks
-from sheetlake.operators.bronze import load_rows, route_rows
+from sheetlake.operators.bronze import admitted_rows, load_rows
 from sheetlake.plans.lake import Lake
 from sheetlake.runs import Run
 from sheetlake.session import side_by_side
@@ -27,6 +27,7 @@ class Intake:
     def __init__(self, lake: Lake, run: Run, sheet_rows: DataFrame):
         self.lake = lake
         self.run = run
+        self.sheet_rows = sheet_rows
         self.scratch = Scratch(lake.spark)
         self._triaged = validation.triage(sheet_rows)
 
@@ -68,8 +69,9 @@ class Intake:
         return recovery.fix_records(self._reviewed_entries, self.run.time)
 
     def write_quarantine(self) -> None:
-        bad_rows = validation.error_rows(self._triaged)
-        self.lake.quarantine.write(self.run, bad_rows, any_rows=self.report["has_errors"])
+        suspects = validation.rows_of_faulty_days(self.sheet_rows, self.tab_days)
+        bad_rows = validation.error_rows(validation.triage(suspects))
+        self.lake.put_in_quarantine(self.run, bad_rows, any_rows=self.report["has_errors"])
 
     def draft_manifest(self) -> Draft | None:
         """Write the next manifest. None if there is no manifest yet and nothing to record."""
@@ -106,8 +108,8 @@ class Load:
 
     def write_files(self) -> int:
         """Write the run's bronze rows to `lake.loads`, from where `lake.append_load` takes them; count them."""
-        loads, routed = self._lake.loads, route_rows(self._intake.valid_rows, self._state, self._fixes)
-        loads.write(self._run, load_rows(routed, self._run, self._lake.position), any_rows=self.has_rows)
+        loads, admitted = self._lake.loads, admitted_rows(self._intake.sheet_rows, self._state, self._fixes)
+        loads.write(self._run, load_rows(admitted, self._run, self._lake.position), any_rows=self.has_rows)
         return loads.read(self._run).count() if self.has_rows else 0
 
     def draft_watermarks(self) -> Draft:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from sheetlake.plans.lake import Lake
 from sheetlake.runs import Run
-from sheetlake.schemas import FIX_RECORDS
+from sheetlake.schemas import FIX_RECORDS, TAB_COUNTS, TAB_REPORTS
 from sheetlake.sources import files
 from sheetlake.sources.tables import Draft
 
@@ -39,6 +39,16 @@ class Journal:
     def held_fixes(self, run: Run) -> DataFrame:
         return self._spark.read.schema(FIX_RECORDS).parquet(f"{self._path}/held_fixes/{run.id}")
 
+    def hold_tabs(self, run: Run, tabs: DataFrame) -> None:
+        """Keep what a run read from each tab until it is known what became of those rows."""
+        tabs.write.parquet(f"{self._path}/held_tabs/{run.id}", mode="overwrite")
+
+    def held_tabs(self, run: Run) -> DataFrame | None:
+        path = f"{self._path}/held_tabs/{run.id}"
+        if not files.exists(self._spark, path):
+            return None
+        return self._spark.read.schema(TAB_REPORTS).parquet(path).drop(*TAB_COUNTS)
+
     def record(self, prepared: PreparedRun) -> None:
         files.create_json(self._spark, f"{self._path}/prepared/{prepared.run.key}.json", asdict(prepared))
 
@@ -51,6 +61,10 @@ class Journal:
         drafts = {name: stored[name] and Draft(*stored[name]) for name in ("manifest", "watermarks")}
         return PreparedRun(**stored | drafts | {"run": run})
 
+    def last(self) -> PreparedRun | None:
+        names = files.list_names(self._spark, f"{self._path}/prepared")
+        return self.find(max(name.removesuffix(".json") for name in names)) if names else None
+
     def finish(self, run: Run) -> None:
         files.create_json(self._spark, f"{self._path}/finished/{run.key}.json", {"run_id": run.id})
 

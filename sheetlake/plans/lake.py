@@ -4,13 +4,14 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
 from sheetlake import schemas
+from sheetlake.functions.dates import moment
 from sheetlake.runs import Run
 from sheetlake.session import side_by_side
 from sheetlake.sources.run_folders import RunFolders
-from sheetlake.sources.tables import BronzeTable, PeriodTable, StateTable, StoredTable
+from sheetlake.sources.tables import Batch, BronzeTable, PeriodTable, StateTable, StoredTable
 
 # The two ways in which raw rows say where they stand: numbered throughout, or by tab and row.
 BY_ROW_ID = ("row_id",)
@@ -43,7 +44,12 @@ class Lake:
     @property
     def quarantine(self) -> RunFolders:
         schema = self._positioned("source_id", "sheet_name", *schemas.REPORT_COLUMNS, "error_reason")
-        return RunFolders(self.spark, f"{self.root}/quarantine", schema)
+        return RunFolders(self.spark, f"{self.root}/quarantine", schema.add("seen_at", TimestampNTZType()))
+
+    @property
+    def tab_reports(self) -> RunFolders:
+        """Per run on grids and registered tab: what was read, unreadable, extra, quarantined and loaded."""
+        return RunFolders(self.spark, f"{self.root}/tab_reports", schemas.TAB_REPORTS)
 
     @property
     def silver(self) -> PeriodTable:
@@ -51,7 +57,7 @@ class Lake:
 
     @property
     def set_aside(self) -> StoredTable:
-        """The ad keys that the last merge left out for a conflicting or zero scale factor."""
+        """The ad keys that merges have left out for a conflicting or zero scale factor."""
         return StoredTable(self.spark, f"{self.root}/set_aside", schemas.SET_ASIDE)
 
     @property
@@ -68,9 +74,12 @@ class Lake:
     def fixes(self) -> RunFolders:
         return RunFolders(self.spark, f"{self.root}/state/fixes", schemas.FIX_RECORDS, "json")
 
-    def append_load(self, run: Run) -> None:
+    def put_in_quarantine(self, run: Run, bad_rows: DataFrame, *, any_rows: bool | None = None) -> None:
+        self.quarantine.write(run, bad_rows.withColumn("seen_at", moment(run.time)), any_rows=any_rows)
+
+    def append_load(self, run: Run, batch: Batch | None = None) -> None:
         """Append the files that a run wrote to `loads` to the bronze table."""
-        self.bronze.append_folder(self.loads.path_of(run))
+        self.bronze.append_folder(self.loads.path_of(run), batch)
 
     def unused_folders(self) -> list[str]:
         """The folders that no table needs any more. Removing them is left to the lake's owner."""

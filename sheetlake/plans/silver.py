@@ -2,19 +2,22 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetlake.functions.dates import moment
-from sheetlake.functions.keys import ad_key
+from sheetlake.functions.keys import ad_key, stored_key
 from sheetlake.functions.numbers import total
 from sheetlake.operators import merge, restatement
 from sheetlake.operators.bronze import keys_per_shop_day
 from sheetlake.operators.scaling import scaling_periods, with_scale_factor
-from sheetlake.operators.silver import silver_candidates
+from sheetlake.operators.silver import silver_changes
 from sheetlake.plans.lake import Lake
-from sheetlake.schemas import KEY_COLUMNS, SILVER_COLUMNS
+from sheetlake.schemas import KEY_COLUMNS
 from sheetlake.session import side_by_side
 from sheetlake.sources.scratch import materialize
 from sheetlake.sources.tables import Batch, PeriodTable, Written
@@ -51,62 +54,79 @@ def merge_into_silver(
 ) -> MergeReport:
     """Upsert the newest, rescaled snapshots of `bronze` into the lake's silver table.
 
-    The changed keys are found first, from silver's key and hash columns alone. Only periods with an
-    update are then rewritten; new keys are just added. Keys set aside are listed in `lake.set_aside`.
+    Only the days of silver that `bronze` touches are read, and of those only keys and hashes. A day is
+    rewritten if it changes; if none does, no version is published. Keys set aside go to `lake.set_aside`.
 
     - `incremental`: take only snapshots newer than any in silver. Edited rules then miss older keys.
-    - `null_safe`: let null key values match each other, and reduce repeated keys to their newest row.
+    - `null_safe`: let null key values match each other, and reduce repeated keys on all days to their newest row.
     - `strict`: raise `MergeRefusedError` before any write instead of setting keys aside.
     - `batch`: do nothing if this batch was merged already. Null keys would be inserted again otherwise.
     """
     silver, periods = lake.silver, scaling_periods(rules)
     if silver.has_applied(batch):
         return MergeReport()
-    target = silver.read()
-    if incremental:
-        bronze = _newer_than(bronze, target)
+    mark = silver.mark if silver.folders else datetime.min
+    if incremental and silver.folders:
+        mark = mark or _summary(Written(silver.folders, silver.read())).newest
+        bronze = bronze.where(F.col("snapshot_ts") > moment(mark))
     if strict:
         reasons = materialize(scaling_problems(bronze, periods), "scaling-problems")
         if not reasons.isEmpty():
             raise MergeRefusedError(reasons)
 
-    compared = merge.with_action(silver_candidates(bronze, periods), target, null_safe=null_safe)
-    action = F.when(F.col("problem").isNotNull(), "set_aside").otherwise(F.col("action"))
-    changes = compared.select(*SILVER_COLUMNS, "problem", action.alias("action")).where("action != 'unchanged'")
-    inserts, updates, set_aside = silver.write_apart(changes, "action", ("insert", "update", "set_aside"))
-
-    def list_set_aside() -> int:
-        if set_aside.folders or lake.set_aside.exists():
-            lake.set_aside.overwrite(set_aside.rows)
-        return set_aside.count_rows()
-
-    report = MergeReport(*side_by_side(lake.spark, inserts.count_rows, updates.count_rows, list_set_aside))
-    _publish_changes(silver, inserts, updates, null_safe, batch)
+    target = silver.read_periods(silver.periods_of(bronze) if silver.folders else ())
+    changes = silver_changes(bronze, periods, target, null_safe=null_safe)
+    inserts, updates, set_aside = parts = silver.write_apart(changes, "action", ("insert", "update", "set_aside"))
+    inserted, updated, refused, _ = side_by_side(
+        lake.spark, *(partial(_summary, part) for part in parts), partial(_list_set_aside, lake, set_aside, bronze)
+    )
+    _publish_changes(silver, inserts, updates, null_safe, batch, mark and max(mark, inserted.newest, updated.newest))
+    report = MergeReport(inserted.n_rows, updated.n_rows, refused.n_rows)
     log.info("Merged into %s: %s.", silver.path, report)
     return report
 
 
-def _newer_than(bronze: DataFrame, target: DataFrame) -> DataFrame:
-    mark = target.agg(F.max("snapshot_ts")).first()[0]
-    if mark is None:
-        return bronze
-    newer = bronze.where(F.col("snapshot_ts") > moment(mark))
-    # This drops no further row, but Parquet can skip old loads by a date and not by a zone-free timestamp.
-    return newer.where(F.col("snapshot_date") >= newer.agg(F.min("snapshot_date")).first()[0])
+def unmerged_bronze(lake: Lake) -> DataFrame:
+    """For an incremental merge: the lake's bronze without the folders that silver is known to have seen."""
+    return lake.bronze.read_after(lake.silver.mark)
+
+
+class _Summary(NamedTuple):
+    n_rows: int
+    newest: datetime
+
+
+def _summary(written: Written) -> _Summary:
+    n_rows, newest = written.rows.agg(F.count("*"), F.max("snapshot_ts")).first() if written.folders else (0, None)
+    return _Summary(n_rows, newest or datetime.min)
+
+
+def _list_set_aside(lake: Lake, refused: Written, bronze: DataFrame) -> None:
+    """List the keys that this merge set aside, and keep the earlier entries whose keys it did not look at."""
+    table = lake.set_aside
+    listed = table.read().withColumn("ad_key", stored_key())
+    offered = bronze.select(ad_key().alias("ad_key"))
+    revisited = offered.join(listed, "ad_key", "left_semi").distinct()
+    if refused.folders or (table.exists() and not revisited.isEmpty()):
+        remaining = listed.join(revisited, "ad_key", "left_anti")
+        table.overwrite(remaining.to(table.schema).union(refused.rows.to(table.schema)))
 
 
 def _publish_changes(
-    silver: PeriodTable, inserts: Written, updates: Written, null_safe: bool, batch: Batch | None
+    silver: PeriodTable, inserts: Written, updates: Written, null_safe: bool, batch: Batch | None, mark: datetime | None
 ) -> None:
     periods = updates.periods
     if null_safe:
         periods |= silver.periods_of(merge.repeated_keys(silver.read()))
+    if not periods and not inserts.folders:
+        silver.create()
+        return
 
     rewritten = None
     if periods:
         stored = silver.read_periods(periods)
         rewritten = merge.apply_updates(merge.without_repeated_keys(stored) if null_safe else stored, updates.rows)
-    silver.replace_periods(periods, rewritten, batch, adding=inserts.folders)
+    silver.replace_periods(periods, rewritten, batch, inserts.folders, mark)
 
 
 def scaling_problems(bronze: DataFrame, periods: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Occasional jobs on bronze: backfilling days, compacting, and rebuilding it from archived fetches."""
+"""Occasional jobs on bronze: backfilling days, compacting, and filling it from archived loads or fetches."""
 
+from collections.abc import Iterator
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from sheetlake.plans.daily import run_daily
 from sheetlake.plans.journal import PreparedRun
 from sheetlake.plans.lake import Lake
 from sheetlake.runs import Run
+from sheetlake.sources.bronze_archive import read_archive
 from sheetlake.sources.scratch import Scratch
 
 
@@ -41,6 +43,15 @@ def compact_bronze(lake: Lake, cutoff: datetime) -> None:
     table.replace_with_compacted(bronze.compact(table.read(), cutoff))
 
 
+def import_archive(lake: Lake, folder: str) -> None:
+    """Append an older deployment's per-run files to bronze. They are only read, and no row is imported twice."""
+    table, snapshot = lake.bronze, ["run_id", "row_hash_raw"]
+    with Scratch(lake.spark) as scratch:
+        missing = read_archive(lake.spark, folder, scratch).join(table.read().select(*snapshot), snapshot, "left_anti")
+        if not missing.isEmpty():
+            table.append(missing)
+
+
 def replay_fetches(
     lake: Lake, grids: DataFrame, registry: DataFrame, rules: DataFrame | None = None
 ) -> list[PreparedRun]:
@@ -49,12 +60,21 @@ def replay_fetches(
     The lake's rows must be positioned by tab and row. Runs that it has already seen are skipped, and a
     further fetch within one hour gets a longer run key.
     """
-    done: list[PreparedRun] = []
     with Scratch(lake.spark) as scratch:
-        rows = scratch.keep(stack_rows(grids, registry), "fetched_at")
-        for (time,) in sorted(grids.select("fetched_at").distinct().collect()):
-            run = Run.at(time)
-            if done and done[-1].run.key.startswith(run.key):
-                run = Run.at(time, key_suffix=f"{time:-%M%S%f}")
-            done.append(run_daily(lake, run, rows.where(F.col("fetched_at") == moment(time)), registry, rules))
-    return done
+        return [run_daily(lake, run, rows, registry, rules) for run, rows in _each_fetch(grids, registry, scratch)]
+
+
+def quarantine_fetches(lake: Lake, grids: DataFrame, registry: DataFrame) -> None:
+    """Store the bad rows of each archived fetch as `replay_fetches` would, without loading anything."""
+    with Scratch(lake.spark) as scratch:
+        for run, rows in _each_fetch(grids, registry, scratch):
+            lake.put_in_quarantine(run, validation.error_rows(validation.triage(rows)))
+
+
+def _each_fetch(grids: DataFrame, registry: DataFrame, scratch: Scratch) -> Iterator[tuple[Run, DataFrame]]:
+    rows, last_hour = scratch.keep(stack_rows(grids, registry), "fetched_at"), None
+    for (time,) in sorted(grids.select("fetched_at").distinct().collect()):
+        hour = Run.at(time).key
+        run = Run.at(time, key_suffix=f"{time:-%M%S%f}" if hour == last_hour else "")
+        yield run, rows.where(F.col("fetched_at") == moment(time))
+        last_hour = hour

@@ -1,5 +1,6 @@
 """Queries that load, read, audit and tidy bronze."""
 
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetlake.analytics import history
 from sheetlake.audits import loads
 from sheetlake.functions import keys
-from sheetlake.plans import upkeep
+from sheetlake.plans import exports, upkeep
 from sheetlake.plans.intake import Intake, Load
+from sheetlake.plans.lake import Lake
 from sheetlake.queries.inputs import RUN_TIME, Inputs
 from sheetlake.runs import Run
 from sheetlake.schemas import BRONZE_COLUMNS
+from sheetlake.sources.scratch import work_folder
 
 
 def raw_row_hash(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,14 +26,27 @@ def bronze_load(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME)
     """Do only the load step of the daily run, and return the bronze rows that it wrote and appended."""
     inputs = Inputs(spark, folder)
     lake = inputs.new_lake("watermarks", "manifest")
-    with Intake(lake, Run.at(run_time), inputs["sheet_rows"]) as intake:
-        load = Load(intake, inputs["sheet_registry"])
-        load.write_files()
-    if load.has_rows:
-        lake.append_load(intake.run)
+    _load(lake, inputs, Run.at(run_time))
     return lake.loads.read().select("row_id", "load_path", *BRONZE_COLUMNS)
 
 
+def catalog_publish(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Load today's rows, publish them twice to a catalog copy of bronze, and return it to show that they came once."""
+    inputs, run, table = Inputs(spark, folder), Run.at(run_time), f"bronze_ads_{uuid.uuid4().hex}"
+    lake = inputs.new_lake("bronze", "watermarks", "manifest")
+    inputs["bronze_ads"].write.saveAsTable(table, "parquet", path=work_folder(spark, "catalog"))
+    _load(lake, inputs, run)
+    for _ in range(2):
+        exports.publish_run(lake, run.key, table)
+    return spark.table(table)
+
+
+def _load(lake: Lake, inputs: Inputs, run: Run) -> None:
+    with Intake(lake, run, inputs["sheet_rows"]) as intake:
+        if Load(intake, inputs["sheet_registry"]).write_files():
+            lake.append_load(run)
+
+
 def backfill_range(
     spark: SparkSession,
     folder: str,

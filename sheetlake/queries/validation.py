@@ -10,10 +10,13 @@ from sheetlake.functions.dates import parse_timestamp
 from sheetlake.functions.numbers import parse_number
 from sheetlake.operators import validation
 from sheetlake.operators.silver import parsed_rates
+from sheetlake.plans import exports, upkeep
 from sheetlake.plans.intake import validate_only
+from sheetlake.plans.lake import BY_TAB_AND_ROW
 from sheetlake.queries.inputs import RUN_TIME, Inputs
 from sheetlake.runs import Run
 from sheetlake.schemas import DATE_COLUMNS, NUMBER_COLUMNS
+from sheetlake.sources.scratch import work_folder
 
 
 def parse_numbers(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +62,7 @@ def validate_and_quarantine(spark: SparkSession, folder: str, run_time: datetime
     inputs = Inputs(spark, folder)
     lake = inputs.new_lake()
     validate_only(lake, Run.at(run_time), inputs["sheet_rows"])
-    return lake.quarantine.read()
+    return lake.quarantine.read().drop("seen_at")
 
 
 def tab_day_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,6 +102,14 @@ def frequent_bad_values(spark: SparkSession, folder: str) -> DataFrame:
     return cells.frequent_bad_values(corrupt_cells(spark, folder))
 
 
+def quarantine_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine each archived fetch, and export every bad row once for its owner, with its faults and its age."""
+    inputs = Inputs(spark, folder)
+    lake, grids = inputs.new_lake(position=BY_TAB_AND_ROW), inputs["sheet_grids"]
+    upkeep.quarantine_fetches(lake, grids, inputs["sheet_registry"])
+    return exports.export_quarantine(lake, work_folder(spark, "quarantine"), grids)
+
+
 def quarantine_review_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A small, repeatable draw from each tab's bad rows, for when the quarantine is too large to read."""
     return cells.review_sample(Inputs(spark, folder).triaged)

@@ -158,3 +158,11 @@ SILVER = schema_of(
 )
 
 SET_ASIDE = schema_of((*KEY_COLUMNS, "problem"), tanggal=DateType())
+
+TAB_COUNTS = ("quarantined_rows", "first_bad_row", "loaded_rows", "silver_rows")
+TAB_REPORTS = schema_of(
+    ("sheet_name", "source_id", "fetched_at", "state", "n_rows", "missing_columns", "extra_columns", *TAB_COUNTS),
+    fetched_at=TimestampNTZType(),
+    **dict.fromkeys(("n_rows", *TAB_COUNTS), LongType()),
+    **dict.fromkeys(("missing_columns", "extra_columns"), ArrayType(StringType())),
+)

@@ -8,13 +8,14 @@ written here. A file whose cells hold line breaks cannot be split, so exports cu
 import uuid
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetlake.functions.dates import moment
-from sheetlake.functions.text import or_empty
-from sheetlake.schemas import SHEET_GRIDS, schema_of
+from sheetlake.operators.relational import lookup
+from sheetlake.schemas import schema_of
 from sheetlake.sources import files
+from sheetlake.sources.csv_records import read_records
 
 ROWS_PER_PAGE = 100_000
 
@@ -47,7 +48,9 @@ def export_grids(grids: DataFrame, folder: str, rows_per_page: int = ROWS_PER_PA
 def read_exported_grids(spark: SparkSession, folder: str, tabs: DataFrame, fetched_at: datetime) -> DataFrame:
     """Read back the exported grids of the tabs that `tabs`, usually the registry, names."""
     cells = _cell_names(files.read_json(spark, f"{folder}/_export.json")["width"])
-    lines = _read_lines(spark, folder, ["row_no", *cells, "tab", "page"], lineSep="\n")
+    reader = spark.read.schema(schema_of(["row_no", *cells, "tab", "page"])).options(**_DIALECT)
+    # With a null mark that no cell holds, only an unquoted empty field is null and "" stays ''.
+    lines = reader.csv(folder, multiLine=True, nullValue=uuid.uuid4().hex, lineSep="\n")
     labels = tabs.select("sheet_name", _tab_label().alias("tab"))
     return lines.join(labels, "tab").select(
         "sheet_name",
@@ -57,34 +60,22 @@ def read_exported_grids(spark: SparkSession, folder: str, tabs: DataFrame, fetch
     )
 
 
-def read_downloaded_grids(spark: SparkSession, folder: str, fetched_at: datetime, width: int = 64) -> DataFrame:
-    """Read a folder of `<tab>.csv` files, numbering the rows of each. Blank cells are ''.
+def read_downloaded_grids(spark: SparkSession, folder: str, tabs: DataFrame, fetched_at: datetime) -> DataFrame:
+    """Read a folder of `<tab>.csv` files of any width and length. Every record counts, an empty line too.
 
-    Spark would take a file's width from its first line, a short title. So `width` columns are read,
-    and a file with more fails the job instead of losing cells. A blank row must keep its commas, as
-    spreadsheets save it, because an empty line is not counted.
+    A tab that `tabs`, usually the registry, names may also be saved under its `file_stem`.
     """
-    cells = _cell_names(width)
-    lines = _read_lines(spark, folder, cells, pathGlobFilter="*.csv", maxColumns=width).select(
-        F.col("_metadata.file_name").alias("file"),
-        F.monotonically_increasing_id().alias("line"),
-        F.array(*(or_empty(name) for name in cells)).alias("cells"),
+    records = read_records(spark, folder).withColumn("stem", F.regexp_replace("file", r"\.csv\z", ""))
+    renamed = tabs.select("sheet_name", file_stem().alias("stem")).where("stem != sheet_name")
+    return lookup(records, renamed, ["stem"]).select(
+        F.coalesce("sheet_name", "stem").alias("sheet_name"), moment(fetched_at).alias("fetched_at"), "row_no", "cells"
     )
-    # Spark reports file names percent-encoded, but leaves '+', which decoding would turn into a space.
-    stem = F.replace(F.regexp_replace("file", r"\.csv\z", ""), F.lit("+"), F.lit("%2B"))
-    return lines.withColumns(
-        {
-            "sheet_name": F.url_decode(stem),
-            "fetched_at": moment(fetched_at),
-            "row_no": F.row_number().over(Window.partitionBy("file").orderBy("line")).cast("bigint"),
-        }
-    ).select(*SHEET_GRIDS.names)
-
-
-def _read_lines(spark: SparkSession, folder: str, columns: list[str], **options: object) -> DataFrame:
-    # With a null mark that no cell holds, only an unquoted empty field is null and "" stays ''.
-    reader = spark.read.schema(schema_of(columns)).options(**_DIALECT, **options)
-    return reader.csv(folder, multiLine=True, nullValue=uuid.uuid4().hex)
+
+
+def file_stem() -> Column:
+    """A name for a tab's download that every file system takes and Spark does not hide: its own, where possible."""
+    is_plain = F.col("sheet_name").rlike(r"\A[A-Za-z0-9][\w .-]{0,99}\z")
+    return F.when(is_plain, F.col("sheet_name")).otherwise(F.concat(F.lit("tab-"), _tab_label()))
 
 
 def _cell_names(width: int) -> list[str]:

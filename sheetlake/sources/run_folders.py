@@ -16,12 +16,10 @@ class RunFolders:
         self.schema = StructType(list(schema)).add("load_date", StringType()).add("run_key", StringType())
         self.file_format = file_format
 
-    @staticmethod
-    def folder_of(run: Run) -> str:
-        return f"load_date={run.load_date}/run_key={run.key}"
-
-    def path_of(self, run: Run) -> str:
-        return f"{self.path}/{self.folder_of(run)}"
+    def path_of(self, run: Run | str) -> str:
+        """The folder of a run, which may be given by its key alone, since that begins with the load date."""
+        key = run if isinstance(run, str) else run.key
+        return f"{self.path}/load_date={key[:8]}/run_key={key}"
 
     def write(self, run: Run, rows: DataFrame, *, any_rows: bool | None = None) -> None:
         """Store the run's rows in place of those from an earlier attempt at the same run.
@@ -33,7 +31,7 @@ class RunFolders:
         if any_rows or files.exists(self.spark, self.path_of(run)):
             rows.write.mode("overwrite").format(self.file_format).save(self.path_of(run))
 
-    def read(self, run: Run | None = None) -> DataFrame:
+    def read(self, run: Run | str | None = None) -> DataFrame:
         """The rows of one run or of all, with their load_date and run_key."""
         path = self.path if run is None else self.path_of(run)
         if not files.exists(self.spark, path):

@@ -9,14 +9,16 @@ that fails leaves only a folder that no version names.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheetlake.functions.dates import day_of
+from sheetlake.functions.dates import day_of, moment
 from sheetlake.schemas import BRONZE
 from sheetlake.sources import files
 
@@ -43,10 +45,7 @@ class Written(NamedTuple):
 
     @property
     def periods(self) -> set[str]:
-        return {_partition_of(folder)[1] for folder in self.folders}
-
-    def count_rows(self) -> int:
-        return self.rows.count() if self.folders else 0
+        return set(map(_period_of, self.folders))
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -58,7 +57,10 @@ class StateShapeError(ValueError):
 
 
 class StoredTable:
-    """A table as it stood when it was opened, plus the changes made through this object."""
+    """A table as it stood when it was opened, plus the changes made through this object.
+
+    A change may store a `mark`: the newest snapshot time in the table, which saves scanning for it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
@@ -68,6 +70,7 @@ class StoredTable:
         newest = files.read_json(spark, version_file) if version_file else {}
         self.version: int = newest.get("version", 0)
         self.folders: list[str] = newest.get("folders", [])
+        self.mark: datetime | None = datetime.fromisoformat(newest["mark"]) if newest.get("mark") else None
         self._last_batches: dict[str, str] = newest.get("last_batches", {})
 
     def exists(self) -> bool:
@@ -138,20 +141,21 @@ class StoredTable:
     def _new_folder(self, kind: str = "data") -> str:
         return f"{kind}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
 
-    def _publish(self, folders: list[str], batch: Batch | None) -> None:
+    def _publish(self, folders: list[str], batch: Batch | None, mark: datetime | None = None) -> None:
         version = self.version + 1
         last_batches = self._last_batches | ({batch.writer: batch.id} if batch else {})
         content = {
             "version": version,
             "schema": self.schema.simpleString(),
             "last_batches": last_batches,
+            "mark": mark,
             "folders": folders,
         }
         try:
             files.create_json(self.spark, f"{self.path}/_versions/{version:08d}.json", content)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} changed while this job was running.") from error
-        self.version, self.folders, self._last_batches = version, folders, last_batches
+        self.version, self.folders, self.mark, self._last_batches = version, folders, mark, last_batches
 
 
 class StateTable(StoredTable):
@@ -175,21 +179,36 @@ class StateTable(StoredTable):
 
 
 class BronzeTable(StoredTable):
-    """The append-only snapshots: the load folders of past runs, on top of the last compaction."""
+    """The append-only snapshots: the load folders of past runs, on top of adopted or compacted ones.
+
+    Load folders are named by their date, so the `mark` covers only the others.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, BRONZE)
 
-    def read(self) -> DataFrame:
-        compacted = [folder for folder in self.folders if folder.startswith("compacted/")]
-        loads = self._read_folders([folder for folder in self.folders if folder not in compacted])
-        return loads.unionByName(self._read_folders(compacted)) if compacted else loads
+    def read_after(self, time: datetime | None) -> DataFrame:
+        """The snapshots taken after a moment, or all without one. Folders known to be older are not opened."""
+        if time is None:
+            return self.read()
 
-    def append_folder(self, path: str) -> None:
-        """Append the rows that a run wrote under the table's path, without copying them; once only."""
-        folder = path.removeprefix(f"{self.path}/")
-        if folder not in self.folders:
-            self._publish([*self.folders, folder], None)
+        def may_be_newer(folder: str) -> bool:
+            if folder.startswith("loads/"):
+                return folder >= f"loads/load_date={time:%Y%m%d}"
+            return self.mark is None or self.mark > time
+
+        return self._read_folders(list(filter(may_be_newer, self.folders))).where(F.col("snapshot_ts") > moment(time))
+
+    def append_folder(self, path: str, batch: Batch | None = None) -> None:
+        """Append the rows that a run wrote under the table's path, without copying them; once only.
+
+        A compaction forgets the folder but not the batch, so a job that may be resumed must name one.
+        """
+        if not self.has_folder(path) and not self.has_applied(batch):
+            self._publish([*self.folders, path.removeprefix(f"{self.path}/")], batch, self.mark or self._find_mark())
+
+    def has_folder(self, path: str) -> bool:
+        return path.removeprefix(f"{self.path}/") in self.folders
 
     def replace_with_compacted(self, rows: DataFrame) -> None:
         """Swap the whole table for the given rows, in folders by snapshot_date."""
@@ -198,12 +217,21 @@ class BronzeTable(StoredTable):
         by_date.write.partitionBy("snapshot_date").parquet(f"{self.path}/{folder}")
         self._publish([folder], None)
 
+    def _find_mark(self) -> datetime | None:
+        undated = [folder for folder in self.folders if not folder.startswith("loads/")]
+        return self._read_folders(undated).agg(F.max("snapshot_ts")).first()[0] if undated else None
+
+    def _read_folders(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        compacted = [folder for folder in folders if folder.startswith("compacted/")]
+        flat = super()._read_folders([folder for folder in folders if folder not in compacted], schema)
+        return flat.unionByName(super()._read_folders(compacted, schema)) if compacted else flat
+
 
 class PeriodTable(StoredTable):
-    """A table in folders by the day or month of a date column, so that a change rewrites little.
+    """A table with one folder per day or month of a date column, so that a change reads and rewrites little.
 
-    Months suit a table so small that a day would not fill a file. The grain of an existing table is the
-    one it was written with.
+    The calendar thus bounds the list of folders. Months suit a table so small that a day would not fill a
+    file. The grain of an existing table is the one it was written with.
     """
 
     GRAINS = ("day", "month")
@@ -227,7 +255,17 @@ class PeriodTable(StoredTable):
         return {period for (period,) in rows.select(self._period()).distinct().collect()}
 
     def read_periods(self, periods: Collection[str]) -> DataFrame:
-        return self._read_folders([folder for folder in self.folders if _partition_of(folder)[1] in periods])
+        return self._read_folders([folder for folder in self.folders if _period_of(folder) in periods])
+
+    def read_between(self, first_day: date, last_day: date) -> DataFrame:
+        """The rows of a range of days, both ends included. No other folder is opened."""
+        first_period = first_day if self.grain == "day" else first_day.replace(day=1)
+        folders = [folder for folder in self.folders if str(first_period) <= _period_of(folder) <= str(last_day)]
+        return self._read_folders(folders).where(day_of(self.date_column).between(first_day, last_day))
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        if not self.has_applied(batch):
+            self.replace_periods((), None, batch, adding=self._write_folders(rows))
 
     def replace_periods(
         self,
@@ -235,11 +273,21 @@ class PeriodTable(StoredTable):
         rows: DataFrame | None,
         batch: Batch | None = None,
         adding: Sequence[str] = (),
+        mark: datetime | None = None,
     ) -> None:
-        """Drop what is stored for `periods`, and add `rows` and the already written folders `adding`."""
-        if not self.has_applied(batch):
-            kept = [folder for folder in self.folders if _partition_of(folder)[1] not in periods]
-            self._publish([*kept, *adding, *([] if rows is None else self._write_folders(rows))], batch)
+        """Put `rows` in place of what is stored for `periods`, and add the already written folders `adding`.
+
+        An added folder stays where it lies if it is all that its period has. Otherwise the period is rewritten.
+        """
+        if self.has_applied(batch):
+            return
+        folders = [*(folder for folder in self.folders if _period_of(folder) not in periods), *adding]
+        n_parts = Counter([*map(_period_of, folders), *periods])
+        if joining := [folder for folder in folders if n_parts[_period_of(folder)] > 1]:
+            joined = self._read_folders(joining)
+            rows = joined if rows is None else joined.unionByName(rows.to(self.schema))
+        whole = [folder for folder in folders if n_parts[_period_of(folder)] == 1]
+        self._publish(whole + ([] if rows is None else self._write_folders(rows)), batch, mark)
 
     def write_apart(self, rows: DataFrame, by: str, values: Sequence[str]) -> list[Written]:
         """Write rows in one pass, in the table's layout but apart by the given values of a column.
@@ -274,3 +322,7 @@ def _version_of(folder: str) -> int:
 def _partition_of(folder: str) -> tuple[str, str]:
     name, _, value = folder.rpartition("/")[2].partition("=")
     return name, value
+
+
+def _period_of(folder: str) -> str:
+    return _partition_of(folder)[1]

@@ -11,34 +11,36 @@ from sheetlake.operators import bronze, grids, validation
 from sheetlake.operators.relational import lookup
 from sheetlake.operators.watermarks import new_rows
 from sheetlake.runs import Run
-from sheetlake.sources.tables import Batch, PeriodTable, StoredTable
+from sheetlake.sources.tables import Batch, PeriodTable
 from sheetlake.streaming.arrivals import Schedule
 
 _LAYOUTS = StructType([*schemas.REGISTRY, schemas.SHEET_GRIDS["fetched_at"]]).add("names", ArrayType(StringType()))
 _NUMBERED_BRONZE = StructType([schemas.SHEET_ROWS["row_id"], *schemas.BRONZE])
 
 
-def stacked_rows_table(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/rows", schemas.STACKED_ROWS)
+def stacked_rows_table(spark: SparkSession, folder: str) -> PeriodTable:
+    return PeriodTable(spark, f"{folder}/rows", schemas.STACKED_ROWS, "fetched_at")
 
 
 def start_grid_ingest(arrivals: DataFrame, schedule: Schedule, registry: DataFrame, folder: str) -> StreamingQuery:
     """Append the data rows of arriving grids to `stacked_rows_table`, each named by its own grid's header.
 
     Headers are remembered, and rows that come before theirs wait in a table for as long as it takes.
+    All three are kept by day of fetch, and a batch touches only its own days.
     """
     spark = arrivals.sparkSession
 
     def ingest(arrived: DataFrame, batch: Batch) -> None:
-        layouts = StoredTable(spark, f"{folder}/layouts", _LAYOUTS)
-        waiting = StoredTable(spark, f"{folder}/waiting", schemas.SHEET_GRIDS)
+        layouts = PeriodTable(spark, f"{folder}/layouts", _LAYOUTS, "fetched_at")
+        waiting = PeriodTable(spark, f"{folder}/waiting", schemas.SHEET_GRIDS, "fetched_at")
+        days = waiting.periods_of(arrived)
         layouts.append(grids.layouts(arrived, registry), batch)
-        known = layouts.read()
+        known = layouts.read_periods(days)
         registered = lookup(grids.data_rows(arrived), registry.select("sheet_name"), ["sheet_name"], "left_semi")
-        rows = waiting.read().unionByName(registered)
+        rows = waiting.read_periods(days).unionByName(registered)
         # The waiting rows are replaced last, so a repeated batch still finds those it started with.
         stacked_rows_table(spark, folder).append(grids.align(rows, known), batch)
-        waiting.overwrite(lookup(rows, known.select(*grids.GRID), grids.GRID, "left_anti"), batch)
+        waiting.replace_periods(days, lookup(rows, known.select(*grids.GRID), grids.GRID, "left_anti"), batch)
 
     return schedule.for_each_batch(arrivals, "grid_ingest", ingest)
 

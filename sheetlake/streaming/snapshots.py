@@ -36,7 +36,7 @@ _HOURLY_LOADS = schema_of(
 
 
 def _keep_newest(table: PeriodTable, periods: set[str], offered: DataFrame, batch: Batch) -> None:
-    """Upsert rows of the given periods. Only a period in which a stored row gives way is rewritten."""
+    """Upsert rows of the given periods. Only a period that changes is rewritten."""
     if table.has_applied(batch):
         return
     changes = merge.newer_than_stored(offered, table.read_periods(periods))

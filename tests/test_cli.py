@@ -6,8 +6,9 @@ import json
 import pytest
 
 from sheetlake import cli
+from sheetlake.plans.journal import Journal
 from sheetlake.plans.lake import BY_TAB_AND_ROW, Lake
-from sheetlake.schemas import SHEET_GRIDS
+from sheetlake.schemas import SHEET_GRIDS, TAB_COUNTS
 from tests.comparing import tuples
 from tests.samples import REPORT, frame, grid, sheet_row, sheet_rows
 
@@ -32,7 +33,7 @@ def test_a_lake_from_start_to_upkeep(spark, tmp_path, sheetlake, registry_file,
     tabs.mkdir()
     reports = [REPORT, REPORT | {"tanggal": "1/3/25"}, REPORT | {"biaya": "#REF!"}]
     with open(tabs / "tab.csv", "w", newline="") as file:
-        csv.writer(file).writerows([["A title", ""], ["", ""], list(REPORT), *(row.values() for row in reports)])
+        csv.writer(file).writerows([["A title"], [], [*REPORT, "Note"], *(row.values() for row in reports)])
     rules.write_text(RULES_HEADER + "shop,2025-01-01,,10\n")
     state.write_text(json.dumps({"sheets": [{"sheet_name": "tab", "last_processed_date": "2025-03-02"}]}))
     lake = Lake(spark, str(tmp_path / "lake"), BY_TAB_AND_ROW)
@@ -43,6 +44,14 @@ def test_a_lake_from_start_to_upkeep(spark, tmp_path, sheetlake, registry_file,
     assert tuples(lake.silver.read(), "spend") == [(120,)] and lake.silver.grain == "month"
     assert tuples(lake.quarantine.read(), "sheet_name", "row_no") == [("tab", 6)]
     assert "such as 'not downloaded', gave no rows" in caplog.text
+    report = tuples(lake.tab_reports.read(), "sheet_name", "state", "n_rows", "extra_columns", *TAB_COUNTS)
+    assert report == [
+        ("not downloaded", "never_fetched", 0, [], 0, None, 0, 0),
+        ("tab", "read", 3, ["note"], 1, 6, 1, 1),
+    ]
+    sheetlake("export", *on_lake, "quarantine", "--out", tmp_path / "faults")
+    faults = spark.read.parquet(str(tmp_path / "faults"))
+    assert tuples(faults, "row_no", "biaya", "still_there") == [(6, "#REF!", True)]
 
     rules.write_text(RULES_HEADER + "shop,2025-01-01,,0\n")
     assert sheetlake("merge", *on_lake, "--rules", rules, "--strict") == 1
@@ -63,11 +72,15 @@ def test_a_lake_from_start_to_upkeep(spark, tmp_path, sheetlake, registry_file,
     for mode in ([], ["--append"]):
         sheetlake("export", *on_lake, "silver", "--table", "reports.ads", *mode)
     assert spark.table("reports.ads").count() == 4
+    for _ in range(2):
+        sheetlake("publish", *on_lake, "--run-key", Journal(lake).last().run.key, "--table", "reports.loads")
+    assert spark.table("reports.loads").count() == 1
 
     capsys.readouterr()
     sheetlake("unused", *on_lake)
-    first_silver, adopted_state = capsys.readouterr().out.splitlines()
-    assert first_silver.startswith(f"{lake.silver.path}/data/00000001-")
+    *old_silver, adopted_state = capsys.readouterr().out.splitlines()
+    assert [path.rpartition("-")[0] for path in old_silver] == [f"{lake.silver.path}/data/{n:08}" for n in (1, 2, 3)]
+    assert not any(folder in path for folder in old_silver for path in lake.silver.read().inputFiles())
     assert adopted_state.startswith(f"{lake.watermarks.path}/data/00000001-")
 
 

@@ -1,14 +1,16 @@
 """Grids and their files. All cells are made up."""
 
 import csv
+import random
 from datetime import datetime
+from io import StringIO
 
 import pytest
 
 from sheetlake.operators import grids
 from sheetlake.plans.ingest import ingest_grids
 from sheetlake.schemas import SHEET_GRIDS
-from sheetlake.sources.grid_files import export_grids, read_downloaded_grids, read_exported_grids
+from sheetlake.sources.grid_files import export_grids, file_stem, read_downloaded_grids, read_exported_grids
 from tests.comparing import tuples
 from tests.samples import frame, grid, registry
 
@@ -56,23 +58,36 @@ def test_exported_grids_come_back_unchanged(spark, tmp_path):
     assert len(list(folder.glob("tab=plain-*/page=*"))) == 3
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_downloaded_tabs_are_numbered_by_row(spark, tmp_path, line_end):
-    table = [["A title"], ["", ""], ["Toko", "Biaya"], *([cell, "1"] for cell in DIFFICULT_CELLS if "\r" not in cell)]
-    for name in ("shop a+b 100%", "other"):
-        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
-            csv.writer(file, lineterminator=line_end).writerows(table)
+@pytest.mark.parametrize(("line_end", "block_bytes"), [("\n", "128m"), ("\r\n", "128m"), ("\r\n", "150")])
+def test_downloaded_tabs_are_numbered_by_row(spark, tmp_path, configure, line_end, block_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+    choose = random.Random(1)
+    table = [["A title"], [], ["Toko", "Biaya"], *([cell, "1"] for cell in DIFFICULT_CELLS), list(map(str, range(100)))]
+    table += [choose.choices([*DIFFICULT_CELLS[:-1], "a,\n" * 70], k=choose.randint(0, 4)) for _ in range(100)]
+    contents = {"other": table[:9], "shop a+b 100%": table}
+    for name, rows in contents.items():
+        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file, lineterminator=line_end).writerows(rows)
     (tmp_path / "notes.txt").write_text("not a tab")
 
-    read = read_downloaded_grids(spark, str(tmp_path), FETCHED_AT, width=3)
-    expected = [(number, [*row, "", ""][:3]) for number, row in enumerate(table, 1)]
+    read = read_downloaded_grids(spark, str(tmp_path), registry(spark), FETCHED_AT)
     assert tuples(read, "sheet_name", "row_no", "cells") == [
-        (name, *row) for name in ("other", "shop a+b 100%") for row in expected
+        (name, number, row or [""]) for name, rows in contents.items() for number, row in enumerate(rows, 1)
     ]
 
 
-def test_a_download_that_is_too_wide_fails_instead_of_losing_cells(spark, tmp_path):
-    (tmp_path / "tab.csv").write_text("a,b,c\n")
-    assert tuples(read_downloaded_grids(spark, str(tmp_path), FETCHED_AT, width=3), "cells") == [(["a", "b", "c"],)]
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_downloaded_grids(spark, str(tmp_path), FETCHED_AT, width=2).collect()
+def test_stray_quotes_are_read_as_python_reads_them(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "40"})
+    content = "".join(random.Random(2).choices('"",a\n', k=2000)) + "end"
+    (tmp_path / "tab.csv").write_text(content)
+    read = read_downloaded_grids(spark, str(tmp_path), registry(spark), FETCHED_AT)
+    expected = [(number, row or [""]) for number, row in enumerate(csv.reader(StringIO(content)), 1)]
+    assert tuples(read, "row_no", "cells") == expected
+
+
+def test_a_tab_whose_name_is_no_file_name_is_found_by_its_stem(spark, tmp_path):
+    tabs = registry(spark, "", ".hidden", "_x", "a/b:c", "plain name")
+    for name, stem in tabs.select("sheet_name", file_stem()).collect():
+        (tmp_path / f"{stem}.csv").write_text(f"{name}\n")
+    read = read_downloaded_grids(spark, str(tmp_path), tabs, FETCHED_AT)
+    assert tuples(read, "sheet_name", "cells") == [(name, [name]) for (name,) in tuples(tabs, "sheet_name")]

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetlake.analytics.history import snapshot_history
+from sheetlake.operators.bronze import admitted_rows
 from sheetlake.operators.relational import lookup, running_totals
+from sheetlake.operators.silver import silver_changes
 from sheetlake.queries import by_name, sql
 from sheetlake.queries.inputs import Inputs
 from sheetlake.schemas import AMOUNT
+from sheetlake.sources.scratch import materialize
 from tests.comparing import assert_equals_sql, connect, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -80,6 +83,26 @@ def test_superseded_snapshots_are_dropped_before_the_only_shuffle(spark, ordinar
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_a_merge_shuffles_each_side_by_key_once_and_never_by_shop_alone(spark, ordinary_folder, configure, plan_of):
+    configure(NO_BROADCAST)
+    inputs = Inputs(spark, ordinary_folder)
+    plan = plan_of(silver_changes(inputs["bronze_ads"], materialize(inputs.periods, "periods"), inputs["silver_ads"]))
+    shuffles = re.findall("Exchange hashpartitioning.*", plan)
+    assert len(shuffles) == 4 and [sum(name in keys for keys in shuffles) for name in ("ad_key", "_month")] == [2, 2]
+
+
+def test_a_load_parses_only_the_date_of_the_rows_that_it_does_not_take(spark, ordinary_folder, plan_of):
+    inputs = Inputs(spark, ordinary_folder)
+    plan = plan_of(admitted_rows(inputs["sheet_rows"], inputs.stored_watermarks, inputs.repaired_days))
+    after_routing, before_routing = plan.split("Join", 1)
+    assert re.search(r"\(biaya#", after_routing) and not re.search(r"\(biaya#", before_routing)
+
+
+def test_the_run_audit_reads_bronze_once(spark, ordinary_folder, plan_of):
+    plan = plan_of(by_name()["run_audit"](spark, ordinary_folder))
+    assert plan.count("FileScan") == 1 and "Expand" not in plan
+
+
 @pytest.mark.parametrize("name", ["incremental_filter", "raw_row_hash", "shop_daily_kpis", "layer_reconciliation"])
 def test_titles_are_not_read_unless_they_are_needed(spark, ordinary_folder, plan_of, name):
     scans = re.findall("ReadSchema: .*", plan_of(by_name()[name](spark, ordinary_folder)))

@@ -13,7 +13,14 @@ from sheetlake.operators.bronze import latest_snapshot
 from sheetlake.operators.scaling import scaling_periods
 from sheetlake.operators.silver import silver_source
 from sheetlake.plans import upkeep
-from sheetlake.plans.silver import MergeRefusedError, MergeReport, merge_into_silver, restate_silver, verify_merge
+from sheetlake.plans.silver import (
+    MergeRefusedError,
+    MergeReport,
+    first_rows,
+    merge_into_silver,
+    restate_silver,
+    verify_merge,
+)
 from sheetlake.queries.silver import silver_as_of
 from sheetlake.schemas import SILVER_COLUMNS
 from tests.comparing import assert_equals_sql, store_results, tuples, with_results
@@ -55,7 +62,7 @@ def test_only_changed_content_is_updated_and_only_its_period_rewritten(spark, la
     [january] = [folder for folder in lake.silver.folders if folder.endswith("day=2025-01-10")]
 
     reloaded, revised = snapshot("2025-03-09", tanggal=JANUARY), snapshot("2025-03-09", id_video="", biaya=7)
-    added = snapshot("2025-03-09", tanggal=JANUARY, id_video="new")
+    added = snapshot("2025-03-09", id_video="new")
     report = merge_into_silver(lake, bronze_of(spark, reloaded, revised, added), rules)
     assert report == MergeReport(inserted=1, updated=1)
     assert tuples(lake.silver.read(), "id_video", "spend", "run_id") == [
@@ -67,6 +74,42 @@ def test_only_changed_content_is_updated_and_only_its_period_rewritten(spark, la
     assert january in lake.silver.folders
 
 
+def test_ten_merges_leave_one_folder_per_day(spark, lake):
+    for number in range(10):
+        snapshots = snapshot(biaya=number), snapshot(toko=None), snapshot(tanggal=JANUARY, id_video=str(number))
+        merge_into_silver(lake, bronze_of(spark, *snapshots), rules_of(spark))
+    assert len(lake.silver.folders) == 2 and lake.silver.read().count() == 21
+    assert lake.silver.read_between(date(2025, 1, 10), date(2025, 3, 3)).count() == 10
+
+
+def test_a_null_safe_merge_repairs_days_that_its_source_does_not_touch(spark, lake):
+    rules = rules_of(spark)
+    repeated = silver_of(bronze_of(spark, snapshot(tanggal=JANUARY, toko=None)), rules)
+    lake.adopt(silver=repeated.union(repeated))
+    merge_into_silver(lake, bronze_of(spark, snapshot()), rules, null_safe=True)
+    assert tuples(lake.silver.read(), "toko") == [(None,), ("SHOP",)]
+
+
+def test_an_incremental_merge_keeps_the_keys_set_aside_that_it_does_not_look_at(spark, lake):
+    rules, first = rules_of(spark, rule(0, toko="zero")), [snapshot(), snapshot(toko="zero", id_video=None)]
+    merge_into_silver(lake, bronze_of(spark, *first), rules)
+    versions = lake.silver.version, lake.set_aside.version
+    assert merge_into_silver(lake, bronze_of(spark, *first), rules, incremental=True) == MergeReport()
+    assert (lake.silver.version, lake.set_aside.version) == versions
+
+    later = snapshot("2025-03-09", toko="zero", id_video="new")
+    for _ in range(2):
+        merge_into_silver(lake, bronze_of(spark, *first, later), rules, incremental=True)
+        assert tuples(lake.set_aside.read(), "id_video") == [(None,), ("NEW",)]
+
+
+def test_the_first_rows_are_in_key_order_with_nulls_last(spark):
+    snapshots = snapshot(toko=None), snapshot(toko="b"), snapshot(toko="a"), snapshot(toko="z", tanggal=JANUARY)
+    silver = silver_of(bronze_of(spark, *snapshots), rules_of(spark))
+    assert [row.toko for row in first_rows(silver).collect()] == ["Z", "A", "B", None]
+    assert [row.toko for row in first_rows(silver, 2).collect()] == ["Z", "A"]
+
+
 def test_of_repeated_target_rows_each_is_compared_on_its_own(spark, lake):
     rules = rules_of(spark)
     current, stale = (silver_of(bronze_of(spark, snapshot(biaya=cost)), rules) for cost in (5, 4))
