@@ -21,7 +21,7 @@ from sheetlake.sources.scratch import Scratch
 def connect(members: DataFrame, sets: DataFrame, percent: int, block_shingles: int, scratch: Scratch) -> DataFrame:
     """(`node`, `component`) for each node that is connected to a lesser one; the least names the component.
 
-    `members` has (`bucket`, `node`, `leader`), the leader being the bucket's least node. `sets` has (`node`,
+    `members` has (`bucket`, `node`, `leader`), the leader being one of the bucket's nodes. `sets` has (`node`,
     `n_shingles`, `shingles`). Two nodes are linked if their Jaccard similarity is at least `percent`.
     """
     led = stars(_links_to_leaders(members, sets, percent), scratch)
@@ -38,7 +38,8 @@ def connect(members: DataFrame, sets: DataFrame, percent: int, block_shingles: i
 
 def _links_to_leaders(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Sets too different in size cannot be similar, so only the other pairs fetch their shingles."""
-    pairs = members.where("node != leader").selectExpr("node AS high", "leader AS low").distinct()
+    ends = F.greatest("node", "leader").alias("high"), F.least("node", "leader").alias("low")
+    pairs = members.where("node != leader").select(*ends).distinct()
     for end in ("high", "low"):
         pairs = pairs.join(sets.selectExpr(f"node AS {end}", f"n_shingles AS {end}_size"), end)
     pairs = pairs.where(100 * F.least("high_size", "low_size") >= percent * F.greatest("high_size", "low_size"))

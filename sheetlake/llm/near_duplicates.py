@@ -6,7 +6,7 @@ bucket with another are read again and have their shingles shuffled.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetlake.llm.bucket_links import connect
@@ -86,8 +86,14 @@ def _components(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> Da
 
 
 def _shared_buckets(texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """(`bucket`, `node`, `leader`) for the buckets with more than one text."""
+    """(`bucket`, `node`, `leader`) for the buckets with more than one text.
+
+    The member with most company in all its buckets leads. Among edited copies that is their original, which
+    may be the only one similar to them all.
+    """
     entries = texts.select("node", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    shared = scratch.keep(buckets.where("size > 1").drop("size"))
-    return scratch.keep(screen(entries, shared, "bucket").join(shared, "bucket"))
+    shared = scratch.keep(entries.groupBy("bucket").count().where("count > 1"))
+    members = scratch.keep(screen(entries, shared, "bucket").join(shared, "bucket"))
+    company = members.withColumn("company", F.sum("count").over(Window.partitionBy("node")))
+    leaders = company.groupBy("bucket").agg(F.max_by("node", F.struct("company", -F.col("node"))).alias("leader"))
+    return scratch.keep(lookup(members.drop("count"), leaders, ["bucket"], "inner"))

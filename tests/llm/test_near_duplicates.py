@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from sheetlake.llm.bucket_links import connect
+from sheetlake.llm import bucket_links
 from sheetlake.llm.minhash import CirculantMinHash, permutations
 from sheetlake.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from sheetlake.sources.scratch import Scratch
@@ -53,7 +53,7 @@ def test_one_bucket_is_settled_exactly_whatever_the_tiles(spark, block_shingles)
     members = table(spark, "bucket long, node long, leader long", [(1, node, 0) for node in sets])
     stored = table(spark, "node long, n_shingles long, shingles array<long>", [(n, len(s), s) for n, s in sets.items()])
     with Scratch(spark) as scratch:
-        found = dict(connect(members, stored, 80, block_shingles, scratch).collect())
+        found = dict(bucket_links.connect(members, stored, 80, block_shingles, scratch).collect())
     assert found == {node: least for node, least in least_reachable(sets).items() if node != least}
     assert len(set(found.values())) > 5
 
@@ -76,6 +76,13 @@ def test_groups_equal_those_of_all_pairs(spark, size):
     assert bag(group_near_duplicates(documents(spark, enumerate(texts)), Similarity(size))) == bag(expected)
 
 
+def test_copies_that_are_similar_only_to_their_original_need_no_tiles(spark, monkeypatch):
+    monkeypatch.delattr(bucket_links, "_tiles")
+    original = prose(100, "original")
+    docs = documents(spark, enumerate([*(f"{original} {prose(20, n)}" for n in range(500)), original]))
+    assert bag(group_near_duplicates(docs).select("component_id")) == {(0,): 501}
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [*odd_rows(), (None, prose(64, "other")), (9002, "", "a"), (9009, prose(54, "one"))])
     assert bag(group_near_duplicates(docs).drop("component_size")) == bag(
