@@ -46,12 +46,12 @@ def pack_documents(
 
     Every input row is packed, also a repeated one or one without id. A null or empty text is one end-of-text
     token, and a long one fills as many sequences as it needs. Pieces that tie in length are placed in input
-    order. An empty table gives no rows; other columns are ignored.
+    order. Bytes that are no UTF-8 become U+FFFD. An empty table gives no rows; other columns are ignored.
     """
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token.")
     pack = partial(_pack_shard, vocabulary or Vocabulary.load(), sequence_length, pool_tokens)
-    return map_rows(docs.select(F.col("doc_id").cast("bigint"), "text"), pack, _COLUMNS)
+    return map_rows(docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text")), pack, _COLUMNS)
 
 
 def write_packed(sequences: DataFrame, path: str) -> DataFrame:

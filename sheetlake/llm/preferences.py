@@ -67,7 +67,8 @@ def format_preferences(
 
 
 def _turns(version: DataFrame, is_chosen: bool) -> DataFrame:
-    message = F.struct(F.ifnull("role", F.lit(UNKNOWN_ROLE)).alias("role"), or_empty("text").alias("text"))
+    role, text = F.ifnull("role", F.lit(UNKNOWN_ROLE)), F.make_valid_utf8(or_empty("text"))
+    message = F.struct(role.alias("role"), text.alias("text"))
     conv_id = F.col("conv_id").cast("bigint")
     return version.select(conv_id, F.lit(is_chosen).alias("is_chosen"), "turn", message.alias("message"))
 

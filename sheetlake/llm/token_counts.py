@@ -47,7 +47,7 @@ def attribute_tokens(
     the text gets no token; a null array has no sections. An empty table gives no rows. Other columns are ignored.
     """
     bounds = F.transform(sections, lambda part: _section(part["name"], part["start"], part["end"]))
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text", bounds.alias("sections"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text"), bounds.alias("sections"))
     return map_rows(rows, partial(_count, vocabulary or Vocabulary.load(), Boundary(rule)), _COLUMNS)
 
 

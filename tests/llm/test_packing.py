@@ -75,6 +75,11 @@ def test_millions_of_spaces_in_a_row(vocabulary):
     assert vocabulary.decode(vocabulary.encode(text)) == text
 
 
+def test_broken_bytes_are_replaced(spark, vocabulary):
+    broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text")
+    assert unpacked(pack_documents(broken, vocabulary).toArrow(), vocabulary) == [(1, "a\ufffd")]
+
+
 def test_no_documents(spark, vocabulary):
     assert pack_documents(documents(spark, []), vocabulary).isEmpty()
 
