@@ -68,7 +68,7 @@ def merge_into_silver(
     mark = silver.mark if silver.folders else datetime.min
     if incremental and silver.folders:
         mark = mark or _summary(Written(silver.folders, silver.read())).newest
-        bronze = bronze.where(F.col("snapshot_ts") > moment(mark))
+        bronze = _newer_than(bronze, mark)
     if strict:
         reasons = materialize(scaling_problems(bronze, periods), "scaling-problems")
         if not reasons.isEmpty():
@@ -91,6 +91,12 @@ def unmerged_bronze(lake: Lake) -> DataFrame:
     return lake.bronze.read_after(lake.silver.mark)
 
 
+def _newer_than(bronze: DataFrame, mark: datetime) -> DataFrame:
+    newer = bronze.where(F.col("snapshot_ts") > moment(mark))
+    # This drops no further row, but Parquet can skip old loads by a date and not by a zone-free timestamp.
+    return newer.where(F.col("snapshot_date") >= newer.agg(F.min("snapshot_date")).first()[0])
+
+
 class _Summary(NamedTuple):
     n_rows: int
     newest: datetime

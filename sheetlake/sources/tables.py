@@ -9,9 +9,11 @@ that fails leaves only a folder that no version names.
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Sequence
 from datetime import date, datetime
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,7 +68,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        version_file = files.last_match(spark, f"{path}/_versions/*.json")
+        version_file = self._newest_version_file()
         newest = files.read_json(spark, version_file) if version_file else {}
         self.version: int = newest.get("version", 0)
         self.folders: list[str] = newest.get("folders", [])
@@ -122,6 +124,20 @@ class StoredTable:
         writes = [folder for kind in ("compacted", "data") for folder in self._folders_under(kind)]
         return [path for folder in writes if _version_of(folder) <= self.version for path in unused_under(folder)]
 
+    def _version_file(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:08d}.json"
+
+    def _newest_version_file(self) -> str | None:
+        """Versions have no gaps, so the last is found by bisection. They are listed only if the first is gone."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._version_file(version))
+
+        if is_missing(1):
+            return files.last_match(self.spark, f"{self.path}/_versions/*.json")
+        beyond = next(filter(is_missing, (2**power for power in count(1))))
+        return self._version_file(bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1)
+
     def _folders_under(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.path}/{folder}")]
 
@@ -152,7 +168,7 @@ class StoredTable:
             "folders": folders,
         }
         try:
-            files.create_json(self.spark, f"{self.path}/_versions/{version:08d}.json", content)
+            files.create_json(self.spark, self._version_file(version), content)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} changed while this job was running.") from error
         self.version, self.folders, self.mark, self._last_batches = version, folders, mark, last_batches
