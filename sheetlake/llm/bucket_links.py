@@ -37,16 +37,20 @@ def connect(members: DataFrame, sets: DataFrame, percent: int, block_shingles: i
 
 
 def _links_to_leaders(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Sets too different in size cannot be similar, so only the other pairs fetch their shingles."""
-    ends = F.greatest("node", "leader").alias("high"), F.least("node", "leader").alias("low")
-    pairs = members.where("node != leader").select(*ends).distinct()
-    for end in ("high", "low"):
+    """Sets too different in size cannot be similar, so only the other pairs fetch their shingles.
+
+    The leader's come last. They are then never shuffled once per member, and Spark, which splits a hot key by
+    the bytes that it has, sees the true weight of a large group.
+    """
+    pairs = members.where("node != leader").select("node", "leader").distinct()
+    for end in ("node", "leader"):
         pairs = pairs.join(sets.selectExpr(f"node AS {end}", f"n_shingles AS {end}_size"), end)
-    pairs = pairs.where(100 * F.least("high_size", "low_size") >= percent * F.greatest("high_size", "low_size"))
-    for end in ("high", "low"):
+    pairs = pairs.where(100 * F.least("node_size", "leader_size") >= percent * F.greatest("node_size", "leader_size"))
+    for end in ("node", "leader"):
         pairs = pairs.join(sets.selectExpr(f"node AS {end}", f"shingles AS {end}_set"), end)
-    common = F.size(F.array_intersect("high_set", "low_set")).cast("bigint")
-    return pairs.where(_is_similar(common, F.col("high_size") + F.col("low_size"), percent)).select("high", "low")
+    common = F.size(F.array_intersect("node_set", "leader_set")).cast("bigint")
+    links = pairs.where(_is_similar(common, F.col("node_size") + F.col("leader_size"), percent))
+    return links.select(F.greatest("node", "leader").alias("high"), F.least("node", "leader").alias("low"))
 
 
 def _is_similar(common: Column | np.ndarray, both_sizes: Column | np.ndarray, percent: int) -> Column | np.ndarray:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sheetlake.llm.quality import domain_of, drop_low_quality, fit_prior, judge_documents
+from sheetlake.llm.quality import domain_of, drop_low_quality, fit_prior, judge_documents, judge_hosts
 from tests.llm.corpus import bag, documents, odd_rows, prose, table
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
@@ -62,6 +62,12 @@ def test_a_host_is_rejected_on_much_evidence_and_not_on_little(spark):
     assert verdicts[None].host_rate is None
 
 
+def test_failures_are_counted_by_host_and_rule(spark):
+    checked = table(spark, "host string, failed_rules array<string>", [("a", ["x", "y"]), ("a", ["x"]), ("a", [])])
+    (host,) = judge_hosts(checked, {"x": "true", "y": "true"}).collect()
+    assert (host.n_docs, host.n_failed, host.failures.asDict()) == (3, 2, {"x": 2, "y": 1})
+
+
 def test_a_crawl_that_is_poor_throughout_keeps_its_good_documents(spark):
     assert drop_low_quality(documents(spark, crawl(a=(4, 16), b=(5, 15), c=(3, 17)))).count() == 12
 
