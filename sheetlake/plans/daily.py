@@ -99,8 +99,9 @@ def run_daily_on_downloads(
     lake: Lake, run: Run, folder: str, registry: DataFrame, rules: DataFrame | None, *, incremental: bool = False
 ) -> PreparedRun:
     """`run_daily_on_grids` on a folder with one `<tab>.csv` per tab, as a spreadsheet saves them."""
-    grids = read_downloaded_grids(lake.spark, folder, registry, run.time)
-    return run_daily_on_grids(lake, run, grids, registry, rules, incremental=incremental)
+    with Scratch(lake.spark) as scratch:
+        grids = read_downloaded_grids(lake.spark, folder, registry, run.time, scratch)
+        return run_daily_on_grids(lake, run, grids, registry, rules, incremental=incremental)
 
 
 def _prepare(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sheetlake.operators.relational import lookup
-from sheetlake.sources.scratch import materialize
+from sheetlake.sources.scratch import Scratch
 
 # Quoting as in RFC 4180. A quote that does not begin a cell is an ordinary character.
 _QUOTED = '(?:[^"]++|"")*+'
@@ -20,7 +20,7 @@ _CLOSED_LINE = rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z"
 _BLOCK = ("file", "block")
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
     """(`file`, `row_no`, `cells`) for the UTF-8 files `*.csv` in a folder. An empty line is one empty cell."""
     lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").select(
         F.col("_metadata.file_name").alias("file"),
@@ -28,7 +28,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("line"),
         "value",
     )
-    lines = materialize(_counted_within_blocks(lines), "csv-lines")
+    lines = scratch.keep(_counted_within_blocks(lines))
     case = F.col("begins_open")
     row_no = F.col("records_before") + F.col("n_ended")[case] + F.col("ends_open")[case]
     pieces = F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"]

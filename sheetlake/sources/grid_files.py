@@ -16,6 +16,7 @@ from sheetlake.operators.relational import lookup
 from sheetlake.schemas import schema_of
 from sheetlake.sources import files
 from sheetlake.sources.csv_records import read_records
+from sheetlake.sources.scratch import Scratch
 
 ROWS_PER_PAGE = 100_000
 
@@ -60,12 +61,15 @@ def read_exported_grids(spark: SparkSession, folder: str, tabs: DataFrame, fetch
     )
 
 
-def read_downloaded_grids(spark: SparkSession, folder: str, tabs: DataFrame, fetched_at: datetime) -> DataFrame:
+def read_downloaded_grids(
+    spark: SparkSession, folder: str, tabs: DataFrame, fetched_at: datetime, scratch: Scratch
+) -> DataFrame:
     """Read a folder of `<tab>.csv` files of any width and length. Every record counts, an empty line too.
 
-    A tab that `tabs`, usually the registry, names may also be saved under its `file_stem`.
+    A tab that `tabs`, usually the registry, names may also be saved under its `file_stem`. The result lives
+    as long as the scratch space does.
     """
-    records = read_records(spark, folder).withColumn("stem", F.regexp_replace("file", r"\.csv\z", ""))
+    records = read_records(spark, folder, scratch).withColumn("stem", F.regexp_replace("file", r"\.csv\z", ""))
     renamed = tabs.select("sheet_name", file_stem().alias("stem")).where("stem != sheet_name")
     return lookup(records, renamed, ["stem"]).select(
         F.coalesce("sheet_name", "stem").alias("sheet_name"), moment(fetched_at).alias("fetched_at"), "row_no", "cells"

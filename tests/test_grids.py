@@ -11,6 +11,7 @@ from sheetlake.operators import grids
 from sheetlake.plans.ingest import ingest_grids
 from sheetlake.schemas import SHEET_GRIDS
 from sheetlake.sources.grid_files import export_grids, file_stem, read_downloaded_grids, read_exported_grids
+from sheetlake.sources.scratch import Scratch
 from tests.comparing import tuples
 from tests.samples import frame, grid, registry
 
@@ -70,7 +71,7 @@ def test_downloaded_tabs_are_numbered_by_row(spark, tmp_path, configure, line_en
             csv.writer(file, lineterminator=line_end).writerows(rows)
     (tmp_path / "notes.txt").write_text("not a tab")
 
-    read = read_downloaded_grids(spark, str(tmp_path), registry(spark), FETCHED_AT)
+    read = read_downloaded_grids(spark, str(tmp_path), registry(spark), FETCHED_AT, Scratch(spark))
     assert tuples(read, "sheet_name", "row_no", "cells") == [
         (name, number, row or [""]) for name, rows in contents.items() for number, row in enumerate(rows, 1)
     ]
@@ -80,7 +81,7 @@ def test_stray_quotes_are_read_as_python_reads_them(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "40"})
     content = "".join(random.Random(2).choices('"",a\n', k=2000)) + "end"
     (tmp_path / "tab.csv").write_text(content)
-    read = read_downloaded_grids(spark, str(tmp_path), registry(spark), FETCHED_AT)
+    read = read_downloaded_grids(spark, str(tmp_path), registry(spark), FETCHED_AT, Scratch(spark))
     expected = [(number, row or [""]) for number, row in enumerate(csv.reader(StringIO(content)), 1)]
     assert tuples(read, "row_no", "cells") == expected
 
@@ -89,5 +90,5 @@ def test_a_tab_whose_name_is_no_file_name_is_found_by_its_stem(spark, tmp_path):
     tabs = registry(spark, "", ".hidden", "_x", "a/b:c", "plain name")
     for name, stem in tabs.select("sheet_name", file_stem()).collect():
         (tmp_path / f"{stem}.csv").write_text(f"{name}\n")
-    read = read_downloaded_grids(spark, str(tmp_path), tabs, FETCHED_AT)
+    read = read_downloaded_grids(spark, str(tmp_path), tabs, FETCHED_AT, Scratch(spark))
     assert tuples(read, "sheet_name", "cells") == [(name, [name]) for (name,) in tuples(tabs, "sheet_name")]
