@@ -42,7 +42,7 @@ def pack_documents(
     - `position_ids`: likewise, starting again from 0 in each segment and in the padding.
     - `cu_seqlens`: 0 and the end of each segment, as attention kernels take them.
     - `doc_ids`, `doc_numbers`, `doc_offsets`: per segment, its document's id and number within the pool, and
-      where in the document's tokens it starts. These put every text together again exactly.
+      where in the document's tokens it starts. These put all its tokens together again.
 
     Every input row is packed, also a repeated one or one without id. A null or empty text is one end-of-text
     token, and a long one fills as many sequences as it needs. Pieces that tie in length are placed in input
@@ -126,11 +126,11 @@ def _pack_shard(vocabulary: Vocabulary, length: int, pool_tokens: int, docs: Ite
 
 def _pools(docs: Iterable[tuple], vocabulary: Vocabulary, pool_tokens: int) -> Iterator[tuple[list, list]]:
     """The ids and tokens of successive documents, until they reach `pool_tokens`."""
-    ending = np.array([vocabulary.end_of_text], _unsigned(vocabulary.end_of_text))
+    ending = np.array([vocabulary.end_of_text], _unsigned(vocabulary.size - 1))
     doc_ids, tokens, n_tokens = [], [], 0
     for doc_id, text in docs:
         doc_ids.append(doc_id)
-        tokens.append(np.concatenate([vocabulary.encode(text), ending], dtype=ending.dtype))
+        tokens.append(np.concatenate([vocabulary.encode(text or ""), ending], dtype=ending.dtype))
         n_tokens += len(tokens[-1])
         if n_tokens >= pool_tokens:
             yield doc_ids, tokens

@@ -5,7 +5,7 @@ each is its completion, with a mask over the tokens that the model is to learn.
 
     <|im_start|>role\\ntext<|im_end|>\\n
 
-The two markers take the two ids after the vocabulary's end-of-text, which no text in a turn can encode to.
+The two markers take the two ids after the vocabulary's own, which no text in a turn can encode to.
 """
 
 from collections.abc import Iterable, Iterator
@@ -122,5 +122,5 @@ def _encode(messages: list[dict], vocabulary: Vocabulary) -> tuple[np.ndarray, n
 
 @lru_cache(maxsize=64)
 def _frame(role: str, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    start_id, end_id = vocabulary.end_of_text + 1, vocabulary.end_of_text + 2
+    start_id, end_id = vocabulary.size, vocabulary.size + 1
     return np.append(start_id, vocabulary.encode(f"{role}\n")), np.array([end_id]), vocabulary.encode("\n")

@@ -102,7 +102,7 @@ def _count(vocabulary: Vocabulary, rule: Boundary, docs: Iterable[tuple]) -> Ite
         sections = [tuple(section.values()) for section in sections or ()]
         bounds = [(0, 0) if None in (start, end) else (start, end) for _, start, end in sections]
         lows, highs = np.array(bounds, np.int64).reshape(-1, 2).T
-        ids = vocabulary.encode(text)
-        counts, crossing = (column.tolist() for column in allocate(*vocabulary.spans(ids), lows, highs, rule))
+        starts, ends = vocabulary.spans(text or "")
+        counts, crossing = (column.tolist() for column in allocate(starts, ends, lows, highs, rule))
         counted = [(*section, *numbers) for section, *numbers in zip(sections, counts, crossing)]
-        yield doc_id, len(ids), len(ids) - sum(counts), counted
+        yield doc_id, len(starts), len(starts) - sum(counts), counted

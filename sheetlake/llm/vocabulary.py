@@ -1,84 +1,187 @@
-"""Byte-level BPE vocabularies, read once and sent to the executors with the job."""
+"""Tokenizers from the three common kinds of vocabulary file. A file is read once and travels with the job."""
 
 import base64
 import os
 import re
-from dataclasses import dataclass, field
-from functools import lru_cache
+from abc import ABC, abstractmethod
+from dataclasses import astuple, dataclass, field
+from functools import cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
-from typing import Self
 
 import numpy as np
+import sentencepiece
 import tiktoken
+import tokenizers
 
 from sheetlake.functions.text import WHITE_SPACE
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # Where byte-level vocabularies cut a text before merging bytes: contractions, letters, digits, signs, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The usual names of the token that ends a document.
+END_MARKERS = ("<|endoftext|>", "<|end_of_text|>", "</s>")
 
 # The look-ahead leaves the last of several spaces to the next word. It needs a backtracking matcher, which is
 # half as fast and overflows on long runs. Cutting the text at those places beforehand gives the same tokens.
 _WITHOUT_LOOK_AHEAD = SPLIT_PATTERN.replace(r"\s+(?!\S)|", "")
-_LAST_OF_SEVERAL_SPACES = re.compile("[{0}]([{0}])[^{0}]".format(WHITE_SPACE))
+_LAST_OF_SEVERAL_SPACES = re.compile(f"[{WHITE_SPACE}]([{WHITE_SPACE}])[^{WHITE_SPACE}]")
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The content of a rank file, in which each line has a token in base64 and its id."""
+class Vocabulary(ABC):
+    """The content of a vocabulary file, and the tokenizer that it describes."""
 
-    ranks: bytes = field(repr=False)
-    pattern: str = SPLIT_PATTERN
+    content: bytes = field(repr=False)
+
+    @staticmethod
+    def load(path: str | None = None) -> "Vocabulary":
+        """Read a .tiktoken, .json or .model file; by default `DEFAULT_FILE` in the folder TOKENIZER_DIR."""
+        file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
+        kinds = {".tiktoken": RankFile, ".json": TokenizerFile, ".model": PieceModel}
+        if file.suffix not in kinds:
+            raise ValueError(f"{file} must end in one of {', '.join(kinds)}.")
+        return kinds[file.suffix](file.read_bytes())
 
-    @classmethod
-    def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> Self:
-        """Read a rank file; by default `DEFAULT_FILE` in the folder that TOKENIZER_DIR names."""
-        return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes(), pattern)
+    def __reduce__(self) -> tuple:
+        """Send only the file, and let each worker build its tokenizer once for all its tasks."""
+        return _shared, (type(self), *astuple(self))
 
     @property
+    @abstractmethod
     def end_of_text(self) -> int:
-        """The first id that no text encodes to. Further markers take the ids after it."""
-        return _encoding(self).eot_token
+        """The id that ends a document: the file's own, or else the first that it leaves free."""
+
+    @property
+    @abstractmethod
+    def size(self) -> int:
+        """The number of ids, `end_of_text` included."""
+
+    @abstractmethod
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text. Whatever looks like a special token is ordinary text."""
+
+    @abstractmethod
+    def decode(self, ids: np.ndarray | list[int]) -> str:
+        """The text again, exactly unless the vocabulary normalises it."""
+
+    @abstractmethod
+    def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Where each token of a text starts and ends, both ascending. Tokens that share a character all span it."""
+
+
+@dataclass(frozen=True)
+class RankFile(Vocabulary):
+    """Byte-level BPE from lines of a token in base64 and its id. The file does not hold the split `pattern`."""
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """The ids of a text, none for null. Whatever looks like a special token is ordinary text."""
-        text = text or ""
+    pattern: str = SPLIT_PATTERN
+
+    @property
+    def end_of_text(self) -> int:
+        return self._encoding.eot_token
+
+    @property
+    def size(self) -> int:
+        return self._encoding.n_vocab
+
+    def encode(self, text: str) -> np.ndarray:
         spaces = _LAST_OF_SEVERAL_SPACES.finditer(text) if self.pattern == SPLIT_PATTERN else ()
         cuts = [0, *(space.start(1) for space in spaces), len(text)]
-        encode = _encoding(self).encode_to_numpy
+        encode = self._encoding.encode_to_numpy
         return np.concatenate([encode(text[start:end], disallowed_special=()) for start, end in pairwise(cuts)])
 
     def decode(self, ids: np.ndarray | list[int]) -> str:
-        return _encoding(self).decode([int(token) for token in ids])
+        return self._encoding.decode(list(map(int, ids)))
 
-    def spans(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each token of an encoded text starts and ends. Tokens that share a character all span it."""
-        begun, continues = _character_tables(self)
+    def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        ids, (begun, continues) = self.encode(text), self._characters
         lengths = begun[ids]
         ends = np.cumsum(lengths)
         return ends - lengths - continues[ids], ends
 
+    def _ranks(self) -> dict[bytes, int]:
+        lines = (line.split() for line in self.content.splitlines() if line)
+        return {base64.b64decode(token): int(rank) for token, rank in lines}
 
-def _tokens(vocabulary: Vocabulary) -> dict[bytes, int]:
-    lines = (line.split() for line in vocabulary.ranks.splitlines() if line)
-    return {base64.b64decode(token): int(rank) for token, rank in lines}
+    @cached_property
+    def _encoding(self) -> tiktoken.Encoding:
+        ranks = self._ranks()
+        pattern = _WITHOUT_LOOK_AHEAD if self.pattern == SPLIT_PATTERN else self.pattern
+        special = {END_MARKERS[0]: max(ranks.values()) + 1}
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
 
+    @cached_property
+    def _characters(self) -> tuple[np.ndarray, np.ndarray]:
+        """By id: how many characters begin in the token, and whether it starts in the middle of one."""
+        begun, continues = np.zeros((2, self.size), np.int64)
+        for token, rank in self._ranks().items():
+            is_continuation = [byte & 0xC0 == 0x80 for byte in token]
+            begun[rank], continues[rank] = is_continuation.count(False), any(is_continuation[:1])
+        return begun, continues
 
-@lru_cache(maxsize=4)
-def _encoding(vocabulary: Vocabulary) -> tiktoken.Encoding:
-    ranks = _tokens(vocabulary)
-    pattern = _WITHOUT_LOOK_AHEAD if vocabulary.pattern == SPLIT_PATTERN else vocabulary.pattern
-    # Without any special token, the search for them would stop at every character.
-    special = {"<|endoftext|>": max(ranks.values()) + 1}
-    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+
+class TokenizerFile(Vocabulary):
+    """The JSON format of the `tokenizers` library. Any truncation or padding that it asks for is turned off."""
+
+    @cached_property
+    def end_of_text(self) -> int:
+        known = (token for token in map(self._tokenizer.token_to_id, END_MARKERS) if token is not None)
+        return next(known, self._tokenizer.get_vocab_size())
+
+    @cached_property
+    def size(self) -> int:
+        return max(self._tokenizer.get_vocab_size(), self.end_of_text + 1)
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def decode(self, ids: np.ndarray | list[int]) -> str:
+        return self._tokenizer.decode(list(map(int, ids)))
+
+    def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        return _at_least_one_wide(self._tokenizer.encode(text, add_special_tokens=False).offsets, len(text))
+
+    @cached_property
+    def _tokenizer(self) -> tokenizers.Tokenizer:
+        tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+
+class PieceModel(Vocabulary):
+    """A SentencePiece model."""
+
+    @property
+    def end_of_text(self) -> int:
+        return self._model.eos_id() if self._model.eos_id() >= 0 else self._model.vocab_size()
+
+    @property
+    def size(self) -> int:
+        return max(self._model.vocab_size(), self.end_of_text + 1)
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self._model.encode(text), np.uint32)
+
+    def decode(self, ids: np.ndarray | list[int]) -> str:
+        return self._model.decode(list(map(int, ids)))
+
+    def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        return _at_least_one_wide(self._model.encode_as_offset_mapping(text)["offsets"], len(text))
+
+    @cached_property
+    def _model(self) -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_proto=self.content)
 
 
 @lru_cache(maxsize=4)
-def _character_tables(vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """By id: how many characters begin in the token, and whether it starts in the middle of one."""
-    begun, continues = np.zeros((2, vocabulary.end_of_text), np.int64)
-    for token, rank in _tokens(vocabulary).items():
-        is_continuation = [byte & 0xC0 == 0x80 for byte in token]
-        begun[rank], continues[rank] = is_continuation.count(False), any(is_continuation[:1])
-    return begun, continues
+def _shared(kind: type[Vocabulary], *fields: object) -> Vocabulary:
+    return kind(*fields)
+
+
+def _at_least_one_wide(offsets: list[tuple[int, int]], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Some tokenizers give no width to an added space or to a character's first bytes."""
+    starts, ends = np.array(offsets, np.int64).reshape(-1, 2).T
+    starts = np.minimum(np.maximum.accumulate(starts), length - 1)
+    return starts, np.maximum.accumulate(np.maximum(ends, starts + 1))

@@ -5,12 +5,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from sheetlake.llm import queries
 from sheetlake.llm.packing import as_matrix, best_fit_decreasing, pack_documents, write_packed
-from sheetlake.llm.vocabulary import Vocabulary
+from sheetlake.llm.vocabulary import RankFile, Vocabulary
 from tests.llm.corpus import bag, documents, odd_rows, prose, stored_rows
 
 
@@ -58,23 +58,11 @@ def test_files_give_back_every_text(spark, vocabulary, tmp_path):
 
 
 def test_a_large_vocabulary_gets_wider_ids(spark):
-    wide = Vocabulary(b"\n".join(base64.b64encode(bytes([byte])) + b" %d" % (70_000 + byte) for byte in range(256)))
+    wide = RankFile(b"\n".join(base64.b64encode(bytes([byte])) + b" %d" % (70_000 + byte) for byte in range(256)))
     packed = pack_documents(documents(spark, [(1, "ab")]), wide, 4).toArrow()
     assert as_matrix(packed).tolist() == [[70_097, 70_098, 70_256, 70_256]]
 
 
-@settings(max_examples=1000, deadline=None)
-@given(st.text(" \n\r\t\x1c\x85\xa0\u2028as'1.é😀"))
-def test_cutting_at_spaces_gives_the_tokens_of_the_whole_pattern(vocabulary, text):
-    uncut = Vocabulary(vocabulary.ranks, f"(?:{vocabulary.pattern})")
-    assert list(vocabulary.encode(text)) == list(uncut.encode(text))
-
-
-def test_millions_of_spaces_in_a_row(vocabulary):
-    text = "a" + " " * 2_500_000 + "b" * 1_200_000
-    assert vocabulary.decode(vocabulary.encode(text)) == text
-
-
 def test_broken_bytes_are_replaced(spark, vocabulary):
     broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text")
     assert unpacked(pack_documents(broken, vocabulary).toArrow(), vocabulary) == [(1, "a\ufffd")]

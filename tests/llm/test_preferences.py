@@ -22,7 +22,7 @@ def rendered(messages: list[tuple]) -> str:
 
 
 def decoded(ids, vocabulary) -> str:
-    markers = {vocabulary.end_of_text + 1: "<|im_start|>", vocabulary.end_of_text + 2: "<|im_end|>"}
+    markers = {vocabulary.size: "<|im_start|>", vocabulary.size + 1: "<|im_end|>"}
     return "".join(markers.get(token) or vocabulary.decode([token]) for token in ids)
 
 
@@ -67,7 +67,7 @@ def test_odd_turns(spark, vocabulary):
     rejected = [*reversed(start), (None, 2, "assistant", None), (8, 0, "assistant", "")]
     nameless, unpaired, equal = formatted(spark, vocabulary, chosen, rejected)
     assert nameless.prompt == rendered([("unknown", ""), ("user", "a"), ("user", "b")]) and nameless.trainable
-    assert nameless.chosen_ids.count(vocabulary.end_of_text + 2) == sum(nameless.rejected_mask) == 1
+    assert nameless.chosen_ids.count(vocabulary.size + 1) == sum(nameless.rejected_mask) == 1
     assert (unpaired.prompt, unpaired.chosen, unpaired.rejected_ids) == ("", rendered([("assistant", long)]), [])
     assert (equal.n_prompt_turns, equal.chosen, equal.trainable, unpaired.trainable) == (1, "", False, False)
 
