@@ -5,7 +5,7 @@ rates are shrunk towards the corpus mean under a beta prior, whose strength is e
 hosts differ beyond chance. Everything runs as built-in expressions.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -128,24 +128,42 @@ def text_signals(text: Column) -> Column:
 
 
 def _count_repeated_words(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side."""
+    """Sorting the windows puts equal ones side by side.
 
-    def window_at(start: Column) -> Column:
-        content = F.concat_ws(" ", *(words[start + step] for step in range(_REPEAT_WINDOW)))
-        return F.struct(content.alias("content"), start.alias("start"))
+    Numbers sort much faster than text. So each window is first a hash above its start, and only those whose
+    hash repeats are sorted and compared by their words.
+    """
+
+    def words_from(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(_REPEAT_WINDOW)]
 
-    def repeated(windows: Column) -> Column:
-        def has_twin(window: Column, index: Column) -> Column:
-            before, after = (F.get(windows, index + step)["content"] for step in (-1, 1))
-            return (window["content"] == before) | (window["content"] == after)
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*words_from(start)), 32) + start
 
-        return F.filter(windows, has_twin)
+    def spelled(code: Column) -> Column:
+        start = code.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *words_from(start)).alias("content"), start.alias("start"))
 
-    windows = F.sort_array(F.transform(indexes(F.size(words) - _REPEAT_WINDOW + 1), window_at))
-    places = F.transform(let(windows, repeated)["start"], lambda start: F.sequence(start, start + _REPEAT_WINDOW - 1))
+    codes = F.transform(indexes(F.size(words) - _REPEAT_WINDOW + 1), hashed)
+    suspects = F.transform(_with_twins(codes, lambda code: F.shiftright(code, 32)), spelled)
+    starts = _with_twins(suspects, lambda window: window["content"])["start"]
+    places = F.transform(starts, lambda start: F.sequence(start, start + _REPEAT_WINDOW - 1))
     return F.size(F.array_distinct(F.flatten(places)))
 
 
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key, by which they must sort first, is also that of another."""
+
+    def twinned(in_order: Column) -> Column:
+        def has_twin(value: Column, index: Column) -> Column:
+            before, after = (key(F.get(in_order, index + step)) for step in (-1, 1))
+            return (key(value) == before) | (key(value) == after)
+
+        return F.filter(in_order, has_twin)
+
+    return let(F.sort_array(values), twinned)
+
+
 def _judge(docs: DataFrame, carried: Column, host: str, rules: Mapping[str, str], max_host_rate: float) -> DataFrame:
     """The texts are measured once, and stored with the column `carried` until their hosts are judged."""
     domain = domain_of(F.col(host).cast("string")).alias("host")
