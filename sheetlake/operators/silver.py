@@ -12,7 +12,7 @@ from sheetlake.functions.numbers import parse_any_percent, parse_dot_percent, pa
 from sheetlake.functions.text import canonical
 from sheetlake.operators import merge
 from sheetlake.operators.bronze import distinct_keys, newest_snapshots
-from sheetlake.operators.projections import with_column_groups
+from sheetlake.operators.projections import computed_once, with_column_groups
 from sheetlake.operators.scaling import scale_money
 from sheetlake.schemas import CLICK_RATES, COUNTS, LABEL_COLUMNS, SILVER_COLUMNS, VIEW_RATES
 
@@ -50,7 +50,8 @@ def silver_changes(bronze: DataFrame, periods: DataFrame, target: DataFrame, *,
     """
     compared = _as_silver(merge.with_stored_hashes(newest_snapshots(bronze), target, null_safe=null_safe), periods)
     action = F.when(F.col("problem").isNotNull(), "set_aside").otherwise(merge.action())
-    return compared.select(*SILVER_COLUMNS, "problem", action.alias("action")).where("action != 'unchanged'")
+    decided = computed_once(compared, action=action)
+    return decided.where("action != 'unchanged'").select(*SILVER_COLUMNS, "problem", "action")
 
 
 def silver_as_of(bronze: DataFrame, periods: DataFrame, known_before: datetime) -> DataFrame:

@@ -12,6 +12,7 @@ from sheetlake.analytics.history import snapshot_history
 from sheetlake.operators.bronze import admitted_rows
 from sheetlake.operators.relational import lookup, running_totals
 from sheetlake.operators.silver import silver_changes
+from sheetlake.operators.validation import error_rows, rows_of_faulty_days, triage
 from sheetlake.queries import by_name, sql
 from sheetlake.queries.inputs import Inputs
 from sheetlake.schemas import AMOUNT
@@ -114,3 +115,15 @@ def test_parsing_stays_in_methods_that_the_jvm_compiles(spark, ordinary_folder,
     configure({"spark.sql.adaptive.enabled": "false"})
     code = plan_of(by_name()[name](spark, ordinary_folder), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+def test_loading_and_merging_stay_in_methods_that_the_jvm_compiles(spark, ordinary_folder, plan_of, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    inputs = Inputs(spark, ordinary_folder)
+    for rows in (
+        admitted_rows(inputs["sheet_rows"], inputs.stored_watermarks, inputs.repaired_days),
+        error_rows(triage(rows_of_faulty_days(inputs["sheet_rows"], materialize(inputs.tab_days, "days")))),
+        silver_changes(inputs["bronze_ads"], inputs.periods, inputs["silver_ads"]),
+    ):
+        sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", plan_of(rows, "codegen"))
+        assert sizes and all(0 < int(size) < 8000 for size in sizes), sizes
