@@ -61,15 +61,18 @@ class CirculantMinHash:
             signatures = [self.signature(values[start:end]) for start, end in pairwise(offsets)]
             sized = batch.drop_columns("shingles").append_column("n_shingles", pa.array(np.diff(offsets), pa.int64()))
             yield sized.append_column("signature", pa.array(signatures, pa.list_(pa.int32())))
+            pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=2)
 def permutations(minhash: CirculantMinHash) -> tuple[np.ndarray, np.ndarray]:
     """The first permutation, and a view of the second in which [x, k] is its value at x after k shifts."""
-    random = np.random.RandomState(minhash.seed)
-    first, second = (random.permutation(np.arange(2**minhash.universe_bits, dtype=np.int32)) for _ in range(2))
-    width = minhash.bands * minhash.rows
-    return first, sliding_window_view(np.concatenate([second, second[: width - 1]]), width)
+    random, n_slots, width = np.random.RandomState(minhash.seed), 2**minhash.universe_bits, minhash.bands * minhash.rows
+    first, second = np.arange(n_slots, dtype=np.int32), np.arange(n_slots + width - 1, dtype=np.int32)
+    random.shuffle(first)
+    random.shuffle(second[:n_slots])
+    second[n_slots:] = second[: width - 1]
+    return first, sliding_window_view(second, width)
 
 
 def shingles_of(text: Column, size: int) -> Column:
