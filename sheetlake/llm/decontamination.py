@@ -12,7 +12,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetlake.llm.arrays import let
 from sheetlake.llm.screening import KEY, keyed, without
 from sheetlake.llm.words import seeds, words_of
 from sheetlake.operators.relational import lookup, screen
@@ -59,17 +58,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance =
     as null. Repeated rows on either side count once, and items that tie on a passage are all reported. An
     empty table on either side gives no rows; other columns are ignored.
     """
-    words = words_of(F.lower("text"), LETTERS_AND_DIGITS).alias("words")
-    needed = F.least(F.size("words"), F.lit(tolerance.window - tolerance.substitutions))
-    item_seeds = seeds(benchmark.select("item_id", words).distinct(), tolerance.masks).where("seed IS NOT NULL")
-    item_seeds = item_seeds.select("seed", "item_id", needed.alias("needed"), _surroundings(tolerance).alias("item"))
-    item_seeds = materialize(item_seeds, "benchmark-seeds")
-
-    doc_seeds = screen(seeds(keyed(docs, words), tolerance.masks), item_seeds, "seed")
-    hits = doc_seeds.select(*KEY, "seed", _surroundings(tolerance).alias("doc")).join(item_seeds, "seed")
-    shift = F.col("doc.position") - F.col("item.position")
-    verified = hits.select(*KEY, "item_id", shift.alias("shift"), F.inline(_agreeing_stretches(tolerance)))
-    overlaps = verified.groupBy(*KEY, "item_id", "shift").agg(
+    windows = _agreeing_windows(docs, _item_seeds(benchmark, tolerance), tolerance)
+    shift = (F.col("position") - F.col("item_position")).alias("shift")
+    overlaps = windows.groupBy(*KEY, "item_id", shift).agg(
         F.min("start").alias("start_word"), F.max("end").alias("end_word")
     )
     return overlaps.withColumn("item_start_word", F.col("start_word") - F.col("shift")).drop("shift")
@@ -90,32 +81,62 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Toleranc
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """The rows in which `find_overlaps` finds nothing, with all their columns unchanged, whatever their names."""
-    contaminated = find_overlaps(docs, benchmark, tolerance).select(*KEY).distinct()
+    """The rows in which `find_overlaps` finds nothing, with all their columns unchanged, whatever their names.
+
+    Which item is quoted does not matter here, so a passage that many items share is compared only once.
+    """
+    passages = _item_seeds(benchmark, tolerance).drop("item_id", "item_position").distinct()
+    contaminated = _agreeing_windows(docs, passages, tolerance).select(*KEY).distinct()
     return without(docs, materialize(contaminated, "contaminated"))
 
 
+def _words() -> Column:
+    return words_of(F.lower("text"), LETTERS_AND_DIGITS).alias("words")
+
+
+def _item_seeds(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Each `seed` of each item with its place, its surroundings `item`, and the number of words `needed` to agree."""
+    found = seeds(benchmark.select("item_id", _words()).distinct(), tolerance.masks).where("seed IS NOT NULL")
+    return found.select(
+        "seed",
+        "item_id",
+        F.col("position").alias("item_position"),
+        _surroundings(tolerance).alias("item"),
+        F.least(F.size("words"), F.lit(tolerance.window - tolerance.substitutions)).alias("needed"),
+    )
+
+
 def _surroundings(tolerance: Tolerance) -> Column:
-    """A seed's position, and the words of all windows that may hold it, `lead` of which come before it."""
+    """The words of all windows that may hold a seed, `lead` of which come before it."""
     position = F.col("position")
     lead = F.least(position, F.lit(tolerance.reach))
     near = F.slice("words", position - lead + 1, lead + tolerance.window)
-    return F.struct(position, lead.alias("lead"), near.alias("words"))
+    return F.struct(lead.alias("lead"), near.alias("words"))
 
 
-def _agreeing_stretches(tolerance: Tolerance) -> Column:
-    """Around a hit, each (start, end) in the document that has the needed agreeing words within one window."""
-    doc, item = F.col("doc"), F.col("item")
-
-    def agrees(step: Column) -> Column:
-        return F.get(doc["words"], doc["lead"] + step) == F.get(item["words"], item["lead"] + step)
+def _agreeing_windows(docs: DataFrame, item_seeds: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Each window around a hit in which enough words agree, with their `start` and `end` in the document.
 
-    def stretches(steps: Column) -> Column:
-        def starting_at(step: Column, index: Column) -> Column:
-            last = F.get(steps, index + F.col("needed") - 1)
-            return F.struct((doc["position"] + step).alias("start"), (doc["position"] + last + 1).alias("end"))
+    A hit is checked against every place of its seed in the benchmark. No lambda function takes part in that,
+    so the pairs stream through generated code and are never stored.
+    """
+    item_seeds = materialize(item_seeds, "benchmark-seeds")
+    doc_seeds = screen(seeds(keyed(docs, _words()), tolerance.masks), item_seeds, "seed")
+    hits = doc_seeds.select(*KEY, "seed", "position", _surroundings(tolerance).alias("doc")).join(item_seeds, "seed")
+    compared = hits.withColumn("agreement", _agreement(tolerance)).drop("doc", "item")
+    windows = compared.withColumn("offset", F.explode(F.lit(list(range(tolerance.reach + 1)))))
+    marks = F.substring("agreement", F.col("offset") + 1, F.lit(tolerance.window))
+    first = F.col("position") - tolerance.reach + F.col("offset")
+    bounds = {"start": first + F.instr(marks, "=") - 1, "end": first + F.length(F.rtrim(marks))}
+    return windows.where(F.length(F.replace(marks, F.lit(" "))) >= F.col("needed")).withColumns(bounds)
+
+
+def _agreement(tolerance: Tolerance) -> Column:
+    """A mark for each word around a hit, from `reach` words before it on: "=" if both texts have it, else a blank."""
+    doc, item = F.col("doc"), F.col("item")
 
-        return F.transform(steps, starting_at)
+    def mark(step: int) -> Column:
+        agrees = F.get(doc["words"], doc["lead"] + step) == F.get(item["words"], item["lead"] + step)
+        return F.when(agrees, "=").otherwise(" ")
 
-    agreeing = F.filter(F.lit(list(range(-tolerance.reach, tolerance.window))), agrees)
-    return F.filter(let(agreeing, stretches), lambda stretch: stretch["end"] - stretch["start"] <= tolerance.window)
+    return F.concat(*map(mark, range(-tolerance.reach, tolerance.window)))

@@ -78,6 +78,15 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
     assert kept.columns == docs.columns and bag(kept) == bag(row for row, quotes in verdicts if not quotes)
 
 
+def test_passages_that_many_items_share_or_one_repeats(spark):
+    opening = prose(10, "instruction")
+    items = [(n, f"{opening} {prose(8, n)}") for n in range(300)] + [(300, "0 " * 100)]
+    rows = [(1, f"{opening} {prose(8, 'own')}"), (2, f"{opening} {prose(1, 7)}"), (3, "0 " * 2000), (4, "0 " * 10)]
+    docs, known = documents(spark, rows), benchmark(spark, items)
+    assert set(bag(find_overlaps(docs, known).select("doc_id", "item_id"))) == {(2, 7), (3, 300)}
+    assert bag(drop_contaminated(docs, known).select("doc_id")) == bag([(1,), (4,)])
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, prose(20, 1))]), benchmark(spark, [(1, prose(20, 1))])
     assert drop_contaminated(docs, items.limit(0)).count() == 1
