@@ -57,6 +57,9 @@ ALLOWED = (
 
 # Sums of n log n are kept as multiples of 2 ** -32, so that rounding cannot add up over a long run.
 _UNIT = 2**32
+# A count is held in one character, and Spark makes characters only from codes up to this one.
+_MAX_WINDOW = 255
+_WINDOWS_AT_ONCE = 1024
 
 
 def find_secrets(
@@ -95,7 +98,10 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
 
     With counts n, the entropy is log(window) - sum(n log n) / window. A step moves one character out of the
     window and one in, and so changes two terms of the sum. The window starts out full of padding, symbol 0.
+    A long run is taken in blocks that overlap by a window, so that it never becomes one huge array.
     """
+    if not 0 < window <= _MAX_WINDOW:
+        raise ValueError(f"A window must have 1 to {_MAX_WINDOW} characters.")
     terms = [round(count * math.log2(max(count, 1)) * _UNIT) for count in range(window + 1)]
     gain = F.lit([terms[count + 1] - terms[count] for count in range(window)]).cast("array<bigint>")
     uniform = F.lit(terms[window]).cast("bigint")
@@ -106,17 +112,32 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
     def least_sum(symbols: Column) -> Column:
         def slide(state: Column, position: Column) -> Column:
             entering, leaving = symbols[position], F.ifnull(F.get(symbols, position - window), F.lit(0))
-            counts = state["counts"]
-            staying = counts[entering] - (entering == leaving).cast("int")
-            total = state["total"] - gain[counts[leaving] - 1] + gain[staying]
-            moved = F.transform(counts, lambda n, of: n + (of == entering).cast("int") - (of == leaving).cast("int"))
-            return state_of(moved, total, F.least(state["least"], F.when(position >= window - 1, total)))
 
-        start = state_of(F.lit([window] + [0] * len(alphabet)), uniform, uniform)
+            def admit(staying: Column) -> Column:
+                total = state["total"] - gain[_count(staying, leaving)] + gain[_count(staying, entering)]
+                least = F.least(state["least"], F.when(position >= window - 1, total))
+                return state_of(_add_to_count(staying, entering, 1), total, least)
+
+            return let(_add_to_count(state["counts"], leaving, -1), admit)
+
+        start = state_of(F.lit(chr(window) + chr(0) * len(alphabet)), uniform, uniform)
         return F.aggregate(indexes(F.size(symbols)), start, slide)["least"]
 
-    symbols = F.transform(F.split(run, ""), lambda character: F.instr(F.lit(alphabet), character))
-    return math.log2(window) - let(symbols, least_sum) / (window * _UNIT)
+    def least_in(block: Column) -> Column:
+        return let(F.transform(F.split(block, ""), lambda character: F.instr(F.lit(alphabet), character)), least_sum)
+
+    block = f"(?s)(?=(.{{{window},{_WINDOWS_AT_ONCE + window - 1}}})).{{1,{_WINDOWS_AT_ONCE}}}"
+    sums = F.transform(F.regexp_extract_all(run, F.lit(block), 1), least_in)
+    return math.log2(window) - F.least(F.array_min(sums), uniform) / (window * _UNIT)
+
+
+def _count(counts: Column, symbol: Column) -> Column:
+    return F.ascii(F.substring(counts, symbol + 1, F.lit(1)))
+
+
+def _add_to_count(counts: Column, symbol: Column, step: int) -> Column:
+    """Counts are the codes of a string's characters. To change one in an array, Spark would evaluate them all."""
+    return F.overlay(counts, F.char(_count(counts, symbol) + step), symbol + 1, F.lit(1))
 
 
 def _shaped(text: Column, shape: Shape) -> Column:
