@@ -16,6 +16,12 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def between(values: Column, start: Column, end: Column) -> Column:
+    """The elements from `start` to before `end`, as far as there are any. In a lambda, `slice` would copy them all."""
+    start, end = F.greatest(start, F.lit(0)), F.least(end, F.size(values))
+    return F.transform(indexes(end - start), lambda step: values[start + step])
+
+
 def running_sums(values: Column) -> Column:
     """Each element plus all before it.
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetlake.llm.arrays import let
+from sheetlake.llm.arrays import between, indexes, let
 from sheetlake.llm.license_templates import TEMPLATES, Template
 from sheetlake.llm.screening import KEY, fetch, keyed
 from sheetlake.llm.words import lower_ascii, seeds, words_of
@@ -106,15 +106,15 @@ def _merge_diagonals(votes: DataFrame) -> DataFrame:
 
 
 def _verified(words: Column) -> Column:
-    """Those of a document's `spans` whose edit distance in words from their template is within its limit."""
+    """Those of a document's `spans` whose edit distance in words from their template is within its limit, by start."""
 
     def measured(span: Column) -> Column:
         template = span["words"]
-        found = F.slice(words, span["start_word"] + 1, span["end_word"] - span["start_word"])
+        found = between(words, span["start_word"], span["end_word"])
         edits = F.levenshtein(_as_characters(found, template), _as_characters(template, template))
         return span.withField("edits", edits).withField("end_word", F.least(span["end_word"], F.size(words)))
 
-    return F.filter(F.transform("spans", measured), lambda span: span["edits"] <= span["max_edits"])
+    return F.sort_array(F.filter(F.transform("spans", measured), lambda span: span["edits"] <= span["max_edits"]))
 
 
 def _as_characters(words: Column, template: Column) -> Column:
@@ -123,19 +123,34 @@ def _as_characters(words: Column, template: Column) -> Column:
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
+def _overlap_reach(matches: Column) -> Column:
+    """A distance, found by doubling, from which on no two places in a list sorted by start overlap."""
+
+    def widened(distance: Column, _step: Column) -> Column:
+        reaching = F.filter(matches, lambda match, at: F.get(matches, at + distance)["start_word"] < match["end_word"])
+        return F.when(F.size(reaching) > 0, 2 * distance).otherwise(distance)
+
+    return F.aggregate(indexes(F.length(F.bin(F.size(matches)))), F.lit(1), widened)
+
+
 def _best_of_overlapping(matches: Column) -> Column:
+    """Each match meets only its neighbours, since a list of third-party notices may hold many thousands."""
+
     def merit(match: Column) -> Column:
         return F.array(F.size(match["words"]) - match["edits"], -match["edits"])
 
-    def stays(match: Column) -> Column:
-        def beats(other: Column) -> Column:
-            overlaps = (other["start_word"] < match["end_word"]) & (match["start_word"] < other["end_word"])
-            return overlaps & (merit(other) > merit(match))
+    def unbeaten(reach: Column) -> Column:
+        def stays(match: Column, at: Column) -> Column:
+            def beats(other: Column) -> Column:
+                overlaps = (other["start_word"] < match["end_word"]) & (match["start_word"] < other["end_word"])
+                return overlaps & (merit(other) > merit(match))
+
+            return (match["edits"] == 0) | ~F.exists(between(matches, at - reach + 1, at + reach), beats)
 
-        return (match["edits"] == 0) | ~F.exists(matches, beats)
+        return F.filter(matches, stays)
 
     def reported(match: Column) -> Column:
         fields = (match[name].alias(name) for name in ("start_word", "end_word", "template_no", "label"))
         return F.struct(*fields, (1 - match["edits"] / F.size(match["words"])).alias("score"))
 
-    return F.sort_array(F.transform(F.filter(matches, stays), reported))
+    return F.transform(let(_overlap_reach(matches), unbeaten), reported)

@@ -72,6 +72,21 @@ def test_each_notice_gets_its_own_label_despite_a_replaced_word(spark):
     assert labels == [[notice.label] for notice in NOTICES]
 
 
+def test_a_match_gives_way_to_a_better_one_many_matches_away(spark):
+    words = prose(40, "notice").split()
+    tail = Template("tail", " ".join([*words[30:35], "other", *words[36:]]))
+    names = [Template("name", word) for word in words[1:30]]
+    [found] = matches_in(spark, [" ".join(words)], Template("whole", " ".join(words)), tail, *names)
+    assert found == [(0, 40, "whole", 1.0), *((at, at + 1, "name", 1.0) for at in range(1, 30))]
+
+
+def test_all_of_thousands_of_edited_notices_in_one_text_are_found(spark):
+    words = prose(10, "notice").split()
+    text = " ".join([*words[:5], "other", *words[6:], "and", "so"] * 10_000)
+    [found] = matches_in(spark, [text], Template("own", " ".join(words)))
+    assert found == [(at, at + 10, "own", 0.9) for at in range(0, 120_000, 12)]
+
+
 def test_no_documents_and_unusable_settings(spark):
     none = documents(spark, [])
     assert find_licenses(none).isEmpty()
