@@ -107,11 +107,11 @@ def _item_seeds(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
 
 
 def _surroundings(tolerance: Tolerance) -> Column:
-    """The words of all windows that may hold a seed, `lead` of which come before it."""
+    """The words of all windows that may hold a seed. Nulls fill up the `reach` places before it."""
     position = F.col("position")
     lead = F.least(position, F.lit(tolerance.reach))
     near = F.slice("words", position - lead + 1, lead + tolerance.window)
-    return F.struct(lead.alias("lead"), near.alias("words"))
+    return F.concat(F.array_repeat(F.lit(None).cast("string"), tolerance.reach - lead), near)
 
 
 def _agreeing_windows(docs: DataFrame, item_seeds: DataFrame, tolerance: Tolerance) -> DataFrame:
@@ -133,10 +133,5 @@ def _agreeing_windows(docs: DataFrame, item_seeds: DataFrame, tolerance: Toleran
 
 def _agreement(tolerance: Tolerance) -> Column:
     """A mark for each word around a hit, from `reach` words before it on: "=" if both texts have it, else a blank."""
-    doc, item = F.col("doc"), F.col("item")
-
-    def mark(step: int) -> Column:
-        agrees = F.get(doc["words"], doc["lead"] + step) == F.get(item["words"], item["lead"] + step)
-        return F.when(agrees, "=").otherwise(" ")
-
-    return F.concat(*map(mark, range(-tolerance.reach, tolerance.window)))
+    agreements = (F.get("doc", place) == F.get("item", place) for place in range(tolerance.reach + tolerance.window))
+    return F.concat(*(F.when(agrees, "=").otherwise(" ") for agrees in agreements))
