@@ -17,7 +17,7 @@ from sheetlake.llm.arrays import indexes, let, running_sums
 
 
 class Shape(NamedTuple):
-    """A known form of secret. The secret is `group` of a match, and that group must end the match."""
+    """A known form of secret. A match is reported whole, if its `group` has at least `min_length` characters."""
 
     kind: str
     pattern: str
@@ -160,18 +160,26 @@ def _not_matching(runs: Column, pattern: str) -> Column:
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """All matches as (value, end). Spark tells no positions, so the lengths of gaps and matches are summed."""
+    """All matches as (value, start, end): the text of `group`, and the place of the whole match.
+
+    Spark tells no positions, so the lengths of gaps and matches are summed.
+    """
+
+    def place(match: Column, end: Column) -> Column:
+        return F.struct((end - F.length(match)).alias("start"), end.alias("end"))
+
+    def with_value(at: Column, value: Column) -> Column:
+        return F.struct(value.alias("value"), at["start"].alias("start"), at["end"].alias("end"))
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
         values = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
-        both = F.zip_with(values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end")))
+        both = F.zip_with(F.zip_with(matches, ends, place), values, with_value)
         return F.when(F.size(matches) > 0, both).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
 def _span(match: Column, entropy: Column) -> Column:
-    start = match["end"] - F.length(match["value"])
-    return F.struct(start.alias("start"), match["end"].alias("end"), entropy.alias("entropy"))
+    return F.struct(match["start"].alias("start"), match["end"].alias("end"), entropy.alias("entropy"))
