@@ -47,6 +47,26 @@ def with_stored_hashes(source: DataFrame, target: DataFrame, *, null_safe: bool
     return source.join(stored, "ad_key", "left")
 
 
+def unsettled_hashes(offered: DataFrame, target: DataFrame, *, null_safe: bool = False) -> DataFrame:
+    """The `key_hash` of each offered key, unless it is stored and all its rows on both sides have one content.
+
+    `offered` may hold several rows per `ad_key`; one with a scaling `problem` leaves its key unsettled.
+    Only two 64-bit hashes of a row are shuffled: of its key, and of its key with its content hash.
+    """
+    # The hash function skips nulls, so it is told where they stand.
+    content = F.xxhash64("ad_key", *(F.col("ad_key")[name].isNull() for name in KEY_COLUMNS), "row_hash_clean")
+
+    def side(rows: DataFrame, stored: bool, barred: Column) -> DataFrame:
+        flags = F.lit(stored).alias("stored"), barred.alias("barred")
+        return rows.select(F.xxhash64("ad_key").alias("key_hash"), content.alias("content"), *flags)
+
+    matchable = target if null_safe else target.where(_can_match())
+    both = side(offered, False, F.col("problem").isNotNull()).union(side(_keyed(matchable), True, F.lit(False)))
+    settled = F.some("stored") & ~F.some("barred") & (F.min("content") == F.max("content"))
+    keys = both.groupBy("key_hash").agg((F.every("stored") | settled).alias("settled"))
+    return keys.where(~F.col("settled")).select("key_hash")
+
+
 def action() -> Column:
     """For a silver row `with_stored_hashes`: 'insert', 'update' if any matching row differs, or 'unchanged'."""
     least, greatest, offered = F.col("least_hash"), F.col("greatest_hash"), F.col("row_hash_clean")

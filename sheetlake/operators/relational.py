@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType
 
 from sheetlake.functions.numbers import totals_of
+from sheetlake.operators.projections import computed_once
 from sheetlake.schemas import AMOUNT
 from sheetlake.sources.scratch import materialize
 
 # A Bloom filter has at most 2 ** _SLOT_BITS rows of two longs, 32 MB, whatever the number of keys.
 _SLOT_BITS = 21
 _BITS_PER_KEY = 3
+_KEYS_PER_SLOT = 4
 
 
 def lookup(
@@ -41,20 +43,46 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), all_of(conditions), how).drop(*renamed.values())
 
 
-def screen(rows: DataFrame, keys: DataFrame, hash_column: str, how: str = "left_semi") -> DataFrame:
+def screen(
+    rows: DataFrame, keys: DataFrame, hash_column: str, how: str = "left_semi", n_keys: int | None = None
+) -> DataFrame:
     """The rows whose 64-bit hash may be among those of `keys`; with "left_anti", those whose hash is not.
 
     The keys may be too many to broadcast, but their Bloom filter never is, so the rows are not shuffled.
-    Beyond some ten million keys the filter lets more and more rows pass.
+    Beyond some ten million keys the filter lets more and more rows pass. Given `n_keys`, it is no larger
+    than it takes to stop 99 in 100 of the other rows.
     """
     value = F.col(hash_column)
-    slot = F.shiftrightunsigned(value, 64 - _SLOT_BITS)
+    slot_bits = _SLOT_BITS if n_keys is None else min(_SLOT_BITS, (n_keys // _KEYS_PER_SLOT + 1).bit_length())
+    slot = F.shiftrightunsigned(value, 64 - slot_bits)
     places = (F.shiftrightunsigned(value, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places))
     bloom = keys.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
     return rows.join(F.broadcast(bloom), (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(bits) == bits), how)
 
 
+class Suspects:
+    """The keys that need a closer look, from a stored column `key_hash` of their `xxhash64`.
+
+    `among` and `outside` divide rows without a shuffle. All rows of a key fall on the same side, and a few
+    other keys fall among the suspects, so whatever is done with that side must be right for any key.
+    """
+
+    def __init__(self, hashes: DataFrame):
+        self.hashes = hashes
+        self.n_keys = hashes.count()
+
+    def among(self, rows: DataFrame, key: Column) -> DataFrame:
+        return self._screened(rows, key, "left_semi") if self.n_keys else rows.limit(0)
+
+    def outside(self, rows: DataFrame, key: Column) -> DataFrame:
+        return self._screened(rows, key, "left_anti") if self.n_keys else rows
+
+    def _screened(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
+        hashed = computed_once(rows, key_hash=F.xxhash64(key))
+        return screen(hashed, self.hashes, "key_hash", how, self.n_keys).drop("key_hash")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 

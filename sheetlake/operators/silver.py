@@ -7,14 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetlake.functions.dates import day_of, moment
-from sheetlake.functions.keys import clean_row_hash
+from sheetlake.functions.keys import ad_key, clean_row_hash, stored_key
 from sheetlake.functions.numbers import parse_any_percent, parse_dot_percent, parse_plain_ratio
 from sheetlake.functions.text import canonical
 from sheetlake.operators import merge
 from sheetlake.operators.bronze import distinct_keys, newest_snapshots
 from sheetlake.operators.projections import computed_once, with_column_groups
+from sheetlake.operators.relational import Suspects
 from sheetlake.operators.scaling import scale_money
 from sheetlake.schemas import CLICK_RATES, COUNTS, LABEL_COLUMNS, SILVER_COLUMNS, VIEW_RATES
+from sheetlake.sources.scratch import Scratch
 
 
 @cache
@@ -54,6 +56,16 @@ def silver_changes(bronze: DataFrame, periods: DataFrame, target: DataFrame, *,
     return decided.where("action != 'unchanged'").select(*SILVER_COLUMNS, "problem", "action")
 
 
+def unsettled_changes(
+    bronze: DataFrame, periods: DataFrame, target: DataFrame, scratch: Scratch, *, null_safe: bool = False
+) -> DataFrame:
+    """`silver_changes`, without shuffling the snapshots of keys that the target already holds as they are."""
+    offered = _as_silver(bronze.withColumn("ad_key", ad_key()), periods)
+    unsettled = Suspects(scratch.keep(merge.unsettled_hashes(offered, target, null_safe=null_safe)))
+    snapshots, stored = unsettled.among(bronze, ad_key()), unsettled.among(target, stored_key())
+    return silver_changes(snapshots, periods, stored, null_safe=null_safe)
+
+
 def silver_as_of(bronze: DataFrame, periods: DataFrame, known_before: datetime) -> DataFrame:
     """Silver from the snapshots taken before a moment, flagging keys that were `reloaded_since`."""
     is_known = F.col("snapshot_ts") < moment(known_before)

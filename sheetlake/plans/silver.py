@@ -15,11 +15,11 @@ from sheetlake.functions.numbers import total
 from sheetlake.operators import merge, restatement
 from sheetlake.operators.bronze import keys_per_shop_day
 from sheetlake.operators.scaling import scaling_periods, with_scale_factor
-from sheetlake.operators.silver import silver_changes
+from sheetlake.operators.silver import unsettled_changes
 from sheetlake.plans.lake import Lake
 from sheetlake.schemas import KEY_COLUMNS
 from sheetlake.session import side_by_side
-from sheetlake.sources.scratch import materialize
+from sheetlake.sources.scratch import Scratch, materialize
 from sheetlake.sources.tables import Batch, PeriodTable, Written
 
 log = logging.getLogger(__name__)
@@ -75,8 +75,10 @@ def merge_into_silver(
             raise MergeRefusedError(reasons)
 
     target = silver.read_periods(silver.periods_of(bronze) if silver.folders else ())
-    changes = silver_changes(bronze, periods, target, null_safe=null_safe)
-    inserts, updates, set_aside = parts = silver.write_apart(changes, "action", ("insert", "update", "set_aside"))
+    with Scratch(lake.spark) as scratch:
+        changes = unsettled_changes(bronze, scratch.keep(periods), target, scratch, null_safe=null_safe)
+        parts = silver.write_apart(changes, "action", ("insert", "update", "set_aside"))
+    inserts, updates, set_aside = parts
     inserted, updated, refused, _ = side_by_side(
         lake.spark, *(partial(_summary, part) for part in parts), partial(_list_set_aside, lake, set_aside, bronze)
     )
