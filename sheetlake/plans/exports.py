@@ -23,7 +23,8 @@ def publish_run(lake: Lake, run_key: str, table: str) -> int:
     """Append the rows that one run loaded to a table in the session's catalog, and return how many were added.
 
     The table is created if it is missing. Only rows that it lacks are appended, so publishing again, also
-    after an attempt that was cut off halfway, leaves each row there once.
+    after an attempt that was cut off halfway, leaves each row there once. What it lacks is found from the
+    hashes alone, and whole rows are joined only after such an attempt.
     """
     spark, path = lake.spark, lake.loads.path_of(run_key)
     if files.exists(spark, path) and not lake.bronze.has_folder(path) and Journal(lake).find(run_key) is None:
@@ -37,9 +38,12 @@ def publish_run(lake: Lake, run_key: str, table: str) -> int:
     spark.catalog.refreshTable(table)
     published = spark.table(table).where(F.col("run_id") == first.run_id).select("row_hash_raw")
     with Scratch(spark) as scratch:
-        missing = scratch.keep(load.join(published, "row_hash_raw", "left_anti").to(spark.table(table).schema))
-        if n_missing := missing.count():
-            missing.write.insertInto(table)
+        missing, hashes = load, load.select("row_hash_raw")
+        if not published.isEmpty():
+            hashes = scratch.keep(hashes.join(published, "row_hash_raw", "left_anti"))
+            missing = lookup(load, hashes, ["row_hash_raw"], "left_semi")
+        if n_missing := hashes.count():
+            missing.to(spark.table(table).schema).write.insertInto(table)
     return n_missing
 
 

@@ -1,15 +1,20 @@
 """Whole rows are shuffled by key only where there is something to decide. All rows are made up."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from sheetlake.operators import bronze
+from sheetlake.plans.exports import publish_run
 from sheetlake.plans.silver import MergeReport, merge_into_silver
+from sheetlake.runs import Run
 from tests.comparing import tuples
 from tests.samples import bronze_of, rule, rules_of, snapshot
 from tests.test_silver_jobs import silver_of
 
 ADS = [snapshot(id_video=str(number)) for number in range(400)]
+RUN = Run.at(datetime(2025, 5, 1))
 
 
 @pytest.fixture
@@ -43,3 +48,22 @@ def test_keys_that_differ_only_in_where_their_null_stands_are_told_apart(spark,
     stored, offered = snapshot(toko=None, id_campaign="A"), snapshot(toko="A", id_campaign=None)
     lake.adopt(silver=silver_of(bronze_of(spark, stored), rules_of(spark)))
     assert merge_into_silver(lake, bronze_of(spark, offered), rules_of(spark), null_safe=True) == MergeReport(1)
+
+
+def test_publishing_twice_joins_nothing_but_hashes(spark, lake, tmp_path, monkeypatch):
+    load = bronze_of(spark, *ADS)
+    lake.loads.write(RUN, load)
+    lake.append_load(RUN)
+    spark.sql(f"CREATE DATABASE twice LOCATION '{tmp_path / 'warehouse'}'")
+    frame, widths = type(load), []
+    write = frame.write.fget
+
+    def noting_joins(rows):
+        if len({path.rpartition("/")[0] for path in rows.inputFiles()}) > 1:
+            widths.append(len(rows.columns))
+        return write(rows)
+
+    monkeypatch.setattr(frame, "write", property(noting_joins))
+    assert [publish_run(lake, RUN.key, "twice.ads") for _ in range(2)] == [400, 0]
+    assert tuples(spark.table("twice.ads")) == tuples(load)
+    assert widths == [1]
