@@ -83,6 +83,15 @@ class Suspects:
         return screen(hashed, self.hashes, "key_hash", how, self.n_keys).drop("key_hash")
 
 
+def key_hashes(rows: DataFrame, key: Column) -> DataFrame:
+    return rows.select(F.xxhash64(key).alias("key_hash"))
+
+
+def repeated_hashes(hashes: DataFrame) -> DataFrame:
+    """Those of `key_hashes` that occur more than once."""
+    return hashes.groupBy("key_hash").count().where(F.col("count") > 1).select("key_hash")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 

@@ -13,7 +13,7 @@ from sheetlake.functions.text import canonical
 from sheetlake.operators import merge
 from sheetlake.operators.bronze import distinct_keys, newest_snapshots
 from sheetlake.operators.projections import computed_once, with_column_groups
-from sheetlake.operators.relational import Suspects
+from sheetlake.operators.relational import Suspects, key_hashes, repeated_hashes
 from sheetlake.operators.scaling import scale_money
 from sheetlake.schemas import CLICK_RATES, COUNTS, LABEL_COLUMNS, SILVER_COLUMNS, VIEW_RATES
 from sheetlake.sources.scratch import Scratch
@@ -66,6 +66,23 @@ def unsettled_changes(
     return silver_changes(snapshots, periods, stored, null_safe=null_safe)
 
 
+def screened_changes(
+    bronze: DataFrame, periods: DataFrame, target: DataFrame, scratch: Scratch, *, null_safe: bool = False
+) -> DataFrame:
+    """`unsettled_changes`, also sparing the only snapshot of a new key, which has nothing to be compared with.
+
+    Where the target is over half the size of `bronze`, that would spare little, and new keys are not looked for.
+    """
+    if 2 * target.count() > bronze.count():
+        return unsettled_changes(bronze, periods, target, scratch, null_safe=null_safe)
+
+    hashes = key_hashes(bronze, ad_key()).union(key_hashes(target, stored_key()))
+    known = Suspects(scratch.keep(repeated_hashes(hashes)))
+    action = F.when(F.col("problem").isNotNull(), "set_aside").otherwise("insert").alias("action")
+    new = _as_silver(known.outside(bronze, ad_key()), periods).select(*SILVER_COLUMNS, "problem", action)
+    return new.union(unsettled_changes(known.among(bronze, ad_key()), periods, target, scratch, null_safe=null_safe))
+
+
 def silver_as_of(bronze: DataFrame, periods: DataFrame, known_before: datetime) -> DataFrame:
     """Silver from the snapshots taken before a moment, flagging keys that were `reloaded_since`."""
     is_known = F.col("snapshot_ts") < moment(known_before)

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetlake.functions.dates import moment
-from sheetlake.functions.keys import ad_key, stored_key
+from sheetlake.functions.keys import ad_key, clean_row_hash, stored_key
 from sheetlake.functions.numbers import total
 from sheetlake.operators import merge, restatement
 from sheetlake.operators.bronze import keys_per_shop_day
 from sheetlake.operators.scaling import scaling_periods, with_scale_factor
-from sheetlake.operators.silver import unsettled_changes
+from sheetlake.operators.silver import screened_changes
 from sheetlake.plans.lake import Lake
 from sheetlake.schemas import KEY_COLUMNS
 from sheetlake.session import side_by_side
@@ -76,8 +76,9 @@ def merge_into_silver(
 
     target = silver.read_periods(silver.periods_of(bronze) if silver.folders else ())
     with Scratch(lake.spark) as scratch:
-        changes = unsettled_changes(bronze, scratch.keep(periods), target, scratch, null_safe=null_safe)
-        parts = silver.write_apart(changes, "action", ("insert", "update", "set_aside"))
+        changes = screened_changes(bronze, scratch.keep(periods), target, scratch, null_safe=null_safe)
+        actions = ("insert", "update", "set_aside")
+        parts = silver.write_apart(changes, "action", actions, row_hash_clean=clean_row_hash())
     inserts, updates, set_aside = parts
     inserted, updated, refused, _ = side_by_side(
         lake.spark, *(partial(_summary, part) for part in parts), partial(_list_set_aside, lake, set_aside, bronze)

@@ -305,12 +305,13 @@ class PeriodTable(StoredTable):
         whole = [folder for folder in folders if n_parts[_period_of(folder)] == 1]
         self._publish(whole + ([] if rows is None else self._write_folders(rows)), batch, mark)
 
-    def write_apart(self, rows: DataFrame, by: str, values: Sequence[str]) -> list[Written]:
+    def write_apart(self, rows: DataFrame, by: str, values: Sequence[str], **derived: Column) -> list[Written]:
         """Write rows in one pass, in the table's layout but apart by the given values of a column.
 
-        Nothing is published. A part can join the table as it lies, through `replace_periods`.
+        Nothing is published. A part can join the table as it lies, through `replace_periods`. `derived` names
+        columns that follow from the others; they are computed after the shuffle instead of being carried through it.
         """
-        folder = self._write_partitioned(rows, by)
+        folder = self._write_partitioned(rows, by, **derived)
         schema = rows.drop(by).schema
         parts = (self._folders_under(f"{folder}/{by}={value}") for value in values)
         return [Written(folders, self._read_folders(folders, schema)) for folders in parts]
@@ -318,11 +319,11 @@ class PeriodTable(StoredTable):
     def _write_folders(self, rows: DataFrame) -> list[str]:
         return self._folders_under(self._write_partitioned(rows.to(self.schema)))
 
-    def _write_partitioned(self, rows: DataFrame, *outer_columns: str) -> str:
+    def _write_partitioned(self, rows: DataFrame, *outer_columns: str, **derived: Column) -> str:
         """Rebalancing by day joins small days into one task and splits large ones over many."""
         folder = self._new_folder()
-        dated = rows.withColumns({self.grain: self._period(), "_day": day_of(self.date_column)})
-        balanced = dated.hint("rebalance", "_day").drop("_day")
+        dated = rows.drop(*derived).withColumns({self.grain: self._period(), "_day": day_of(self.date_column)})
+        balanced = dated.hint("rebalance", "_day").drop("_day").withColumns(derived)
         balanced.write.partitionBy(*outer_columns, self.grain).parquet(f"{self.path}/{folder}")
         return folder
 

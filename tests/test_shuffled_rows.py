@@ -67,3 +67,13 @@ def test_publishing_twice_joins_nothing_but_hashes(spark, lake, tmp_path, monkey
     assert [publish_run(lake, RUN.key, "twice.ads") for _ in range(2)] == [400, 0]
     assert tuples(spark.table("twice.ads")) == tuples(load)
     assert widths == [1]
+
+
+def test_a_merge_does_not_shuffle_the_only_snapshot_of_a_new_key_by_key(spark, lake, rows_given_to):
+    offered = bronze_of(spark, *ADS, ADS[0], snapshot("2025-03-09", id_video=" 7", biaya=7), snapshot(toko="zero"))
+    rules = rules_of(spark, rule(3), rule(0, toko="zero"))
+    expected = tuples(silver_of(offered, rules))
+    shuffled = rows_given_to(bronze, "first_per_key")
+    assert merge_into_silver(lake, offered, rules) == MergeReport(inserted=400, set_aside=1)
+    assert tuples(lake.silver.read()) == expected
+    assert 4 <= sum(shuffled) < 20
