@@ -70,6 +70,11 @@ def raw_row_hash() -> Column:
     )
 
 
+def copy_key(report_ts: Column) -> Column:
+    """The start of the text behind `raw_row_hash`. All copies of a row share it, and it needs no number parsed."""
+    return F.concat_ws(HASH_SEPARATOR, report_ts.cast("string"), *(or_empty(canonical(name)) for name in AD_COLUMNS))
+
+
 @cache
 def clean_row_hash() -> Column:
     """The fingerprint of a silver row's content, without its stamps, by which a merge detects change."""

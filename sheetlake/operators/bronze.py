@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetlake.functions.dates import day_of, moment, parse_timestamp
-from sheetlake.functions.keys import ad_key, newest_first, raw_row_hash
+from sheetlake.functions.keys import ad_key, copy_key, newest_first, raw_row_hash
 from sheetlake.functions.numbers import round_half_even
 from sheetlake.operators import validation
 from sheetlake.operators.recovery import with_recovered
-from sheetlake.operators.relational import first_per_key
+from sheetlake.operators.relational import Suspects, first_per_key, key_hashes, repeated_hashes
 from sheetlake.operators.watermarks import is_past_watermark, with_watermark
 from sheetlake.runs import Run
 from sheetlake.schemas import BRONZE_COLUMNS, KEY_COLUMNS, WHOLE_NUMBER_COLUMNS
+from sheetlake.sources.scratch import Scratch
 
 
 def route_rows(rows: DataFrame, state: DataFrame, fixes: DataFrame, timestamp: str = "tanggal") -> DataFrame:
@@ -35,6 +36,13 @@ def admitted_rows(sheet_rows: DataFrame, state: DataFrame, fixes: DataFrame) ->
     return validation.valid_rows(validation.triage(routed.where(F.col("load_path").isNotNull())))
 
 
+def split_off_copies(sheet_rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Divide raw rows into those that have no copy and those that may have one, shuffling only a hash of each."""
+    dated, key = validation.with_report_ts(sheet_rows), copy_key(F.col("report_ts"))
+    repeated = Suspects(scratch.keep(repeated_hashes(key_hashes(dated, key))))
+    return repeated.outside(dated, key), repeated.among(dated, key)
+
+
 def first_copies(valid: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add `row_hash_raw` and keep the first of the rows that share it, even across tabs."""
     return first_per_key(valid.withColumn("row_hash_raw", raw_row_hash()), ["row_hash_raw"], order)
@@ -57,9 +65,16 @@ def as_snapshots(hashed: DataFrame, run: Run, keep: Sequence[str] = ()) -> DataF
     return hashed.withColumns(_bronze_types() | stamps).select(*keep, *BRONZE_COLUMNS)
 
 
-def load_rows(admitted: DataFrame, run: Run, position: Sequence[str] = ("row_id",)) -> DataFrame:
-    """The bronze rows of a run. Among copies, regular beats recovered, then the first by `position`."""
+def load_rows(
+    admitted: DataFrame, run: Run, position: Sequence[str] = ("row_id",), unique: DataFrame | None = None
+) -> DataFrame:
+    """The bronze rows of a run. Among copies, regular beats recovered, then the first by `position`.
+
+    `unique` holds further admitted rows that are known to have no copy. They are not shuffled.
+    """
     kept = first_copies(admitted, [F.col("load_path") == "recovered", *position])
+    if unique is not None:
+        kept = kept.unionByName(unique.withColumn("row_hash_raw", raw_row_hash()))
     return as_snapshots(kept, run, [*position, "load_path"])
 
 

@@ -65,7 +65,7 @@ def _cell_checks() -> dict[str, Column]:
 
 def with_report_ts(rows: DataFrame) -> DataFrame:
     """Parse only the report date of raw rows, so that those of the wrong days can go before `triage`."""
-    return computed_once(rows, report_ts=_cell_checks()["report_ts"])
+    return rows if "report_ts" in rows.columns else computed_once(rows, report_ts=_cell_checks()["report_ts"])
 
 
 def triage(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame
 
 from sheetlake.operators import recovery, validation, watermarks
-from sheetlake.operators.bronze import admitted_rows, load_rows
+from sheetlake.operators.bronze import admitted_rows, load_rows, split_off_copies
 from sheetlake.plans.lake import Lake
 from sheetlake.runs import Run
 from sheetlake.session import side_by_side
@@ -108,8 +108,10 @@ class Load:
 
     def write_files(self) -> int:
         """Write the run's bronze rows to `lake.loads`, from where `lake.append_load` takes them; count them."""
-        loads, admitted = self._lake.loads, admitted_rows(self._intake.sheet_rows, self._state, self._fixes)
-        loads.write(self._run, load_rows(admitted, self._run, self._lake.position), any_rows=self.has_rows)
+        loads, sheet_rows = self._lake.loads, self._intake.sheet_rows
+        parts = split_off_copies(sheet_rows, self._intake.scratch) if self.has_rows else [sheet_rows.limit(0)] * 2
+        unique, others = (admitted_rows(part, self._state, self._fixes) for part in parts)
+        loads.write(self._run, load_rows(others, self._run, self._lake.position, unique), any_rows=self.has_rows)
         return loads.read(self._run).count() if self.has_rows else 0
 
     def draft_watermarks(self) -> Draft:

@@ -7,6 +7,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Hexadecimal hashes make up much of a stored row, and Snappy, Spark's default, cannot shrink them.
+PARQUET_CODEC = "zstd"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path objects for a path."""

@@ -29,7 +29,8 @@ class RunFolders:
         if any_rows is None:
             any_rows = not rows.isEmpty()
         if any_rows or files.exists(self.spark, self.path_of(run)):
-            rows.write.mode("overwrite").format(self.file_format).save(self.path_of(run))
+            options = {"compression": files.PARQUET_CODEC} if self.file_format == "parquet" else {}
+            rows.write.mode("overwrite").format(self.file_format).save(self.path_of(run), **options)
 
     def read(self, run: Run | str | None = None) -> DataFrame:
         """The rows of one run or of all, with their load_date and run_key."""

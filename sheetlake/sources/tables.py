@@ -151,7 +151,7 @@ class StoredTable:
 
     def _write_folders(self, rows: DataFrame) -> list[str]:
         folder = self._new_folder()
-        rows.to(self.schema).write.parquet(f"{self.path}/{folder}")
+        rows.to(self.schema).write.parquet(f"{self.path}/{folder}", compression=files.PARQUET_CODEC)
         return [folder]
 
     def _new_folder(self, kind: str = "data") -> str:
@@ -324,7 +324,8 @@ class PeriodTable(StoredTable):
         folder = self._new_folder()
         dated = rows.drop(*derived).withColumns({self.grain: self._period(), "_day": day_of(self.date_column)})
         balanced = dated.hint("rebalance", "_day").drop("_day").withColumns(derived)
-        balanced.write.partitionBy(*outer_columns, self.grain).parquet(f"{self.path}/{folder}")
+        writer = balanced.write.partitionBy(*outer_columns, self.grain)
+        writer.parquet(f"{self.path}/{folder}", compression=files.PARQUET_CODEC)
         return folder
 
     def _period(self) -> Column:

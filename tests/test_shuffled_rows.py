@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetlake.operators import bronze
+from sheetlake.plans.daily import Step, run_daily
 from sheetlake.plans.exports import publish_run
 from sheetlake.plans.silver import MergeReport, merge_into_silver
 from sheetlake.runs import Run
 from tests.comparing import tuples
-from tests.samples import bronze_of, rule, rules_of, snapshot
+from tests.samples import bronze_of, registry, rule, rules_of, sheet_row, sheet_rows, snapshot
 from tests.test_silver_jobs import silver_of
 
 ADS = [snapshot(id_video=str(number)) for number in range(400)]
@@ -77,3 +78,15 @@ def test_a_merge_does_not_shuffle_the_only_snapshot_of_a_new_key_by_key(spark, l
     assert merge_into_silver(lake, offered, rules) == MergeReport(inserted=400, set_aside=1)
     assert tuples(lake.silver.read()) == expected
     assert 4 <= sum(shuffled) < 20
+
+
+def test_a_restarted_run_shuffles_by_key_only_rows_that_may_be_copies(spark, lake, rows_given_to):
+    ads = [sheet_row(id_video=str(number)) for number in range(400)]
+    copy, revised = sheet_row(id_video=" 7", toko="SHOP", tanggal="4/3/25"), sheet_row(id_video="8", biaya="5")
+    inputs = sheet_rows(spark, [*ads, copy, revised]), registry(spark), rules_of(spark)
+    shuffled = rows_given_to(bronze, "first_per_key")
+    for stop_after in (Step.BRONZE, Step.SILVER, None):
+        run_daily(lake, RUN, *inputs, stop_after=stop_after)
+    assert tuples(lake.loads.read(RUN), "row_id") == [(number,) for number in (*range(1, 401), 402)]
+    assert lake.silver.read().count() == 400
+    assert 6 <= sum(shuffled) < 20
