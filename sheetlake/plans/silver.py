@@ -14,6 +14,7 @@ from sheetlake.functions.keys import ad_key, clean_row_hash, stored_key
 from sheetlake.functions.numbers import total
 from sheetlake.operators import merge, restatement
 from sheetlake.operators.bronze import keys_per_shop_day
+from sheetlake.operators.relational import Suspects, key_hashes
 from sheetlake.operators.scaling import scaling_periods, with_scale_factor
 from sheetlake.operators.silver import screened_changes
 from sheetlake.plans.lake import Lake
@@ -124,18 +125,24 @@ def _list_set_aside(lake: Lake, refused: Written, bronze: DataFrame) -> None:
 def _publish_changes(
     silver: PeriodTable, inserts: Written, updates: Written, null_safe: bool, batch: Batch | None, mark: datetime | None
 ) -> None:
-    periods = updates.periods
-    if null_safe:
-        periods |= silver.periods_of(merge.repeated_keys(silver.read()))
-    if not periods and not inserts.folders:
-        silver.create()
-        return
-
-    rewritten = None
-    if periods:
-        stored = silver.read_periods(periods)
-        rewritten = merge.apply_updates(merge.without_repeated_keys(stored) if null_safe else stored, updates.rows)
-    silver.replace_periods(periods, rewritten, batch, inserts.folders, mark)
+    """Of the days that are rewritten, only the rows of updated or repeated keys are shuffled by key."""
+    with Scratch(silver.spark) as scratch:
+        periods, hashes = updates.periods, key_hashes(updates.rows, stored_key())
+        if null_safe:
+            repeated = scratch.keep(merge.repeated_keys(silver.read()))
+            periods |= silver.periods_of(repeated)
+            hashes = hashes.union(key_hashes(repeated, stored_key()))
+        if not periods and not inserts.folders:
+            silver.create()
+            return
+
+        mended = untouched = None
+        if periods:
+            changing = Suspects(hashes)
+            touched = changing.among(silver.read_periods(periods), stored_key())
+            mended = merge.apply_updates(merge.without_repeated_keys(touched) if null_safe else touched, updates.rows)
+            untouched = partial(changing.outside, key=stored_key())
+        silver.replace_periods(periods, mended, batch, inserts.folders, mark, keeping=untouched)
 
 
 def scaling_problems(bronze: DataFrame, periods: DataFrame) -> DataFrame:

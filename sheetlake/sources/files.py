@@ -23,6 +23,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def content_of(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files under a folder, and their size in bytes."""
+    file_system, location = locate(spark, folder)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones aside; none if the folder is missing."""
     file_system, location = locate(spark, folder)

@@ -11,8 +11,9 @@ from __future__ import annotations
 import uuid
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
+from functools import reduce
 from itertools import count
 from typing import NamedTuple
 
@@ -24,6 +25,10 @@ from sheetlake.functions.dates import day_of, moment
 from sheetlake.schemas import BRONZE
 from sheetlake.sources import files
 
+# A period folder may hold one file per _FILE_BYTES and _SPARE_FILES more, before a rewrite joins its files.
+_FILE_BYTES = 4 * 2**20
+_SPARE_FILES = 4
+
 
 class Batch(NamedTuple):
     """Names a unit of work, such as a daily run, so that a retry can tell that it already arrived."""
@@ -290,20 +295,30 @@ class PeriodTable(StoredTable):
         batch: Batch | None = None,
         adding: Sequence[str] = (),
         mark: datetime | None = None,
+        keeping: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Put `rows` in place of what is stored for `periods`, and add the already written folders `adding`.
 
         An added folder stays where it lies if it is all that its period has. Otherwise the period is rewritten.
+        `keeping` picks stored rows of `periods` that stay. Rows from folders already lie apart by period, so
+        they are copied without a shuffle, unless their folder has gathered too many small files.
         """
         if self.has_applied(batch):
             return
         folders = [*(folder for folder in self.folders if _period_of(folder) not in periods), *adding]
         n_parts = Counter([*map(_period_of, folders), *periods])
-        if joining := [folder for folder in folders if n_parts[_period_of(folder)] > 1]:
-            joined = self._read_folders(joining)
-            rows = joined if rows is None else joined.unionByName(rows.to(self.schema))
+        joining = [folder for folder in folders if n_parts[_period_of(folder)] > 1]
+        thinned = [folder for folder in self.folders if keeping and _period_of(folder) in periods]
+
+        parts = [] if rows is None else [self._balanced(rows.to(self.schema))]
+        for sources, pick in ((joining, lambda stored: stored), (thinned, keeping)):
+            if crowded := set(filter(self._is_crowded, sources)):
+                parts.append(self._balanced(pick(self._read_folders(sorted(crowded)))))
+            if tidy := [folder for folder in sources if folder not in crowded]:
+                parts.append(pick(self._read_folders(tidy)))
+        written = self._folders_under(self._write_partitioned(reduce(DataFrame.unionByName, parts))) if parts else []
         whole = [folder for folder in folders if n_parts[_period_of(folder)] == 1]
-        self._publish(whole + ([] if rows is None else self._write_folders(rows)), batch, mark)
+        self._publish(whole + written, batch, mark)
 
     def write_apart(self, rows: DataFrame, by: str, values: Sequence[str], **derived: Column) -> list[Written]:
         """Write rows in one pass, in the table's layout but apart by the given values of a column.
@@ -311,20 +326,25 @@ class PeriodTable(StoredTable):
         Nothing is published. A part can join the table as it lies, through `replace_periods`. `derived` names
         columns that follow from the others; they are computed after the shuffle instead of being carried through it.
         """
-        folder = self._write_partitioned(rows, by, **derived)
+        folder = self._write_partitioned(self._balanced(rows.drop(*derived)).withColumns(derived), by)
         schema = rows.drop(by).schema
         parts = (self._folders_under(f"{folder}/{by}={value}") for value in values)
         return [Written(folders, self._read_folders(folders, schema)) for folders in parts]
 
     def _write_folders(self, rows: DataFrame) -> list[str]:
-        return self._folders_under(self._write_partitioned(rows.to(self.schema)))
+        return self._folders_under(self._write_partitioned(self._balanced(rows.to(self.schema))))
+
+    def _is_crowded(self, folder: str) -> bool:
+        n_files, n_bytes = files.content_of(self.spark, f"{self.path}/{folder}")
+        return n_files > n_bytes // _FILE_BYTES + _SPARE_FILES
 
-    def _write_partitioned(self, rows: DataFrame, *outer_columns: str, **derived: Column) -> str:
+    def _balanced(self, rows: DataFrame) -> DataFrame:
         """Rebalancing by day joins small days into one task and splits large ones over many."""
+        return rows.withColumn("_day", day_of(self.date_column)).hint("rebalance", "_day").drop("_day")
+
+    def _write_partitioned(self, rows: DataFrame, *outer_columns: str) -> str:
         folder = self._new_folder()
-        dated = rows.drop(*derived).withColumns({self.grain: self._period(), "_day": day_of(self.date_column)})
-        balanced = dated.hint("rebalance", "_day").drop("_day").withColumns(derived)
-        writer = balanced.write.partitionBy(*outer_columns, self.grain)
+        writer = rows.withColumn(self.grain, self._period()).write.partitionBy(*outer_columns, self.grain)
         writer.parquet(f"{self.path}/{folder}", compression=files.PARQUET_CODEC)
         return folder
 

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from sheetlake.operators import bronze
+from sheetlake.operators import bronze, merge
 from sheetlake.plans.daily import Step, run_daily
 from sheetlake.plans.exports import publish_run
 from sheetlake.plans.silver import MergeReport, merge_into_silver
@@ -90,3 +90,13 @@ def test_a_restarted_run_shuffles_by_key_only_rows_that_may_be_copies(spark, lak
     assert tuples(lake.loads.read(RUN), "row_id") == [(number,) for number in (*range(1, 401), 402)]
     assert lake.silver.read().count() == 400
     assert 6 <= sum(shuffled) < 20
+
+
+def test_a_null_safe_merge_shuffles_by_key_only_stored_rows_that_change(spark, lake, rows_given_to):
+    rules, shopless, revised = rules_of(spark), snapshot(toko=None), snapshot("2025-03-09", id_video="7", biaya=7)
+    stored = silver_of(bronze_of(spark, *ADS, shopless), rules)
+    lake.adopt(silver=stored.union(stored.where("toko IS NULL")))
+    shuffled = rows_given_to(merge, "without_repeated_keys")
+    assert merge_into_silver(lake, bronze_of(spark, revised), rules, null_safe=True) == MergeReport(updated=1)
+    assert tuples(lake.silver.read()) == tuples(silver_of(bronze_of(spark, *ADS, shopless, revised), rules))
+    assert 3 <= sum(shuffled) < 20

@@ -161,3 +161,13 @@ def test_a_cluster_must_name_its_shared_folder():
     assert work_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_folder(cluster({}), "x")
+
+
+def test_small_files_do_not_pile_up_in_a_period_that_is_often_added_to(spark, tmp_path, notes, configure):
+    configure({"spark.sql.files.minPartitionNum": "64"})
+    table = PeriodTable(spark, str(tmp_path), NOTES)
+    for name in "abcdefgh":
+        table.append(notes(**{name: 1}))
+        assert len(table.folders) == 1 and len(table.read().inputFiles()) <= 5
+    table.replace_periods(table.periods_of(notes(i=1)), notes(i=1), keeping=lambda rows: rows.where("note > 'b'"))
+    assert notes_in(table.read()) == "cdefghi"
